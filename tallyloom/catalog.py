@@ -17,6 +17,7 @@ SUBJECTS = {
     "bookings": "tallyloom.plans.bookings",
     "purchases": "tallyloom.plans.purchases",
     "experiments": "tallyloom.plans.experiments",
+    "models": "tallyloom.models",
     "streaming": "tallyloom.streaming",
 }
 
