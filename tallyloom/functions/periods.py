@@ -4,7 +4,6 @@
 session's time zone, which shifts times that fall in a daylight-saving gap. Nothing here does.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import Literal
 
@@ -99,21 +98,11 @@ def at_most_apart(first: ColumnOrName, second: ColumnOrName, limit: timedelta) -
 
 
 def within_days(moment: str, start: date | None, end: date | None) -> Column:
-    """Whether the moment is on or after ``start`` and before ``end``, in a form that scans can use.
-
-    A bound that is ``None`` is open.
-    """
+    """Whether the moment is on or after ``start`` and before ``end``. ``None`` is no bound."""
     after_start = F.col(moment) >= F.lit(start).cast("timestamp_ntz") if start else F.lit(True)
     before_end = F.col(moment) < F.lit(end).cast("timestamp_ntz") if end else F.lit(True)
     return after_start & before_end
 
 
-def on_days(moment: str, days: Sequence[date]) -> Column:
-    if not days:
-        return F.lit(False)
-    enclosed = within_days(moment, min(days), max(days) + timedelta(days=1))
-    return enclosed & day_of(moment).isin(list(days))
-
-
 def _unknown(grain: str) -> ValueError:
     return ValueError(f"grain must be hour, day, week or month, not {grain!r}")

@@ -6,8 +6,9 @@ from typing import Literal
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.sources.scratch import cached
@@ -35,13 +36,9 @@ class LinearModel:
 
     def fit(self, examples: DataFrame, label: str) -> PipelineModel:
         labelled = examples.selectExpr(*self._features(), f"double({label}) AS label", "1D AS weight")
-        # A faint example of each outcome keeps the fit defined if the data has only one, or none.
-        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-            "double(id) AS label", f"{_PRIOR_WEIGHT}D AS weight"
-        )
         encoder = PipelineModel(self._encoders())
-        complete = labelled.unionByName(prior, allowMissingColumns=True).fillna(0)
-        with cached(encoder.transform(complete).select("features", "label", "weight")) as encoded:
+        vectors = encoder.transform(labelled).select("features", "label", "weight")
+        with cached(vectors.union(self._prior(examples.sparkSession))) as encoded:
             regression = GeneralizedLinearRegression(
                 family=self.family, weightCol="weight", regParam=self.ridge / encoded.count()
             )
@@ -52,6 +49,19 @@ class LinearModel:
         predicted = fitted.transform(rows.selectExpr("*", *self._features()))
         return predicted.select(*rows.columns, F.round("prediction", DECIMALS).alias(name))
 
+    def _prior(self, spark: SparkSession) -> DataFrame:
+        """Four faint examples in which the outcome and every feature vary.
+
+        They keep the fit defined if the data has one outcome or none. They also keep it exact, as
+        Spark falls back to an approximate solver as soon as one feature is constant.
+        """
+        width = len(self.numbers) + (self.buckets if self.categories else 0)
+        return spark.range(4, numPartitions=1).select(
+            array_to_vector(F.expr(f"array_repeat(double(id DIV 2), {width})")),
+            F.expr("double(id % 2)"),
+            F.lit(_PRIOR_WEIGHT),
+        )
+
     def _features(self) -> list[str]:
         return [
             *(f"coalesce(double({sql}), 0) AS x_{name}" for name, sql in self.numbers.items()),

@@ -25,13 +25,15 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     basket_count, widest = sizes.agg(F.count("*"), F.max("size")).first()
     popular = store(_basket_counts(members).where(F.col("baskets") >= min_baskets))
-    members = members.join(popular, "item", "left_semi")
+    pairable = members.join(popular, "item", "left_semi")
 
     if widest is None or widest <= wide:
-        together = _count_pairs(_pairs_of_narrow(members))
+        together = _count_pairs(_pairs_of_narrow(pairable))
     else:
         wide_sizes = store(sizes.where(F.col("size") > wide))
-        together = _count_with_wide(members, wide_sizes, min_baskets, wide)
+        narrow_pairs = _pairs_of_narrow(pairable.join(wide_sizes, "basket", "left_anti"))
+        in_wide = members.join(wide_sizes, "basket")
+        together = _count_with_wide(narrow_pairs, in_wide, min_baskets, wide)
     return (
         together.where(F.col("together") >= min_baskets)
         .join(popular.toDF("a", "with_a"), "a")
@@ -100,7 +102,7 @@ def _pairs_of_narrow(members: DataFrame) -> DataFrame:
 
 
 def _count_with_wide(
-    members: DataFrame, wide_sizes: DataFrame, min_baskets: int, wide: int
+    narrow_pairs: DataFrame, in_wide: DataFrame, min_baskets: int, wide: int
 ) -> DataFrame:
     """Exact counts of all pairs that can reach ``min_baskets``, without pairing the widest baskets.
 
@@ -108,11 +110,9 @@ def _count_with_wide(
     ``min_baskets`` baskets is still seen in the narrowest of them, since both items are in enough
     wider ones. The baskets that were held back are then looked up for the pairs that were seen.
     """
-    in_wide = members.join(wide_sizes, "basket")
     held = store(top_per_group(in_wide, ["item"], [F.desc("size"), "basket"], min_baskets - 1))
-    narrow = _pairs_of_narrow(members.join(wide_sizes, "basket", "left_anti"))
     blocked = _pairs_by_blocks(in_wide.join(held, ["basket", "item"], "left_anti"), wide)
-    seen = store(_count_pairs(narrow.unionByName(blocked)))
+    seen = store(_count_pairs(narrow_pairs.unionByName(blocked)))
 
     missed = (
         seen.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, partner)")

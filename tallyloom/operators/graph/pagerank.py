@@ -4,10 +4,15 @@ What dead ends pass to everyone only scales the result. So it is enough to solve
 ``score = 1 + damping * passed`` along the edges and to rescale at the end. If no vertex misses that
 equation by more than some amount, no score is off by more than that fraction of itself, which
 gives an exact rule for stopping.
+
+A pass takes several plain steps and then blends their results with the weights that leave the least
+miss (reduced rank extrapolation). On contact graphs this halves the number of steps.
 """
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +20,11 @@ from tallyloom.operators.skew import salted_join
 from tallyloom.sources.scratch import Stored
 
 EDGES_PER_PART = 10_000
-STEPS_PER_PASS = 6
+STEPS = 10
+
+# The score after step i is in the column score_i, and the next step changes it by just its miss.
+_MISSES = [f"(score_{step + 1} - score_{step})" for step in range(STEPS)]
+_LAST_STEP_ONLY = [0.0] * (STEPS - 1) + [1.0]
 
 
 def pagerank(
@@ -31,33 +40,28 @@ def pagerank(
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
     links = Stored(_links(edges, edges_per_part))
-    scores = links.rows.where("parts IS NOT NULL").selectExpr(
-        "source AS vertex", "parts", f"{1 / (1 - damping)}D AS score", "score AS previous"
-    )
+    scores = links.rows.where("parts IS NOT NULL").selectExpr("source", "parts", "1D AS score_0")
+    history, worst_miss = None, math.inf
     # Rescaling can double the error.
-    allowed = tolerance / (2 + tolerance)
-    # Overshooting by this much takes a third of the steps if links are mostly mutual.
-    momentum = 2 / (1 + math.sqrt(1 - damping**2))
-    state, miss = None, math.inf
-    while miss > allowed:
-        for _ in range(STEPS_PER_PASS):
-            scores = _step(scores, links.rows, damping, momentum)
-        earlier, state = state, Stored(scores, miss=F.max("miss"), mean=F.avg("previous"))
+    while worst_miss > tolerance / (2 + tolerance):
+        for step in range(STEPS):
+            scores = _step(scores, links.rows, damping, step)
+        earlier, history = history, Stored(scores)
         if earlier:
             earlier.release()
-        scores, earlier_miss, miss = state.rows, miss, state.metrics["miss"] or 0.0
-        # On one-way cycles, overshooting can do worse than plain steps, which always converge.
-        if miss > earlier_miss * damping**STEPS_PER_PASS:
-            momentum = 1.0
+        weights, worst_miss = _best_blend(history.rows)
+        blended = _blend(weights, [f"score_{step + 1}" for step in range(STEPS)])
+        scores = history.rows.selectExpr("source", "parts", f"{blended} AS score_0")
     links.release()
-    return scores.select("vertex", (F.col("previous") / state.metrics["mean"]).alias("score"))
+    mean = scores.agg(F.avg("score_0")).scalar()
+    return scores.select(F.col("source").alias("vertex"), (F.col("score_0") / mean).alias("score"))
 
 
 def _links(edges: DataFrame, edges_per_part: int) -> DataFrame:
     """Each edge's ``share`` of its source's weight, with a hub's edges cut into several parts.
 
     Every vertex also gets a link to itself with no share. It carries the number of ``parts`` and
-    the vertex's own state from one step to the next, so that a step needs only one join.
+    the vertex's earlier scores from one step to the next, so that a step needs only one join.
     """
     sources = edges.groupBy("source").agg(
         F.sum("weight").alias("sent"), F.ceil(F.count("*") / edges_per_part).alias("parts")
@@ -74,25 +78,36 @@ def _links(edges: DataFrame, edges_per_part: int) -> DataFrame:
     return shares.unionByName(loops, allowMissingColumns=True)
 
 
-def _step(scores: DataFrame, links: DataFrame, damping: float, momentum: float) -> DataFrame:
-    """The next scores. ``miss`` says how far the ``previous`` ones were from the equation."""
-    offers = scores.selectExpr(
-        "vertex AS source", "explode(sequence(0L, parts - 1)) AS part", "score", "previous"
-    )
-    received = (
+def _step(scores: DataFrame, links: DataFrame, damping: float, step: int) -> DataFrame:
+    offers = scores.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")).drop("parts")
+    own = ["parts", *(f"score_{earlier}" for earlier in range(step + 1))]
+    return (
         links.join(offers, ["source", "part"])
-        .groupBy("target")
+        .groupBy(F.col("target").alias("source"))
         .agg(
-            F.expr(f"1 + {damping}D * sum(share * score) AS wanted"),
-            F.expr("max(parts) AS parts"),
-            F.expr("max(score) FILTER (WHERE parts IS NOT NULL) AS own"),
-            F.expr("max(previous) FILTER (WHERE parts IS NOT NULL) AS older"),
+            *(F.expr(f"max({name}) FILTER (WHERE parts IS NOT NULL) AS {name}") for name in own),
+            F.expr(f"1 + {damping}D * sum(share * score_{step}) AS score_{step + 1}"),
         )
     )
-    return received.selectExpr(
-        "target AS vertex",
-        "parts",
-        f"older + {momentum}D * (wanted - older) AS score",
-        "own AS previous",
-        "abs(wanted - own) AS miss",
-    )
+
+
+def _best_blend(history: DataFrame) -> tuple[Sequence[float], float]:
+    """Weights for a pass's steps that sum to 1, and the most by which a vertex then misses."""
+    pairs = np.triu_indices(STEPS)
+    sums = history.selectExpr(*(f"sum({_MISSES[i]} * {_MISSES[j]})" for i, j in zip(*pairs))).first()
+    if not any(sums):
+        return _LAST_STEP_ONLY, 0.0
+    products = np.zeros((STEPS, STEPS))
+    products[pairs] = products.T[pairs] = list(sums)
+    solution = np.linalg.solve(products / products.trace() + 1e-13 * np.eye(STEPS), np.ones(STEPS))
+
+    # Plain steps always shrink the total miss. Never doing worse than they do ensures an end.
+    candidates = [(solution / solution.sum()).tolist(), _LAST_STEP_ONLY]
+    misses = (f"abs({_blend(weights, _MISSES)})" for weights in candidates)
+    found = history.selectExpr(*(f"array(sum({miss}), max({miss}))" for miss in misses)).first()
+    (_, worst_miss), weights = min(zip(found, candidates))
+    return weights, worst_miss
+
+
+def _blend(weights: Sequence[float], terms: Sequence[str]) -> str:
+    return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))

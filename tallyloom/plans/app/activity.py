@@ -6,23 +6,22 @@ from pyspark.sql import functions as F
 from tallyloom.functions.periods import day_of
 
 UNKNOWN = "unknown"
+FEED_KIND = "if(action IN ('view', 'like'), action, 'other')"
 
 
-def app_events(feed: DataFrame, messages: DataFrame, *keep: str) -> DataFrame:
+def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both logs as delivered, with a ``kind`` of view, like, other or message.
 
     The logs number their events separately, so it takes ``kind`` and ``event_id`` to name one.
-    ``keep`` names further columns that both logs have.
     """
-    kind = "if(action IN ('view', 'like'), action, 'other') AS kind"
-    in_feed = feed.selectExpr(kind, "event_id", "user_id", "ts", "received_at", *keep)
-    sent = messages.selectExpr("'message'", "message_id", "sender_id", "ts", "received_at", *keep)
+    in_feed = feed.selectExpr(f"{FEED_KIND} AS kind", "event_id", "user_id", "ts", "received_at")
+    sent = messages.selectExpr("'message'", "message_id", "sender_id", "ts", "received_at")
     return in_feed.union(sent).withColumn("activity_date", day_of("ts"))
 
 
-def user_events(feed: DataFrame, messages: DataFrame, *keep: str) -> DataFrame:
+def user_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The ``app_events`` whose user is known."""
-    return app_events(feed, messages, *keep).where("user_id IS NOT NULL")
+    return app_events(feed, messages).where("user_id IS NOT NULL")
 
 
 def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:

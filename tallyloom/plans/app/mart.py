@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.periods import day_of, on_days
+from tallyloom.functions.periods import day_of
 from tallyloom.plans.app.activity import or_unknown
 from tallyloom.sources.versioned import VersionedTable
 
@@ -56,7 +56,7 @@ def rebuild_mart(
     Without ``days``, all days found in the logs are rebuilt. Other days stay as they are.
     """
     if days is not None:
-        feed, messages = (log.where(on_days("ts", days)) for log in (feed, messages))
+        feed, messages = (log.where(day_of("ts").isin(list(days))) for log in (feed, messages))
     rows = audience_mart(feed, messages, profiles)
     table = VersionedTable(feed.sparkSession, path, rows.schema, partition_by="activity_date")
     table.replace_partitions(rows, clear=days or ())

@@ -12,8 +12,7 @@ RECOMMENDED_SETTINGS = {
     # Joins of a log with a lookup table leave hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,11 +1,18 @@
 """The raw tables: one Parquet file or folder named ``<table>.parquet`` in a data folder."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyloom.session import using_settings
 from tallyloom.sources.formats import read_table
 from tallyloom.sources.schemas import SCHEMAS
 
+# Spark's second Parquet reader can count a column's values from the file footers alone.
+_PUSH_COUNTS_DOWN = "spark.sql.parquet.aggregatePushdown"
+_COUNTS_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", _PUSH_COUNTS_DOWN: "true"}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column, has another type for it, or has a null where none may be."""
@@ -21,29 +28,35 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 
 
 def load_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table that was first checked against its schema, for jobs that publish results."""
-    table = read_table(spark, f"{data_dir}/{name}.parquet")
-    check_schema(table, SCHEMAS[name], name)
-    return table.select(*SCHEMAS[name].names)
+    """A raw table that was first checked against its schema, for jobs that publish results.
 
+    Raises ``SchemaMismatch`` if it doesn't fit. Further columns are allowed and left out.
+    """
+    schema = SCHEMAS[name]
+    with using_settings(spark, _COUNTS_FROM_FOOTERS):
+        stored = read_table(spark, f"{data_dir}/{name}.parquet")
+        problems = _wrong_types(stored, schema) or _forbidden_nulls(stored, schema)
+    if problems:
+        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+    return load(spark, data_dir, name)
 
-def check_schema(table: DataFrame, schema: T.StructType, name: str) -> None:
-    """Raise ``SchemaMismatch`` unless the table fits the schema. Further columns are allowed.
 
-    The search for nulls is pushed down to Parquet, whose statistics rule out clean row groups
-    without reading them.
-    """
+def _wrong_types(table: DataFrame, schema: T.StructType) -> list[str]:
     found = dict(table.dtypes)
-    problems = [
+    return [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {expected}"
         for field in schema
         if found.get(field.name) != (expected := field.dataType.simpleString())
     ]
+
+
+def _forbidden_nulls(table: DataFrame, schema: T.StructType) -> list[str]:
     required = [field.name for field in schema if not field.nullable]
-    if required and not problems:
-        any_null = " OR ".join(f"`{column}` IS NULL" for column in required)
-        counts = [f"count_if(`{column}` IS NULL)" for column in required]
-        nulls = table.where(any_null).selectExpr(*counts).first()
-        problems = [f"{column} is null in {n} rows" for column, n in zip(required, nulls) if n]
-    if problems:
-        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+    counts = ["count(*)", *(f"count(`{column}`)" for column in required)]
+    try:
+        rows, *filled = table.selectExpr(*counts).first()
+    except (Py4JJavaError, PySparkException):
+        # Some writers leave the statistics out of their files, which then have to be read.
+        with using_settings(table.sparkSession, {_PUSH_COUNTS_DOWN: "false"}):
+            rows, *filled = table.selectExpr(*counts).first()
+    return [f"{name} is null in {rows - n} rows" for name, n in zip(required, filled) if n < rows]

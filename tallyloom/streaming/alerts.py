@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import day_of, period_start
 from tallyloom.operators.series import fill_calendar, with_fences
+from tallyloom.plans.app.activity import FEED_KIND
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
 from tallyloom.streaming.tallies import SeenEvents
@@ -36,7 +37,7 @@ class MetricAlerts:
         # Other actions aren't counted, but they show which hours the log covers.
         events = feed.select(
             period_start("ts", "hour").alias("window_start"),
-            F.when(F.col("action").isin(*METRICS.values()), F.col("action")).alias("kind"),
+            F.expr(FEED_KIND).alias("kind"),
             "event_id",
         )
         return [start_batches(events, f"{self._path}/checkpoint", self._update, trigger)]

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.numbers import ratio
-from tallyloom.functions.periods import at_most_apart, floor_minutes
+from tallyloom.functions.periods import at_most_apart, floor_minutes, period_start
+from tallyloom.plans.app.activity import FEED_KIND
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches, with_watermark
 
+COUNTED = {"views": "view", "likes": "like", "users": "user"}
 WINDOWS = """window_start timestamp_ntz, views bigint, likes bigint, users bigint,
     likes_per_view double"""
+BLOCKS = "week date, window_start timestamp_ntz, kind string, block bigint, ids bigint"
+# A window's ids are remembered in blocks of this many bits, which bounds the size of a state row.
+BLOCK_BITS = 16
 
 
 class FeedEngagement:
@@ -34,6 +39,7 @@ class FeedEngagement:
         self._path, self._window_minutes, self._tolerance = path, window_minutes, tolerance
         # One clock may run ahead by the tolerance while another row is late by as much.
         self._delay = 2 * tolerance + timedelta(minutes=window_minutes) + disorder
+        self._blocks = VersionedTable(spark, f"{path}/blocks", BLOCKS, partition_by="week")
         self._windows = VersionedTable(spark, f"{path}/windows", WINDOWS)
 
     def read(self) -> DataFrame:
@@ -41,33 +47,41 @@ class FeedEngagement:
 
     def start(self, feed: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         on_time = at_most_apart("ts", "received_at", self._tolerance)
-        counts = self._count(feed.where(on_time))
+        blocks = self._count_blocks(feed.where(on_time))
         set_aside = feed.where(~on_time).writeStream.trigger(**trigger)
         return [
-            start_batches(counts, f"{self._path}/checkpoints/windows", self._upsert, trigger),
+            start_batches(blocks, f"{self._path}/checkpoints/windows", self._upsert, trigger),
             set_aside.format("parquet").start(
                 f"{self._path}/off_time", checkpointLocation=f"{self._path}/checkpoints/off_time"
             ),
         ]
 
-    def _count(self, feed: DataFrame) -> DataFrame:
-        """Streams can't count distinct values, so events and users are both deduplicated first."""
+    def _count_blocks(self, feed: DataFrame) -> DataFrame:
+        """The distinct event or user ids per window, kind and block of ids.
+
+        Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle and keeps one
+        state row for a whole block.
+        """
         sightings = feed.select(
             floor_minutes("ts", self._window_minutes).alias("window_start"),
-            F.expr("stack(2, false, action, event_id, true, NULL, user_id) AS (is_user, action, id)"),
-        )
+            F.expr(f"stack(2, {FEED_KIND}, event_id, 'user', user_id) AS (kind, id)"),
+        ).where("id IS NOT NULL")
+        block = F.shiftright("id", BLOCK_BITS).alias("block")
         return (
             with_watermark(sightings, "window_start", self._delay)
-            .dropDuplicates(["event_time", "is_user", "id"])
-            .groupBy("event_time", "window_start")
-            .agg(
-                F.expr("count_if(action = 'view') AS views"),
-                F.expr("count_if(action = 'like') AS likes"),
-                F.expr("count_if(is_user AND id IS NOT NULL) AS users"),
-            )
-            .withColumn("likes_per_view", ratio("likes", "views"))
+            .groupBy("event_time", "window_start", "kind", block)
+            .agg(F.size(F.collect_set("id")).alias("ids"))
+            .withColumn("week", period_start("window_start", "week"))
             .drop("event_time")
         )
 
     def _upsert(self, changed: DataFrame, batch: Batch) -> None:
-        self._windows.upsert(changed, ["window_start"], batch)
+        self._blocks.upsert(changed, ["window_start", "kind", "block"], batch)
+        counts = [F.expr(f"sum(if(kind = '{k}', ids, 0)) AS {name}") for name, k in COUNTED.items()]
+        windows = (
+            self._blocks.written_in(self._blocks.version)
+            .groupBy("window_start")
+            .agg(*counts)
+            .withColumn("likes_per_view", ratio("likes", "views"))
+        )
+        self._windows.upsert(windows, ["window_start"], batch)

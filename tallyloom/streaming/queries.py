@@ -17,15 +17,8 @@ from tallyloom.sources.versioned import Batch
 Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
 
-# Unless the session says otherwise, state is kept on disk, where it may outgrow the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so a batch without rows has nothing to emit.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# No result waits for a watermark, so a batch without rows has nothing to emit.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def read_stream(
@@ -67,6 +60,5 @@ def start_batches(
             stored.release()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-    with using_settings(spark, unset):
+    with using_settings(spark, _NO_EMPTY_BATCHES):
         return writer.trigger(**trigger).foreachBatch(run).start()

@@ -3,6 +3,7 @@
 Rows are not changed. Each table is only cut into deliveries in the order in which it arrived.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import epoch, seconds_between
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.schemas import MOMENT
 from tallyloom.streaming.queries import read_stream
@@ -23,6 +25,8 @@ ARRIVAL = {
     "assignments": "assigned_at",
     "booking_changes": "change_id",
 }
+# A large table is cut into more deliveries than asked for, so that each stays a batch of sane size.
+MAX_ROWS_PER_TASK = 5_000_000
 
 
 def replay(
@@ -68,8 +72,10 @@ def _cut(rows: DataFrame, name: str, folder: Folder, deliveries: int) -> None:
     arrival = F.col(ARRIVAL[name])
     if rows.schema[ARRIVAL[name]].dataType == MOMENT:
         arrival = seconds_between(epoch(), arrival)
+    most_rows = MAX_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    deliveries = max(deliveries, math.ceil(rows.count() / most_rows))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    ends = rows.agg(F.percentile_approx(arrival, shares, 30 * deliveries)).first()[0] or []
     delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
     draft = f"pending/_{name}-{uuid.uuid4().hex}"
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / draft)

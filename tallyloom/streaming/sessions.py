@@ -10,21 +10,20 @@ from tallyloom.functions.periods import at_most_apart, day_of
 from tallyloom.operators.intervals import bursts, merge_spans
 from tallyloom.plans.app.activity import user_events
 from tallyloom.sources.versioned import Batch, VersionedTable
-from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches, with_watermark
+from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
+from tallyloom.streaming.tallies import SeenEvents
 
 SESSIONS = """user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, feed_events bigint,
     messages_sent bigint, end_date date"""
 
 
 class AppSessions:
-    """All sessions so far, open ones included, kept in ``sessions`` under ``path``.
+    """All sessions so far, kept in ``sessions`` under ``path``.
 
     A row counts if its device time is within ``tolerance`` of its arrival. A late row can extend a
     session or join two, so each batch merges its events with the sessions that ended recently
-    enough to be affected, and rewrites only their days.
-
-    Copies of an event share its arrival time, so ids are remembered only for ``disorder``, the
-    time by which a log's files may come out of arrival order.
+    enough to be affected, and rewrites only their days. ``session_window`` would hold every
+    session back until the tolerance has passed; here the open ones can be read as they grow.
     """
 
     def __init__(
@@ -33,10 +32,9 @@ class AppSessions:
         path: str,
         gap_minutes: int = 30,
         tolerance: timedelta = timedelta(hours=24),
-        disorder: timedelta = timedelta(hours=24),
     ):
-        self._path, self._gap_minutes = path, gap_minutes
-        self._tolerance, self._disorder = tolerance, disorder
+        self._path, self._gap_minutes, self._tolerance = path, gap_minutes, tolerance
+        self._seen = SeenEvents(spark, f"{path}/seen")
         self._sessions = VersionedTable(spark, f"{path}/sessions", SESSIONS, "end_date")
 
     def read(self) -> DataFrame:
@@ -45,13 +43,14 @@ class AppSessions:
     def start(
         self, feed: DataFrame, messages: DataFrame, trigger: Trigger = CATCH_UP
     ) -> list[StreamingQuery]:
-        # Each log has its own watermark, so that the one in front doesn't make the other late.
-        logs = (with_watermark(log, "received_at", self._disorder) for log in (feed, messages))
-        events = (
-            user_events(*logs, "event_time")
-            .where(at_most_apart("ts", "received_at", self._tolerance))
-            .dropDuplicates(["event_time", "kind", "event_id"])
-            .select("user_id", "kind", "ts")
+        on_time = at_most_apart("ts", "received_at", self._tolerance)
+        # Copies of an event share its day of arrival, so ids are looked up within that day.
+        events = user_events(feed, messages).where(on_time).selectExpr(
+            "cast(date(received_at) AS timestamp_ntz) AS window_start",
+            "if(kind = 'message', kind, 'feed') AS kind",
+            "event_id",
+            "user_id",
+            "ts",
         )
         return [start_batches(events, f"{self._path}/checkpoint", self._merge, trigger)]
 
@@ -60,11 +59,13 @@ class AppSessions:
         earliest_day = events.agg(reach).first()[0]
         days = [day for day in self._sessions.partitions() if day >= earliest_day]
         counts = {
-            "feed_events": F.expr("count_if(kind != 'message')"),
+            "feed_events": F.expr("count_if(kind = 'feed')"),
             "messages_sent": F.expr("count_if(kind = 'message')"),
         }
-        fresh = bursts(events, "user_id", self._gap_minutes, counts)
+        fresh = bursts(self._seen.unseen(events), "user_id", self._gap_minutes, counts)
         spans = self._sessions.read(days).drop("end_date").unionByName(fresh)
         merged = merge_spans(spans, "user_id", self._gap_minutes)
+        # The sessions go first: after a stop in between, these events must still count as unseen.
         dated = merged.withColumn("end_date", day_of("last_ts"))
         self._sessions.replace_partitions(dated, batch, clear=days)
+        self._seen.add(events, batch)

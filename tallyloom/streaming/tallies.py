@@ -14,33 +14,40 @@ from tallyloom.operators.distinct import count_bits, id_bit, id_word
 from tallyloom.sources.versioned import Batch, VersionedTable
 
 _SEEN = "week date, window_start timestamp_ntz, kind string, word bigint, bits bigint"
+_WORD = ["week", "window_start", "kind", "word"]
 
 
 class SeenEvents:
-    """The ids of all events so far, by window and kind, packed 64 to a word."""
+    """The ids of all events so far, packed 64 to a word.
+
+    Events have a ``window_start``, a ``kind`` and an ``event_id``, on all of which copies agree.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, _SEEN, partition_by="week")
 
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The events that haven't been added yet, each once."""
+        located = _locate(events)
+        seen = self._table.read(self._table.partitions_of(located))
+        marked = located.join(seen.withColumnRenamed("bits", "seen_bits"), _WORD, "left")
+        return marked.where("bits & coalesce(seen_bits, 0) = 0").select(*events.columns).distinct()
+
     def add(self, events: DataFrame, batch: Batch) -> DataFrame:
-        """Take in rows of ``window_start``, ``kind`` and ``event_id``.
-
-        Returns the number of distinct ``events`` per window and kind in the weeks that they touch.
-        """
-        fresh = events.select(
-            period_start("window_start", "week").alias("week"),
-            "window_start",
-            "kind",
-            id_word("event_id").alias("word"),
-            id_bit("event_id").alias("bits"),
-        )
+        """Remember the events, and count the ``events`` per window and kind in their weeks."""
+        fresh = _locate(events).select(*_WORD, "bits")
         weeks = self._table.partitions_of(fresh)
-        words = self._table.read(weeks).unionByName(fresh).groupBy(*fresh.columns[:-1])
+        words = self._table.read(weeks).unionByName(fresh).groupBy(*_WORD)
         self._table.replace_partitions(words.agg(F.bit_or("bits").alias("bits")), batch)
         windows = self._table.read(weeks).groupBy("window_start", "kind")
         return windows.agg(count_bits("bits").alias("events"))
 
 
+def _locate(events: DataFrame) -> DataFrame:
+    week = period_start("window_start", "week")
+    return events.withColumns({"week": week, "word": id_word("event_id"), "bits": id_bit("event_id")})
+
+
 def adjust_totals(
     totals: VersionedTable, keys: Sequence[str], old: DataFrame, new: DataFrame, batch: Batch
 ) -> None:
