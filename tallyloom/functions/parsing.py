@@ -4,6 +4,8 @@ Spark's own casts and parsers are forgiving: they read ``2.5`` as an integer, ``
 an object followed by rubbish as JSON. A loader has to reject those, so these give null instead.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,19 +68,17 @@ def json_object(line: ColumnOrName, schema: T.StructType) -> Column:
     """The line as a struct; null unless the whole line is exactly one JSON object.
 
     ``from_json`` stops reading after the first value. So the line is parsed as the first item of
-    a list whose second item carries the line's hash: that item arrives in second place only if
-    nothing follows the object. Declare fields as strings or variants, which accept any value.
+    a list whose second item has a key that no line can know: that item arrives in second place only
+    if nothing follows the object. Declare fields as strings or variants, which accept any value.
     """
-    seal = F.xxhash64(line)
-    wrapped = F.concat(
-        F.lit('{"items":['), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    item = T.StructType([*schema, T.StructField("_seal", T.LongType())])
-    envelope = T.StructType().add("items", T.ArrayType(item)).add("corrupt", T.StringType())
+    seal = uuid.uuid4().hex
+    wrapped = F.concat(F.lit(f'{{"{seal}":['), line, F.lit(f',{{"{seal}":true}}]}}'))
+    item = T.StructType([*schema, T.StructField(seal, T.BooleanType())])
+    envelope = T.StructType().add(seal, T.ArrayType(item)).add("corrupt", T.StringType())
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["_seal"] == seal)
-        return F.when(whole, F.get(parsed["items"], 0).dropFields("_seal"))
+        whole = parsed["corrupt"].isNull() & F.get(parsed[seal], 1)[seal]
+        return F.when(whole, F.get(parsed[seal], 0).dropFields(seal))
 
     # Passing the envelope through a one-item array names it, so that it is parsed only once.
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrap)[0]

@@ -40,6 +40,21 @@ def normal_critical_value(alpha: float) -> float:
     return NormalDist().inv_cdf(1 - alpha / 2)
 
 
+def student_critical_value(alpha: float, degrees: ColumnOrName) -> Column:
+    """The same for an estimated standard error. It is good to 0.1% from five degrees upwards.
+
+    The series is formula 26.7.5 of Abramowitz and Stegun's Handbook of Mathematical Functions.
+    """
+    z = normal_critical_value(alpha)
+    terms = [
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    ]
+    return z + sum(term * F.pow(degrees, -power) for power, term in enumerate(terms, start=1))
+
+
 def _special(class_name: str, method: str, *arguments: Column) -> Column:
     doubles = [argument.cast("double") for argument in arguments]
     target = F.lit(f"org.apache.commons.math3.special.{class_name}")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import within_days
-from tallyloom.functions.tails import normal_critical_value
+from tallyloom.functions.tails import student_critical_value
 from tallyloom.models.linear import DECIMALS
 from tallyloom.operators.dedupe import drop_repeats
 from tallyloom.operators.series import fill_calendar
@@ -33,7 +33,7 @@ def campaign_impact(
     """Per ``metric`` (users, actions) and day from ``start``: observed, expected and added.
 
     ``added_low`` and ``added_high`` bound the day's addition, allowing for both the daily noise and
-    the uncertainty of the fit. Estimates are null with fewer than three days to learn from.
+    the uncertainty of the fit. Estimates are null with less than a week to learn from.
     """
     period = within_days("ts", start - timedelta(days_before), start + timedelta(days_after))
     daily = _daily_use(user_events(feed, messages).where(period), profiles, channel)
@@ -45,19 +45,20 @@ def campaign_impact(
     fitted = days.withColumns({name: F.expr(f"regr_{name}(y, x)").over(metric) for name in sums})
     forecast = fitted.selectExpr(
         "*",
-        "if(count > 2, sxy / sxx, NULL) AS drift",
+        "if(count >= 7, sxy / sxx, NULL) AS drift",
         "avgy + drift * (x - avgx) AS share",
         "others * (1 + if(share < 0, 0, share)) AS expected",
         "observed - expected AS added",
         "try_divide(abs(syy - drift * sxy), count - 2) AS noise",
         "1 + try_divide(1, count) + try_divide(pow(x - avgx, 2), sxx) AS inflation",
-        f"{normal_critical_value(alpha)}D * others * sqrt(noise * inflation) AS margin",
+        "others * sqrt(noise * inflation) AS std_error",
     ).where("x >= 0")
+    margin = student_critical_value(alpha, F.col("count") - 2) * F.col("std_error")
     estimates = {
         "expected": F.col("expected"),
         "added": F.col("added"),
-        "added_low": F.expr("added - margin"),
-        "added_high": F.expr("added + margin"),
+        "added_low": F.col("added") - margin,
+        "added_high": F.col("added") + margin,
         "cumulative_added": F.sum("added").over(metric.orderBy("activity_date")),
     }
     return forecast.select(

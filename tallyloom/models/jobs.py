@@ -93,6 +93,13 @@ def ab_uplift_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return uplift.score_users(*tables, path)
 
 
+def ab_uplift_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Whether users with a higher predicted uplift really gained more. Saves ``model``."""
+    return uplift.validate(ab_uplift_model(spark, data_dir, out_dir))
+
+
 def campaign_impact(
     spark: SparkSession, data_dir: str, start: date = date(2024, 2, 9), channel: str = "ads"
 ) -> DataFrame:

@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.models.linear import DECIMALS, LinearModel, save_and_load
+from tallyloom.operators.ordered import fold_ordered, total
 from tallyloom.plans.app.mart import age_band
-from tallyloom.plans.experiments.arms import CONTROL, TREATMENT
+from tallyloom.plans.experiments.arms import (
+    ARMS,
+    CONTROL,
+    TREATMENT,
+    effect,
+    rate_noise,
+    side_by_side,
+    summed_over_arms,
+)
 from tallyloom.plans.experiments.outcomes import FUNNEL, unit_purchases
 from tallyloom.sources.scratch import store
 
@@ -60,7 +69,7 @@ def score_users(
         examples = examples.withColumn("treated", F.col("variant") == TREATMENT)
         fitted = save_and_load(CONVERSION.fit(examples, "converted"), f"{model_path}/fold-{fold}")
         part = users.where(f"fold = {fold}")
-        for arm in (CONTROL, TREATMENT):
+        for arm in ARMS:
             supposed = part.withColumn("treated", F.lit(arm == TREATMENT))
             part = CONVERSION.predict(fitted, supposed, f"{arm}_probability")
         parts.append(part)
@@ -76,6 +85,33 @@ def score_users(
     )
 
 
+def validate(scores: DataFrame, bands: int = 4) -> DataFrame:
+    """The effect that the experiment really had in each band of predicted uplift, lowest first.
+
+    Targeting is worth it only if the observed effect rises from band to band. Users are banded
+    within their fold, as each fold's model has its own idea of the average effect.
+    """
+    placed = fold_ordered(
+        store(scores.where("variant IS NOT NULL")),
+        keys=["fold"],
+        order=["uplift", "user_id"],
+        before={"below": total(F.lit(1))},
+        overall={"size": total(F.lit(1))},
+    )
+    units = placed.withColumn("band", F.expr(f"int(below * {bands} DIV size + 1)"))
+    arms = side_by_side(
+        units, ["band"], rate=F.expr("avg(int(converted))"), predicted=F.sum("uplift")
+    )
+    predicted = summed_over_arms("coalesce({arm}_predicted, 0)") / summed_over_arms("{arm}_users")
+    return arms.select(
+        "band",
+        *(f"{arm}_users" for arm in ARMS),
+        F.round(predicted, DECIMALS).alias("predicted_uplift"),
+        effect("rate").alias("observed_uplift"),
+        F.sqrt(rate_noise()).alias("std_error"),
+    )
+
+
 def _describe_users(
     assignments: DataFrame, site_events: DataFrame, profiles: DataFrame, history_days: int = 28
 ) -> DataFrame:

@@ -74,13 +74,10 @@ def histogram(
     if bins < 1 or high <= low:
         raise ValueError("a histogram needs at least one bin and a high edge above its low one")
     value, number = F.col(column), F.col("bin_number")
-    bin_of_value = (
-        F.when(value < low, 0)
-        .when(value >= high, bins + 1)
-        .otherwise(F.expr(f"((`{column}` - {low}) * {bins}) DIV {high - low}") + 1)
-    )
-    values = rows.where(value.isNotNull()).select(value.cast("decimal(30,8)").alias(column))
-    binned = values.select(bin_of_value.alias("id"), F.lit(1).alias("present"))
+    # Decimal arithmetic keeps a value that lies exactly on an edge in the upper bin.
+    inside = F.expr(f"((cast(`{column}` AS decimal(30, 10)) - {low}) * {bins}) DIV {high - low} + 1")
+    bin_of_value = F.when(value < low, 0).when(value >= high, bins + 1).otherwise(inside)
+    binned = rows.where(value.isNotNull()).select(bin_of_value.alias("id"), F.lit(1).alias("present"))
     every_bin = rows.sparkSession.range(bins + 2, numPartitions=1)
 
     def edge(steps):

@@ -65,6 +65,23 @@ def _user_words(feed: DataFrame, messages: DataFrame, grain: Grain = "day") -> D
     )
 
 
+def active_days_curve(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per month, the users with each number of active days, and the share with at least so many.
+
+    An average hides whether the app has a core of daily users or only many occasional ones.
+    """
+    month = Window.partitionBy("month_start")
+    at_least = F.sum("users").over(month.orderBy(F.desc("active_days")))
+    return (
+        user_events(feed, messages)
+        .groupBy("user_id", period_start("ts", "month").alias("month_start"))
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, day(activity_date)))) AS active_days"))
+        .groupBy("month_start", "active_days")
+        .agg(F.count("*").alias("users"))
+        .withColumn("share_at_least", ratio(at_least, F.sum("users").over(month)))
+    )
+
+
 def breakdown(
     feed: DataFrame,
     messages: DataFrame,

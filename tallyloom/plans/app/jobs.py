@@ -77,6 +77,11 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.active_users(*load_all(spark, data_dir, *LOGS))
 
 
+def active_days_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's users were active on one day, on two, and so on."""
+    return audience.active_days_curve(*load_all(spark, data_dir, *LOGS))
+
+
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily users of only the feed, only the messenger, and both."""
     return audience.overlap(*load_all(spark, data_dir, *LOGS))

@@ -81,6 +81,12 @@ def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.cancellation_rate(load(spark, data_dir, "bookings"))
 
 
+def cancellation_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often families, singles, couples and groups cancel, under each kind of deposit."""
+    bookings = stays.with_party(load(spark, data_dir, "bookings"))
+    return stays.cancellation_rate(bookings, ["party", "deposit"])
+
+
 def top_origins(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The countries that bring each hotel the most stays, with their shares."""
     return stays.top_origins(load(spark, data_dir, "bookings"), k)

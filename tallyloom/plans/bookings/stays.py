@@ -38,6 +38,13 @@ def with_lead_days(bookings: DataFrame) -> DataFrame:
     return bookings.withColumn("lead_days", F.datediff("arrival_date", "booked_on"))
 
 
+def with_party(bookings: DataFrame) -> DataFrame:
+    """Add who the room is for: a ``family``, a ``single`` adult, a ``couple`` or a ``group``."""
+    party = """CASE WHEN children > 0 THEN 'family' WHEN adults = 1 THEN 'single'
+                    WHEN adults = 2 THEN 'couple' WHEN adults > 2 THEN 'group' ELSE 'unknown' END"""
+    return bookings.withColumn("party", F.expr(party))
+
+
 def cancellation_rate(bookings: DataFrame, by: Sequence[str] = ("hotel", "segment")) -> DataFrame:
     """Bookings, cancellations and the value of the cancelled nights per group."""
     return bookings.groupBy(*by).agg(

@@ -38,6 +38,11 @@ def summed_over_arms(formula: str) -> Column:
     return F.expr(" + ".join(f"({formula.format(arm=arm)})" for arm in ARMS))
 
 
+def rate_noise() -> Column:
+    """The unpooled variance of the difference between the arms' ``rate``."""
+    return summed_over_arms("try_divide({arm}_rate * (1 - {arm}_rate), {arm}_users)")
+
+
 def variance(column: str) -> Column:
     """Aggregate: the sample variance, exactly 0 for equal values whatever doubles make of them."""
     return F.expr(f"var_samp({column}) * if(min({column}) = max({column}), 0, 1)")

@@ -17,6 +17,7 @@ from tallyloom.plans.experiments.arms import (
     ALPHA,
     ARMS,
     effect,
+    rate_noise,
     side_by_side,
     summed_over_arms,
     variance,
@@ -37,7 +38,7 @@ def conversion_test(units: DataFrame, alpha: float = ALPHA) -> DataFrame:
     arms = side_by_side(units, conversions=conversions, rate=ratio(conversions, F.count("*")))
     pooled = ratio(summed_over_arms("{arm}_conversions"), summed_over_arms("{arm}_users"))
     pooled_error = F.sqrt(pooled * (1 - pooled) * summed_over_arms("try_divide(1, {arm}_users)"))
-    error = F.sqrt(summed_over_arms("try_divide({arm}_rate * (1 - {arm}_rate), {arm}_users)"))
+    error = F.sqrt(rate_noise())
     difference, margin = effect("rate"), normal_critical_value(alpha) * error
     direction = F.when(difference > 0, "better").otherwise("worse")
     return (

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans.experiments import arms, assignment, effects, outcomes, progress, resampling
+from tallyloom.plans.experiments import (
+    arms,
+    assignment,
+    diagnostics,
+    effects,
+    journeys,
+    outcomes,
+    progress,
+    resampling,
+)
 from tallyloom.sources.formats import write_table
 from tallyloom.sources.scratch import job_folder
 from tallyloom.sources.tables import load, load_all, load_checked
@@ -113,5 +122,28 @@ def ab_aa_check(spark: SparkSession, data_dir: str, replicates: int = 200) -> Da
     return resampling.aa_check(control, "revenue", replicates)
 
 
+def ab_power_analysis(spark: SparkSession, data_dir: str, lift: float = 0.05) -> DataFrame:
+    """The smallest effect that each metric can show, and how long finding a given one would take."""
+    metrics = ["converted", "revenue", "clicks", "views"]
+    return diagnostics.sensitivity(ab_unit_metrics(spark, data_dir), metrics, lift)
+
+
+def ab_covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the arms are alike in segment, operating system and acquisition channel."""
+    assignments, profiles = load_all(spark, data_dir, "assignments", "user_profiles")
+    units = assignment.enrolled_units(assignments)
+    return diagnostics.covariate_balance(units, profiles, ["segment", "os", "channel"])
+
+
+def ab_ratio_cross_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per view tested per user, smoothed, linearised and in buckets, side by side."""
+    return diagnostics.ratio_cross_checks(ab_unit_metrics(spark, data_dir), "clicks", "views")
+
+
+def site_step_transitions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Which step visitors take after each step of the website, and where they leave."""
+    return journeys.transitions(load(spark, data_dir, "site_events"), gap_minutes)
+
+
 def _unit_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.unit_purchases(*load_all(spark, data_dir, *LOGS))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import or_zero, ratio
 from tallyloom.functions.periods import day_of
-from tallyloom.plans.experiments.arms import ALPHA, ARMS, effect, side_by_side, summed_over_arms
+from tallyloom.plans.experiments.arms import ALPHA, ARMS, effect, rate_noise, side_by_side
 
 
 def cumulative_conversion(units: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def sequential_test(
         {name: or_zero(F.sum(name).over(so_far)) for name in daily.columns[1:]}
     ).withColumns({f"{arm}_rate": ratio(f"{arm}_conversions", f"{arm}_users") for arm in ARMS})
 
-    noise = summed_over_arms("try_divide({arm}_rate * (1 - {arm}_rate), {arm}_users)")
+    noise = rate_noise()
     both = noise + effect_variance
     # The inverse of the evidence underflows to 0 where the evidence itself would overflow.
     exponent = ratio(effect_variance * effect("rate") ** 2, 2 * noise * both)

@@ -1,5 +1,5 @@
 WITH samples AS (
-    SELECT segment AS part, variant, revenue FROM (${ab_unit_metrics}) LEFT JOIN user_profiles USING (user_id)
+    SELECT segment AS part, variant, revenue AS value FROM (${ab_unit_metrics}) LEFT JOIN user_profiles USING (user_id)
 ), tests AS MATERIALIZED (
     SELECT *, p_value * count(p_value) OVER () / row_number() OVER (ORDER BY p_value NULLS LAST) AS scaled
     FROM (${welch_by_part})

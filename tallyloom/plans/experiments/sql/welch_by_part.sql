@@ -1,11 +1,11 @@
--- Welch's test for each part of the enclosing query's samples (part, variant, revenue).
+-- Welch's test for each part of the enclosing query's samples (part, variant, value).
 WITH arms AS (
     SELECT part, count(*) FILTER (variant = 'control') AS control_users,
            count(*) FILTER (variant = 'treatment') AS treatment_users,
-           avg(revenue) FILTER (variant = 'control') AS control_mean,
-           avg(revenue) FILTER (variant = 'treatment') AS treatment_mean,
-           var_samp(revenue) FILTER (variant = 'control') / control_users AS a,
-           var_samp(revenue) FILTER (variant = 'treatment') / treatment_users AS b
+           avg(value) FILTER (variant = 'control') AS control_mean,
+           avg(value) FILTER (variant = 'treatment') AS treatment_mean,
+           var_samp(value) FILTER (variant = 'control') / control_users AS a,
+           var_samp(value) FILTER (variant = 'treatment') / treatment_users AS b
     FROM samples
     GROUP BY 1
 ), statistics AS (

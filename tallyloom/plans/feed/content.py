@@ -67,6 +67,20 @@ def top_posts(feed: DataFrame, posts: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def author_reach(feed: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each author's posts, their views and likes, and the distinct users who viewed any."""
+    authored = posts.where("author_id IS NOT NULL").select("post_id", "author_id")
+    events = feed.where("action IN ('view', 'like')").join(authored, "post_id")
+    counts = count_ids(
+        events.unionByName(authored, allowMissingColumns=True),
+        ["author_id"],
+        posts=F.expr("if(event_id IS NULL, post_id, NULL)"),
+        **views_and_likes(),
+        viewers=F.expr("if(action = 'view', user_id, NULL)"),
+    )
+    return counts.withColumn("likes_per_view", ratio("likes", "views"))
+
+
 def engagement_by_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Views and likes per topic and band of the post's age, for posts that still exist."""
     age = F.col("ts") - F.col("published_at")

@@ -16,6 +16,11 @@ def top_posts(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return content.top_posts(*load_all(spark, data_dir, "feed_actions", "posts"), k)
 
 
+def author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's posts, views, likes and distinct readers."""
+    return content.author_reach(*load_all(spark, data_dir, "feed_actions", "posts"))
+
+
 def post_age_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast attention to posts fades after publication, by topic."""
     return content.engagement_by_age(*load_all(spark, data_dir, "feed_actions", "posts"))

@@ -59,6 +59,12 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.withColumnRenamed("period", "month_start")
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue change from new, returning, growing, shrinking and lost customers."""
+    monthly = sales.revenue_bridge(load(spark, data_dir, "purchases"), "month")
+    return monthly.withColumnRenamed("period", "month_start")
+
+
 def order_amount_histogram(
     spark: SparkSession, data_dir: str, low: int = 0, high: int = 200, bins: int = 20
 ) -> DataFrame:

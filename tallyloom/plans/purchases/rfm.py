@@ -32,7 +32,9 @@ def score(customers: DataFrame, cuts: DataFrame) -> DataFrame:
     cut_rows = cuts.collect()
 
     def level(measure: str) -> Column:
-        passed = (F.col(measure) > cut.value for cut in cut_rows if cut.measure == measure)
+        # Left to itself, Spark would round the cut to whole cents for the comparison.
+        value = F.col(measure).cast(cuts.schema["value"].dataType)
+        passed = (value > cut.value for cut in cut_rows if cut.measure == measure)
         return sum((is_above.cast("int") for is_above in passed), F.lit(1))
 
     scores = {

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import (
@@ -12,10 +12,16 @@ from tallyloom.functions.numbers import (
     relative_change,
     sum_or_zero,
 )
-from tallyloom.functions.periods import Grain, period_number, period_start
+from tallyloom.functions.periods import (
+    Grain,
+    add_periods,
+    period_number,
+    period_start,
+    periods_between,
+)
 from tallyloom.operators.ordered import fold_ordered, total
-from tallyloom.operators.series import value_earlier
-from tallyloom.plans.purchases.orders import distinct_orders
+from tallyloom.operators.series import latest, value_earlier
+from tallyloom.plans.purchases.orders import customer_orders, distinct_orders
 from tallyloom.sources.scratch import store
 
 # A product is in the first class for which better products hold less than this percentage.
@@ -39,6 +45,46 @@ def revenue_trend(purchases: DataFrame, grain: Grain = "month") -> DataFrame:
     )
 
 
+def revenue_bridge(purchases: DataFrame, grain: Grain = "month") -> DataFrame:
+    """Each period's change in known customers' revenue, split by what those customers did.
+
+    Revenue is ``new`` from first-time buyers and ``won_back`` from those who return after a gap.
+    Customers of both periods are in ``expanded`` or ``shrunk`` with their change, and those who
+    stayed away in ``lost``. The five parts sum to ``revenue_change``.
+    """
+    history = Window.partitionBy("customer_id").orderBy("period")
+    spending = (
+        customer_orders(purchases)
+        .groupBy("customer_id", period_start("order_date", grain).alias("period"))
+        .agg(money_total("amount").alias("spend"))
+        .withColumns(
+            {
+                "gap": periods_between(F.lag("period").over(history), "period", grain),
+                "rise": F.col("spend") - F.lag("spend").over(history),
+                "following": add_periods("period", F.lit(1), grain),
+                "next_seen": F.lead("period").over(history),
+            }
+        )
+    )
+    # A customer's period also makes the entry for the next one, should they stay away then.
+    entries = spending.selectExpr(
+        """stack(2,
+            period, spend, if(gap = 1, rise, spend),
+            CASE WHEN gap IS NULL THEN 'new' WHEN gap > 1 THEN 'won_back'
+                 WHEN rise > 0 THEN 'expanded' ELSE 'shrunk' END,
+            following, NULL, if(next_seen = following, NULL, -spend), 'lost'
+        ) AS (period, spend, change, part)"""
+    )
+    parts = ["new", "won_back", "expanded", "shrunk", "lost"]
+    periods = entries.groupBy("period").agg(
+        money_total("spend").alias("revenue"),
+        money_total("change").alias("revenue_change"),
+        *(money_total(F.expr(f"if(part = '{p}', change, 0)")).alias(f"{p}_revenue") for p in parts),
+    )
+    is_observed = F.col("period") < latest("period")
+    return periods.withColumn("is_observed", is_observed).where("is_observed").drop("is_observed")
+
+
 def breakdown(items: DataFrame, dims: Sequence[str] = ("category", "brand")) -> DataFrame:
     """Lines, units, revenue and the share returned, with subtotals from right to left of ``dims``.
 

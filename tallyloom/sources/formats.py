@@ -15,6 +15,8 @@ FORMATS: tuple[Format, ...] = ("parquet", "csv", "json")
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # By default NUL plays this part, and is then dropped from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     # A fixed separator stops the reader from rewriting line breaks inside quoted values.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -2,12 +2,14 @@ import pytest
 
 from tallyloom.operators.skew import ROWS_PER_SAMPLE
 from tallyloom.session import build_session, using_settings
+from tests.awkward import awkward_tables
+from tests.support import write_data
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -25,3 +27,13 @@ def finely_sliced(spark):
     """Sample so densely that even a tiny group is treated as a hot one."""
     with using_settings(spark, {ROWS_PER_SAMPLE: "2"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_data(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_data(tmp_path_factory.mktemp("empty"))

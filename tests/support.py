@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Callable
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,10 +10,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.schemas import SCHEMAS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -71,6 +74,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples, in an order that doesn't depend on Spark."""
     return _in_order(map(tuple, result.collect()))
@@ -95,6 +103,34 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+class Stopped(RuntimeError):
+    """Stands for a job that is killed."""
+
+
+def run_with_stops(monkeypatch, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job again and again, stopping it once before each change to a versioned table."""
+    publish, stopped_at = Folder.publish_text, set()
+
+    def publish_on_second_try(folder: Folder, name: str, text: str) -> None:
+        if folder / name not in stopped_at:
+            stopped_at.add(folder / name)
+            raise Stopped
+        publish(folder, name, text)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_on_second_try)
+        while True:
+            stops = len(stopped_at)
+            try:
+                result = job()
+            except (Stopped, StreamingQueryException):
+                if len(stopped_at) == stops:
+                    raise
+            else:
+                assert stops > 1
+                return result
+
+
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isfinite(got) and math.isclose(got, wanted, rel_tol=1e-9, abs_tol=tolerance)

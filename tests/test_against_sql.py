@@ -1,4 +1,4 @@
-"""Every job with an exact result against its plain SQL, on the sample tables."""
+"""Every job with an exact result against its plain SQL."""
 
 import pytest
 
@@ -9,6 +9,39 @@ JOBS, SQL = catalog.jobs(), catalog.plain_sql()
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, name):
+def test_on_awkward_rows(spark, awkward_data, finely_sliced, name):
+    result = JOBS[name](spark, awkward_data)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
+    assert_matches_sql(result, awkward_data, SQL[name])
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_the_sample_tables(spark, name):
     data_dir = sample_data("sf0.01")
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, SQL[name])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "column_profile",
+        "orphan_key_audit",
+        "table_round_trip",
+        "order_amount_histogram",
+        "contact_components",
+        "basket_pairs",
+        "app_log_ingest",
+        "site_ab_readout",
+        "ab_sample_ratio_check",
+        "ab_funnel",
+        "ab_rank_test",
+        "ab_independence_test",
+        "ab_cuped_test",
+        "ab_quantile_effects",
+        "ab_aa_check",
+        "stream_feed_engagement",
+    ],
+)
+def test_on_empty_tables(spark, empty_data, name):
+    assert_matches_sql(JOBS[name](spark, empty_data), empty_data, SQL[name])
