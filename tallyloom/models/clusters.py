@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import log_size
 from tallyloom.plans.purchases.rfm import MEASURES
-from tallyloom.session import shuffle_partitions
+from tallyloom.session import tasks_for
 from tallyloom.sources.scratch import cached, store
 
 # The scaling is rounded, so that the order in which tasks finish can't move a point.
 _SCALE_DECIMALS = 10
+_MIN_POINTS_PER_TASK = 2000
 
 
 class Clustering(NamedTuple):
@@ -28,7 +29,7 @@ class Clustering(NamedTuple):
     scaling: DataFrame
 
 
-def cluster_customers(customers: DataFrame, k: int = 5, attempts: int = 3) -> Clustering:
+def cluster_customers(customers: DataFrame, k: int = 5, attempts: int = 2) -> Clustering:
     """The tightest of several seeded clusterings, numbered from 1 by their lowest customer.
 
     Logarithms keep a few huge accounts from taking a cluster each.
@@ -76,7 +77,11 @@ def _scaling(customers: DataFrame) -> DataFrame:
 def _place(points: DataFrame, k: int, attempts: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     # The starting centres are drawn by position, so the rows are put in a repeatable order.
-    spread = vectors.repartition(shuffle_partitions(points.sparkSession), "customer_id")
-    with cached(spread.sortWithinPartitions("customer_id").select("features")) as training:
-        fits = [KMeans(k=k, seed=seed, maxIter=50, tol=0.003).fit(training) for seed in range(attempts)]
-    return min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.8g}")).transform(vectors)
+    tasks = tasks_for(points.sparkSession, points.count(), _MIN_POINTS_PER_TASK)
+    ordered = vectors.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    k_means = KMeans(k=k, maxIter=60, tol=0.01)
+    with cached(ordered.select("features")) as training:
+        fits = [k_means.setSeed(seed).fit(training) for seed in range(attempts)]
+    # Costs that differ only in their last bits are a tie, which the earlier attempt wins.
+    tightest = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.8g}"))
+    return tightest.transform(vectors)

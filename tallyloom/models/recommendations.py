@@ -27,7 +27,7 @@ def recommend(
     items: DataFrame,
     as_of: date,
     k: int = 10,
-    min_orders: int = 3,
+    min_orders: int = 2,
     min_strength: float = 0.02,
 ) -> DataFrame:
     """Each customer's ``k`` best products among those that others bought by ``as_of`` and they didn't."""

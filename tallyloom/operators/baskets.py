@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators.ranking import top_per_group
-from tallyloom.sources.scratch import Stored, store
+from tallyloom.sources.scratch import store
 
 # A basket with more items than this is never gathered into one row.
 WIDE_BASKET = 256
@@ -68,11 +68,12 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_support: float = 0.0)
     while True:
         growing = _extend(growing)
         counted = growing.groupBy("items").agg(F.sum("count").alias("baskets"))
-        level = Stored(counted.where(F.col("baskets") >= needed))
-        if not level.count:
+        level = store(counted.where(F.col("baskets") >= needed))
+        found.append(level)
+        # A frequent set of n + 1 items needs n + 1 frequent subsets of n items.
+        if level.count() <= len(found):
             break
-        found.append(level.rows)
-        growing = growing.join(level.rows, "items", "left_semi")
+        growing = growing.join(level, "items", "left_semi")
     support = ratio("baskets", F.lit(basket_count))
     return reduce(DataFrame.unionByName, found).withColumn("support", support)
 

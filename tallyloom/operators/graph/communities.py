@@ -6,6 +6,8 @@ of them. Only linked communities ever merge, so each stays connected, and the gr
 pass to pass. Gains are exact and ties go by hash, so the same graph gives the same division.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,67 +21,71 @@ def communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     A community is named after its lowest vertex. Merging ends with the first pass that raises
     modularity by less than ``min_gain``; if that pass lowers it, it is undone.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     graph = Stored(edges.select("a", "b", F.lit(1).cast("long").alias("links")))
-    ends = 2 * graph.count
-    degrees, modularity = _degrees(graph.rows, ends)
-    merges = [degrees.select("vertex", F.col("vertex").alias("group"))]
+    division = _measure(graph.rows)
+    merges = [division.degrees.select("vertex", F.col("vertex").alias("group"))]
     gain = min_gain
     while gain >= min_gain:
-        merge = Stored(_merge_mutual_choices(_choices(graph.rows, degrees, ends)))
-        if not merge.count:
-            break
-        merged = relabel(graph.rows, merge.rows).groupBy("a", "b")
-        earlier, graph = graph, Stored(merged.agg(F.sum("links").alias("links")))
-        earlier.release()
-        degrees, reached = _degrees(graph.rows, ends)
-        gain, modularity = reached - modularity, reached
-        if gain > 0:
-            merges.append(merge.rows)
+        merge = store(_merge_mutual_choices(_choices(graph.rows, division)))
+        merged = relabel(graph.rows, merge).groupBy("a", "b").agg(F.sum("links").alias("links"))
+        earlier_graph, graph = graph, Stored(merged)
+        earlier_graph.release()
+        earlier, division = division, _measure(graph.rows)
+        if (gain := division.modularity - earlier.modularity) > 0:
+            merges.append(merge)
     graph.release()
-    return name_groups(resolve(merges))
+    return name_groups(store(resolve(merges)))
+
+
+class _Division(NamedTuple):
+    """The link ends of each community, those of all together, and the modularity."""
+
+    degrees: DataFrame
+    ends: int
+    modularity: float
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
     return graph.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)", "links")
 
 
-def _degrees(graph: DataFrame, ends: int) -> tuple[DataFrame, float]:
-    """The link ends of each community, and the modularity of the division."""
-    degrees = Stored(
+def _measure(graph: DataFrame) -> _Division:
+    degrees = store(
         _both_ways(graph)
         .groupBy("vertex")
         .agg(
             F.expr("cast(sum(links) AS decimal(18, 0)) AS degree"),
             F.expr("sum(if(vertex = neighbour, links, 0)) AS inside"),
-        ),
-        inside=F.sum("inside"),
-        squares=F.expr("sum(degree * degree)"),
+        )
     )
-    if not ends:
-        return degrees.rows, 0.0
-    inside, squares = degrees.metrics["inside"], int(degrees.metrics["squares"])
-    return degrees.rows, (inside * ends - squares) / ends**2
+    sums = degrees.selectExpr("sum(degree)", "sum(inside)", "sum(degree * degree)").first()
+    ends, inside, squares = (int(total or 0) for total in sums)
+    return _Division(degrees, ends, (inside * ends - squares) / ends**2 if ends else 0.0)
 
 
-def _choices(graph: DataFrame, degrees: DataFrame, ends: int) -> DataFrame:
-    """For each community that can gain from a merger, the ``chosen`` neighbour."""
+def _choices(graph: DataFrame, division: _Division) -> DataFrame:
+    """Each community with a neighbour, and the one that it has ``chosen``; null if none gains."""
+    others = division.degrees.selectExpr("vertex AS neighbour", "degree AS other_degree")
     offers = (
         _both_ways(graph.where("a != b"))
-        .join(degrees.select("vertex", "degree"), "vertex")
-        .join(degrees.selectExpr("vertex AS neighbour", "degree AS other_degree"), "neighbour")
+        .join(division.degrees, "vertex")
+        .join(others, "neighbour")
         .selectExpr(
             "vertex",
             "neighbour",
-            f"links * {ends}BD - degree * other_degree AS gain",
+            f"links * {division.ends}BD - degree * other_degree AS gain",
             "xxhash64(least(vertex, neighbour), greatest(vertex, neighbour)) AS tie_break",
         )
     )
-    best = F.max(F.struct("gain", "tie_break", "neighbour"))["neighbour"]
-    return store(offers.where("gain > 0").groupBy("vertex").agg(best.alias("chosen")))
+    best = "max_by(neighbour, struct(gain, tie_break, neighbour)) FILTER (WHERE gain > 0) AS chosen"
+    return store(offers.groupBy("vertex").agg(F.expr(best)))
 
 
 def _merge_mutual_choices(choices: DataFrame) -> DataFrame:
     returned = choices.selectExpr("chosen AS vertex", "vertex AS chosen")
     couples = choices.join(returned, ["vertex", "chosen"], "left_semi")
     centres = couples.select("chosen", F.least("vertex", "chosen").alias("group"))
-    return choices.join(centres, "chosen").select("vertex", "group")
+    followed = choices.join(centres, "chosen", "left")
+    return followed.select("vertex", F.coalesce("group", "vertex").alias("group"))

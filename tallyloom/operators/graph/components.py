@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.merges import name_groups, relabel, resolve
-from tallyloom.session import shuffle_partitions
+from tallyloom.session import tasks_for
 from tallyloom.sources.scratch import Stored, store
 
 # A task holds its edges in memory, and contracts more the more of them it sees.
@@ -31,17 +31,14 @@ def connected_components(
     """
     remaining = Stored(edges.select("a", "b"))
     merges = []
-    while remaining.count or not merges:
-        tasks = max(
-            min(remaining.count // min_edges_per_task, shuffle_partitions(edges.sparkSession)),
-            math.ceil(remaining.count / MAX_EDGES_PER_TASK),
-            1,
-        )
+    while (count := remaining.rows.count()) or not merges:
+        tasks = tasks_for(edges.sparkSession, count, min_edges_per_task)
+        tasks = max(tasks, math.ceil(count / MAX_EDGES_PER_TASK))
         merges.append(store(_merge_in_tasks(remaining.rows, tasks, salt=len(merges))))
         contracted = Stored(relabel(remaining.rows, merges[-1]).where("a != b").distinct())
         remaining.release()
         remaining = contracted
-    return name_groups(resolve(merges))
+    return name_groups(store(resolve(merges)))
 
 
 def _merge_in_tasks(edges: DataFrame, tasks: int, salt: int) -> DataFrame:

@@ -1,16 +1,16 @@
 """Bookkeeping for algorithms that merge vertices pass by pass.
 
-A merge table has the columns ``vertex`` and ``group``. The groups of one pass are the vertices of
-the next, and a vertex that a pass doesn't list stays as it is.
+A merge table gives the ``group`` of every ``vertex`` that still has an edge to another. The groups
+of one pass are the vertices of the next, and one that a pass no longer lists is final.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import salted_join
-from tallyloom.sources.scratch import store
 
 
 def relabel(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -21,13 +21,7 @@ def relabel(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 def resolve(merges: Sequence[DataFrame]) -> DataFrame:
     """The final group of each vertex of the first table. The small late passes are joined first."""
-    *earlier, final = merges
-    for merge in reversed(earlier):
-        moved = _follow(merge, "group", final)
-        is_first = merge is merges[0]
-        final = moved if is_first else moved.union(final.join(merge, "vertex", "left_anti"))
-        final = store(final)
-    return final
+    return reduce(lambda later, merge: _follow(merge, "group", later), reversed(merges))
 
 
 def name_groups(members: DataFrame) -> DataFrame:

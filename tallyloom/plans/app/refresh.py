@@ -37,9 +37,9 @@ class DailyActivity:
         batch = Batch(load_name)
         if self._user_days.has(batch):
             return
-        arrived = user_events(feed, messages)
-        self._events.append(arrived, batch)
-        touched = self._events.read(self._events.partitions_of(arrived))
+        # Events that a stopped run had already stored are merely further repeats.
+        self._events.append(user_events(feed, messages))
+        touched = self._events.read(self._events.partitions(written_in=self._events.version))
         self._user_days.replace_partitions(_count_user_days(touched), batch)
 
 

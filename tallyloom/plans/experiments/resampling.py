@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.hashing import salted_hash, weighted_choice
 from tallyloom.functions.numbers import ratio
 from tallyloom.plans.experiments.arms import ALPHA, ARMS, EVEN_SPLIT, effect, side_by_side, welch
-from tallyloom.session import shuffle_partitions
+from tallyloom.session import shuffle_partitions, tasks_for
 from tallyloom.sources.scratch import store
 
+_MIN_VALUES_PER_TASK = 100
+
 
 def bootstrap_interval(
     units: DataFrame,
@@ -25,19 +27,21 @@ def bootstrap_interval(
     value sum to one Poisson(n) draw, so the work grows with the distinct values, not with the
     units. Replicates in which an arm has no weight are skipped.
     """
-    values = store(units.groupBy("variant", F.col(column).alias("value")).count())
-    weighted_mean = ratio(F.sum("total"), F.sum("weight"))
+    # Money is counted in cents, because doubles add whole numbers exactly, in any order.
+    unit = 10 ** getattr(units.schema[column].dataType, "scale", 0)
+    value = (F.col(column) * unit).cast("double").alias("value")
+    values = store(units.groupBy("variant", value).count())
+    weighted_mean = ratio(F.sum("total"), F.sum("weight")) / unit
     redrawn = side_by_side(_redraw(values, replicates, salt), ["replicate"], mean=weighted_mean)
     bounds = redrawn.agg(F.percentile(effect("mean"), [alpha / 2, 1 - alpha / 2]))
 
     weighted = values.selectExpr("variant", "count AS weight", "count * value AS total")
     observed = side_by_side(weighted, size=F.sum("weight"), mean=weighted_mean)
-    # Sums of doubles differ in their last bits with the order of the rows; rounding hides that.
     return observed.withColumn("bounds", bounds.scalar()).select(
         *(F.expr(f"coalesce({arm}_size, 0) AS {arm}_users") for arm in ARMS),
         effect("mean").alias("difference"),
-        F.expr("round(bounds[0], 8) AS ci_low"),
-        F.expr("round(bounds[1], 8) AS ci_high"),
+        F.expr("bounds[0] AS ci_low"),
+        F.expr("bounds[1] AS ci_high"),
     )
 
 
@@ -54,9 +58,9 @@ def _redraw(values: DataFrame, replicates: int, salt: str) -> DataFrame:
             columns = [[variant] * replicates, np.arange(replicates), weight, total]
             yield pa.record_batch(columns, ["variant", "replicate", "weight", "total"])
 
-    seed = F.xxhash64(F.lit(salt), "variant", "value").alias("seed")
-    seeded = values.select("variant", F.col("value").cast("double"), "count", seed)
-    spread = seeded.repartition(shuffle_partitions(values.sparkSession), "seed")
+    seeded = values.withColumn("seed", F.xxhash64(F.lit(salt), "variant", "value"))
+    tasks = tasks_for(values.sparkSession, values.count(), _MIN_VALUES_PER_TASK)
+    spread = seeded.repartition(tasks, "seed")
     return spread.mapInArrow(draw, "variant string, replicate long, weight double, total double")
 
 

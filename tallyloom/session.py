@@ -50,3 +50,8 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """As many tasks as the session uses for a shuffle, unless that leaves each too little to do."""
+    return max(1, min(rows // min_rows_per_task, shuffle_partitions(spark)))

@@ -6,8 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.folders import Folder, TemporaryFolder
 from tallyloom.sources.formats import read_table, write_files
@@ -37,21 +36,15 @@ class Stored:
     """An intermediate result, computed once and written as a table.
 
     This cuts the lineage like ``checkpoint()``. Unlike a checkpoint, the table lets later steps
-    prune columns and tells the optimizer its true size. The row ``count`` and any further
-    aggregate ``metrics`` are taken while writing. ``rows`` belongs to the session ``reader``, by
-    default the one that wrote it.
+    prune columns and tells the optimizer its true size. ``rows`` belongs to the session ``reader``,
+    by default the one that wrote it.
     """
 
-    def __init__(self, rows: DataFrame, reader: SparkSession | None = None, **metrics: Column):
+    def __init__(self, rows: DataFrame, reader: SparkSession | None = None):
         self._folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
-        observation = Observation()
-        named = [metric.alias(name) for name, metric in metrics.items()]
-        observed = rows.observe(observation, F.count("*").alias("count"), *named)
         path = self._folder / "rows"
-        write_files(observed, path)
+        write_files(rows, path)
         self.rows = read_table(reader or rows.sparkSession, path, schema=rows.schema)
-        self.metrics = observation.get
-        self.count = self.metrics["count"]
 
     def release(self) -> None:
         """Free the storage early. ``rows`` must not be used afterwards."""

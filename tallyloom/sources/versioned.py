@@ -72,8 +72,7 @@ class VersionedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one change wrote."""
-        before = set(self._state_at(version - 1)["folders"]) if version > 1 else set()
-        return self._scan([f for f in self._state_at(version)["folders"] if f not in before])
+        return self._scan(self._folders_written_in(version))
 
     def has(self, batch: Batch) -> bool:
         """Whether the batch was finished."""
@@ -84,11 +83,12 @@ class VersionedTable:
         """The last finished batch of each source."""
         return [Batch(*entry) for entry in self._state["batches"].items()]
 
-    def partitions(self) -> set[PartitionValue]:
-        """The partitions that hold rows."""
+    def partitions(self, written_in: int | None = None) -> set[PartitionValue]:
+        """The partitions that hold rows, or those that one change wrote to."""
+        folders = self._folders_written_in(written_in) if written_in else self._state["folders"]
         is_dated = self.schema[self.partition_by].dataType == T.DateType()
         parse = date.fromisoformat if is_dated else int
-        names = set(map(_partition_in, self._state["folders"]))
+        names = set(map(_partition_in, folders))
         return {None if name == _partition_name(None) else parse(name) for name in names}
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
@@ -164,6 +164,10 @@ class VersionedTable:
             return [write]
         return [f"{write}/{partition}" for partition in self._data.names_in(write)]
 
+    def _folders_written_in(self, version: int) -> list[str]:
+        before = set(self._state_at(version - 1)["folders"]) if version > 1 else set()
+        return [folder for folder in self._state_at(version)["folders"] if folder not in before]
+
     def _state_at(self, version: int) -> dict:
         return json.loads(self._versions.read_text(f"{version}.json"))
 

@@ -54,7 +54,7 @@ def start_batches(
     def run(rows: DataFrame, number: int) -> None:
         stored = Stored(rows, reader=spark)
         try:
-            if stored.count:
+            if not stored.rows.isEmpty():
                 handle(stored.rows, Batch("stream", number))
         finally:
             stored.release()

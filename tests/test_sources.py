@@ -81,7 +81,7 @@ def test_settings_come_back_after_an_error(spark):
 def test_stored_rows_lie_in_the_shared_folder_until_released(spark):
     stored = scratch.Stored(spark.range(5))
     files = [Path(name.removeprefix("file://")) for name in stored.rows.inputFiles()]
-    assert stored.count == 5
+    assert stored.rows.count() == 5
     assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
     stored.release()
     assert files and not any(file.exists() for file in files)

@@ -1,5 +1,6 @@
 """The streams under stops, other batch boundaries and other orders of arrival."""
 
+from collections import defaultdict
 from datetime import timedelta
 from random import Random
 
@@ -14,16 +15,10 @@ from tallyloom.streaming.messenger import MessengerActivity
 from tallyloom.streaming.queries import read_stream
 from tallyloom.streaming.replay import await_all
 from tallyloom.streaming.sessions import AppSessions
+from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, at, day, run_with_stops
 
-JOBS = catalog.jobs()
-# The sketches are exact for as few people as the awkward tables have.
-SQL = catalog.plain_sql() | {
-    "stream_messenger_activity": """
-        SELECT date_trunc('hour', ts) AS window_start, count(DISTINCT message_id) AS messages,
-               count(DISTINCT sender_id) AS senders, count(DISTINCT receiver_id) AS receivers
-        FROM messages GROUP BY 1"""
-}
+JOBS, SQL = catalog.jobs("streaming"), catalog.plain_sql()
 
 
 @pytest.fixture
@@ -50,7 +45,7 @@ def event(number, ts, **fields):
     return ids | {"action": "view", "step": "purchase", "ts": ts, "received_at": ts} | fields
 
 
-@pytest.mark.parametrize("name", catalog.jobs("streaming"))
+@pytest.mark.parametrize("name", [name for name in JOBS if name in SQL])
 def test_a_stream_survives_a_stop_at_every_step(spark, awkward_data, tmp_path, monkeypatch, name):
     def job():
         return JOBS[name](spark, awkward_data, str(tmp_path), deliveries=2)
@@ -59,6 +54,22 @@ def test_a_stream_survives_a_stop_at_every_step(spark, awkward_data, tmp_path, m
     assert not spark.streams.active
 
 
+def test_the_messenger_stream_survives_them_too(spark, awkward_data, tmp_path, monkeypatch):
+    def job():
+        return JOBS["stream_messenger_activity"](spark, awkward_data, str(tmp_path))
+
+    hours = defaultdict(list)
+    for message in awkward_tables()["messages"]:
+        hours[message["ts"].replace(minute=0, second=0, microsecond=0)].append(message)
+    # The sketches are exact for as few people as these.
+    ids = ("message_id", "sender_id", "receiver_id")
+    expected = [
+        (hour, *(len({message[name] for message in messages} - {None}) for name in ids))
+        for hour, messages in hours.items()
+    ]
+    assert_rows(run_with_stops(monkeypatch, job), expected)
+
+
 def test_engagement_drops_repeats_sets_rows_aside_and_forgets(spark, deliver, tmp_path):
     first = event(1, "2024-01-01 10:14:59")
     off_time = event(2, "2024-01-01 10:00", received_at="2024-01-01 11:00:01")
