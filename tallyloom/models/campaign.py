@@ -70,7 +70,7 @@ def campaign_impact(
 
 
 def _daily_use(events: DataFrame, profiles: DataFrame, channel: str) -> DataFrame:
-    """Each metric's ``observed`` daily value, and the part of it from ``others`` than the channel."""
+    """Each metric's ``observed`` daily value, with the part outside the channel as ``others``."""
     user_days = (
         drop_repeats(events, "event_id", "kind", "user_id", "activity_date")
         .groupBy("user_id", "activity_date")

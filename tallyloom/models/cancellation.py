@@ -32,7 +32,7 @@ CANCELLATION = LinearModel(
 
 
 def score_later_bookings(bookings: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Learn from arrivals before ``cutoff``, save the model, and score the arrivals from then on."""
+    """Learn from arrivals before ``cutoff``, save the model, and score all later ones."""
     is_past = F.col("arrival_date") < cutoff
     fitted = save_and_load(CANCELLATION.fit(bookings.where(is_past), "is_canceled"), model_path)
     scored = CANCELLATION.predict(fitted, bookings.where(~is_past), "cancel_probability")

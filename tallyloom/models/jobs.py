@@ -80,7 +80,7 @@ def product_recommendations(
 def like_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2024, 3, 25)
 ) -> DataFrame:
-    """The chance of a like for each post that a user first saw from the cutoff on. Saves ``model``."""
+    """The chance of a like for each post a user first saw since the cutoff. Saves ``model``."""
     path = _new_model_path(spark, out_dir, "like_model")
     tables = load_all(spark, data_dir, "feed_actions", "posts", "user_profiles")
     return likes.score_new_views(*tables, cutoff, path)
@@ -103,7 +103,7 @@ def ab_uplift_validation(
 def campaign_impact(
     spark: SparkSession, data_dir: str, start: date = date(2024, 2, 9), channel: str = "ads"
 ) -> DataFrame:
-    """The daily users and actions that a campaign added, against a forecast of the app without it."""
+    """The daily users and actions that a campaign added, against a forecast without it."""
     tables = load_all(spark, data_dir, "feed_actions", "messages", "user_profiles")
     return campaign.campaign_impact(*tables, start, channel)
 

@@ -70,7 +70,7 @@ def score_new_views(
     model_path: str,
     training_days: int = 14,
 ) -> DataFrame:
-    """Learn from the feed before ``cutoff``, save the model, and score the pairs first seen since."""
+    """Learn from the feed before ``cutoff``, save the model, and score the newer pairs."""
     pairs = store(viewed_pairs(feed, posts))
     training_start = cutoff - timedelta(days=training_days)
     examples = _as_known(pairs, cutoff).where(F.col("viewed_on") >= training_start)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources.scratch import cached
 
-# Tasks finish in any order, which changes the last bits of a fit. Predictions are cut short of them.
+# Tasks finish in any order, which changes the last bits of a fit. Rounding leaves them out.
 DECIMALS = 6
 _PRIOR_WEIGHT = 0.01
 
@@ -35,9 +35,9 @@ class LinearModel:
     buckets: int = 256
 
     def fit(self, examples: DataFrame, label: str) -> PipelineModel:
-        labelled = examples.selectExpr(*self._features(), f"double({label}) AS label", "1D AS weight")
+        labelled = examples.selectExpr(*self._features(), f"double({label}) AS label")
         encoder = PipelineModel(self._encoders())
-        vectors = encoder.transform(labelled).select("features", "label", "weight")
+        vectors = encoder.transform(labelled).selectExpr("features", "label", "1D AS weight")
         with cached(vectors.union(self._prior(examples.sparkSession))) as encoded:
             regression = GeneralizedLinearRegression(
                 family=self.family, weightCol="weight", regParam=self.ridge / encoded.count()

@@ -30,7 +30,10 @@ def recommend(
     min_orders: int = 2,
     min_strength: float = 0.02,
 ) -> DataFrame:
-    """Each customer's ``k`` best products among those that others bought by ``as_of`` and they didn't."""
+    """Each customer's ``k`` best products among those that only others had bought by ``as_of``.
+
+    A rule needs ``min_orders`` shared baskets and must raise the chance by ``min_strength``.
+    """
     owners = customer_orders(purchases, as_of).select("order_id", "customer_id")
     lines = items.where("product_id IS NOT NULL").select("order_id", "product_id").distinct()
     bought = store(lines.join(owners, "order_id"))
@@ -57,7 +60,7 @@ def recommend(
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``share`` of all ownerships, and its ``place`` from 0, ties to the lower id."""
+    """Each product's ``share`` of all purchases and its ``place`` from 0, ties to the lower id."""
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     placed = fold_ordered(
         buyers.withColumn("rarity", -F.col("buyers")),
@@ -72,8 +75,8 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 def _rules(bought: DataFrame, min_orders: int, min_strength: float) -> DataFrame:
     """By how much a product in the basket raises the chance that ``suggested`` is in it too."""
-    pairs = frequent_pairs(bought.selectExpr("order_id AS basket", "product_id AS item"), min_orders)
-    directed = pairs.selectExpr(
+    lines = bought.selectExpr("order_id AS basket", "product_id AS item")
+    directed = frequent_pairs(lines, min_orders).selectExpr(
         "lift",
         """stack(2, a, b, confidence_a_to_b, b, a, confidence_b_to_a)
            AS (product_id, suggested, confidence)""",

@@ -115,9 +115,10 @@ def validate(scores: DataFrame, bands: int = 4) -> DataFrame:
 def _describe_users(
     assignments: DataFrame, site_events: DataFrame, profiles: DataFrame, history_days: int = 28
 ) -> DataFrame:
-    """Traits, outcomes and site use in the days before the experiment, which it can't have moved."""
+    """Traits, outcomes and site use before the experiment, which it can't have moved."""
     began = assignments.agg(F.min("assigned_at")).scalar()
-    is_earlier = (F.col("ts") >= began - F.lit(timedelta(days=history_days))) & (F.col("ts") < began)
+    since = began - F.lit(timedelta(days=history_days))
+    is_earlier = (F.col("ts") >= since) & (F.col("ts") < began)
     earlier = site_events.where(is_earlier).select("event_id", "user_id", "step").distinct()
     history = earlier.groupBy("user_id").agg(
         *(F.expr(f"count_if(step = '{step}') AS earlier_{step}s") for step in FUNNEL)

@@ -1,4 +1,4 @@
-"""Exact counts of the items that share baskets. The input has the columns ``basket`` and ``item``."""
+"""Exact counts of the items that share baskets, from rows of ``basket`` and ``item``."""
 
 import math
 from fractions import Fraction
@@ -51,7 +51,7 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int, min_support: float = 0.0) -> DataFrame:
-    """All sets of ``items``, of any size, in at least ``min_baskets`` and ``min_support`` of baskets.
+    """All sets of ``items`` in at least ``min_baskets`` baskets and ``min_support`` of all.
 
     Equal baskets are counted once with a weight. Sets then grow by one item per pass, and only
     inside baskets that hold a frequent set, so no basket is expanded into all of its subsets.

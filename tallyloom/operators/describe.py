@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio, sum_or_zero
@@ -75,18 +75,19 @@ def histogram(
         raise ValueError("a histogram needs at least one bin and a high edge above its low one")
     value, number = F.col(column), F.col("bin_number")
     # Decimal arithmetic keeps a value that lies exactly on an edge in the upper bin.
-    inside = F.expr(f"((cast(`{column}` AS decimal(30, 10)) - {low}) * {bins}) DIV {high - low} + 1")
+    exact = f"cast(`{column}` AS decimal(30, 10))"
+    inside = F.expr(f"(({exact} - {low}) * {bins}) DIV {high - low} + 1")
     bin_of_value = F.when(value < low, 0).when(value >= high, bins + 1).otherwise(inside)
-    binned = rows.where(value.isNotNull()).select(bin_of_value.alias("id"), F.lit(1).alias("present"))
+    binned = rows.where(value.isNotNull()).select(bin_of_value.alias("id"), value.alias("value"))
     every_bin = rows.sparkSession.range(bins + 2, numPartitions=1)
 
-    def edge(steps):
+    def edge(steps: Column) -> Column:
         return F.lit(Decimal(low)) + steps * F.lit(Decimal(high - low)) / bins
 
     return (
         binned.unionByName(every_bin, allowMissingColumns=True)
         .groupBy(F.col("id").cast("int").alias("bin_number"))
-        .agg(F.count("present").alias("count"))
+        .agg(F.count("value").alias("count"))
         .select(
             number,
             F.when(number > 0, edge(number - 1)).alias("lower_edge"),

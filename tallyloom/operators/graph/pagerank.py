@@ -94,7 +94,8 @@ def _step(scores: DataFrame, links: DataFrame, damping: float, step: int) -> Dat
 def _best_blend(history: DataFrame) -> tuple[Sequence[float], float]:
     """Weights for a pass's steps that sum to 1, and the most by which a vertex then misses."""
     pairs = np.triu_indices(STEPS)
-    sums = history.selectExpr(*(f"sum({_MISSES[i]} * {_MISSES[j]})" for i, j in zip(*pairs))).first()
+    terms = [f"sum({_MISSES[i]} * {_MISSES[j]})" for i, j in zip(*pairs)]
+    sums = history.selectExpr(*terms).first()
     if not any(sums):
         return _LAST_STEP_ONLY, 0.0
     products = np.zeros((STEPS, STEPS))

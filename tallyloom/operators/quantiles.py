@@ -17,9 +17,9 @@ from tallyloom.operators.ordered import fold_ordered, total
 def rank_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``value``, ready to be aggregated with ``quantile``.
 
-    ``frequency`` counts the value's rows and ``below`` the group's rows with a smaller one. ``size``
-    and ``value_sum`` count and sum the group's non-null values. The null value has a row too, so
-    that a group without values isn't lost, but it takes no position.
+    ``frequency`` counts the value's rows and ``below`` the group's rows with a smaller one.
+    ``size`` and ``value_sum`` count and sum the group's non-null values. The null value has a row
+    too, so that a group without values isn't lost, but it takes no position.
     """
     counted = rows.groupBy(*by, F.col(column).alias("value")).agg(F.count("*").alias("frequency"))
     known = total(F.expr("if(value IS NULL, 0, frequency)"))

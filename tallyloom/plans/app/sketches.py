@@ -29,7 +29,10 @@ def merge_sketches(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def rolling_audience(sketches: DataFrame, window_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """Estimated ``users`` of the windows ending on each day; ``is_full`` if the sketches span it."""
+    """The estimated ``users`` of the windows that end on each day.
+
+    A window ``is_full`` unless it reaches back before the first sketch.
+    """
     first_day, last_day = span_of(sketches, "activity_date")
     each_window = F.explode(F.lit(list(window_days))).alias("window_days")
     shares = sketches.select("*", each_window).selectExpr(

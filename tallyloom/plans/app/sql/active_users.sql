@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT unnest(['feed', 'app']) AS service, user_id, ts FROM feed_actions WHERE user_id IS NOT NULL
+    SELECT unnest(['feed', 'app']) AS service, user_id, ts
+    FROM feed_actions WHERE user_id IS NOT NULL
     UNION ALL
     SELECT unnest(['messenger', 'app']), sender_id, ts FROM messages
 )

@@ -1,5 +1,6 @@
 WITH actions AS (
-    SELECT event_id, user_id, ts, action, false AS is_message FROM feed_actions WHERE user_id IS NOT NULL
+    SELECT event_id, user_id, ts, action, false AS is_message
+    FROM feed_actions WHERE user_id IS NOT NULL
     UNION
     SELECT message_id, sender_id, ts, NULL, true FROM messages
 )

@@ -1,13 +1,15 @@
 WITH objects AS (
     SELECT line_id,
-           CASE WHEN json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{') THEN raw_line END AS doc
+           CASE WHEN json_valid(raw_line)
+               AND regexp_matches(raw_line, '^\s*\{') THEN raw_line END AS doc
     FROM app_log
 ), fields AS (
     SELECT line_id, doc,
            [CASE WHEN regexp_full_match(text, '-?[0-9]+') THEN try_cast(text AS BIGINT) END
             FOR text IN [doc ->> 'event_id', doc ->> 'user_id', doc ->> 'target_id']] AS ids,
            doc ->> 'kind' AS kind,
-           CASE WHEN regexp_full_match(doc ->> 'ts', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+           CASE WHEN regexp_full_match(doc ->> 'ts',
+               '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
                 THEN try_cast(doc ->> 'ts' AS TIMESTAMP) END AS ts,
            CASE WHEN json_type(doc, '$.client.os') = 'VARCHAR' THEN doc ->> '$.client.os'
                 ELSE 'unknown' END AS os

@@ -14,7 +14,8 @@ WITH daily AS (
                             AND (SELECT max(activity_date) FROM daily)
 )
 SELECT activity_date,
-       (row_number() OVER (PARTITION BY activity_date ORDER BY abs(user_change) DESC, country, os))::INT AS driver_rank,
+       (row_number() OVER (PARTITION BY activity_date ORDER BY abs(user_change) DESC, country,
+           os))::INT AS driver_rank,
        * EXCLUDE (activity_date)
 FROM changes
 WHERE user_change <> 0

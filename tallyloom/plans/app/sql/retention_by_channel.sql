@@ -5,7 +5,8 @@ WITH visits AS (
 ), eligible AS (
     SELECT *, joined_on + days_since AS day
     FROM (
-        SELECT user_id, channel, registered_at::DATE AS joined_on, unnest(range(31))::INT AS days_since
+        SELECT user_id, channel, registered_at::DATE AS joined_on,
+               unnest(range(31))::INT AS days_since
         FROM user_profiles
     )
     WHERE joined_on >= (SELECT min(day) FROM visits)

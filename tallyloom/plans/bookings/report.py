@@ -1,6 +1,6 @@
 """The yearly report per hotel, made from the bookings that pass the validity rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import MONEY_TOTAL, ratio
@@ -46,7 +46,7 @@ def hotel_report(bookings: DataFrame) -> DataFrame:
     parts = marked.groupingSets([[*year, "month"], [*year, "country"]], *year, "month", "country")
     parts = parts.agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()))
 
-    def with_most_stays(part: str):
+    def with_most_stays(part: str) -> Column:
         candidates = f"FILTER (WHERE stays > 0 AND {part} IS NOT NULL)"
         return F.expr(f"min_by({part}, struct(-stays, {part})) {candidates}")
 

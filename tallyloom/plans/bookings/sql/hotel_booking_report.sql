@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, year(arrival_date)::INT AS arrival_year,
-           coalesce(nights >= 1 AND nightly_rate >= 0 AND booked_on <= arrival_date, false) AS is_valid,
+           coalesce(nights >= 1 AND nightly_rate >= 0 AND booked_on <= arrival_date, false)
+               AS is_valid,
            is_valid AND NOT is_canceled AS is_stay
     FROM bookings
 ), totals AS (
@@ -25,7 +26,9 @@ WITH marked AS (
     FROM marked
     WHERE is_stay
     GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY hotel, arrival_year ORDER BY count(*) DESC, peak_month) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY hotel, arrival_year ORDER BY count(*) DESC, peak_month) = 1
 )
 SELECT *
-FROM totals LEFT JOIN countries USING (hotel, arrival_year) LEFT JOIN months USING (hotel, arrival_year)
+FROM totals LEFT JOIN countries USING (hotel, arrival_year)
+LEFT JOIN months USING (hotel, arrival_year)

@@ -91,7 +91,8 @@ def ratio_cross_checks(
     to each. ``linearised`` and ``bucketed`` weigh them by their denominator, as the overall ratio
     does. If the two kinds disagree, the change affects light and heavy users differently.
     """
-    pairs = store(units.selectExpr("user_id", "variant", f"{numerator} AS y", f"{denominator} AS x"))
+    terms = [f"{numerator} AS y", f"{denominator} AS x"]
+    pairs = store(units.selectExpr("user_id", "variant", *terms))
     overall = ratio(F.sum("y"), F.sum("x"))
     everyone = pairs.agg(overall).scalar()
     control = pairs.where(F.col("variant") == CONTROL).agg(overall).scalar()

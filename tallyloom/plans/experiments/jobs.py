@@ -123,7 +123,7 @@ def ab_aa_check(spark: SparkSession, data_dir: str, replicates: int = 200) -> Da
 
 
 def ab_power_analysis(spark: SparkSession, data_dir: str, lift: float = 0.05) -> DataFrame:
-    """The smallest effect that each metric can show, and how long finding a given one would take."""
+    """The smallest effect that each metric can show, and how long finding a given one takes."""
     metrics = ["converted", "revenue", "clicks", "views"]
     return diagnostics.sensitivity(ab_unit_metrics(spark, data_dir), metrics, lift)
 

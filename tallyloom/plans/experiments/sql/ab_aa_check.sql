@@ -1,6 +1,8 @@
 WITH samples AS (
-    SELECT part, if(md5('aa' || part || ':' || user_id) < '8', 'control', 'treatment') AS variant, revenue AS value
-    FROM (SELECT user_id, revenue, unnest(range(1, 201)) AS part FROM (${ab_unit_metrics}) WHERE variant = 'control')
+    SELECT part, if(md5('aa' || part || ':' || user_id) < '8', 'control', 'treatment') AS variant,
+           revenue AS value
+    FROM (SELECT user_id, revenue, unnest(range(1, 201)) AS part
+        FROM (${ab_unit_metrics}) WHERE variant = 'control')
     UNION ALL SELECT unnest(range(1, 201)), NULL, NULL
 )
 SELECT part::INT AS replicate, control_users AS users_a, treatment_users AS users_b, t, p_value,

@@ -4,7 +4,8 @@ WITH daily AS (
     FROM (${ab_unit_metrics})
     GROUP BY 1, 2
 )
-SELECT variant, assignment_date, new_users, (sum(new_users) OVER so_far)::BIGINT AS cumulative_users,
+SELECT variant, assignment_date, new_users,
+       (sum(new_users) OVER so_far)::BIGINT AS cumulative_users,
        (sum(conversions) OVER so_far)::BIGINT AS cumulative_conversions,
        cumulative_conversions / cumulative_users AS cumulative_rate
 FROM daily

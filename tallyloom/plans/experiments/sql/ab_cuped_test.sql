@@ -2,7 +2,8 @@ WITH units AS (
     SELECT variant, revenue::DOUBLE AS y, (
         SELECT coalesce(sum(earlier.revenue), 0)::DOUBLE
         FROM (SELECT DISTINCT * FROM site_events WHERE step = 'purchase') earlier
-        WHERE earlier.user_id = unit.user_id AND ts >= assigned_at - INTERVAL 28 DAY AND ts < assigned_at
+        WHERE earlier.user_id = unit.user_id AND ts >= assigned_at - INTERVAL 28 DAY
+            AND ts < assigned_at
     ) AS x
     FROM (${ab_unit_metrics}) unit
 ), slope AS (

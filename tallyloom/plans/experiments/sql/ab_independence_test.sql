@@ -1,5 +1,6 @@
 WITH units AS (
-    SELECT variant, coalesce(max(list_position(['view', 'click', 'signup', 'purchase'], step)), 0) AS category
+    SELECT variant, coalesce(max(list_position(['view', 'click', 'signup', 'purchase'], step)), 0)
+               AS category
     FROM (${unit_events})
     GROUP BY user_id, variant
 ), cells AS (
@@ -11,8 +12,10 @@ WITH units AS (
 ), shape AS (
     -- An empty cell adds its expected count, which is what the filled cells leave over.
     SELECT count(*) AS users,
-           (SELECT sum((observed - expected) ** 2 / expected + observed - expected) FROM cells) AS statistic,
-           CASE WHEN count(DISTINCT variant) = 2 THEN nullif(count(DISTINCT category) - 1, 0)::INT END AS degrees
+           (SELECT sum((observed - expected) ** 2 / expected + observed - expected) FROM cells)
+               AS statistic,
+           CASE WHEN count(DISTINCT variant) = 2
+               THEN nullif(count(DISTINCT category) - 1, 0)::INT END AS degrees
     FROM units
 ), tested AS (
     SELECT *, CASE WHEN degrees > 0 THEN greatest(statistic, 0) END AS x, sqrt(x) AS z FROM shape

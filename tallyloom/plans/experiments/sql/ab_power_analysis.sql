@@ -1,7 +1,8 @@
 WITH baselines AS (
     SELECT metric, count(*) AS users, avg(value) AS baseline, stddev_samp(value) AS stddev,
            max(assigned_at::DATE) - min(assigned_at::DATE) + 1 AS days,
-           (1.959963984540054 + 0.8416212335729143) * sqrt(2) * stddev / nullif(abs(baseline), 0) AS noise
+           (1.959963984540054 + 0.8416212335729143) * sqrt(2) * stddev / nullif(abs(baseline), 0)
+               AS noise
     FROM (
         SELECT assigned_at, unnest(['converted', 'revenue', 'clicks', 'views']) AS metric,
                unnest([converted::DOUBLE, revenue::DOUBLE, clicks, views]) AS value

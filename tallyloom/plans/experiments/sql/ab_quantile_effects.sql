@@ -1,5 +1,6 @@
 WITH arms AS (
-    SELECT variant, list(revenue::DECIMAL(30, 2) ORDER BY revenue) AS sorted, unnest(range(1, 10)) AS decile
+    SELECT variant, list(revenue::DECIMAL(30, 2) ORDER BY revenue) AS sorted,
+           unnest(range(1, 10)) AS decile
     FROM (${ab_unit_metrics})
     WHERE converted
     GROUP BY 1

@@ -4,7 +4,8 @@ WITH ranked AS (
     FROM (${ab_unit_metrics})
 ), sums AS (
     SELECT count(*) FILTER (variant = 'control') AS m, count(*) FILTER (variant = 'treatment') AS n,
-           CASE WHEN m > 0 THEN sum(mid_rank) FILTER (variant = 'treatment') - n * (n + 1) / 2 END AS u,
+           CASE WHEN m > 0 THEN sum(mid_rank) FILTER (variant = 'treatment') - n * (n + 1) / 2 END
+               AS u,
            m * n / 12 * (m + n + 1 - sum(ties * ties - 1) / ((m + n) * (m + n - 1))) AS spread,
            (u - m * n / 2) / sqrt(nullif(spread, 0)) AS z
     FROM ranked

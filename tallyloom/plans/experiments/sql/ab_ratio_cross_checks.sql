@@ -12,5 +12,6 @@ WITH units AS (
 ), samples AS (
     SELECT * FROM candidates WHERE value IS NOT NULL
 )
-SELECT * RENAME (part AS method, control_users AS control_values, treatment_users AS treatment_values)
+SELECT * RENAME (part AS method, control_users AS control_values,
+           treatment_users AS treatment_values)
 FROM (${welch_by_part})

@@ -8,4 +8,5 @@ WITH arms AS (
            sqrt(chi_square) AS z
     FROM arms
 )
-SELECT *, p_value < 0.05 AS mismatch FROM (SELECT * EXCLUDE (z), (${normal_tail}) AS p_value FROM tested)
+SELECT *, p_value < 0.05 AS mismatch
+FROM (SELECT * EXCLUDE (z), (${normal_tail}) AS p_value FROM tested)

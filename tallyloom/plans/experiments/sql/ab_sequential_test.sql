@@ -5,7 +5,8 @@ days AS (
            avg(converted::INT) FILTER (variant = 'control') AS a,
            avg(converted::INT) FILTER (variant = 'treatment') AS b,
            a * (1 - a) / control_users + b * (1 - b) / treatment_users AS v,
-           if(v > 0, sqrt(v / (v + 0.0004)) * exp(0.0004 * (b - a) ** 2 / (2 * v * (v + 0.0004))), 1) AS evidence
+           if(v > 0, sqrt(v / (v + 0.0004)) * exp(0.0004 * (b - a) ** 2 / (2 * v * (v + 0.0004))),
+               1) AS evidence
     FROM (SELECT DISTINCT assigned_at::DATE AS assignment_date FROM units)
     JOIN units ON assigned_at::DATE <= assignment_date
     GROUP BY 1

@@ -7,9 +7,11 @@ WITH arms AS (
            count(*) FILTER (variant = 'treatment' AND converted) AS treatment_conversions,
            treatment_conversions / nullif(treatment_users, 0) AS treatment_rate,
            treatment_rate - control_rate AS difference, avg(converted::INT) AS pooled,
-           difference / nullif(sqrt(pooled * (1 - pooled) * (1 / control_users + 1 / treatment_users)), 0) AS z,
+           difference / nullif(sqrt(pooled * (1 - pooled) * (1 / control_users + 1
+               / treatment_users)), 0) AS z,
            1.959963984540054 * sqrt(control_rate * (1 - control_rate) / control_users
-                                    + treatment_rate * (1 - treatment_rate) / treatment_users) AS margin
+                                    + treatment_rate * (1 - treatment_rate) / treatment_users)
+                                        AS margin
     FROM (${ab_unit_metrics})
 )
 SELECT * EXCLUDE (pooled, margin), difference - margin AS ci_low, difference + margin AS ci_high,

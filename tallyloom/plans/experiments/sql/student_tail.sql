@@ -3,4 +3,5 @@
 SELECT (pi() / 2 - any_value(angle)) / (pi() / 2)
        * sum(cos(angle + (pi() / 2 - angle) * share) ** (degrees_of_freedom - 1))
        / sum(cos(pi() / 2 * share) ** (degrees_of_freedom - 1))
-FROM (SELECT atan(abs(t) / sqrt(degrees_of_freedom)) AS angle, (i + 0.5) / 40000 AS share FROM range(40000) steps (i))
+FROM (SELECT atan(abs(t) / sqrt(degrees_of_freedom)) AS angle, (i + 0.5) / 40000 AS share
+    FROM range(40000) steps (i))

@@ -11,7 +11,8 @@ WITH arms AS (
 ), statistics AS (
     SELECT * EXCLUDE (a, b), treatment_mean - control_mean AS difference,
            difference / sqrt(nullif(a + b, 0)) AS t,
-           nullif(a + b, 0) ** 2 / (a * a / (control_users - 1) + b * b / (treatment_users - 1)) AS degrees_of_freedom
+           nullif(a + b, 0) ** 2 / (a * a / (control_users - 1) + b * b / (treatment_users - 1))
+               AS degrees_of_freedom
     FROM arms
 )
 SELECT *, (${student_tail}) AS p_value FROM statistics

@@ -4,7 +4,8 @@ WITH visits AS (
     WHERE user_id IS NOT NULL
 ), grid AS (
     SELECT cohort_week, count(DISTINCT user_id) AS cohort_size,
-           unnest(generate_series(cohort_week, (SELECT max(week) FROM visits), INTERVAL 7 DAY))::DATE AS week
+           unnest(generate_series(cohort_week, (SELECT max(week) FROM visits),
+               INTERVAL 7 DAY))::DATE AS week
     FROM visits
     GROUP BY 1
 )

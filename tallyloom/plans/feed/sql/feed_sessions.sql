@@ -1,9 +1,12 @@
 WITH gaps AS (
     SELECT user_id, event_id, ts,
-           coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE, true) AS starts
+           coalesce(ts > lag(ts)
+               OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE, true)
+                   AS starts
     FROM (SELECT DISTINCT * FROM feed_actions WHERE user_id IS NOT NULL)
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS session_number
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts, event_id)
+               AS session_number
     FROM gaps
 )
 SELECT user_id, session_number, min(ts) AS first_ts, max(ts) AS last_ts,

@@ -29,7 +29,7 @@ def reconcile(purchases: DataFrame, items: DataFrame) -> DataFrame:
     ``mismatch`` and ``matched``. Both sources are aggregated together, which takes one shuffle
     where removing repeats, summing lines and joining would take three.
     """
-    headers = purchases.selectExpr("order_id", "customer_id", "order_date", "amount AS order_amount")
+    headers = purchases.withColumnRenamed("amount", "order_amount")
     lines = items.selectExpr("order_id", "amount", "is_returned", "true AS is_line")
     orders = (
         headers.unionByName(lines, allowMissingColumns=True)

@@ -5,10 +5,12 @@ WITH products AS (
     GROUP BY 1
 ), placed AS (
     SELECT *, sum(revenue) OVER () AS everything,
-           sum(revenue) OVER (ORDER BY revenue DESC) - sum(revenue) OVER (PARTITION BY revenue) AS above
+           sum(revenue) OVER (ORDER BY revenue DESC) - sum(revenue) OVER (PARTITION BY revenue)
+               AS above
     FROM products
 )
-SELECT product_id, revenue, CASE WHEN everything > 0 THEN above::DOUBLE / everything END AS share_above,
+SELECT product_id, revenue,
+       CASE WHEN everything > 0 THEN above::DOUBLE / everything END AS share_above,
        CASE WHEN everything <= 0 THEN NULL
             WHEN above * 100 < everything * 80 THEN 'A'
             WHEN above * 100 < everything * 95 THEN 'B'

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets, count(DISTINCT order_id) OVER () AS n
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets,
+           count(DISTINCT order_id) OVER () AS n
     FROM (SELECT DISTINCT order_id, product_id FROM purchase_items WHERE product_id IS NOT NULL)
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,

@@ -4,7 +4,8 @@ WITH orders AS (
     FROM (SELECT DISTINCT * FROM purchases WHERE customer_id IS NOT NULL)
 ), grid AS (
     SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
-           unnest(generate_series(cohort_month, (SELECT max(month) FROM orders), INTERVAL 1 MONTH))::DATE AS month
+           unnest(generate_series(cohort_month, (SELECT max(month) FROM orders),
+               INTERVAL 1 MONTH))::DATE AS month
     FROM orders
     GROUP BY 1
 ), months AS (

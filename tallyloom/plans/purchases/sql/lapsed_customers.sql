@@ -1,4 +1,5 @@
-SELECT customer_id, order_date AS last_order_date, DATE '2024-03-31' - order_date AS days_since_last,
+SELECT customer_id, order_date AS last_order_date,
+       DATE '2024-03-31' - order_date AS days_since_last,
        order_id AS last_order_id, amount AS last_amount,
        coalesce(sum(amount) OVER (PARTITION BY customer_id), 0) AS spend
 FROM (SELECT DISTINCT * FROM purchases)

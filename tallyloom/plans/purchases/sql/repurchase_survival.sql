@@ -9,10 +9,12 @@ WITH customers AS (
     FROM customers
 ), durations AS (
     SELECT cohort_year, duration_days,
-           (sum(count(*)) OVER (PARTITION BY cohort_year ORDER BY duration_days DESC))::BIGINT AS at_risk,
+           (sum(count(*)) OVER (PARTITION BY cohort_year ORDER BY duration_days DESC))::BIGINT
+               AS at_risk,
            count(*) FILTER (came_back) AS repurchased, count(*) FILTER (NOT came_back) AS censored
     FROM waits
     GROUP BY 1, 2
 )
-SELECT *, product(1 - repurchased / at_risk) OVER (PARTITION BY cohort_year ORDER BY duration_days) AS not_yet_share
+SELECT *, product(1 - repurchased / at_risk) OVER (PARTITION BY cohort_year ORDER BY duration_days)
+           AS not_yet_share
 FROM durations

@@ -1,15 +1,12 @@
 WITH cells AS (
     SELECT 'feed_actions' AS table_name, *
-    FROM (SELECT {'rows': count(*), 'known': count(COLUMNS(*)), 'different': count(DISTINCT COLUMNS(*))} AS "\0" FROM feed_actions)
-    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
+    FROM (${column_counts} FROM feed_actions) UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'bookings', *
-    FROM (SELECT {'rows': count(*), 'known': count(COLUMNS(*)), 'different': count(DISTINCT COLUMNS(*))} AS "\0" FROM bookings)
-    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
+    FROM (${column_counts} FROM bookings) UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'purchase_items', *
-    FROM (SELECT {'rows': count(*), 'known': count(COLUMNS(*)), 'different': count(DISTINCT COLUMNS(*))} AS "\0" FROM purchase_items)
-    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
+    FROM (${column_counts} FROM purchase_items) UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name, counts.rows AS row_count,
        counts.rows - counts.known AS null_count, counts.different AS distinct_count

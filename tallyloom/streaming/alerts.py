@@ -20,8 +20,8 @@ ALERTS = """metric string, window_start timestamp_ntz, observed bigint, lower_bo
 class MetricAlerts:
     """The hours whose views or likes stray from the same hour of the previous ``days``.
 
-    ``alerts`` under ``path`` is replaced after each batch, so late rows correct or withdraw an alert
-    and none is ever listed twice. The hourly counts behind it are in ``hours``.
+    ``alerts`` under ``path`` is replaced after each batch, so late rows correct or withdraw an
+    alert and none is ever listed twice. The hourly counts behind it are in ``hours``.
     """
 
     def __init__(self, spark: SparkSession, path: str, days: int = 7, k: float = 3.0):

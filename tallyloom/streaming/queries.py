@@ -34,8 +34,8 @@ def read_stream(
 def with_watermark(stream: DataFrame, moment: str, delay: timedelta) -> DataFrame:
     """Add ``event_time``, which reads a zone-less moment as UTC, since watermarks need a zone."""
     instant = F.timestamp_seconds(seconds_between(epoch(), moment))
-    seconds = int(delay.total_seconds()) + 1
-    return stream.withColumn("event_time", instant).withWatermark("event_time", f"{seconds} seconds")
+    threshold = f"{int(delay.total_seconds()) + 1} seconds"
+    return stream.withColumn("event_time", instant).withWatermark("event_time", threshold)
 
 
 def start_batches(

@@ -3,7 +3,8 @@ WITH events AS (
     UNION
     SELECT false, message_id, sender_id, ts, received_at FROM messages
 ), gaps AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true) AS starts
+    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE,
+               true) AS starts
     FROM events
     WHERE user_id IS NOT NULL
       AND ts BETWEEN received_at - INTERVAL 24 HOUR AND received_at + INTERVAL 24 HOUR

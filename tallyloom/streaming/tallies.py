@@ -44,8 +44,8 @@ class SeenEvents:
 
 
 def _locate(events: DataFrame) -> DataFrame:
-    week = period_start("window_start", "week")
-    return events.withColumns({"week": week, "word": id_word("event_id"), "bits": id_bit("event_id")})
+    dated = events.withColumn("week", period_start("window_start", "week"))
+    return dated.withColumns({"word": id_word("event_id"), "bits": id_bit("event_id")})
 
 
 def adjust_totals(

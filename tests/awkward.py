@@ -18,11 +18,13 @@ AMOUNTS = [None, "0", "-12.50", "9.99", "10", "10", "33.33", "199.99", "200", "1
 DAYS = [datetime(2024, 1, 29) + n * DAY for n in (0, 1, 2, 3, 8, 9, 11, 12, 31, 32, 41, 42, 48, 57)]
 TIMES = [timedelta(minutes=m) for m in (0, 30, 60, 135, 150, 1425)] + [DAY - MICROSECOND]
 TIMES += [1.5 * HOUR + MICROSECOND]
-DELAYS = [timedelta(0)] * 6 + [HOUR, -HOUR, HOUR + MICROSECOND, DAY, -DAY, DAY + MICROSECOND, 5 * DAY]
+DELAYS = [timedelta(0)] * 6 + [HOUR, -HOUR, HOUR + MICROSECOND]
+DELAYS += [DAY, -DAY, DAY + MICROSECOND, 5 * DAY]
 ORDER_DAYS = [date(2022, 1, 31), date(2022, 3, 1), date(2022, 12, 31), date(2023, 1, 1)]
 ORDER_DAYS += [date(2023, 10, 2), date(2023, 10, 3), date(2023, 12, 31), date(2024, 2, 29)]
 ORDER_DAYS += [date(2024, 3, 31), date(2024, 4, 1)]
-REMARKS = [None, "", " ", ' "quoted", \\ \t', "two\r\nlines\n", "\r", "\\N", "null", '""', "#\u0000"]
+REMARKS = [None, "", " ", ' "quoted", \\ \t', "two\r\nlines\n", "\r"]
+REMARKS += ["\\N", "null", '""', "#\u0000"]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -62,9 +64,8 @@ def _app(random: Random) -> dict[str, list[dict]]:
     )
     posts = _rows(random, 9, "post_id", author_id=[None, 1, 2], topic=LABELS, published_at=DAYS[:6])
     actions = [None, "share", "VIEW", "like ", *["view"] * 6, *["like"] * 4]
-    feed = _rows(
-        random, 500, "event_id", user_id=[None, *USERS], post_id=[None, 1, 1, 2, 3, 99], action=actions
-    )
+    seen = [None, 1, 1, 2, 3, 99]
+    feed = _rows(random, 500, "event_id", user_id=[None, *USERS], post_id=seen, action=actions)
     talkers = USERS[8:22]
     messages = _rows(random, 150, "message_id", sender_id=talkers, receiver_id=[None, 77, *talkers])
     return {
@@ -95,7 +96,9 @@ def _app_log(random: Random) -> list[dict]:
     endings = ["x", "}", "]", "]}", ",", ",{}", "{}", " \n"]
     lines += [line + ending for line, ending in zip(lines, endings)]
     lines += [None, "", " ", "null", "[]", "{}", "7", f"[{lines[0]}]", lines[1][:-3], "{'kind': 1}"]
-    return [{"line_id": n, "received_at": DAYS[0], "raw_line": line} for n, line in enumerate(lines)]
+    return [
+        {"line_id": n, "received_at": DAYS[0], "raw_line": line} for n, line in enumerate(lines)
+    ]
 
 
 def _hotels(random: Random) -> dict[str, list[dict]]:
@@ -125,6 +128,7 @@ def _hotels(random: Random) -> dict[str, list[dict]]:
     )
     bookings[0] |= {"hotel": "without rates", "nightly_rate": None}
     few_terms = {"arrival_date": [None, date(2024, 2, 28)], "nights": [2], "nightly_rate": ["10"]}
+    few_terms |= {"hotel": [None, "city_1"], "is_canceled": [None, False, False, True]}
     changes = _rows(
         random,
         150,
@@ -132,7 +136,7 @@ def _hotels(random: Random) -> dict[str, list[dict]]:
         booking_id=[*USERS, 900, 901],
         change_kind=["insert", "update", "update", "delete", "DELETE"],
         changed_at=DAYS[:5],
-        **terms | few_terms | {"hotel": [None, "city_1"], "is_canceled": [None, False, False, True]},
+        **terms | few_terms,
     )
     return {
         "bookings": bookings,
@@ -160,12 +164,16 @@ def _booking_export(random: Random) -> list[dict]:
     )
     lines = [",".join(record.values()) for record in records]
     lines += [None, "", " ", "Booking ID,Guest ID", "1,2,3", "," * 9]
-    return [{"line_id": n, "file_name": f"{n // 100}.csv", "raw_line": x} for n, x in enumerate(lines)]
+    return [
+        {"line_id": n, "file_name": f"{n // 100}.csv", "raw_line": x} for n, x in enumerate(lines)
+    ]
 
 
 def _shop(random: Random) -> dict[str, list[dict]]:
     customers = [None, *USERS, *range(100, 130)]
-    orders = _rows(random, 130, "order_id", customer_id=customers, order_date=ORDER_DAYS, amount=AMOUNTS)
+    orders = _rows(
+        random, 130, "order_id", customer_id=customers, order_date=ORDER_DAYS, amount=AMOUNTS
+    )
     items = _rows(
         random,
         450,

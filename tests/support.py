@@ -35,7 +35,7 @@ def day(text: str) -> date:
 
 
 def arrow_table(name: str, rows) -> pa.Table:
-    """A raw table from dicts. Missing columns are null, and times and money may be given as text."""
+    """A raw table from dicts. Missing columns are null; times and money may be given as text."""
     parsers = {T.TimestampNTZType: at, T.DateType: day, T.DecimalType: Decimal}
 
     def cell(field: T.StructField, value):

@@ -21,5 +21,7 @@ def test_options_take_the_types_of_the_parameters():
 
 def test_a_job_runs_with_options_and_saves_its_result(spark, awkward_data, tmp_path):
     saved = f"{tmp_path}/top"
-    cli.main(["top_posts", "--data-dir", awkward_data, "--k", "2", "--save", saved, "--format", "json"])
+    cli.main(
+        ["top_posts", "--data-dir", awkward_data, "--k", "2", "--save", saved, "--format", "json"]
+    )
     assert spark.read.json(saved).count() == 2

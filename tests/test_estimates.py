@@ -40,7 +40,9 @@ def test_large_audiences_are_close_and_their_sketches_small(spark):
     )
     sketches = daily_sketches(feed, raw_table(spark, "messages", []))
     assert max(len(row.sketch) for row in sketches.collect()) < 66_000
-    users = [row.users for row in rolling_audience(sketches, [7]).orderBy("activity_date").collect()]
+    users = [
+        row.users for row in rolling_audience(sketches, [7]).orderBy("activity_date").collect()
+    ]
     assert users == pytest.approx([200_000, 250_000, 300_000], rel=0.02)
 
 

@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.plans.experiments import arms, assignment, effects, jobs, outcomes, progress, resampling
+from tallyloom.plans.experiments import (
+    arms,
+    assignment,
+    effects,
+    jobs,
+    outcomes,
+    progress,
+    resampling,
+)
 from tests.support import assert_rows, at, frame, raw_table
 
 CONTROL, TREATMENT = [1, 2, 2, 4, 6], [2, 5, 7, 8, 9, 11]
@@ -15,15 +23,18 @@ CONTROL, TREATMENT = [1, 2, 2, 4, 6], [2, 5, 7, 8, 9, 11]
 def units_of(spark, control, treatment):
     values = [("control", x) for x in control] + [("treatment", x) for x in treatment]
     rows = [(n, arm, at("2024-03-04"), Decimal(str(x)), x > 0) for n, (arm, x) in enumerate(values)]
-    schema = "user_id long, variant string, assigned_at timestamp_ntz, x decimal(38,2), converted boolean"
-    return frame(spark, schema, rows)
+    unit = "user_id long, variant string, assigned_at timestamp_ntz"
+    return frame(spark, f"{unit}, x decimal(38,2), converted boolean", rows)
 
 
 def test_conversion_test_and_its_chi_square_twin(spark):
     units = units_of(spark, [1] * 100 + [0] * 900, [1] * 130 + [0] * 870)
-    expected = (1000, 100, 0.1, 1000, 130, 0.13, 0.03, 2.102741, 0.035488, 0.002068, 0.057932, "better")
+    counts = (1000, 100, 0.1, 1000, 130, 0.13)
+    expected = (*counts, 0.03, 2.102741, 0.035488, 0.002068, 0.057932, "better")
     assert_rows(effects.conversion_test(units), [expected])
-    assert_rows(effects.independence_test(units, "converted"), [(2000, 4.421518, 1, 0.035488, 0.047019)])
+    assert_rows(
+        effects.independence_test(units, "converted"), [(2000, 4.421518, 1, 0.035488, 0.047019)]
+    )
 
 
 def test_swapping_the_arms_negates_the_effect(spark):
@@ -63,16 +74,21 @@ def test_overwhelming_evidence_does_not_overflow(spark):
 
 def test_sample_ratio_check_with_even_and_uneven_plans(spark):
     log = units_of(spark, [0] * 450, [0] * 550)
-    even = [("control", 450, 500.0, 10.0, 0.001565, True), ("treatment", 550, 500.0, 10.0, 0.001565, True)]
+    test = (500.0, 10.0, 0.001565, True)
+    even = [("control", 450, *test), ("treatment", 550, *test)]
     assert_rows(assignment.sample_ratio_check(log), even)
     planned = assignment.sample_ratio_check(log, {"control": 9, "treatment": 11})
     assert_rows(planned.select("chi_square", "mismatch"), [(0.0, False)] * 2)
 
 
 def test_the_window_includes_its_start_but_not_its_end(spark):
-    log = [{"user_id": n, "variant": "control", "assigned_at": "2024-03-09 12:00"} for n in range(4)]
+    log = [
+        {"user_id": n, "variant": "control", "assigned_at": "2024-03-09 12:00"} for n in range(4)
+    ]
     times = ["2024-03-09 11:59:59.999999", "2024-03-09 12:00", "2024-03-10 12:00"]
-    events = [{"event_id": n, "user_id": n, "step": "purchase", "ts": ts} for n, ts in enumerate(times)]
+    events = [
+        {"event_id": n, "user_id": n, "step": "purchase", "ts": ts} for n, ts in enumerate(times)
+    ]
     tables = raw_table(spark, "assignments", log), raw_table(spark, "site_events", events)
     found = outcomes.unit_metrics(*tables).select("user_id", "converted")
     assert_rows(found, enumerate([False, True, False, False]))
@@ -94,8 +110,12 @@ def test_bootstrap_agrees_with_weighting_every_unit(spark):
 
 
 def test_bootstrap_skips_weightless_replicates_and_needs_both_arms(spark):
-    assert_rows(resampling.bootstrap_interval(units_of(spark, [1], [4]), "x"), [(1, 1, 3.0, 3.0, 3.0)])
-    assert_rows(resampling.bootstrap_interval(units_of(spark, [], [4]), "x"), [(0, 1, None, None, None)])
+    assert_rows(
+        resampling.bootstrap_interval(units_of(spark, [1], [4]), "x"), [(1, 1, 3.0, 3.0, 3.0)]
+    )
+    assert_rows(
+        resampling.bootstrap_interval(units_of(spark, [], [4]), "x"), [(0, 1, None, None, None)]
+    )
 
 
 def test_bootstrap_on_awkward_logs_brackets_the_difference_in_means(spark, awkward_data):

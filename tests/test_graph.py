@@ -38,7 +38,8 @@ def exact_pagerank(edges) -> dict[int, float]:
 
 def test_components_span_tasks_however_long_their_chains(spark):
     chain = Random(3).sample(range(-100, 400), 500)
-    edges = [*pairwise(chain), *((1000, leaf) for leaf in range(700, 900)), (2001, 2000), (3000, 3000)]
+    star = [(1000, leaf) for leaf in range(700, 900)]
+    edges = [*pairwise(chain), *star, (2001, 2000), (3000, 3000)]
     lowest = lowest_connected(edges)
     sizes = Counter(lowest.values())
     found = connected_components(frame(spark, "a long, b long", edges), min_edges_per_task=5)

@@ -92,7 +92,9 @@ def test_overlapping_loads_count_once_and_leave_other_days_alone(spark, awkward_
 
 
 def test_a_mart_rerun_replaces_only_its_days(spark, awkward_data, tmp_path):
-    feed, messages, profiles = load_all(spark, awkward_data, "feed_actions", "messages", "user_profiles")
+    feed, messages, profiles = load_all(
+        spark, awkward_data, "feed_actions", "messages", "user_profiles"
+    )
     before = rebuild_mart(feed, messages, profiles, str(tmp_path))
     corrected, emptied = days = [day("2024-01-30"), day("2024-01-31")]
     likes_only = feed.where("action = 'like'").where(F.to_date("ts") != emptied)
@@ -156,18 +158,24 @@ def test_the_hotel_report_quarantines_with_the_broken_rule(spark, tmp_path):
     JOBS["hotel_booking_report"](spark, write_data(tmp_path, bookings=bookings), str(tmp_path))
 
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine").select("booking_id", "broken_rule")
-    assert_rows(quarantine, enumerate(["at_least_one_night", "rate_not_negative", "booked_by_arrival"], 1))
+    assert_rows(
+        quarantine, enumerate(["at_least_one_night", "rate_not_negative", "booked_by_arrival"], 1)
+    )
     assert (tmp_path / "report" / "arrival_year=2024").is_dir()
 
 
 def test_the_readout_says_why_users_are_excluded(spark, tmp_path):
     seen = [(1, "control"), (1, "treatment"), (2, "preview"), (3, "control"), (3, "control")]
-    log = [{"user_id": user, "variant": variant, "assigned_at": "2024-03-04"} for user, variant in seen]
+    log = [
+        {"user_id": user, "variant": variant, "assigned_at": "2024-03-04"} for user, variant in seen
+    ]
     JOBS["site_ab_readout"](spark, write_data(tmp_path, assignments=log), str(tmp_path))
 
     excluded = spark.read.parquet(f"{tmp_path}/excluded_users")
     assert_rows(excluded, [(1, "several_variants"), (2, "unknown_variant")])
-    assert_rows(spark.read.parquet(f"{tmp_path}/units").select("user_id", "converted"), [(3, False)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/units").select("user_id", "converted"), [(3, False)]
+    )
 
 
 def test_a_cut_between_two_cents_is_written_and_applied_exactly(spark, tmp_path):
@@ -175,7 +183,9 @@ def test_a_cut_between_two_cents_is_written_and_applied_exactly(spark, tmp_path)
         {"order_id": n, "customer_id": n, "order_date": "2024-03-31", "amount": amount}
         for n, amount in enumerate(["1.00", "1.01"])
     ]
-    scored = JOBS["purchase_rfm_segments"](spark, write_data(tmp_path, purchases=orders), str(tmp_path))
+    scored = JOBS["purchase_rfm_segments"](
+        spark, write_data(tmp_path, purchases=orders), str(tmp_path)
+    )
     assert_rows(scored.select("customer_id", "rfm_segment"), [(0, "511"), (1, "515")])
     cuts = spark.read.parquet(f"{tmp_path}/cuts")
     assert cuts.count() == 12

@@ -96,7 +96,9 @@ def test_the_room_forecast_beats_last_year(spark):
         data_dir,
         "SELECT hotel, arrival_date, nights FROM bookings WHERE NOT is_canceled AND nights > 0",
     )
-    rooms = Counter((hotel, day + timedelta(n)) for hotel, day, nights in stays for n in range(nights))
+    rooms = Counter(
+        (hotel, day + timedelta(n)) for hotel, day, nights in stays for n in range(nights)
+    )
     found = jobs.room_demand_forecast(spark, data_dir).collect()
 
     assert len(found) == 28 * len({hotel for hotel, day in rooms if day < date(2024, 3, 4)})
@@ -186,8 +188,12 @@ def test_uplift_tells_the_helped_from_the_harmed(spark, tmp_path):
         | dict.fromkeys(["registered_at", "assigned_at", "ts", "received_at"], moment)
         for n in range(30_000)
     ]
-    bought = [user for user in users if random.random() < chance.get((user["os"], user["variant"]), 0.4)]
-    data_dir = write_data(tmp_path, user_profiles=users[10:], assignments=users[:-10], site_events=bought)
+    bought = [
+        user for user in users if random.random() < chance.get((user["os"], user["variant"]), 0.4)
+    ]
+    data_dir = write_data(
+        tmp_path, user_profiles=users[10:], assignments=users[:-10], site_events=bought
+    )
     scores = jobs.ab_uplift_model(spark, data_dir)
 
     recommended = dict(scores.select("user_id", "recommended_variant").collect())

@@ -102,7 +102,9 @@ def test_fences_need_every_preceding_day(spark):
 
 def test_an_endless_span_is_not_listed_to_its_end(spark):
     spans = [(1, 1, 0, 2**62), (1, 2, 5, 6), (1, 3, 6, 7), (1, 4, 6, 6), (2, 5, 5, 9)]
-    pairs = overlapping_pairs(frame(spark, "key int, id int, start long, end long", spans), "key", "id")
+    pairs = overlapping_pairs(
+        frame(spark, "key int, id int, start long, end long", spans), "key", "id"
+    )
     assert_rows(pairs.select("earlier.id", "later.id"), [(1, 2), (1, 3)])
 
 

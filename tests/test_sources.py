@@ -53,7 +53,9 @@ def test_text_formats_need_a_schema(spark, tmp_path):
 
 @pytest.mark.parametrize("statistics", [True, False])
 def test_check_finds_forbidden_nulls(spark, tmp_path, statistics):
-    orders = arrow_table("purchases", [{"order_id": 1}, {"order_id": 2, "order_date": "2024-01-01"}])
+    orders = arrow_table(
+        "purchases", [{"order_id": 1}, {"order_id": 2, "order_date": "2024-01-01"}]
+    )
     pq.write_table(orders, tmp_path / "purchases.parquet", write_statistics=statistics)
     with pytest.raises(SchemaMismatch, match="^purchases: order_date is null in 1 rows$"):
         load_checked(spark, str(tmp_path), "purchases")

@@ -23,7 +23,7 @@ JOBS, SQL = catalog.jobs("streaming"), catalog.plain_sql()
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Drop one file per table into the inboxes, let a new instance of the job catch up, and read."""
+    """Drop one file per table into the inboxes, let a new instance catch up, and read it."""
 
     def run(job_class, **tables):
         streams = []
@@ -77,7 +77,9 @@ def test_engagement_drops_repeats_sets_rows_aside_and_forgets(spark, deliver, tm
     deliver(FeedEngagement, feed_actions=[first, event(3, "2024-01-02 10:00", action="like")])
     windows = deliver(FeedEngagement, feed_actions=[first])
 
-    assert_rows(windows, [(at("2024-01-01 10:00"), 1, 0, 1, 0.0), (at("2024-01-02 10:00"), 0, 1, 1, None)])
+    assert_rows(
+        windows, [(at("2024-01-01 10:00"), 1, 0, 1, 0.0), (at("2024-01-02 10:00"), 0, 1, 1, None)]
+    )
     assert_rows(spark.read.parquet(f"{tmp_path}/out/off_time").select("event_id"), [(2,)])
     # Only the last window's like and user are still held.
     assert deliver.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
@@ -103,7 +105,9 @@ def test_late_assignments_move_and_remove_a_counted_user(deliver):
         row = {"user_id": 1, "variant": variant, "assigned_at": moment}
         return deliver(ExperimentMonitor, assignments=[row], site_events=[])
 
-    deliver(ExperimentMonitor, assignments=[], site_events=[event(1, "2024-03-06 09:00", revenue=5)])
+    deliver(
+        ExperimentMonitor, assignments=[], site_events=[event(1, "2024-03-06 09:00", revenue=5)]
+    )
     assert_rows(assigned("control", "2024-03-06"), [("control", day("2024-03-06"), 1, 1, 5)])
     assert_rows(assigned("control", "2024-03-05"), [("control", day("2024-03-05"), 1, 0, 0)])
     assert_rows(assigned("treatment", "2024-03-07"), [])
@@ -114,4 +118,5 @@ def test_a_busy_hour_has_exact_messages_and_close_estimates(deliver):
     Random(5).shuffle(messages)
     deliver(MessengerActivity, messages=messages[:25_000])
     (hour,) = deliver(MessengerActivity, messages=messages[15_000:]).collect()
-    assert (hour.messages, hour.senders, hour.receivers) == (40_000, pytest.approx(20_000, rel=0.03), 0)
+    assert (hour.messages, hour.receivers) == (40_000, 0)
+    assert hour.senders == pytest.approx(20_000, rel=0.03)
