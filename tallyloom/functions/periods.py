@@ -84,8 +84,8 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return interval_micros(as_column(later) - as_column(earlier))
 
 
-def interval_micros(interval: Column) -> Column:
-    return (interval.cast("decimal(18,6)") * 1_000_000).cast("long")
+def interval_micros(interval: ColumnOrName) -> Column:
+    return (as_column(interval).cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
 def epoch() -> Column:

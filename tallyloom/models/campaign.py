@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.periods import within_days
 from tallyloom.functions.tails import student_critical_value
 from tallyloom.models.linear import DECIMALS
-from tallyloom.operators.dedupe import drop_repeats
+from tallyloom.operators.distinct import count_events
 from tallyloom.operators.series import fill_calendar
 from tallyloom.plans.app.activity import user_events
 
@@ -71,11 +71,8 @@ def campaign_impact(
 
 def _daily_use(events: DataFrame, profiles: DataFrame, channel: str) -> DataFrame:
     """Each metric's ``observed`` daily value, with the part outside the channel as ``others``."""
-    user_days = (
-        drop_repeats(events, "event_id", "kind", "user_id", "activity_date")
-        .groupBy("user_id", "activity_date")
-        .count()
-    )
+    actions = {"in_feed": "kind != 'message'", "sent": "kind = 'message'"}
+    user_days = count_events(events, "event_id", ["user_id", "activity_date"], actions)
     daily = (
         user_days.join(profiles, "user_id", "left")
         .withColumn("is_other", ~F.col("channel").eqNullSafe(channel))
@@ -83,8 +80,8 @@ def _daily_use(events: DataFrame, profiles: DataFrame, channel: str) -> DataFram
         .agg(
             F.expr("count(*) AS users"),
             F.expr("count_if(is_other) AS other_users"),
-            F.expr("sum(count) AS actions"),
-            F.expr("sum(if(is_other, count, 0)) AS other_actions"),
+            F.expr("sum(in_feed + sent) AS actions"),
+            F.expr("sum(if(is_other, in_feed + sent, 0)) AS other_actions"),
         )
     )
     return fill_calendar(daily, "activity_date", "day").selectExpr(

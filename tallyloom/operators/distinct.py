@@ -6,7 +6,7 @@ Here 64 neighbouring ids share one word with a bit for each, so a task merges up
 before the shuffle. Scattered ids cost about what they would anyway.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ from tallyloom.functions import ColumnOrName
 from tallyloom.functions.numbers import sum_or_zero
 
 
+# An aggregate that can be applied to its own results, such as ``min`` or ``sum``, and its input.
+Mergeable = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
+
+TIME_SPAN: Mapping[str, Mergeable] = {"first_ts": (F.min, "ts"), "last_ts": (F.max, "ts")}
+
+
 def id_word(id_column: str) -> Column:
     """The number of the word that holds the id."""
     return F.shiftright(id_column, 6)
@@ -30,11 +36,37 @@ def count_bits(words: ColumnOrName) -> Column:
     return sum_or_zero(F.bit_count(words))
 
 
+def count_events(
+    log: DataFrame,
+    id_column: str,
+    by: Sequence[str],
+    conditions: Mapping[str, str],
+    also: Mapping[str, Mergeable] | None = None,
+) -> DataFrame:
+    """Per group, the number of different ids among the rows that meet each SQL condition.
+
+    The aggregates in ``also`` run over the rows as they are, repeats included.
+    """
+    also = also or {}
+    words = (
+        log.withColumn("_bit", id_bit(id_column))
+        .groupBy(*by, id_word(id_column))
+        .agg(
+            *(F.expr(f"bit_or(if({sql}, _bit, 0)) AS {name}") for name, sql in conditions.items()),
+            *(aggregate(value).alias(name) for name, (aggregate, value) in also.items()),
+        )
+    )
+    return words.groupBy(*by).agg(
+        *(count_bits(name).alias(name) for name in conditions),
+        *(aggregate(name).alias(name) for name, (aggregate, _) in also.items()),
+    )
+
+
 def count_ids(rows: DataFrame, by: Sequence[ColumnOrName], **ids: ColumnOrName) -> DataFrame:
     """Per group, the number of different non-null values of each of ``ids``, in one scan.
 
-    To count only some rows, pass ``when(condition, id)``. Counting a log's own id counts its
-    events with repeated deliveries taken once.
+    This is ``count_events`` for several id columns at once. To count only some rows, pass
+    ``when(condition, id)``.
     """
     stacked = rows.select(*by, F.posexplode(F.array(*ids.values())).alias("_measure", "_id"))
     groups = stacked.columns[: len(by)]

@@ -7,24 +7,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import day_of, floor_minutes
+from tallyloom.operators.distinct import TIME_SPAN, count_events
 
 
-def bursts(
-    events: DataFrame, key: str, gap_minutes: int, counts: Mapping[str, Column]
-) -> DataFrame:
+def bursts(events: DataFrame, key: str, gap_minutes: int, counts: Mapping[str, str]) -> DataFrame:
     """Events reduced to ``first_ts``, ``last_ts`` and ``counts`` per key and clock slot.
 
-    A slot is as long as the gap, so its events always share a session. However many events a key
-    has, it is left with at most one row per slot of the calendar.
+    Each count is of the distinct ``event_id`` that meet its SQL condition. A slot is as long as the
+    gap, so its events always share a session. However many events a key has, it is left with at
+    most one row per slot of the calendar.
     """
     if gap_minutes < 1:
         raise ValueError("the gap between sessions must be at least a minute")
-    slots = events.groupBy(key, floor_minutes("ts", gap_minutes).alias("_slot"))
-    return slots.agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        *(count.alias(name) for name, count in counts.items()),
-    ).drop("_slot")
+    slotted = events.withColumn("_slot", floor_minutes("ts", gap_minutes))
+    return count_events(slotted, "event_id", [key, "_slot"], counts, TIME_SPAN).drop("_slot")
 
 
 def merge_spans(spans: DataFrame, key: str, gap_minutes: int) -> DataFrame:

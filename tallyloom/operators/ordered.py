@@ -54,7 +54,8 @@ def fold_ordered(
     """Add columns that fold the group's rows strictly ``before`` or ``after`` each row, or all.
 
     The ``order`` columns, ascending, must tell all rows of a group apart. Null is a key like any
-    other, and with no keys the whole table is one group.
+    other, and with no keys the whole table is one group. The rows are read three times, so they
+    must be the same each time; store them first if they are costly to compute.
     """
     sliced = slice_groups(rows, keys, order)
     return fold_slices(sliced, keys, order, before, after, overall).drop(SLICE, IS_SLICED)

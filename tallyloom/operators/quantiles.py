@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordered import fold_ordered, total
+from tallyloom.sources.scratch import store
 
 
 def rank_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +25,7 @@ def rank_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFra
     counted = rows.groupBy(*by, F.col(column).alias("value")).agg(F.count("*").alias("frequency"))
     known = total(F.expr("if(value IS NULL, 0, frequency)"))
     overall = {"size": known, "value_sum": total(F.expr("value * frequency"))}
-    return fold_ordered(counted, by, ["value"], before={"below": known}, overall=overall)
+    return fold_ordered(store(counted), by, ["value"], before={"below": known}, overall=overall)
 
 
 def quantile(q: float) -> Column:

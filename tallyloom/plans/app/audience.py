@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import or_zero, ratio
 from tallyloom.functions.periods import Grain, day_of, period_start
-from tallyloom.operators.dedupe import drop_repeats
-from tallyloom.operators.distinct import count_bits, id_bit, id_word
+from tallyloom.operators.distinct import count_bits, count_events, id_bit, id_word
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.series import span_of
 from tallyloom.plans.app.activity import app_events, or_unknown, user_days, user_events
+from tallyloom.sources.scratch import store
 
 
 def active_users(
@@ -93,17 +93,11 @@ def breakdown(
     ``grouping_level`` has a bit for each of ``dims``, highest first, that is set where the row sums
     over it. That tells a subtotal from the group of users who lack the value.
     """
-    per_user = (
-        drop_repeats(user_events(feed, messages), "event_id", "kind", "user_id")
-        .groupBy("user_id")
-        .agg(
-            F.expr("count_if(kind != 'message') AS feed_events"),
-            F.expr("count_if(kind = 'message') AS messages_sent"),
-        )
-        .withColumn("active_users", F.lit(1))
-    )
+    actions = {"feed_events": "kind != 'message'", "messages_sent": "kind = 'message'"}
+    per_user = count_events(user_events(feed, messages), "event_id", ["user_id"], actions)
+    per_user = per_user.withColumn("active_users", F.lit(1))
     # Each user is in one finest cell, so users add up like actions and only cells need expanding.
-    measures = ["active_users", "feed_events", "messages_sent"]
+    measures = ["active_users", *actions]
     sums = [F.sum(measure).alias(measure) for measure in measures]
     cells = per_user.join(profiles, "user_id", "left").groupBy(*dims).agg(*sums)
     level = F.grouping_id().cast("int").alias("grouping_level")
@@ -118,7 +112,7 @@ def biggest_changes(
     k: int = 3,
 ) -> DataFrame:
     """For each day, the ``k`` slices whose users changed most since a week before, either way."""
-    daily = (
+    daily = store(
         user_days(feed, messages)
         .join(profiles, "user_id", "left")
         .groupBy("activity_date", *map(or_unknown, dims))
@@ -126,7 +120,7 @@ def biggest_changes(
     )
     # A count serves its own day and the day a week later, on which the slice may have no users.
     both_days = "stack(2, activity_date, count, 0L, activity_date + 7, 0L, count)"
-    first_day, last_day = span_of(user_events(feed, messages), "activity_date")
+    first_day, last_day = span_of(daily, "activity_date")
     changes = (
         daily.selectExpr(*dims, f"{both_days} AS (activity_date, users, users_week_ago)")
         .where(F.col("activity_date").between(F.date_add(first_day, 7), last_day))

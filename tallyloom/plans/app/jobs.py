@@ -5,9 +5,11 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import within_days
 from tallyloom.plans.app import audience, ingest, mart, refresh, report, sketches
+from tallyloom.plans.app.activity import app_events
 from tallyloom.sources.formats import write_table
 from tallyloom.sources.scratch import job_folder
 from tallyloom.sources.tables import load, load_all, load_checked
@@ -48,12 +50,15 @@ def app_daily_refresh(
     Loads that an earlier run finished are skipped.
     """
     table = refresh.DailyActivity(spark, job_folder(spark, out_dir, "app_daily_refresh").path)
-    logs = load_all(spark, data_dir, *LOGS)
-    for start, end in pairwise([None, *sorted(load_starts), None]):
-        feed, messages = (log.where(within_days("received_at", start, end)) for log in logs)
+    feed, messages = load_all(spark, data_dir, *LOGS)
+    loads = {
+        f"{start or ''}..{end or ''}": within_days("received_at", start, end)
+        for start, end in pairwise([None, *sorted(load_starts), None])
+    }
+    sizes = app_events(feed, messages).agg(*map(F.count_if, loads.values())).first()
+    for (name, arrived), size in zip(loads.items(), sizes):
         # The size is part of the name, so a load that has grown since is taken in again.
-        size = feed.select("ts").union(messages.select("ts")).count()
-        table.apply(f"{start or ''}..{end or ''} ({size} rows)", feed, messages)
+        table.apply(f"{name} ({size} rows)", feed.where(arrived), messages.where(arrived))
     return table.read()
 
 

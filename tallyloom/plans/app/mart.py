@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import day_of
+from tallyloom.operators.distinct import count_events
 from tallyloom.plans.app.activity import or_unknown
 from tallyloom.sources.versioned import VersionedTable
 
@@ -27,13 +28,12 @@ def audience_mart(feed: DataFrame, messages: DataFrame, profiles: DataFrame) ->
     Every user is in one slice of each dimension, so a day's totals agree across dimensions.
     Someone who only received messages appears in the counts but is not active.
     """
-    user_days = (
-        _facts(feed, messages)
-        .groupBy("user_id", "activity_date")
-        .agg(
-            F.expr("max(if(fact = 'messages_received', 0, 1)) AS active_users"),
-            *(F.expr(f"count_if(fact = '{count}') AS {count}") for count in COUNTS),
-        )
+    user_days = count_events(
+        _facts(feed, messages),
+        "about",
+        by=["user_id", "activity_date"],
+        conditions={count: f"fact = '{count}'" for count in COUNTS},
+        also={"active_users": (F.max, F.expr("if(fact = 'messages_received', 0, 1)"))},
     )
     measures = ["active_users", *COUNTS]
     return (
@@ -64,7 +64,7 @@ def rebuild_mart(
 
 
 def _facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per user, day and thing to count. ``about`` is the event or contact concerned."""
+    """The things to count for each user and day. ``about`` is the event or contact concerned."""
     in_feed = feed.selectExpr(
         "ts",
         "user_id",
@@ -78,4 +78,4 @@ def _facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
                     receiver_id, 'messages_received', message_id)""",
     )
     facts = in_feed.union(in_messenger).dropna(subset=["user_id", "about"])
-    return facts.select("user_id", day_of("ts").alias("activity_date"), "fact", "about").distinct()
+    return facts.withColumn("activity_date", day_of("ts"))

@@ -1,14 +1,15 @@
 """A stored table of activity per user and day, kept up to date load by load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyloom.operators.distinct import TIME_SPAN, count_events
 from tallyloom.plans.app.activity import user_events
 from tallyloom.sources.versioned import Batch, VersionedTable
 
 EVENTS = "kind string, event_id bigint, user_id bigint, ts timestamp_ntz, activity_date date"
 USER_DAYS = """user_id bigint, activity_date date, views bigint, likes bigint,
     messages_sent bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"""
+COUNTS = {"views": "kind = 'view'", "likes": "kind = 'like'", "messages_sent": "kind = 'message'"}
 
 
 class DailyActivity:
@@ -40,18 +41,5 @@ class DailyActivity:
         # Events that a stopped run had already stored are merely further repeats.
         self._events.append(user_events(feed, messages))
         touched = self._events.read(self._events.partitions(written_in=self._events.version))
-        self._user_days.replace_partitions(_count_user_days(touched), batch)
-
-
-def _count_user_days(events: DataFrame) -> DataFrame:
-    return (
-        events.distinct()
-        .groupBy("user_id", "activity_date")
-        .agg(
-            F.expr("count_if(kind = 'view') AS views"),
-            F.expr("count_if(kind = 'like') AS likes"),
-            F.expr("count_if(kind = 'message') AS messages_sent"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-    )
+        counts = count_events(touched, "event_id", ["user_id", "activity_date"], COUNTS, TIME_SPAN)
+        self._user_days.replace_partitions(counts, batch)

@@ -11,8 +11,8 @@ WITH states AS (
     SELECT *, if(is_deleted, 'deleted', (arrival_date, nights, nightly_rate, is_canceled)::VARCHAR)
                AS terms
     FROM states
-    QUALIFY terms IS DISTINCT
-    FROM lag(terms) OVER (PARTITION BY booking_id ORDER BY changed_at NULLS FIRST, change_id)
+    QUALIFY terms IS DISTINCT FROM
+        lag(terms) OVER (PARTITION BY booking_id ORDER BY changed_at NULLS FIRST, change_id)
 ), closed AS (
     SELECT *, lead(changed_at)
                OVER (PARTITION BY booking_id ORDER BY changed_at NULLS FIRST, change_id) AS valid_to

@@ -21,7 +21,8 @@ def assign_variants(
 
 def assigned_users(assignments: DataFrame, *more: Column) -> DataFrame:
     """Each logged user's earliest ``assigned_at`` and ``variant``, null if they saw several."""
-    return assignments.groupBy("user_id").agg(
+    users = assignments.where("user_id IS NOT NULL").groupBy("user_id")
+    return users.agg(
         F.expr("if(min(variant) = max(variant), min(variant), NULL) AS variant"),
         F.min("assigned_at").alias("assigned_at"),
         *more,

@@ -174,8 +174,7 @@ def segment_effects(
 def quantile_effects(units: DataFrame, column: str, qs: Sequence[float]) -> DataFrame:
     """For each ``q``, both arms' exact quantile and their ``difference``."""
     found = F.array(*map(quantile, qs)).alias("found")
-    values = store(units.select("variant", column))
-    arms = rank_values(values, column, ["variant"]).groupBy("variant").agg(found)
+    arms = rank_values(units, column, ["variant"]).groupBy("variant").agg(found)
     both = arms.agg(*(F.expr(f"max(if(variant = '{a}', found, NULL)) AS {a}") for a in ARMS))
     return (
         both.select("*", F.posexplode(F.lit(list(qs))).alias("at", "q"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import day_of
-from tallyloom.operators.dedupe import drop_repeats
+from tallyloom.operators.distinct import count_events
 from tallyloom.operators.series import fill_calendar, span_of, with_fences
+from tallyloom.sources.scratch import store
 
 METRICS = ["users", "views", "likes"]
 
@@ -19,20 +20,14 @@ def metric_anomalies(
     is the very thing to catch.
     """
     known = feed.where("user_id IS NOT NULL").withColumn("metric_date", day_of("ts"))
-    user_days = (
-        drop_repeats(known, "event_id", "user_id", "metric_date", "action")
-        .groupBy("user_id", "metric_date")
-        .agg(
-            F.expr("count_if(action = 'view') AS views"),
-            F.expr("count_if(action = 'like') AS likes"),
-        )
-    )
-    daily = (
-        user_days.join(profiles, "user_id", "left")
+    actions = {"views": "action = 'view'", "likes": "action = 'like'"}
+    daily = store(
+        count_events(known, "event_id", ["user_id", "metric_date"], actions)
+        .join(profiles, "user_id", "left")
         .groupBy(F.coalesce(by, F.lit("unknown")).alias(by), "metric_date")
-        .agg(F.count("*").alias("users"), *(F.sum(m).alias(m) for m in ("views", "likes")))
+        .agg(F.count("*").alias("users"), *(F.sum(name).alias(name) for name in actions))
     )
-    series = fill_calendar(daily, "metric_date", "day", [by], *span_of(known, "metric_date"))
+    series = fill_calendar(daily, "metric_date", "day", [by], *span_of(daily, "metric_date"))
     observed = series.unpivot([by, "metric_date"], METRICS, "metric", "observed")
     observed = observed.select("metric", by, "metric_date", "observed")
     return with_fences(observed, "observed", "metric_date", ["metric", by], days, k)

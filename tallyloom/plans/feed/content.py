@@ -51,7 +51,7 @@ def top_posts(feed: DataFrame, posts: DataFrame, k: int = 100) -> DataFrame:
     by_views = [F.desc("views"), "post_id"]
     winners = count_ids(views, ["post_id"], views="event_id").orderBy(*by_views).limit(k)
     counts = count_ids(
-        feed.join(winners, "post_id", "left_semi"),
+        feed.join(F.broadcast(winners), "post_id", "left_semi"),
         ["post_id"],
         **views_and_likes(),
         viewers=F.expr("if(action = 'view', user_id, NULL)"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio
 from tallyloom.functions.periods import Grain, micros_between, period_start, periods_between
-from tallyloom.operators.dedupe import drop_repeats
 from tallyloom.operators.intervals import bursts, merge_spans
 from tallyloom.operators.series import fill_calendar, latest
 
@@ -88,8 +87,8 @@ def lifecycle(activity: DataFrame, grain: Grain = "week") -> DataFrame:
 
 def sessions(activity: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per session. A pause strictly longer than the gap starts a new one."""
-    events = drop_repeats(activity.where("user_id IS NOT NULL"), "event_id", "user_id", "ts")
-    spans = bursts(events, "user_id", gap_minutes, {"event_count": F.count("*")})
+    known = activity.where("user_id IS NOT NULL")
+    spans = bursts(known, "user_id", gap_minutes, {"event_count": "true"})
     return merge_spans(spans, "user_id", gap_minutes).select(
         "user_id",
         "session_number",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import ratio
 from tallyloom.functions.periods import Grain, micros_between, period_start
 from tallyloom.operators.dedupe import drop_repeats
-from tallyloom.operators.distinct import count_ids
+from tallyloom.operators.distinct import TIME_SPAN, count_events, count_ids
 from tallyloom.operators.ordered import fold_ordered, lowest
 
 
@@ -31,17 +31,10 @@ def between_users(messages: DataFrame) -> DataFrame:
 
 def contact_pairs(messages: DataFrame) -> DataFrame:
     """Per pair of users: the messages each way, whether both wrote, and the first and last time."""
-    return (
-        _distinct_between_users(messages)
-        .groupBy("user_a", "user_b")
-        .agg(
-            F.expr("count_if(from_a) AS a_to_b"),
-            F.expr("count_if(NOT from_a) AS b_to_a"),
-            F.expr("any(from_a) AND any(NOT from_a) AS is_mutual"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-    )
+    pair, directions = ["user_a", "user_b"], {"a_to_b": "from_a", "b_to_a": "NOT from_a"}
+    counts = count_events(between_users(messages), "message_id", pair, directions, TIME_SPAN)
+    is_mutual = "a_to_b > 0 AND b_to_a > 0 AS is_mutual"
+    return counts.selectExpr(*pair, *directions, is_mutual, *TIME_SPAN)
 
 
 def reply_latency(messages: DataFrame) -> DataFrame:
@@ -51,7 +44,7 @@ def reply_latency(messages: DataFrame) -> DataFrame:
         "next_from_b": lowest(F.expr("if(from_a, NULL, struct(ts, message_id))")),
     }
     matched = fold_ordered(
-        _distinct_between_users(messages),
+        between_users(drop_repeats(messages, "message_id", "sender_id", "receiver_id", "ts")),
         keys=["user_a", "user_b"],
         order=["ts", "message_id"],
         after=next_of_each,
@@ -64,7 +57,3 @@ def reply_latency(messages: DataFrame) -> DataFrame:
         F.col("reply.message_id").alias("reply_id"),
         micros_between("ts", "reply.ts").alias("latency_us"),
     )
-
-
-def _distinct_between_users(messages: DataFrame) -> DataFrame:
-    return between_users(drop_repeats(messages, "message_id", "sender_id", "receiver_id", "ts"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import or_zero
-from tallyloom.operators.distinct import count_ids
+from tallyloom.operators.distinct import count_events
 from tallyloom.operators.graph.communities import communities
 from tallyloom.operators.graph.components import connected_components
 from tallyloom.operators.graph.pagerank import pagerank
@@ -37,7 +37,7 @@ def circles(messages: DataFrame) -> DataFrame:
 def influence(messages: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each user's PageRank, where senders pass theirs on in proportion to their messages."""
     written = messages.where("sender_id != receiver_id")
-    counted = count_ids(written, ["sender_id", "receiver_id"], weight="message_id")
+    counted = count_events(written, "message_id", ["sender_id", "receiver_id"], {"weight": "true"})
     edges = store(counted.toDF("source", "target", "weight"))
     senders = edges.groupBy(F.col("target").alias("vertex")).count()
     return (

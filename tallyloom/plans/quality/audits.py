@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.functions.periods import day_of, interval_micros
-from tallyloom.operators.distinct import count_bits, id_bit, id_word
+from tallyloom.operators.distinct import count_events
 
 
 def delivery_audit(
@@ -19,22 +19,17 @@ def delivery_audit(
 
     ``deliveries`` counts rows as stored; all other columns count a repeated event once.
     """
-    delay, bit = F.col("received_at") - F.col("ts"), id_bit(id_column)
-    counted = {
-        "event_count": F.lit(True),
-        "missing_user": F.col(user_column).isNull(),
-        "late_events": delay > F.lit(late_after),
-        "clock_ahead_events": F.col("received_at") < F.col("ts"),
+    delay = F.col("received_at") - F.col("ts")
+    timed = log.withColumns({"event_date": day_of("ts"), "is_late": delay > F.lit(late_after)})
+    conditions = {
+        "event_count": "true",
+        "missing_user": f"{user_column} IS NULL",
+        "late_events": "is_late",
+        "clock_ahead_events": "received_at < ts",
     }
-    words = log.groupBy(day_of("ts").alias("event_date"), id_word(id_column)).agg(
-        F.count("*").alias("deliveries"),
-        *(F.bit_or(F.when(condition, bit)).alias(name) for name, condition in counted.items()),
-        F.max(delay).alias("max_delay"),
-    )
-    return words.groupBy("event_date").agg(
-        F.sum("deliveries").alias("deliveries"),
-        *(count_bits(name).alias(name) for name in counted),
-        interval_micros(F.max("max_delay")).alias("max_delay_us"),
+    also = {"deliveries": (F.sum, F.lit(1)), "max_delay": (F.max, delay)}
+    return count_events(timed, id_column, ["event_date"], conditions, also).select(
+        "event_date", "deliveries", *conditions, interval_micros("max_delay").alias("max_delay_us")
     )
 
 

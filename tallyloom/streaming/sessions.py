@@ -58,10 +58,7 @@ class AppSessions:
         reach = day_of(F.min("ts") - F.lit(timedelta(minutes=self._gap_minutes)))
         earliest_day = events.agg(reach).first()[0]
         days = [day for day in self._sessions.partitions() if day >= earliest_day]
-        counts = {
-            "feed_events": F.expr("count_if(kind = 'feed')"),
-            "messages_sent": F.expr("count_if(kind = 'message')"),
-        }
+        counts = {"feed_events": "kind = 'feed'", "messages_sent": "kind = 'message'"}
         fresh = bursts(self._seen.unseen(events), "user_id", self._gap_minutes, counts)
         spans = self._sessions.read(days).drop("end_date").unionByName(fresh)
         merged = merge_spans(spans, "user_id", self._gap_minutes)

@@ -27,11 +27,11 @@ class SeenEvents:
         self._table = VersionedTable(spark, path, _SEEN, partition_by="week")
 
     def unseen(self, events: DataFrame) -> DataFrame:
-        """The events that haven't been added yet, each once."""
+        """The rows of the events that haven't been added yet."""
         located = _locate(events)
         seen = self._table.read(self._table.partitions_of(located))
         marked = located.join(seen.withColumnRenamed("bits", "seen_bits"), _WORD, "left")
-        return marked.where("bits & coalesce(seen_bits, 0) = 0").select(*events.columns).distinct()
+        return marked.where("bits & coalesce(seen_bits, 0) = 0").select(*events.columns)
 
     def add(self, events: DataFrame, batch: Batch) -> DataFrame:
         """Remember the events, and count the ``events`` per window and kind in their weeks."""

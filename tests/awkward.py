@@ -23,6 +23,7 @@ DELAYS += [DAY, -DAY, DAY + MICROSECOND, 5 * DAY]
 ORDER_DAYS = [date(2022, 1, 31), date(2022, 3, 1), date(2022, 12, 31), date(2023, 1, 1)]
 ORDER_DAYS += [date(2023, 10, 2), date(2023, 10, 3), date(2023, 12, 31), date(2024, 2, 29)]
 ORDER_DAYS += [date(2024, 3, 31), date(2024, 4, 1)]
+ARRIVALS = [date(2023, 1, 31), date(2023, 2, 2), date(2023, 12, 30), date(2024, 2, 28)]
 REMARKS = [None, "", " ", ' "quoted", \\ \t', "two\r\nlines\n", "\r"]
 REMARKS += ["\\N", "null", '""', "#\u0000"]
 
@@ -108,7 +109,7 @@ def _hotels(random: Random) -> dict[str, list[dict]]:
         "country": LABELS,
         "segment": [None, "direct", "groups"],
         "booked_on": [date(2022, 8, 4), date(2023, 1, 24), date(2023, 1, 31), date(2024, 2, 28)],
-        "arrival_date": [date(2023, 1, 31), date(2023, 2, 2), date(2023, 12, 30), date(2024, 2, 28)],
+        "arrival_date": ARRIVALS,
         "nights": [None, -1, 0, 1, 2, 2, 3, 400],
         "nightly_rate": AMOUNTS,
         "is_canceled": [False, False, True],
