@@ -10,6 +10,7 @@ from typing import get_args, get_origin
 from tallyloom import catalog
 from tallyloom.session import build_session
 from tallyloom.sources.formats import FORMATS, write_files
+from tallyloom.sources.tables import SchemaMismatch
 
 _HELP = {
     "data_dir": "the folder of raw tables",
@@ -22,11 +23,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, master, save, fmt, show = (
         options.pop(key) for key in ("job", "master", "save", "format", "show")
     )
-    result = catalog.jobs()[name](build_session(name, master), **options)
-    if save:
-        write_files(result, save, fmt)
-    else:
-        result.show(show, truncate=40)
+    try:
+        result = catalog.jobs()[name](build_session(name, master), **options)
+        if save:
+            write_files(result, save, fmt)
+        else:
+            result.show(show, truncate=40)
+    except (FileExistsError, SchemaMismatch) as refusal:
+        raise SystemExit(f"{name}: {refusal}") from None
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -54,7 +58,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         kind = get_args(kind)[0]
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=date.fromisoformat if kind is date else kind,
+        type=_day if kind is date else kind,
         nargs="+" if takes_several else None,
         required=parameter.default is parameter.empty,
         default=argparse.SUPPRESS,
@@ -62,5 +66,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2024-03-31") from None
+
+
 def _as_typed(default: object) -> str:
     return " ".join(map(str, default)) if isinstance(default, tuple) else str(default)

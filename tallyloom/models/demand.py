@@ -11,9 +11,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import ratio
 from tallyloom.models.linear import LinearModel
 from tallyloom.operators.series import fill_calendar
 from tallyloom.plans.bookings.stays import occupying_stays
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import store
 
 YEAR = 364
@@ -47,7 +49,9 @@ def occupancy(bookings: DataFrame, last_night: date) -> DataFrame:
         .groupBy("hotel", "stay_date")
         .agg(F.sum("change").alias("change"))
     )
-    daily = fill_calendar(changes, "stay_date", "day", ["hotel"], last=F.lit(last_night))
+    # These few bytes grow into a row per hotel and night, so they aren't left in one task.
+    spread = changes.repartition(shuffle_partitions(bookings.sparkSession), "hotel")
+    daily = fill_calendar(spread, "stay_date", "day", ["hotel"], last=F.lit(last_night))
     rooms = F.sum("change").over(Window.partitionBy("hotel").orderBy("stay_date"))
     return daily.select("hotel", "stay_date", rooms.alias("rooms"))
 
@@ -68,9 +72,15 @@ def forecast_rooms(bookings: DataFrame, start: date, horizon_days: int = 28) ->
 def _describe(daily: DataFrame, start: date, horizon_days: int) -> DataFrame:
     """Each night with features that use no night of its own block or a later one."""
     nights = Window.partitionBy("hotel").orderBy("stay_date")
+    totals = {"all_rooms": F.sum("rooms").over(nights), "all_nights": F.count("*").over(nights)}
 
     def mean_between(first_back: int, last_back: int) -> Column:
-        return F.avg("rooms").over(nights.rowsBetween(-first_back, -last_back))
+        """From running totals, because Spark sums a sliding frame anew for every row."""
+        rooms, count = (
+            F.lag(total, last_back, 0).over(nights) - F.lag(total, first_back + 1, 0).over(nights)
+            for total in totals
+        )
+        return ratio(rooms, count)
 
     weeks_back = -(-horizon_days // 7)
     same_weekdays = [7 * (weeks_back + week) for week in range(WEEKDAY_WEEKS)]
@@ -82,7 +92,7 @@ def _describe(daily: DataFrame, start: date, horizon_days: int) -> DataFrame:
         "recent_last_year": mean_between(YEAR + 28, YEAR + 1),
     }
     day = F.datediff("stay_date", F.lit(start))
-    described = daily.withColumns(
+    described = daily.withColumns(totals).withColumns(
         {
             **at_block_start,
             "block": F.floor(day / horizon_days),

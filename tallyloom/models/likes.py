@@ -7,7 +7,7 @@ rates as they stood before those days, just as it will meet them in use.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import day_of
@@ -51,15 +51,29 @@ def viewed_pairs(feed: DataFrame, posts: DataFrame) -> DataFrame:
     return pairs.where("viewed_on IS NOT NULL").join(about, "post_id", "left")
 
 
-def like_rates(pairs: DataFrame, before: date) -> DataFrame:
-    """Per ``rate`` and ``group``, the ``lift`` of its log-odds of a like over everyone's."""
-    known = _as_known(pairs, before)
-    overall = known.selectExpr("(count_if(liked) + 1) / (count(*) + 2)").first()[0]
+def like_rates(pairs: DataFrame, **known_before: date) -> DataFrame:
+    """Per ``rate`` and ``group``, how far its log-odds of a like lie above everyone's.
+
+    Each keyword names a column with that lift as it was known before the given day.
+    """
+    flags = {
+        f"{name}_{count}": condition
+        for name, day in known_before.items()
+        for count, condition in zip(("likes", "passes"), _outcomes(day))
+    }
+    flagged = pairs.withColumns(flags)
+    everyone = flagged.agg(*((F.count_if(flag) + 1).alias(flag) for flag in flags)).first()
+
+    def evidence(name: str, count: str) -> Column:
+        views = everyone[f"{name}_likes"] + everyone[f"{name}_passes"]
+        prior = PRIOR_VIEWS * everyone[f"{name}_{count}"] / views
+        return F.log1p(F.count_if(f"{name}_{count}") / prior)
+
     groups = ", ".join(f"'{name}', {_group_of(name)}" for name in RATES)
-    likes, others = PRIOR_VIEWS * overall, PRIOR_VIEWS * (1 - overall)
-    lift = f"ln(1 + count_if(liked) / {likes}D) - ln(1 + count_if(NOT liked) / {others}D) AS lift"
-    stacked = known.selectExpr("liked", f"stack({len(RATES)}, {groups}) AS (rate, group)")
-    return stacked.groupBy("rate", "group").agg(F.expr(lift))
+    stacked = flagged.selectExpr(*flags, f"stack({len(RATES)}, {groups}) AS (rate, group)")
+    return stacked.groupBy("rate", "group").agg(
+        *((evidence(name, "likes") - evidence(name, "passes")).alias(name) for name in known_before)
+    )
 
 
 def score_new_views(
@@ -73,31 +87,35 @@ def score_new_views(
     """Learn from the feed before ``cutoff``, save the model, and score the newer pairs."""
     pairs = store(viewed_pairs(feed, posts))
     training_start = cutoff - timedelta(days=training_days)
-    examples = _as_known(pairs, cutoff).where(F.col("viewed_on") >= training_start)
-    earlier_rates = store(like_rates(pairs, training_start))
-    fitted = LIKE.fit(_with_features(examples, earlier_rates, profiles), "liked")
+    rates = like_rates(pairs, training_lift=training_start, lift=cutoff)
+    rates = write_table(rates, f"{model_path}/rates", partition_by=["rate"])
+
+    liked, passed = _outcomes(cutoff)
+    examples = pairs.where((liked | passed) & (F.col("viewed_on") >= training_start))
+    examples = _with_features(examples.withColumn("liked", liked), rates, "training_lift", profiles)
+    fitted = save_and_load(LIKE.fit(examples, "liked"), f"{model_path}/weights")
 
-    fitted = save_and_load(fitted, f"{model_path}/weights")
-    rates = write_table(like_rates(pairs, cutoff), f"{model_path}/rates", partition_by=["rate"])
-    unseen = _with_features(pairs.where(F.col("viewed_on") >= cutoff), rates, profiles)
+    unseen = _with_features(pairs.where(F.col("viewed_on") >= cutoff), rates, "lift", profiles)
     return LIKE.predict(fitted, unseen, "like_probability").selectExpr(
         "user_id", "post_id", "liked_on IS NOT NULL AS liked", "like_probability"
     )
 
 
-def _as_known(pairs: DataFrame, before: date) -> DataFrame:
+def _outcomes(before: date) -> tuple[Column, Column]:
+    """Whether a pair had been viewed and liked before the day, and whether viewed only."""
+    viewed = F.col("viewed_on") < before
     liked = F.coalesce(F.col("liked_on") < before, F.lit(False))
-    return pairs.where(F.col("viewed_on") < before).withColumn("liked", liked)
+    return viewed & liked, viewed & ~liked
 
 
 def _group_of(rate: str) -> str:
     return f"xxhash64({', '.join(RATES[rate])})"
 
 
-def _with_features(pairs: DataFrame, rates: DataFrame, profiles: DataFrame) -> DataFrame:
+def _with_features(pairs: DataFrame, rates: DataFrame, lift: str, profiles: DataFrame) -> DataFrame:
     described = pairs.join(profiles.select("user_id", "age"), "user_id", "left")
     for name in RATES:
-        lifts = rates.where(F.col("rate") == name).selectExpr("group", f"lift AS {name}_lift")
+        lifts = rates.where(F.col("rate") == name).selectExpr("group", f"{lift} AS {name}_lift")
         keyed = described.withColumn("group", F.expr(_group_of(name)))
         described = keyed.join(lifts, "group", "left").drop("group")
     return described

@@ -18,8 +18,8 @@ from tallyloom.operators.ranking import top_per_group
 from tallyloom.plans.purchases.orders import customer_orders
 from tallyloom.sources.scratch import store
 
-# Scores are summed as decimals, so that the order of the rows can't reorder a list.
-_SCORE = "decimal(20,12)"
+# Scores are summed in whole units of this size, so that the order of the rows can't reorder a list.
+_UNIT = 1e-12
 
 
 def recommend(
@@ -39,23 +39,27 @@ def recommend(
     bought = store(lines.join(owners, "order_id"))
     owned = store(bought.select("customer_id", "product_id").distinct())
     popularity = store(_popularity(owned))
+    targets = popularity.selectExpr("product_id AS suggested", "share")
+    rules = store(_rules(bought, min_orders, min_strength).join(targets, "suggested"))
 
-    by_rule = owned.join(store(_rules(bought, min_orders, min_strength)), "product_id").selectExpr(
-        "customer_id", "suggested AS product_id", "strength"
+    by_rule = owned.join(rules, "product_id").selectExpr(
+        "customer_id", "suggested AS product_id", "strength", "share"
     )
     places = owned.groupBy("customer_id").count()
     places = places.selectExpr("customer_id", f"explode(sequence(0L, count + {k - 1})) AS place")
-    by_popularity = places.join(popularity, "place").select("customer_id", "product_id")
+    by_popularity = places.join(popularity, "place").drop("place")
     candidates = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("strength").alias("strength"), F.count("is_owned").alias("times_owned"))
-        .where("times_owned = 0")
-        .join(popularity, "product_id")
-        .withColumn("score", F.expr("double(coalesce(strength, 0) + share)"))
+        .agg(
+            F.expr(f"(coalesce(sum(strength), 0) + max(share)) * {_UNIT} AS score"),
+            F.expr("count(is_owned) = 0 AS is_new"),
+        )
+        .where("is_new")
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "place"], k, "list_rank")
+    order = [F.desc("score"), "product_id"]
+    best = top_per_group(candidates, ["customer_id"], order, k, "list_rank")
     return best.select("customer_id", "list_rank", "product_id", "score")
 
 
@@ -69,7 +73,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
         before={"place": total(F.lit(1))},
         overall={"everything": total("buyers")},
     )
-    share = ratio("buyers", "everything").cast(_SCORE).alias("share")
+    share = F.floor(ratio("buyers", "everything") / _UNIT).alias("share")
     return placed.select("product_id", "place", share)
 
 
@@ -81,6 +85,6 @@ def _rules(bought: DataFrame, min_orders: int, min_strength: float) -> DataFrame
         """stack(2, a, b, confidence_a_to_b, b, a, confidence_b_to_a)
            AS (product_id, suggested, confidence)""",
     )
-    strength = F.expr("confidence - confidence / lift").cast(_SCORE).alias("strength")
-    rules = directed.select("product_id", "suggested", strength)
-    return rules.where(F.col("strength") >= min_strength)
+    strength = F.expr("confidence - confidence / lift")
+    rules = directed.where(strength >= min_strength)
+    return rules.select("product_id", "suggested", F.floor(strength / _UNIT).alias("strength"))

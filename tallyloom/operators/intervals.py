@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import day_of, floor_minutes
 from tallyloom.operators.distinct import TIME_SPAN, count_events
+from tallyloom.session import shuffle_partitions
 
 
 def bursts(events: DataFrame, key: str, gap_minutes: int, counts: Mapping[str, str]) -> DataFrame:
@@ -76,4 +77,6 @@ def overlapping_pairs(spans: DataFrame, key: str, id_column: str) -> DataFrame:
     )
     starts = spans.select(key, F.col("start").alias("_at"), span.alias("later"))
     in_order = f"earlier.start < later.start OR earlier.{id_column} < later.{id_column}"
-    return covered.join(starts, [key, "_at"]).where(in_order).drop("_at")
+    # A small input can hold very many pairs, so it is spread over tasks whatever its size.
+    spread = covered.repartition(shuffle_partitions(spans.sparkSession), key, "_at")
+    return spread.join(starts, [key, "_at"]).where(in_order).drop("_at")

@@ -91,12 +91,12 @@ def load_log(lines: DataFrame, path: str) -> DataFrame:
     spark = lines.sparkSession
     ledger = VersionedTable(spark, f"{path}/ledger", LEDGER)
     with cached(check_lines(unrecorded(lines, ledger))) as checked:
-        if not checked.isEmpty():
+        if checked.count():
             ledger.append(decide_status(checked, ledger.read().where("status = 'loaded'")))
 
     for name, (condition, field_names) in TARGETS.items():
         schema = T.StructType([*SCHEMAS[name], *declare(os=TEXT, event_date=DAY)])
-        table = VersionedTable(spark, f"{path}/{name}", schema, partition_by="event_date")
+        table = VersionedTable(spark, f"{path}/{name}", schema, "event_date", gather=True)
         for rows, batch in backlog(ledger, table):
             events = rows.where(condition).withColumnsRenamed(field_names)
             table.append(events.withColumn("event_date", day_of("ts")), batch)

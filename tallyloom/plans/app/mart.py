@@ -58,7 +58,7 @@ def rebuild_mart(
     if days is not None:
         feed, messages = (log.where(day_of("ts").isin(list(days))) for log in (feed, messages))
     rows = audience_mart(feed, messages, profiles)
-    table = VersionedTable(feed.sparkSession, path, rows.schema, partition_by="activity_date")
+    table = VersionedTable(feed.sparkSession, path, rows.schema, "activity_date", gather=True)
     table.replace_partitions(rows, clear=days or ())
     return table.read()
 

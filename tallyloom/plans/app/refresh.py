@@ -20,8 +20,11 @@ class DailyActivity:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        # A log lies roughly in time order already, whereas its counts come out of a shuffle.
         self._events = VersionedTable(spark, f"{path}/events", EVENTS, "activity_date")
-        self._user_days = VersionedTable(spark, f"{path}/user_days", USER_DAYS, "activity_date")
+        self._user_days = VersionedTable(
+            spark, f"{path}/user_days", USER_DAYS, "activity_date", gather=True
+        )
 
     def read(self) -> DataFrame:
         return self._user_days.read()

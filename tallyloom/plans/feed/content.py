@@ -83,11 +83,11 @@ def author_reach(feed: DataFrame, posts: DataFrame) -> DataFrame:
 
 def engagement_by_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Views and likes per topic and band of the post's age, for posts that still exist."""
-    age = F.col("ts") - F.col("published_at")
-    bands = [F.when(age < F.lit(end), name) for name, end in AGE_BANDS.items()]
+    bands = [F.when(F.col("age") < F.lit(end), name) for name, end in AGE_BANDS.items()]
     band = F.coalesce(*bands, F.lit(OLDEST_BAND)).alias("age_band")
     events = feed.where("action IN ('view', 'like')").join(posts, "post_id")
-    counts = count_ids(events, ["topic", band], **views_and_likes(), posts="post_id")
+    aged = events.withColumn("age", F.col("ts") - F.col("published_at"))
+    counts = count_ids(aged, ["topic", band], **views_and_likes(), posts="post_id")
     topic_views = F.sum("views").over(Window.partitionBy("topic"))
     return counts.withColumns(
         {"likes_per_view": ratio("likes", "views"), "view_share": ratio("views", topic_views)}

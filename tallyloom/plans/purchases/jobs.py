@@ -30,10 +30,9 @@ def purchase_reconciliation(
     folder.require_absent("orders", "quarantine")
     sources = (load_checked(spark, data_dir, name) for name in ("purchases", "purchase_items"))
     with cached(orders.reconcile(*sources)) as checked:
-        by_month = checked.withColumn("order_month", period_start("order_date", "month"))
-        matched = write_table(
-            by_month.where("status = 'matched'"), folder / "orders", partition_by=["order_month"]
-        )
+        month = period_start("order_date", "month")
+        matched = checked.where("status = 'matched'").withColumn("order_month", month)
+        matched = write_table(matched, folder / "orders", partition_by=["order_month"], gather=True)
         others = write_table(checked.where("status != 'matched'"), folder / "quarantine")
     return matched.drop("order_month").unionByName(others)
 

@@ -1,8 +1,6 @@
 """How well the logs were delivered, and whether the tables' ids point at anything."""
 
-from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,34 +31,18 @@ def delivery_audit(
     )
 
 
-def orphan_audit(tables: Mapping[str, DataFrame], links: Mapping[str, str]) -> DataFrame:
-    """Per link, the rows whose id is null or absent from the table that it should be in.
+def orphan_audit(referring: DataFrame, target: DataFrame) -> DataFrame:
+    """One row that counts the ids of ``referring`` that are null or absent from ``target``.
 
-    ``links`` maps a referring ``table.column`` to its target. Rows are counted per id before
-    they meet the target, so the join sees each id once.
+    Both tables have just the id column. Rows are counted per id before they meet the target, so
+    the join sees each id once.
     """
-
-    def ids(name: str, **labels: str) -> DataFrame:
-        table, column = name.split(".")
-        constants = (F.lit(text).alias(label) for label, text in labels.items())
-        return tables[table].select(F.col(column).alias("id"), *constants)
-
-    referring = [ids(link, link=link, target=target) for link, target in links.items()]
-    targets = [ids(target, target=target) for target in dict.fromkeys(links.values())]
-    used = reduce(DataFrame.union, referring).groupBy("link", "target", "id").count()
-    known = reduce(DataFrame.union, targets).distinct().withColumn("is_known", F.lit(True))
-
-    # A row without a count for each link gives an empty table its zeros.
-    every_link = used.sparkSession.tvf.explode(F.lit(list(links))).toDF("link")
+    used = referring.toDF("id").groupBy("id").count()
+    known = target.toDF("id").distinct().withColumn("is_known", F.lit(True))
     is_orphan = F.expr("id IS NOT NULL AND is_known IS NULL")
-    return (
-        used.join(known, ["target", "id"], "left")
-        .unionByName(every_link, allowMissingColumns=True)
-        .groupBy("link")
-        .agg(
-            sum_or_zero("count").alias("row_count"),
-            sum_or_zero(F.when(F.col("id").isNull(), F.col("count"))).alias("null_rows"),
-            sum_or_zero(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_ids"),
-        )
+    return used.join(known, "id", "left").agg(
+        sum_or_zero("count").alias("row_count"),
+        sum_or_zero(F.when(F.col("id").isNull(), F.col("count"))).alias("null_rows"),
+        sum_or_zero(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_ids"),
     )

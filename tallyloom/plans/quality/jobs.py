@@ -45,8 +45,13 @@ def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that point to a user, post or order that doesn't exist."""
-    names = {column.partition(".")[0] for link in LINKS.items() for column in link}
-    return audits.orphan_audit({name: load(spark, data_dir, name) for name in names}, LINKS)
+
+    def ids(name: str) -> DataFrame:
+        table, column = name.split(".")
+        return load(spark, data_dir, table).select(column)
+
+    audited = {link: audits.orphan_audit(ids(link), ids(target)) for link, target in LINKS.items()}
+    return stack_labelled(audited, "link")
 
 
 def table_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

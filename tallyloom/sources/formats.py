@@ -45,24 +45,33 @@ def read_table(
 
 
 def write_files(
-    rows: DataFrame, path: str, fmt: Format = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    fmt: Format = "parquet",
+    partition_by: Sequence[str] = (),
+    gather: bool = False,
 ) -> None:
     """Write a new folder, failing if the path exists.
 
-    A partitioned table is rebalanced first, which gathers a small partition into one file and
+    Each task writes a file for every partition that it has rows of. Where that would be many,
+    ``gather`` first rebalances the rows, which puts a small partition into one file and still
     splits a huge one over many tasks.
     """
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged = rows.hint("rebalance", *partition_by) if gather else rows
     writer = arranged.write.format(fmt).options(**_options(fmt)).partitionBy(*partition_by)
-    with using_settings(rows.sparkSession, _PARALLEL_FILES if partition_by else {}):
+    with using_settings(rows.sparkSession, _PARALLEL_FILES if gather else {}):
         writer.mode("errorifexists").save(path)
 
 
 def write_table(
-    rows: DataFrame, path: str, fmt: Format = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    fmt: Format = "parquet",
+    partition_by: Sequence[str] = (),
+    gather: bool = False,
 ) -> DataFrame:
     """Write a new folder as ``write_files`` does, and return the table as read from it."""
-    write_files(rows, path, fmt, partition_by)
+    write_files(rows, path, fmt, partition_by, gather)
     return read_table(rows.sparkSession, path, fmt, rows.schema).select(*rows.columns)
 
 

@@ -8,13 +8,18 @@ A run that stops anywhere is completed by the next one.
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.sources.versioned import Batch, VersionedTable
 
 
 def unrecorded(lines: DataFrame, ledger: VersionedTable) -> DataFrame:
-    """The lines whose ``line_id`` the ledger doesn't hold yet."""
-    return lines.join(ledger.read(), "line_id", "left_anti")
+    """The lines whose ``line_id`` the ledger doesn't hold yet.
+
+    Line ids rise with arrival, so the bound on them lets the scan skip the ledger's older files.
+    """
+    recent = ledger.read().where(F.col("line_id") >= lines.agg(F.min("line_id")).scalar())
+    return lines.join(recent, "line_id", "left_anti")
 
 
 def backlog(ledger: VersionedTable, target: VersionedTable) -> Iterator[tuple[DataFrame, Batch]]:

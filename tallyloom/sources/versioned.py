@@ -37,7 +37,7 @@ class VersionedTable:
     """A table whose changes are atomic, optionally partitioned by one date or integer column.
 
     ``schema`` and ``partition_by`` describe a new table; an existing one remembers its own.
-    ``version`` counts the changes made so far.
+    ``gather`` is passed to ``write_files``, and ``version`` counts the changes made so far.
     """
 
     def __init__(
@@ -46,8 +46,9 @@ class VersionedTable:
         path: str,
         schema: T.StructType | str | None = None,
         partition_by: str | None = None,
+        gather: bool = False,
     ):
-        self._spark = spark
+        self._spark, self._gather = spark, gather
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self.version = self._latest_version()
@@ -141,7 +142,7 @@ class VersionedTable:
         write = f"write={uuid.uuid4().hex}"
         partition_by = [self.partition_by] if self.partition_by else []
         rows = rows.select(*self.schema.names).to(self.schema.toNullable())
-        write_files(rows, self._data / write, partition_by=partition_by)
+        write_files(rows, self._data / write, partition_by=partition_by, gather=self._gather)
         written = self._folders_in(write)
         state = {
             **self._state,

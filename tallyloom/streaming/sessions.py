@@ -35,7 +35,9 @@ class AppSessions:
     ):
         self._path, self._gap_minutes, self._tolerance = path, gap_minutes, tolerance
         self._seen = SeenEvents(spark, f"{path}/seen")
-        self._sessions = VersionedTable(spark, f"{path}/sessions", SESSIONS, "end_date")
+        self._sessions = VersionedTable(
+            spark, f"{path}/sessions", SESSIONS, partition_by="end_date", gather=True
+        )
 
     def read(self) -> DataFrame:
         return self._sessions.read().drop("end_date")

@@ -25,3 +25,9 @@ def test_a_job_runs_with_options_and_saves_its_result(spark, awkward_data, tmp_p
         ["top_posts", "--data-dir", awkward_data, "--k", "2", "--save", saved, "--format", "json"]
     )
     assert spark.read.json(saved).count() == 2
+
+
+def test_a_refusal_ends_with_a_plain_message(spark, awkward_data, tmp_path):
+    (tmp_path / "report").mkdir()
+    with pytest.raises(SystemExit, match="^app_daily_report: will not overwrite"):
+        cli.main(["app_daily_report", "--data-dir", awkward_data, "--out-dir", str(tmp_path)])

@@ -6,10 +6,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from tallyloom.models import jobs, uplift
+from tallyloom.models.cancellation import CANCELLATION
+from tallyloom.sources.tables import load
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, sample_data, sql_rows, write_data
+from tests.support import assert_rows, raw_table, sample_data, sql_rows, write_data
 
 LAST_KNOWN_ORDER = date(2023, 12, 31)
 
@@ -85,6 +88,16 @@ def test_predictions_depend_on_neither_the_future_nor_row_order(
     assert_rows(job(spark, write_data(tmp_path, **tables)).drop(*truths), predictions, tolerance=0)
 
 
+def test_a_saved_model_scores_new_bookings_with_unseen_values(spark, awkward_data, tmp_path):
+    scored = jobs.cancellation_model(spark, awkward_data, str(tmp_path))
+    unseen = raw_table(spark, "bookings", [{"booking_id": 10**6, "hotel": "new", "segment": "new"}])
+    bookings = load(spark, awkward_data, "bookings").union(unseen)
+    again = CANCELLATION.predict(PipelineModel.load(f"{tmp_path}/model"), bookings, "chance")
+    chances = dict(again.select("booking_id", "chance").collect())
+    assert all(chances[row.booking_id] == row.cancel_probability for row in scored.collect())
+    assert 0 < chances[10**6] < 1
+
+
 def test_a_model_without_examples_is_undecided(spark, awkward_data):
     scored = jobs.cancellation_model(spark, awkward_data, cutoff=date(2000, 1, 1))
     assert_rows(scored.select("cancel_probability").distinct(), [(0.5,)])
