@@ -1,4 +1,8 @@
-"""The raw tables: one Parquet file or folder named ``<table>.parquet`` in a data folder."""
+"""The tables of a data folder.
+
+Each is a Parquet file or folder named ``<table>.parquet``, or else a versioned table named
+``<table>``. The second form lets any job run on the folder that a loading job keeps.
+"""
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -6,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallyloom.session import using_settings
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.formats import read_table
 from tallyloom.sources.schemas import SCHEMAS
+from tallyloom.sources.versioned import VersionedTable
 
 # Spark's second Parquet reader can count a column's values from the file footers alone.
 _PUSH_COUNTS_DOWN = "spark.sql.parquet.aggregatePushdown"
@@ -19,8 +25,11 @@ class SchemaMismatch(ValueError):
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table under its declared schema. No data is read until an action runs."""
-    return read_table(spark, f"{data_dir}/{name}.parquet", schema=SCHEMAS[name])
+    """A table under its declared schema, with nulls for columns that it lacks. Nothing is read."""
+    schema = SCHEMAS[name]
+    if _is_versioned(spark, data_dir, name):
+        return VersionedTable(spark, f"{data_dir}/{name}").read().to(schema.toNullable())
+    return read_table(spark, f"{data_dir}/{name}.parquet", schema=schema)
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -28,19 +37,27 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 
 
 def load_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table that was first checked against its schema, for jobs that publish results.
+    """A table that was first checked against its schema, for jobs that publish results.
 
     Raises ``SchemaMismatch`` if it doesn't fit. Further columns are allowed and left out.
     """
     schema = SCHEMAS[name]
     with using_settings(spark, _COUNTS_FROM_FOOTERS):
-        stored = read_table(spark, f"{data_dir}/{name}.parquet")
+        if _is_versioned(spark, data_dir, name):
+            stored = load(spark, data_dir, name)
+        else:
+            stored = read_table(spark, f"{data_dir}/{name}.parquet")
         problems = _wrong_types(stored, schema) or _forbidden_nulls(stored, schema)
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
     return load(spark, data_dir, name)
 
 
+def _is_versioned(spark: SparkSession, data_dir: str, name: str) -> bool:
+    folder = Folder(spark, data_dir)
+    return not folder.has(f"{name}.parquet") and folder.has(name)
+
+
 def _wrong_types(table: DataFrame, schema: T.StructType) -> list[str]:
     found = dict(table.dtypes)
     return [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import epoch, seconds_between
-from tallyloom.session import shuffle_partitions
+from tallyloom.session import tasks_for, using_settings
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.schemas import MOMENT
 from tallyloom.streaming.queries import read_stream
@@ -27,6 +27,7 @@ ARRIVAL = {
 }
 # A large table is cut into more deliveries than asked for, so that each stays a batch of sane size.
 MAX_ROWS_PER_TASK = 5_000_000
+MIN_ROWS_PER_TASK = 10_000
 
 
 def replay(
@@ -37,16 +38,23 @@ def replay(
 ) -> None:
     """Deliver the tables to ``inbox/<table>`` piece by piece, letting the job catch up each time.
 
-    ``start`` gets one stream per table. A replay that was stopped continues where it left off.
+    ``start`` gets one stream per table. The tables are read once per folder: a replay that was
+    stopped continues where it left off, and newer rows belong in the inbox.
     """
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
+    spark = next(iter(tables.values())).sparkSession
+    size = sum(rows.count() for rows in tables.values())
+    # Adaptive execution doesn't merge a stream's state partitions, and each costs a file per batch.
+    tasks = tasks_for(spark, size // deliveries, MIN_ROWS_PER_TASK)
+    deliveries = max(deliveries, math.ceil(size / (tasks * MAX_ROWS_PER_TASK)))
+
     streams = []
     for name, rows in tables.items():
         if not folder.has(f"pending/{name}"):
             _cut(rows, name, folder, deliveries)
         folder.make(f"inbox/{name}")
-        streams.append(read_stream(rows.sparkSession, folder / f"inbox/{name}", name))
+        streams.append(read_stream(spark, folder / f"inbox/{name}", name))
 
     pending = {name: _deliveries_left(folder, name) for name in tables}
     for _ in range(max(1, *map(len, pending.values()))):
@@ -54,7 +62,9 @@ def replay(
             if left:
                 piece = f"{name}/{left.pop(0)}"
                 folder.move(f"pending/{piece}", f"inbox/{piece}")
-        await_all(start(*streams))
+        with using_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            queries = start(*streams)
+        await_all(queries)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -72,8 +82,6 @@ def _cut(rows: DataFrame, name: str, folder: Folder, deliveries: int) -> None:
     arrival = F.col(ARRIVAL[name])
     if rows.schema[ARRIVAL[name]].dataType == MOMENT:
         arrival = seconds_between(epoch(), arrival)
-    most_rows = MAX_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    deliveries = max(deliveries, math.ceil(rows.count() / most_rows))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 30 * deliveries)).first()[0] or []
     delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))

@@ -70,7 +70,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each raw table."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
 

@@ -1,47 +1,60 @@
 """Every job with an exact result against its plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyloom import catalog
+from tallyloom.operators.skew import ROWS_PER_SAMPLE
 from tests.support import assert_matches_sql, sample_data
 
 JOBS, SQL = catalog.jobs(), catalog.plain_sql()
 
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows(spark, awkward_data, finely_sliced, name):
-    result = JOBS[name](spark, awkward_data)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
-    assert_matches_sql(result, awkward_data, SQL[name])
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, name):
-    data_dir = sample_data("sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, SQL[name])
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "column_profile",
-        "orphan_key_audit",
-        "table_round_trip",
-        "order_amount_histogram",
-        "contact_components",
-        "basket_pairs",
-        "app_log_ingest",
-        "site_ab_readout",
-        "ab_sample_ratio_check",
-        "ab_funnel",
-        "ab_rank_test",
-        "ab_independence_test",
-        "ab_cuped_test",
-        "ab_quantile_effects",
-        "ab_aa_check",
-        "stream_feed_engagement",
-    ],
-)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(JOBS[name](spark, empty_data), empty_data, SQL[name])
+# The jobs that give rows even for empty tables, or that take their own path for them.
+NOTABLE_WHEN_EMPTY = [
+    "column_profile",
+    "orphan_key_audit",
+    "table_round_trip",
+    "order_amount_histogram",
+    "contact_components",
+    "basket_pairs",
+    "app_log_ingest",
+    "site_ab_readout",
+    "ab_sample_ratio_check",
+    "ab_funnel",
+    "ab_rank_test",
+    "ab_independence_test",
+    "ab_cuped_test",
+    "ab_quantile_effects",
+    "ab_aa_check",
+    "stream_feed_engagement",
+]
+CASES = [(tables, name) for tables in ("awkward", "sample") for name in SQL]
+CASES += [("empty", name) for name in NOTABLE_WHEN_EMPTY]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_data, empty_data):
+    """The selected cases, run a few at a time since one small job leaves most cores idle."""
+    folders = {"awkward": awkward_data, "sample": sample_data("sf0.01"), "empty": empty_data}
+
+    def compare(tables: str, name: str) -> None:
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(ROWS_PER_SAMPLE, "2")
+        result = JOBS[name](session, folders[tables])
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
+        assert_matches_sql(result, folders[tables], SQL[name])
+
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_a_job_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

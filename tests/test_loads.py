@@ -18,6 +18,7 @@ from tests.support import (
     raw_table,
     rows_of,
     run_with_stops,
+    sample_data,
     write_data,
 )
 
@@ -77,6 +78,18 @@ def test_a_resent_booking_leaves_its_old_year(spark, tmp_path):
     assert_rows(quarantine, [(4, "a.csv", "bad_shape", "7,cut")])
 
 
+def test_reports_run_on_the_folder_that_a_load_keeps(spark, tmp_path):
+    data_dir = sample_data("sf0.001")
+    loaded = JOBS["app_log_ingest"](spark, data_dir, f"{tmp_path}/app").where("status = 'loaded'")
+    report = JOBS["app_daily_report"](spark, f"{tmp_path}/app")
+    assert_rows(report.selectExpr("sum(views + likes + messages)"), [(loaded.count(),)])
+
+    records = JOBS["booking_export_ingest"](spark, data_dir, f"{tmp_path}/hotels")
+    report = JOBS["hotel_booking_report"](spark, f"{tmp_path}/hotels")
+    loaded = records.where("status = 'loaded'")
+    assert_rows(report.selectExpr("sum(bookings + rejected)"), [(loaded.count(),)])
+
+
 def test_overlapping_loads_count_once_and_leave_other_days_alone(spark, awkward_data, tmp_path):
     feed, messages = load_all(spark, awkward_data, "feed_actions", "messages")
     table = DailyActivity(spark, str(tmp_path))

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import timedelta
 from random import Random
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,29 @@ def test_engagement_drops_repeats_sets_rows_aside_and_forgets(spark, deliver, tm
     assert deliver.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_a_live_query_follows_files_as_they_appear_and_compacts(spark, tmp_path):
+    names = ("assignments", "site_events")
+    for name in names:
+        (tmp_path / name).mkdir()
+    monitor = ExperimentMonitor(spark, f"{tmp_path}/out", compact_every=2)
+    streams = (read_stream(spark, f"{tmp_path}/{name}", name) for name in names)
+    (query,) = monitor.start(*streams, {"processingTime": "0 seconds"})
+
+    def arrive(name, row):
+        pq.write_table(arrow_table(name, [row]), draft := tmp_path / "draft")
+        draft.rename(tmp_path / name / f"{uuid4()}.parquet")
+        query.processAllAvailable()
+        return monitor.read().select("users", "conversions", "revenue")
+
+    try:
+        assignment = {"user_id": 1, "variant": "control", "assigned_at": "2024-03-06"}
+        assert_rows(arrive("assignments", assignment), [(1, 0, 0)])
+        assert_rows(arrive("site_events", event(1, "2024-03-06", revenue=5)), [(1, 1, 5)])
+        assert_rows(arrive("site_events", event(2, "2024-03-06", revenue=2)), [(1, 1, 7)])
+    finally:
+        query.stop()
+
+
 def test_a_late_message_joins_two_sessions_across_midnight(deliver):
     views = [event(1, "2024-01-01 23:20"), event(2, "2024-01-02 00:20")]
     assert deliver(AppSessions, feed_actions=views, messages=[]).count() == 2
