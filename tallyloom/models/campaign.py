@@ -19,6 +19,8 @@ from tallyloom.operators.distinct import count_events
 from tallyloom.operators.series import fill_calendar
 from tallyloom.plans.app.activity import user_events
 
+MIN_FITTED_DAYS = 7
+
 
 def campaign_impact(
     feed: DataFrame,
@@ -37,29 +39,15 @@ def campaign_impact(
     """
     period = within_days("ts", start - timedelta(days_before), start + timedelta(days_after))
     daily = _daily_use(user_events(feed, messages).where(period), profiles, channel)
-    days = daily.withColumn("x", F.datediff("activity_date", F.lit(start))).withColumn(
-        "y", F.expr("if(x < 0, try_divide(observed - others, others), NULL)")
-    )
-    metric = Window.partitionBy("metric")
-    sums = ("count", "avgx", "avgy", "sxx", "sxy", "syy")
-    fitted = days.withColumns({name: F.expr(f"regr_{name}(y, x)").over(metric) for name in sums})
-    forecast = fitted.selectExpr(
-        "*",
-        "if(count >= 7, sxy / sxx, NULL) AS drift",
-        "avgy + drift * (x - avgx) AS share",
-        "others * (1 + if(share < 0, 0, share)) AS expected",
-        "observed - expected AS added",
-        "try_divide(abs(syy - drift * sxy), count - 2) AS noise",
-        "1 + try_divide(1, count) + try_divide(pow(x - avgx, 2), sxx) AS inflation",
-        "others * sqrt(noise * inflation) AS std_error",
-    ).where("x >= 0")
-    margin = student_critical_value(alpha, F.col("count") - 2) * F.col("std_error")
+    days = daily.withColumn("day", F.datediff("activity_date", F.lit(start)))
+    forecast = _forecast(days).where("day >= 0").withColumn("added", F.expr("observed - expected"))
+    margin = student_critical_value(alpha, "degrees") * F.col("std_error")
     estimates = {
         "expected": F.col("expected"),
         "added": F.col("added"),
         "added_low": F.col("added") - margin,
         "added_high": F.col("added") + margin,
-        "cumulative_added": F.sum("added").over(metric.orderBy("activity_date")),
+        "cumulative_added": F.sum("added").over(Window.partitionBy("metric").orderBy("day")),
     }
     return forecast.select(
         "metric",
@@ -69,6 +57,31 @@ def campaign_impact(
     )
 
 
+def _forecast(days: DataFrame) -> DataFrame:
+    """Add the ``expected`` value, from a least-squares line through the ratios before day 0."""
+    earlier_ratio = "if(day < 0, try_divide(observed - others, others), NULL)"
+    line = {
+        "fitted_days": "regr_count",
+        "mean_day": "regr_avgx",
+        "mean_ratio": "regr_avgy",
+        "day_squares": "regr_sxx",
+        "ratio_squares": "regr_syy",
+        "products": "regr_sxy",
+    }
+    metric = Window.partitionBy("metric")
+    sums = {name: F.expr(f"{of}({earlier_ratio}, day)").over(metric) for name, of in line.items()}
+    return days.withColumns(sums).selectExpr(
+        *days.columns,
+        f"if(fitted_days >= {MIN_FITTED_DAYS}, fitted_days - 2, NULL) AS degrees",
+        "if(degrees > 0, products / day_squares, NULL) AS drift",
+        "mean_ratio + drift * (day - mean_day) AS ratio",
+        "others * (1 + if(ratio < 0, 0, ratio)) AS expected",
+        "abs(ratio_squares - drift * products) / degrees AS noise",
+        "try_divide(1, fitted_days) + try_divide(pow(day - mean_day, 2), day_squares) AS leverage",
+        "others * sqrt(noise * (1 + leverage)) AS std_error",
+    )
+
+
 def _daily_use(events: DataFrame, profiles: DataFrame, channel: str) -> DataFrame:
     """Each metric's ``observed`` daily value, with the part outside the channel as ``others``."""
     actions = {"in_feed": "kind != 'message'", "sent": "kind = 'message'"}

@@ -1,5 +1,6 @@
 """Groups of similar customers, by k-means on their recency, frequency and spend."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -9,12 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import log_size
 from tallyloom.plans.purchases.rfm import MEASURES
-from tallyloom.session import tasks_for
 from tallyloom.sources.scratch import cached, store
 
 # The scaling is rounded, so that the order in which tasks finish can't move a point.
 _SCALE_DECIMALS = 10
-_MIN_POINTS_PER_TASK = 2000
 
 
 class Clustering(NamedTuple):
@@ -76,8 +75,9 @@ def _scaling(customers: DataFrame) -> DataFrame:
 
 def _place(points: DataFrame, k: int, attempts: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    # The starting centres are drawn by position, so the rows are put in a repeatable order.
-    tasks = tasks_for(points.sparkSession, points.count(), _MIN_POINTS_PER_TASK)
+    # The starting centres are drawn by position, so the layout may depend on nothing but the data.
+    # Both the tasks and the rows of each grow with its square root.
+    tasks = math.isqrt(points.count() // 2000) + 1
     ordered = vectors.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     k_means = KMeans(k=k, maxIter=60, tol=0.01)
     with cached(ordered.select("features")) as training:

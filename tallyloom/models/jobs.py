@@ -20,7 +20,7 @@ from tallyloom.sources.formats import write_files
 from tallyloom.sources.scratch import job_folder
 from tallyloom.sources.tables import load, load_all
 
-# The purchase models know the orders up to this day, which leaves a quarter to judge them by.
+# The purchase models know the orders up to this day, which leaves a quarter to test them on.
 LAST_KNOWN_ORDER = date(2023, 12, 31)
 
 

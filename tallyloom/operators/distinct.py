@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions import ColumnOrName
 from tallyloom.functions.numbers import sum_or_zero
 
-
 # An aggregate that can be applied to its own results, such as ``min`` or ``sum``, and its input.
 Mergeable = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 

@@ -50,6 +50,12 @@ class Stored:
         """Free the storage early. ``rows`` must not be used afterwards."""
         self._folder.remove()
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
 
 def store(rows: DataFrame) -> DataFrame:
     """The rows, computed once and kept until the application ends."""

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import period_start
 from tallyloom.plans.bookings.changes import BookingTable, change_states, latest_states
+from tallyloom.sources.scratch import Stored
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
-from tallyloom.streaming.tallies import adjust_totals
+from tallyloom.streaming.tallies import adjust_totals, before_and_after
 
 GROUP = ["hotel", "month_start"]
 TOTALS = """hotel string, month_start date, bookings bigint, cancellations bigint,
@@ -33,8 +34,8 @@ class BookingTotals:
     def begin_with(self, snapshot: DataFrame) -> None:
         """Store the bookings from which the changes start, unless that was done before."""
         self._bookings.start(snapshot)
-        states = self._bookings.states()
-        self._adjust(states.limit(0), states, Batch("snapshot"))
+        states = self._bookings.states().withColumn("sign", F.lit(1))
+        adjust_totals(self._totals, GROUP, _contributions(states), Batch("snapshot"))
 
     def start(self, changes: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         return [start_batches(changes, f"{self._path}/checkpoint", self._update, trigger)]
@@ -42,16 +43,15 @@ class BookingTotals:
     def _update(self, changes: DataFrame, batch: Batch) -> None:
         # The totals go first, because the old states are gone once the changes are applied.
         incoming = latest_states(change_states(changes))
-        old = self._bookings.states().join(incoming, "booking_id", "left_semi")
-        self._adjust(old, latest_states(old.unionByName(incoming)), batch)
+        with Stored(self._bookings.states().join(incoming, "booking_id", "left_semi")) as old:
+            states = before_and_after(old, latest_states(old.unionByName(incoming)))
+            adjust_totals(self._totals, GROUP, _contributions(states), batch)
         self._bookings.apply(changes, batch)
 
-    def _adjust(self, old: DataFrame, new: DataFrame, batch: Batch) -> None:
-        adjust_totals(self._totals, GROUP, _contributions(old), _contributions(new), batch)
-
 
 def _contributions(states: DataFrame) -> DataFrame:
     return states.where("NOT is_deleted").select(
+        "sign",
         "hotel",
         period_start("arrival_date", "month").alias("month_start"),
         F.lit(1).alias("bookings"),

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import day_of
 from tallyloom.plans.experiments.outcomes import unit_purchases
+from tallyloom.sources.scratch import Stored
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
-from tallyloom.streaming.tallies import adjust_totals
+from tallyloom.streaming.tallies import adjust_totals, before_and_after
 
 # An assignment fills the two columns after the user, and a purchase the others.
 FACTS = """user_id bigint, variant string, assigned_at timestamp_ntz, event_id bigint, step string,
@@ -43,18 +44,22 @@ class ExperimentMonitor:
 
     def _update(self, fresh: DataFrame, batch: Batch) -> None:
         # The totals go first, because the difference can be found only while the facts lack it.
-        known = self._facts.read().join(fresh.select("user_id").distinct(), "user_id", "left_semi")
-        old, new = self._contributions(known), self._contributions(known.unionByName(fresh))
-        adjust_totals(self._totals, ["variant", "assignment_date"], old, new, batch)
+        users = fresh.select("user_id").distinct()
+        with Stored(self._facts.read().join(users, "user_id", "left_semi")) as known:
+            entries = self._outcomes(before_and_after(known, known.unionByName(fresh)))
+            adjust_totals(self._totals, ["variant", "assignment_date"], entries, batch)
         if (self._facts.version + 1) % self._compact_every:
             self._facts.append(fresh, batch)
         else:
             self._facts.replace(self._facts.read().unionByName(fresh).distinct(), batch)
 
-    def _contributions(self, facts: DataFrame) -> DataFrame:
+    def _outcomes(self, signed: DataFrame) -> DataFrame:
+        """A user before the batch and the same user after it are measured as two units."""
+        facts = signed.withColumn("user_id", F.struct("user_id", "sign"))
         assignments = facts.where("variant IS NOT NULL")
         purchases = facts.drop("variant", "assigned_at")
         return unit_purchases(assignments, purchases, self._hours).select(
+            "user_id.sign",
             "variant",
             day_of("assigned_at").alias("assignment_date"),
             F.lit(1).alias("users"),

@@ -52,12 +52,9 @@ def start_batches(
     spark = stream.sparkSession
 
     def run(rows: DataFrame, number: int) -> None:
-        stored = Stored(rows, reader=spark)
-        try:
-            if not stored.rows.isEmpty():
-                handle(stored.rows, Batch("stream", number))
-        finally:
-            stored.release()
+        with Stored(rows, reader=spark) as stored:
+            if not stored.isEmpty():
+                handle(stored, Batch("stream", number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     with using_settings(spark, _NO_EMPTY_BATCHES):

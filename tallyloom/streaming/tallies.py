@@ -48,15 +48,20 @@ def _locate(events: DataFrame) -> DataFrame:
     return dated.withColumns({"word": id_word("event_id"), "bits": id_bit("event_id")})
 
 
+def before_and_after(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both tables together, with a ``sign`` of -1 for the old rows and 1 for the new."""
+    return old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+
+
 def adjust_totals(
-    totals: VersionedTable, keys: Sequence[str], old: DataFrame, new: DataFrame, batch: Batch
+    totals: VersionedTable, keys: Sequence[str], entries: DataFrame, batch: Batch
 ) -> None:
-    """Take what some members contributed to the totals out, and put what they now contribute in.
+    """Add each entry to the totals or take it out, by its ``sign``.
 
     The first column after the keys counts members. A group that is left without any disappears.
     """
     measures = [name for name in totals.schema.names if name not in keys]
-    withdrawn = old.withColumns({name: -F.col(name) for name in measures})
-    entries = totals.read().unionByName(withdrawn).unionByName(new)
-    summed = entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    signed = [f"if(sign < 0, -{name}, {name}) AS {name}" for name in measures]
+    groups = totals.read().unionByName(entries.selectExpr(*keys, *signed)).groupBy(*keys)
+    summed = groups.agg(*(F.sum(name).alias(name) for name in measures))
     totals.replace(summed.where(F.col(measures[0]) > 0), batch)
