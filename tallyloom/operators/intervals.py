@@ -51,13 +51,14 @@ def join_within(events: DataFrame, windows: DataFrame, key: str, bin_days: int =
 
     Both sides are also keyed by calendar bin, which spreads a hot key's events over time and keeps
     them away from windows that they can't fall in. ``bin_days`` should be about a window's length.
+    Equal events are merged before the join, so pass only the columns that are needed.
     """
 
     def bin_of(moment: str) -> Column:
         return F.floor(F.unix_date(day_of(moment)) / bin_days)
 
     binned = windows.withColumn("_bin", F.explode(F.sequence(bin_of("opens"), bin_of("closes"))))
-    joined = events.withColumn("_bin", bin_of("ts")).join(binned, [key, "_bin"])
+    joined = events.distinct().withColumn("_bin", bin_of("ts")).join(binned, [key, "_bin"])
     return joined.where("opens <= ts AND ts < closes").drop("_bin")
 
 

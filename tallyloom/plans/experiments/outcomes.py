@@ -108,11 +108,10 @@ def _per_unit(
 ) -> DataFrame:
     """Aggregates of each unit's distinct events between two offsets from its assignment.
 
-    Repeats are dropped after the join, which has discarded most of the log by then. Each unit
-    adds a row without an event, so that it is there even if it did nothing.
+    Each unit adds a row without an event, so that it is there even if it did nothing.
     """
     units = enrolled_units(assignments)
+    events = events.select("event_id", "user_id", "step", "revenue", "ts")
     bin_days = max((end - start).days, 1)
     seen = join_within(events, _windows(units, start, end), "user_id", bin_days)
-    distinct = seen.select(*UNIT, "event_id", "step", "revenue", "ts").distinct()
-    return distinct.unionByName(units, allowMissingColumns=True).groupBy(*UNIT).agg(*aggregates)
+    return seen.unionByName(units, allowMissingColumns=True).groupBy(*UNIT).agg(*aggregates)

@@ -13,6 +13,7 @@ from tallyloom.functions.numbers import ratio
 from tallyloom.functions.periods import Grain, micros_between, period_start
 from tallyloom.operators.dedupe import dedupe, drop_repeats
 from tallyloom.operators.distinct import count_ids
+from tallyloom.operators.lookup import join_lookup
 from tallyloom.operators.ordered import fold_ordered, highest
 
 # Each band of a post's age, with the age at which it ends.
@@ -70,7 +71,7 @@ def top_posts(feed: DataFrame, posts: DataFrame, k: int = 100) -> DataFrame:
 def author_reach(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Each author's posts, their views and likes, and the distinct users who viewed any."""
     authored = posts.where("author_id IS NOT NULL").select("post_id", "author_id")
-    events = feed.where("action IN ('view', 'like')").join(authored, "post_id")
+    events = _on_known_posts(feed, authored, "user_id")
     counts = count_ids(
         events.unionByName(authored, allowMissingColumns=True),
         ["author_id"],
@@ -85,7 +86,7 @@ def engagement_by_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Views and likes per topic and band of the post's age, for posts that still exist."""
     bands = [F.when(F.col("age") < F.lit(end), name) for name, end in AGE_BANDS.items()]
     band = F.coalesce(*bands, F.lit(OLDEST_BAND)).alias("age_band")
-    events = feed.where("action IN ('view', 'like')").join(posts, "post_id")
+    events = _on_known_posts(feed, posts.select("post_id", "topic", "published_at"), "ts")
     aged = events.withColumn("age", F.col("ts") - F.col("published_at"))
     counts = count_ids(aged, ["topic", band], **views_and_likes(), posts="post_id")
     topic_views = F.sum("views").over(Window.partitionBy("topic"))
@@ -124,3 +125,10 @@ def attribute_likes(feed: DataFrame) -> DataFrame:
         F.col("view.event_id").alias("view_id"),
         micros_between("view.ts", "ts").alias("delay_us"),
     )
+
+
+def _on_known_posts(feed: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
+    """The views and likes of the given posts, with their columns and some more of the feed's."""
+    events = feed.where("action IN ('view', 'like')")
+    narrow = events.select("event_id", "post_id", "action", *columns)
+    return join_lookup(narrow, posts, "post_id", "event_id")

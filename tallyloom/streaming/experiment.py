@@ -49,7 +49,7 @@ class ExperimentMonitor:
             entries = self._outcomes(before_and_after(known, known.unionByName(fresh)))
             adjust_totals(self._totals, ["variant", "assignment_date"], entries, batch)
         if (self._facts.version + 1) % self._compact_every:
-            self._facts.append(fresh, batch)
+            self._facts.append(fresh.distinct(), batch)
         else:
             self._facts.replace(self._facts.read().unionByName(fresh).distinct(), batch)
 
@@ -57,8 +57,7 @@ class ExperimentMonitor:
         """A user before the batch and the same user after it are measured as two units."""
         facts = signed.withColumn("user_id", F.struct("user_id", "sign"))
         assignments = facts.where("variant IS NOT NULL")
-        purchases = facts.drop("variant", "assigned_at")
-        return unit_purchases(assignments, purchases, self._hours).select(
+        return unit_purchases(assignments, facts, self._hours).select(
             "user_id.sign",
             "variant",
             day_of("assigned_at").alias("assignment_date"),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.periods import at_most_apart, day_of
-from tallyloom.operators.intervals import bursts, merge_spans
+from tallyloom.functions.periods import at_most_apart, day_of, floor_minutes
+from tallyloom.operators.intervals import merge_spans
 from tallyloom.plans.app.activity import user_events
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
@@ -60,8 +60,19 @@ class AppSessions:
         reach = day_of(F.min("ts") - F.lit(timedelta(minutes=self._gap_minutes)))
         earliest_day = events.agg(reach).first()[0]
         days = [day for day in self._sessions.partitions() if day >= earliest_day]
-        counts = {"feed_events": "kind = 'feed'", "messages_sent": "kind = 'message'"}
-        fresh = bursts(self._seen.unseen(events), "user_id", self._gap_minutes, counts)
+        # Events in one slot as long as the gap share a session, so a hot user has few spans.
+        slot = floor_minutes("ts", self._gap_minutes).alias("slot")
+        fresh = (
+            self._seen.unseen(events)
+            .groupBy("user_id", slot)
+            .agg(
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+                F.expr("count_if(kind = 'feed') AS feed_events"),
+                F.expr("count_if(kind = 'message') AS messages_sent"),
+            )
+            .drop("slot")
+        )
         spans = self._sessions.read(days).drop("end_date").unionByName(fresh)
         merged = merge_spans(spans, "user_id", self._gap_minutes)
         # The sessions go first: after a stop in between, these events must still count as unseen.

@@ -27,10 +27,10 @@ class SeenEvents:
         self._table = VersionedTable(spark, path, _SEEN, partition_by="week")
 
     def unseen(self, events: DataFrame) -> DataFrame:
-        """The rows of the events that haven't been added yet."""
-        located = _locate(events)
-        seen = self._table.read(self._table.partitions_of(located))
-        marked = located.join(seen.withColumnRenamed("bits", "seen_bits"), _WORD, "left")
+        """The events that haven't been added yet, each once."""
+        weeks = self._table.partitions_of(_locate(events))
+        seen = self._table.read(weeks).withColumnRenamed("bits", "seen_bits")
+        marked = _locate(events.distinct()).join(seen, _WORD, "left")
         return marked.where("bits & coalesce(seen_bits, 0) = 0").select(*events.columns)
 
     def add(self, events: DataFrame, batch: Batch) -> DataFrame:

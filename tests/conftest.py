@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Uncompressed, a shuffle's bytes show how many rows each task gets, even of equal rows.
+        "spark.shuffle.compress": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.ui.showConsoleProgress": "false",
         # Clocks in this zone jump within the span of the logs. No result may notice.

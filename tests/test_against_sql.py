@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyloom import catalog
+from tallyloom.operators.lookup import BROADCAST_BYTES
 from tallyloom.operators.skew import ROWS_PER_SAMPLE
 from tests.support import assert_matches_sql, sample_data
 
@@ -41,7 +42,9 @@ def comparisons(request, spark, awkward_data, empty_data):
     def compare(tables: str, name: str) -> None:
         session = spark.newSession()
         if tables == "awkward":
+            # These few rows take the paths that are meant for large tables.
             session.conf.set(ROWS_PER_SAMPLE, "2")
+            session.conf.set(BROADCAST_BYTES, "0")
         result = JOBS[name](session, folders[tables])
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]

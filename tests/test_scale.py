@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom import catalog
+from tallyloom.operators.lookup import BROADCAST_BYTES
 from tallyloom.operators.skew import salted_join
 from tallyloom.plans.bookings.changes import version_history
 from tallyloom.plans.experiments import journeys, outcomes
@@ -77,6 +78,17 @@ def unit_metrics(log: DataFrame) -> DataFrame:
     return outcomes.unit_metrics(assignments, log)
 
 
+def funnel(log: DataFrame) -> DataFrame:
+    assignments = log.selectExpr("user_id", "'control' AS variant", "ts AS assigned_at")
+    return outcomes.funnel(assignments, log, ["view", "like"])
+
+
+def engagement_with_many_posts(log: DataFrame) -> DataFrame:
+    posts = log.groupBy("post_id").agg(F.min("ts").alias("published_at"), F.lit("a").alias("topic"))
+    with using_settings(log.sparkSession, {BROADCAST_BYTES: "1000"}):
+        return content.engagement_by_age(log, posts)
+
+
 def join_back_counts(log: DataFrame) -> DataFrame:
     return salted_join(log.distinct(), log.groupBy("user_id").count(), ["user_id"], "event_id")
 
@@ -98,6 +110,8 @@ def test_a_plain_window_would_overload_one_task(log):
         journeys.transitions,
         booking_history,
         unit_metrics,
+        funnel,
+        engagement_with_many_posts,
         join_back_counts,
     ],
 )
