@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from tallyloom.functions.parsing import json_object, strict_cast
 from tallyloom.functions.periods import day_of
 from tallyloom.plans.app.activity import UNKNOWN
+from tallyloom.session import using_settings
 from tallyloom.sources.ledger import backlog, unrecorded
 from tallyloom.sources.schemas import DAY, ID, MOMENT, SCHEMAS, TEXT, declare
 from tallyloom.sources.scratch import cached
@@ -32,6 +33,9 @@ TARGETS = {
     ),
 }
 
+# Spark takes the last of two equal keys in a struct, but by default rejects them in a variant.
+_LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Each line with its typed fields and the first ``fault`` that it has, if any.
@@ -90,7 +94,8 @@ def load_log(lines: DataFrame, path: str) -> DataFrame:
     """
     spark = lines.sparkSession
     ledger = VersionedTable(spark, f"{path}/ledger", LEDGER)
-    with cached(check_lines(unrecorded(lines, ledger))) as checked:
+    fresh = unrecorded(lines, ledger)
+    with using_settings(spark, _LAST_KEY_WINS), cached(check_lines(fresh)) as checked:
         if checked.count():
             ledger.append(decide_status(checked, ledger.read().where("status = 'loaded'")))
 

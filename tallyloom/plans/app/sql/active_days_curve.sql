@@ -1,3 +1,4 @@
+-- How many of each month's users were active on one day, on two, and so on.
 WITH months AS (
     SELECT date_trunc('month', activity_date)::DATE AS month_start, count(*)::INT AS active_days
     FROM (${app_daily_refresh})

@@ -1,3 +1,4 @@
+-- Daily, weekly and monthly active users of the feed, the messenger and the whole app.
 WITH visits AS (
     SELECT unnest(['feed', 'app']) AS service, user_id, ts
     FROM feed_actions WHERE user_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Daily feed and messenger use by operating system, acquisition channel and age band.
 WITH actions AS (
     SELECT 'feed' AS role, event_id, user_id, ts, action, NULL::BIGINT AS contact FROM feed_actions
     UNION SELECT 'sender', message_id, sender_id, ts, NULL, receiver_id FROM messages

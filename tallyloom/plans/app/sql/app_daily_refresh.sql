@@ -1,3 +1,4 @@
+-- Bring the stored activity per user and day up to date, one load after another.
 WITH actions AS (
     SELECT event_id, user_id, ts, action, false AS is_message
     FROM feed_actions WHERE user_id IS NOT NULL

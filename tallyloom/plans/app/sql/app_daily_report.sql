@@ -1,3 +1,4 @@
+-- Daily users, views, likes and messages, each against the day and the week before.
 WITH actions AS (
     SELECT event_id, user_id, ts, action, false AS is_message FROM feed_actions
     UNION

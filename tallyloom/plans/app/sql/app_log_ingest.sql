@@ -1,3 +1,4 @@
+-- Load the raw JSON log into feed and message tables, without bad lines or retries.
 WITH objects AS (
     SELECT line_id,
            CASE WHEN json_valid(raw_line)

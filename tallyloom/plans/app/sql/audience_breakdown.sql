@@ -1,3 +1,4 @@
+-- Users and actions by segment, country and operating system, with all subtotals.
 WITH actions AS (
     SELECT true AS in_feed, event_id, user_id FROM feed_actions WHERE user_id IS NOT NULL
     UNION

@@ -1,3 +1,4 @@
+-- The country and operating system slices behind each day's change on the week before.
 WITH daily AS (
     SELECT activity_date, coalesce(country, 'unknown') AS country, coalesce(os, 'unknown') AS os,
            count(*) AS people
@@ -14,9 +15,9 @@ WITH daily AS (
                             AND (SELECT max(activity_date) FROM daily)
 )
 SELECT activity_date,
-       (row_number() OVER (PARTITION BY activity_date ORDER BY abs(user_change) DESC, country,
-           os))::INT AS driver_rank,
+       (row_number() OVER by_size)::INT AS driver_rank,
        * EXCLUDE (activity_date)
 FROM changes
 WHERE user_change <> 0
+WINDOW by_size AS (PARTITION BY activity_date ORDER BY abs(user_change) DESC, country, os)
 QUALIFY driver_rank <= 3

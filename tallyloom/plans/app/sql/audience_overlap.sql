@@ -1,3 +1,4 @@
+-- Daily users of only the feed, only the messenger, and both.
 WITH feed AS (
     SELECT DISTINCT user_id, ts::DATE AS activity_date FROM feed_actions WHERE user_id IS NOT NULL
 ), messenger AS (

@@ -1,3 +1,4 @@
+-- How long users from each acquisition channel keep using the app after registering.
 WITH visits AS (
     SELECT user_id, ts::DATE AS day FROM feed_actions
     UNION

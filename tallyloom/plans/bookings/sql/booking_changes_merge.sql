@@ -1,3 +1,4 @@
+-- Merge out-of-order inserts, updates and deletes into the stored bookings.
 WITH deciding AS (
     SELECT * FROM booking_changes
     QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY changed_at DESC, change_id DESC) = 1

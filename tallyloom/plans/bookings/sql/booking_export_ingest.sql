@@ -1,3 +1,4 @@
+-- Load raw CSV exports into a typed table with each booking's latest sound record.
 WITH split AS (
     SELECT line_id, regexp_full_match(',' || raw_line, '(,("([^"]|"")*"|[^,"]*)){10}') AS has_shape,
            [nullif(trim(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), ' '), '')

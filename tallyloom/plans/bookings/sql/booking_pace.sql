@@ -1,3 +1,4 @@
+-- How early each hotel's months fill and how firm those bookings are, against last year.
 WITH pace AS (
     SELECT hotel, date_trunc('month', arrival_date)::DATE AS month_start, days_ahead,
            count(*) FILTER (arrival_date - booked_on >= days_ahead) AS booked,

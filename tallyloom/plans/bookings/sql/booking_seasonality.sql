@@ -1,3 +1,4 @@
+-- The months of each year, ranked by the stays that they bring each hotel.
 WITH months AS (
     SELECT hotel, year(arrival_date)::INT AS arrival_year,
            month(arrival_date)::INT AS arrival_month,

@@ -1,3 +1,4 @@
+-- Every version of every booking, with the time for which it was valid.
 WITH states AS (
     SELECT booking_id, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_id,
            false AS is_deleted,

@@ -1,3 +1,4 @@
+-- How often families, singles, couples and groups cancel, under each kind of deposit.
 SELECT CASE WHEN children > 0 THEN 'family' WHEN adults = 1 THEN 'single'
             WHEN adults = 2 THEN 'couple' WHEN adults > 2 THEN 'group' ELSE 'unknown' END AS party,
        deposit, count(*) AS bookings, count(*) FILTER (is_canceled) AS cancellations,

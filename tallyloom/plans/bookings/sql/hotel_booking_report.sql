@@ -1,3 +1,4 @@
+-- Cancellations, revenue, lead time, main origin and peak month per hotel and year.
 WITH marked AS (
     SELECT *, year(arrival_date)::INT AS arrival_year,
            coalesce(nights >= 1 AND nightly_rate >= 0 AND booked_on <= arrival_date, false)

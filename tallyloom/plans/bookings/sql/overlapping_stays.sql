@@ -1,3 +1,4 @@
+-- Pairs of one guest's stays that share a night, as possible double bookings.
 WITH stays AS (
     SELECT *, arrival_date + nights AS departure FROM bookings WHERE NOT is_canceled AND nights >= 1
 )

@@ -1,3 +1,4 @@
+-- How often guests cancel their first booking, and how often their later ones.
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY guest_id ORDER BY booked_on, booking_id) AS number
     FROM bookings

@@ -1,3 +1,4 @@
+-- Occupied room-nights, revenue and average daily rate per hotel and month.
 WITH occupied AS (
     SELECT hotel, nightly_rate, arrival_date + unnest(range(nights))::INT AS night
     FROM bookings

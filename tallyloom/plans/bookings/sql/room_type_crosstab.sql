@@ -1,3 +1,4 @@
+-- The room type reserved against the one given, to show how often guests are moved.
 SELECT room_reserved,
        count(*) FILTER (room_assigned = 'A') AS assigned_a,
        count(*) FILTER (room_assigned = 'B') AS assigned_b,

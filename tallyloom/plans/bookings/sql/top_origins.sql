@@ -1,3 +1,4 @@
+-- The countries that bring each hotel the most stays, with their shares.
 SELECT hotel,
        (row_number() OVER (PARTITION BY hotel ORDER BY count(*) DESC, country NULLS LAST))::INT
            AS origin_rank,

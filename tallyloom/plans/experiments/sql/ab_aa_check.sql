@@ -1,3 +1,4 @@
+-- The false alarm rate of the revenue test, from splitting the control arm against itself.
 WITH samples AS (
     SELECT part, if(md5('aa' || part || ':' || user_id) < '8', 'control', 'treatment') AS variant,
            revenue AS value

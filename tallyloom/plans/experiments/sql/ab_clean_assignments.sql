@@ -1,3 +1,4 @@
+-- The assignment log with one row per user, less those who saw several variants.
 SELECT user_id, any_value(variant) AS variant, min(assigned_at) AS assigned_at,
        count(DISTINCT assigned_at) AS times_assigned
 FROM assignments

@@ -1,3 +1,4 @@
+-- Whether the arms are alike in segment, operating system and acquisition channel.
 WITH counts AS (
     SELECT trait, value, count(*) FILTER (variant = 'control') AS control_users,
            count(*) FILTER (variant = 'treatment') AS treatment_users

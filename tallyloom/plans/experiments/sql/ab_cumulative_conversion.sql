@@ -1,3 +1,4 @@
+-- Each arm's running conversion rate as the experiment enrols users.
 WITH daily AS (
     SELECT variant, assigned_at::DATE AS assignment_date, count(*) AS new_users,
            count(*) FILTER (converted) AS conversions

@@ -1,3 +1,4 @@
+-- The revenue test, sharpened by each user's spending before the experiment.
 WITH units AS (
     SELECT variant, revenue::DOUBLE AS y, (
         SELECT coalesce(sum(earlier.revenue), 0)::DOUBLE

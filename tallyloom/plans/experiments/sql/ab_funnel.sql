@@ -1,8 +1,11 @@
+-- The ordered funnel from view to click to purchase, for each arm.
 WITH events AS (${unit_events}),
-viewed AS (SELECT *, min(ts) FILTER (step = 'view') OVER (PARTITION BY user_id) AS t1 FROM events),
-clicked AS (SELECT *, min(ts) FILTER (step = 'click' AND ts > t1) OVER (PARTITION BY user_id) AS t2
-    FROM viewed),
-arms AS (
+viewed AS (
+    SELECT *, min(ts) FILTER (step = 'view') OVER (PARTITION BY user_id) AS t1 FROM events
+), clicked AS (
+    SELECT *, min(ts) FILTER (step = 'click' AND ts > t1) OVER (PARTITION BY user_id) AS t2
+    FROM viewed
+), arms AS (
     SELECT variant, [count(DISTINCT user_id), count(DISTINCT user_id) FILTER (t1 IS NOT NULL),
                      count(DISTINCT user_id) FILTER (t2 IS NOT NULL),
                      count(DISTINCT user_id) FILTER (step = 'purchase' AND ts > t2)] AS reached,

@@ -1,3 +1,4 @@
+-- Whether the furthest step that users reach depends on the variant.
 WITH units AS (
     SELECT variant, coalesce(max(list_position(['view', 'click', 'signup', 'purchase'], step)), 0)
                AS category

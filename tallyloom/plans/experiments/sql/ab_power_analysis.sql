@@ -1,3 +1,4 @@
+-- The smallest effect that each metric can show, and how long finding a given one takes.
 WITH baselines AS (
     SELECT metric, count(*) AS users, avg(value) AS baseline, stddev_samp(value) AS stddev,
            max(assigned_at::DATE) - min(assigned_at::DATE) + 1 AS days,

@@ -1,3 +1,4 @@
+-- Deciles of revenue per buyer in each arm: does the site move small or large spenders?
 WITH arms AS (
     SELECT variant, list(revenue::DECIMAL(30, 2) ORDER BY revenue) AS sorted,
            unnest(range(1, 10)) AS decile

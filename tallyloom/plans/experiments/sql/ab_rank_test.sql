@@ -1,3 +1,4 @@
+-- Revenue per user compared by ranks, so that outliers don't decide the result.
 WITH ranked AS (
     SELECT variant, count(*) OVER (PARTITION BY revenue) AS ties,
            rank() OVER (ORDER BY revenue) + (ties - 1) / 2 AS mid_rank

@@ -1,3 +1,4 @@
+-- Clicks per view tested per user, smoothed, linearised and in buckets, side by side.
 WITH units AS (
     SELECT *, sum(clicks) OVER () / nullif(sum(views) OVER (), 0) AS overall,
            sum(clicks) FILTER (variant = 'control') OVER ()

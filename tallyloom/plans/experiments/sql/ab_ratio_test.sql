@@ -1,3 +1,4 @@
+-- The change in clicks per view, allowing for the dependence among one user's events.
 WITH units AS (
     SELECT *, sum(clicks) OVER arm / nullif(sum(views) OVER arm, 0) AS ratio
     FROM (${ab_unit_metrics})

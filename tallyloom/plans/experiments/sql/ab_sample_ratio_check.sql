@@ -1,3 +1,4 @@
+-- Whether the arms' sizes fit the planned even split.
 WITH arms AS (
     SELECT variant, count(user_id) AS users, sum(count(user_id)) OVER () / 2 AS expected_users
     FROM (VALUES ('control'), ('treatment')) planned (variant)

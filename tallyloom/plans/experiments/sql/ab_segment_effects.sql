@@ -1,3 +1,4 @@
+-- The revenue effect within each user segment, corrected for testing many at once.
 WITH samples AS (
     SELECT segment AS part, variant, revenue AS value
     FROM (${ab_unit_metrics}) LEFT JOIN user_profiles USING (user_id)

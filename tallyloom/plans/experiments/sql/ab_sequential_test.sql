@@ -1,3 +1,4 @@
+-- A conversion test that may be read every day, so that the experiment can stop early.
 WITH units AS (${ab_unit_metrics}),
 days AS (
     SELECT assignment_date, count(*) FILTER (variant = 'control') AS control_users,

@@ -1,3 +1,4 @@
+-- Which step visitors take after each step of the website, and where they leave.
 WITH followed AS (
     SELECT step, lead(step) OVER visit AS then_step,
            (epoch_us(lead(ts) OVER visit) - epoch_us(ts)) / 1e6 AS pause

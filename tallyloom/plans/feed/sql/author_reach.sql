@@ -1,3 +1,4 @@
+-- Each author's posts, views, likes and distinct readers.
 SELECT author_id, count(DISTINCT post_id) AS posts, count(*) FILTER (action = 'view') AS views,
        count(*) FILTER (action = 'like') AS likes,
        count(DISTINCT user_id) FILTER (action = 'view') AS viewers,

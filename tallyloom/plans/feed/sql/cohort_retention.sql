@@ -1,3 +1,4 @@
+-- Weekly retention of feed users, by the week in which they were first seen.
 WITH visits AS (
     SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort_week
     FROM (SELECT DISTINCT user_id, date_trunc('week', ts)::DATE AS week FROM feed_actions)

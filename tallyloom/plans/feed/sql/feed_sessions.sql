@@ -1,9 +1,9 @@
+-- Each user's feed activity, cut into sessions at long pauses.
 WITH gaps AS (
     SELECT user_id, event_id, ts,
-           coalesce(ts > lag(ts)
-               OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE, true)
-                   AS starts
+           coalesce(ts > lag(ts) OVER timeline + INTERVAL 30 MINUTE, true) AS starts
     FROM (SELECT DISTINCT * FROM feed_actions WHERE user_id IS NOT NULL)
+    WINDOW timeline AS (PARTITION BY user_id ORDER BY ts, event_id)
 ), numbered AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts, event_id)
                AS session_number

@@ -1,3 +1,4 @@
+-- Each like with the view that led to it and the time between the two.
 WITH events AS (SELECT DISTINCT * FROM feed_actions)
 SELECT liked.event_id AS like_id, liked.user_id, liked.post_id, liked.ts AS liked_at,
        seen.event_id AS view_id, epoch_us(liked.ts) - epoch_us(seen.ts) AS delay_us

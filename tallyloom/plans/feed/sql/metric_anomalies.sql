@@ -1,3 +1,4 @@
+-- Days on which an operating system's users, views or likes leave the past week's range.
 WITH events AS (
     SELECT DISTINCT event_id, user_id, action, ts::DATE AS metric_date,
            coalesce(os, 'unknown') AS os
@@ -16,8 +17,9 @@ WITH events AS (
     SELECT *, CASE WHEN count(*) OVER past = 7
                THEN quantile_cont(observed, [0.25, 0.75]) OVER past END AS q
     FROM daily UNPIVOT (observed FOR metric IN (users, views, likes))
-    WINDOW past AS (PARTITION BY metric,
-        os ORDER BY metric_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    WINDOW past AS (
+        PARTITION BY metric, os ORDER BY metric_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT metric, os, metric_date, observed,
        q[1] - 1.5 * (q[2] - q[1]) AS lower_bound, q[2] + 1.5 * (q[2] - q[1]) AS upper_bound,

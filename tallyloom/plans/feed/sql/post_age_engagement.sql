@@ -1,3 +1,4 @@
+-- How fast attention to posts fades after publication, by topic.
 WITH counts AS (
     SELECT topic,
            CASE WHEN ts < published_at THEN 'before'

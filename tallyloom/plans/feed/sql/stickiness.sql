@@ -1,3 +1,4 @@
+-- Each day's feed users as a share of the users of the trailing week.
 WITH visits AS (
     SELECT DISTINCT user_id, ts::DATE AS day FROM feed_actions WHERE user_id IS NOT NULL
 ), calendar AS (

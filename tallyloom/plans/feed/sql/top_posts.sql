@@ -1,3 +1,4 @@
+-- The most viewed posts, with their likes, reach and topic.
 WITH counts AS (
     SELECT post_id, count(*) FILTER (action = 'view') AS views,
            count(*) FILTER (action = 'like') AS likes,

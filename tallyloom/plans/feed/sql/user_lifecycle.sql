@@ -1,3 +1,4 @@
+-- Each week's new, retained, returning and lost feed users.
 WITH users AS (
     SELECT list(DISTINCT date_trunc('week', ts)::DATE) AS weeks
     FROM feed_actions WHERE user_id IS NOT NULL GROUP BY user_id

@@ -1,3 +1,4 @@
+-- The separate networks of users who are joined by mutual messaging.
 WITH RECURSIVE links AS (
     SELECT sender_id AS a, receiver_id AS b FROM messages WHERE sender_id <> receiver_id
     INTERSECT

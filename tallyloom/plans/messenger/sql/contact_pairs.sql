@@ -1,3 +1,4 @@
+-- The contact graph: messages each way per pair of users, and whether both wrote.
 SELECT least(sender_id, receiver_id) AS user_a, greatest(sender_id, receiver_id) AS user_b,
        count(*) FILTER (sender_id < receiver_id) AS a_to_b,
        count(*) FILTER (sender_id > receiver_id) AS b_to_a,

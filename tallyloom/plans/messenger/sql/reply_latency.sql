@@ -1,3 +1,4 @@
+-- The time from each message to the next one in the opposite direction.
 WITH sent AS (SELECT DISTINCT * FROM messages WHERE sender_id <> receiver_id)
 SELECT sent.message_id, sent.sender_id, sent.receiver_id, sent.ts, reply.message_id AS reply_id,
        epoch_us(reply.ts) - epoch_us(sent.ts) AS latency_us

@@ -1,3 +1,4 @@
+-- Products classed A, B or C by their place in the cumulative revenue.
 WITH products AS (
     SELECT product_id, coalesce(sum(amount), 0) AS revenue
     FROM purchase_items

@@ -1,3 +1,4 @@
+-- Products that are bought together, with support, confidence and lift.
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets,
            count(DISTINCT order_id) OVER () AS n

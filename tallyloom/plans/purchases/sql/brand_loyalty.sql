@@ -1,3 +1,4 @@
+-- Each customer's favourite brand and how much of their buying it takes.
 WITH brands AS (
     SELECT customer_id, brand, count(*) AS lines
     FROM purchase_items JOIN (SELECT DISTINCT order_id, customer_id FROM purchases) USING (order_id)

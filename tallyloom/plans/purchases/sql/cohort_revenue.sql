@@ -1,3 +1,4 @@
+-- Cumulative revenue per customer, by month of first order and months since.
 WITH orders AS (
     SELECT customer_id, amount, date_trunc('month', order_date)::DATE AS month,
            min(month) OVER (PARTITION BY customer_id) AS cohort_month

@@ -1,3 +1,4 @@
+-- All sets of brands, of any size, that often share a basket.
 WITH RECURSIVE members AS (
     SELECT DISTINCT order_id, brand FROM purchase_items WHERE brand IS NOT NULL
 ), total AS (

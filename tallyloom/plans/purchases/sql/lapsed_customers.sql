@@ -1,3 +1,4 @@
+-- Past buyers who haven't ordered for a long time, for winning them back.
 SELECT customer_id, order_date AS last_order_date,
        DATE '2024-03-31' - order_date AS days_since_last,
        order_id AS last_order_id, amount AS last_amount,

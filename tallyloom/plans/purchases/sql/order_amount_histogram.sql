@@ -1,3 +1,4 @@
+-- Orders in equal bins of their amount, with a bin each for underflow and overflow.
 WITH bins AS (
     SELECT n::INT AS bin_number,
            (CASE WHEN n > 0 THEN 10 * (n - 1) END)::DECIMAL(18, 2) AS lower_edge,

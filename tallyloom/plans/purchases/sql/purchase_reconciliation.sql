@@ -1,3 +1,4 @@
+-- Check each order against its lines, and set aside those on which the two disagree.
 WITH lines AS (
     SELECT order_id, count(*) AS scans, count(amount) AS priced, sum(amount) AS charged,
            sum(amount) FILTER (is_returned) AS returned

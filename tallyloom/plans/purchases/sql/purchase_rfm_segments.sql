@@ -1,3 +1,4 @@
+-- Customers scored from 1 to 5 on recency, frequency and spend.
 -- A value lies above the cut at a position exactly if more customers than that position lie below it.
 WITH placed AS (
     SELECT customer_id, days_since_last AS recency_days, order_count, spend,

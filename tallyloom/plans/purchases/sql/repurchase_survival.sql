@@ -1,3 +1,4 @@
+-- How long new customers take to buy again, allowing for those who haven't had the time.
 WITH customers AS (
     SELECT list_sort(list(DISTINCT order_date)) AS days
     FROM purchases

@@ -1,3 +1,4 @@
+-- Each month's revenue change from new, returning, growing, shrinking and lost customers.
 WITH spending AS (
     SELECT customer_id, date_trunc('month', order_date)::DATE AS month_start,
            coalesce(sum(amount), 0) AS spend,

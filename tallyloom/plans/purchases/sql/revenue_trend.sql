@@ -1,3 +1,4 @@
+-- Monthly revenue, orders, buyers and average order, with growth on the month before.
 WITH months AS (
     SELECT date_trunc('month', order_date)::DATE AS month_start, count(*) AS order_count,
            count(DISTINCT customer_id) AS buyers, coalesce(sum(amount), 0) AS revenue,

@@ -1,3 +1,4 @@
+-- Rows, nulls and distinct values in each column of the main raw tables.
 WITH cells AS (
     SELECT 'feed_actions' AS table_name, *
     FROM (${column_counts} FROM feed_actions) UNPIVOT (counts FOR column_name IN (COLUMNS(*)))

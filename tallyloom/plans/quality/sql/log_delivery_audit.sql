@@ -1,3 +1,4 @@
+-- Repeats, late arrivals, clock errors and missing users in each event log, per day.
 WITH logs AS (
     SELECT 'feed_actions' AS log_name, event_id, user_id, ts, received_at FROM feed_actions
     UNION ALL SELECT 'messages', message_id, receiver_id, ts, received_at FROM messages

@@ -1,3 +1,4 @@
+-- Rows that point to a user, post or order that doesn't exist.
 WITH uses AS (
     SELECT 'feed_actions.user_id' AS link, user_id AS id,
            user_id IN (SELECT user_id FROM user_profiles) AS found FROM feed_actions

@@ -43,8 +43,10 @@ class MetricAlerts:
         return [start_batches(events, f"{self._path}/checkpoint", self._update, trigger)]
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
+        weeks = self._seen.weeks_of(events)
+        self._seen.add(events, weeks, batch)
         counts = [F.expr(f"sum(if(kind = '{a}', events, 0)) AS {m}") for m, a in METRICS.items()]
-        recounted = self._seen.add(events, batch).groupBy("window_start").agg(*counts)
+        recounted = self._seen.counts(weeks).groupBy("window_start").agg(*counts)
         self._hours.upsert(recounted, ["window_start"], batch)
         self._alerts.replace(hourly_alerts(self._hours.read(), self._days, self._k), batch)
 

@@ -41,11 +41,13 @@ class MessengerActivity:
         return [start_batches(events, f"{self._path}/checkpoint", self._upsert, trigger)]
 
     def _upsert(self, events: DataFrame, batch: Batch) -> None:
-        counts = self._seen.add(events, batch).selectExpr("window_start", "events AS messages")
+        weeks = self._seen.weeks_of(events)
+        self._seen.add(events, weeks, batch)
+        counts = self._seen.counts(weeks).selectExpr("window_start", "events AS messages")
         fresh = events.groupBy("week", "window_start").agg(
             *(F.hll_sketch_agg(ids, REGISTER_BITS).alias(name) for name, ids in PEOPLE.items())
         )
-        stored = self._hours.read(self._hours.partitions_of(events)).drop("messages")
+        stored = self._hours.read(weeks).drop("messages")
         merged = (
             stored.unionByName(fresh)
             .groupBy("week", "window_start")

@@ -57,13 +57,14 @@ class AppSessions:
         return [start_batches(events, f"{self._path}/checkpoint", self._merge, trigger)]
 
     def _merge(self, events: DataFrame, batch: Batch) -> None:
+        weeks = self._seen.weeks_of(events)
         reach = day_of(F.min("ts") - F.lit(timedelta(minutes=self._gap_minutes)))
         earliest_day = events.agg(reach).first()[0]
         days = [day for day in self._sessions.partitions() if day >= earliest_day]
         # Events in one slot as long as the gap share a session, so a hot user has few spans.
         slot = floor_minutes("ts", self._gap_minutes).alias("slot")
         fresh = (
-            self._seen.unseen(events)
+            self._seen.unseen(events, weeks)
             .groupBy("user_id", slot)
             .agg(
                 F.min("ts").alias("first_ts"),
@@ -78,4 +79,4 @@ class AppSessions:
         # The sessions go first: after a stop in between, these events must still count as unseen.
         dated = merged.withColumn("end_date", day_of("last_ts"))
         self._sessions.replace_partitions(dated, batch, clear=days)
-        self._seen.add(events, batch)
+        self._seen.add(events, weeks, batch)

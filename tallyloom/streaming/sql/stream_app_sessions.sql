@@ -1,10 +1,11 @@
+-- User sessions across the feed and the messenger, built from both streams.
 WITH events AS (
     SELECT true AS in_feed, event_id, user_id, ts, received_at FROM feed_actions
     UNION
     SELECT false, message_id, sender_id, ts, received_at FROM messages
 ), gaps AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE,
-               true) AS starts
+    SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS previous_ts,
+           coalesce(ts > previous_ts + INTERVAL 30 MINUTE, true) AS starts
     FROM events
     WHERE user_id IS NOT NULL
       AND ts BETWEEN received_at - INTERVAL 24 HOUR AND received_at + INTERVAL 24 HOUR

@@ -5,6 +5,7 @@ memory of the past lives in tables instead, and a batch reads only the part that
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,23 @@ class SeenEvents:
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, _SEEN, partition_by="week")
 
-    def unseen(self, events: DataFrame) -> DataFrame:
+    def weeks_of(self, events: DataFrame) -> list[date]:
+        """The ``weeks`` that the events touch. The other methods read no others."""
+        return self._table.partitions_of(_locate(events))
+
+    def unseen(self, events: DataFrame, weeks: Sequence[date]) -> DataFrame:
         """The events that haven't been added yet, each once."""
-        weeks = self._table.partitions_of(_locate(events))
         seen = self._table.read(weeks).withColumnRenamed("bits", "seen_bits")
         marked = _locate(events.distinct()).join(seen, _WORD, "left")
         return marked.where("bits & coalesce(seen_bits, 0) = 0").select(*events.columns)
 
-    def add(self, events: DataFrame, batch: Batch) -> DataFrame:
-        """Remember the events, and count the ``events`` per window and kind in their weeks."""
+    def add(self, events: DataFrame, weeks: Sequence[date], batch: Batch) -> None:
         fresh = _locate(events).select(*_WORD, "bits")
-        weeks = self._table.partitions_of(fresh)
         words = self._table.read(weeks).unionByName(fresh).groupBy(*_WORD)
         self._table.replace_partitions(words.agg(F.bit_or("bits").alias("bits")), batch)
+
+    def counts(self, weeks: Sequence[date]) -> DataFrame:
+        """The number of distinct ``events`` per window and kind."""
         windows = self._table.read(weeks).groupBy("window_start", "kind")
         return windows.agg(count_bits("bits").alias("events"))
 

@@ -63,6 +63,14 @@ def test_the_log_reaches_its_tables_once_over_several_loads(
     assert_rows(quarantine, rejected.select(quarantine.columns).collect())
 
 
+def test_the_last_of_two_equal_keys_counts(spark, tmp_path):
+    raw_line = """{"event_id": 1, "kind": "view", "kind": "like", "user_id": 2, "target_id": 3,
+        "ts": "2024-04-01T10:00:00", "client": {"os": "web", "os": "ios"}}"""
+    line = {"line_id": 1, "received_at": "2024-04-01", "raw_line": raw_line}
+    result = load_log(raw_table(spark, "app_log", [line]), str(tmp_path))
+    assert_rows(result.select("status", "kind", "os"), [("loaded", "like", "ios")])
+
+
 def test_a_resent_booking_leaves_its_old_year(spark, tmp_path):
     def export(line_id, raw_line):
         line = {"line_id": line_id, "file_name": "a.csv", "raw_line": raw_line}
