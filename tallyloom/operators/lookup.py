@@ -1,7 +1,8 @@
 """Joining a log to a lookup table of unknown size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.operators.skew import salted_join
 
@@ -10,22 +11,40 @@ BROADCAST_BYTES = "spark.tallyloom.lookup.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = str(64 * 2**20)
 
 
-def join_lookup(log: DataFrame, lookup: DataFrame, key: str, id_column: str) -> DataFrame:
-    """The log's rows that have a match, with its columns. Repeats may or may not remain.
+def join_lookup(
+    log: DataFrame, lookup: DataFrame, key: str, id_column: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of the log to the lookup table. Pass only the columns that are needed.
 
     A lookup table that is measured to be small is broadcast, and the log isn't shuffled at all.
-    Otherwise copies are merged first, since no salt can tell them apart and they compress too well
-    for adaptive execution to notice them. Pass only the columns that are needed.
+    Otherwise a hot key's rows are spread by their id and by the task that read them, which tells
+    even copies apart. The result is the same either way, repeats included.
     """
-    limit = int(log.sparkSession.conf.get(BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES))
-    if _measured_bytes(lookup) <= limit:
-        return log.join(F.broadcast(lookup), key)
-    return salted_join(log.distinct(), lookup, [key], spread_by=id_column)
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    """The size of a flat table in memory: a word per row and field, and its texts."""
-    words = 8 * (len(table.columns) + 1)
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    row = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(words))
-    return table.agg(F.sum(row)).first()[0] or 0
+    if _is_small(lookup):
+        return log.join(F.broadcast(lookup), key, how)
+    marked = log.withColumn("_origin", F.xxhash64(id_column, F.spark_partition_id()))
+    return salted_join(marked, lookup, [key], "_origin", how).drop("_origin")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for a broadcast only if it is measured to be small. It is read for that."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def _is_small(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES))
+    row = F.struct(*(table[name] for name in table.columns))
+    return (table.agg(F.sum(_bytes(row, table.schema))).first()[0] or 0) <= limit
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """A value's size in memory: a word, and whatever it holds beyond that."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, T.ArrayType):
+        whole = F.aggregate(value, word, lambda sum_, item: sum_ + _bytes(item, kind.elementType))
+        return F.coalesce(whole, word)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(word + F.octet_length(value), word)
+    return word

@@ -3,14 +3,17 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.session import using_settings
 from tallyloom.sources.folders import Folder, TemporaryFolder
 from tallyloom.sources.formats import read_table, write_files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may lack it."""
@@ -62,6 +65,11 @@ def store(rows: DataFrame) -> DataFrame:
     return Stored(rows).rows
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """In this block, each step's shuffle files go when it ends, not at some garbage collection."""
+    return using_settings(spark, {_FREE_SHUFFLES: "true"})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them. Lost parts are recomputed."""
