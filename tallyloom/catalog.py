@@ -1,7 +1,7 @@
 """Finding the jobs, and the plain SQL that states what they return."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 from pathlib import Path
 from string import Template
@@ -26,16 +26,21 @@ Job = Callable[..., DataFrame]
 
 def jobs(subject: str | None = None) -> dict[str, Job]:
     """The jobs of one subject, or of all, by name."""
-    found = {}
-    for package in [SUBJECTS[subject]] if subject else SUBJECTS.values():
-        module = import_module(f"{package}.jobs")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
+    packages = [SUBJECTS[subject]] if subject else SUBJECTS.values()
+    return {name: job for package in packages for name, job in jobs_in(package).items()}
 
 
-def plain_sql() -> dict[str, str]:
+def jobs_in(package: str) -> dict[str, Job]:
+    """The public functions of a package's ``jobs`` module, by name."""
+    module = import_module(f"{package}.jobs")
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def plain_sql(names: Iterable[str] | None = None) -> dict[str, str]:
     """For each job with an exact result, a DuckDB query over the raw tables that gives the same.
 
     These queries are written for clarity, not for size, and serve as a second opinion. They lie in
@@ -48,4 +53,4 @@ def plain_sql() -> dict[str, str]:
         included = {other: expand(other) for other in sources if f"${{{other}}}" in text}
         return Template(text).safe_substitute(included)
 
-    return {name: expand(name) for name in jobs() if name in sources}
+    return {name: expand(name) for name in names or jobs() if name in sources}

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType
 from typing import get_args, get_origin
@@ -12,19 +12,22 @@ from tallyloom.session import build_session
 from tallyloom.sources.formats import FORMATS, write_files
 from tallyloom.sources.tables import SchemaMismatch
 
+Jobs = Mapping[str, catalog.Job]
+
 _HELP = {
     "data_dir": "the folder of raw tables",
     "out_dir": "where the job keeps its tables (default: a new folder in spark.checkpoint.dir)",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    jobs = jobs or catalog.jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, save, fmt, show = (
         options.pop(key) for key in ("job", "master", "save", "format", "show")
     )
     try:
-        result = catalog.jobs()[name](build_session(name, master), **options)
+        result = jobs[name](build_session(name, master), **options)
         if save:
             write_files(result, save, fmt)
         else:
@@ -33,10 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{name}: {refusal}") from None
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run one analytics job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in catalog.jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
