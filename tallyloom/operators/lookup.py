@@ -9,6 +9,7 @@ from tallyloom.operators.skew import salted_join
 # A session setting: the most bytes that a lookup table may have to be sent to every executor.
 BROADCAST_BYTES = "spark.tallyloom.lookup.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = str(64 * 2**20)
+_BUNDLE = 2**16
 
 
 def join_lookup(
@@ -17,13 +18,19 @@ def join_lookup(
     """An inner or left join of the log to the lookup table. Pass only the columns that are needed.
 
     A lookup table that is measured to be small is broadcast, and the log isn't shuffled at all.
-    Otherwise a hot key's rows are spread by their id and by the task that read them, which tells
-    even copies apart. The result is the same either way, repeats included.
+    Otherwise a hot key's rows are spread by their ids. No salt can tell copies apart, so these
+    travel in counted bundles. The result is the same either way, repeats included.
     """
     if _is_small(lookup):
         return log.join(F.broadcast(lookup), key, how)
-    marked = log.withColumn("_origin", F.xxhash64(id_column, F.spark_partition_id()))
-    return salted_join(marked, lookup, [key], "_origin", how).drop("_origin")
+    counted = log.groupBy(*log.columns).agg(F.count("*").alias("_copies"))
+    bundles = counted.withColumn("_left", F.expr(f"explode(sequence(_copies, 1L, -{_BUNDLE}L))"))
+    bundles = bundles.withColumn("_bundle", F.xxhash64(id_column, "_left"))
+    return (
+        salted_join(bundles, lookup, [key], "_bundle", how)
+        .withColumn("_copies", F.expr(f"explode(sequence(1L, least(_left, {_BUNDLE}L)))"))
+        .drop("_copies", "_left", "_bundle")
+    )
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
 
+_PLACES_AT_ONCE = 4096
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, rank_as: str = "rank"
@@ -18,3 +20,10 @@ def top_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= k)
+
+
+def with_places(rows: DataFrame, count: Column) -> DataFrame:
+    """Each row ``count`` times, with a ``place`` from 0. A large count builds no long array."""
+    firsts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(_PLACES_AT_ONCE))
+    places = F.sequence("place", F.least(F.col("place") + _PLACES_AT_ONCE, count) - 1)
+    return rows.withColumn("place", F.explode(firsts)).withColumn("place", F.explode(places))

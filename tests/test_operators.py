@@ -14,9 +14,11 @@ from tallyloom.operators.conform import conform
 from tallyloom.operators.dedupe import dedupe
 from tallyloom.operators.distinct import count_ids
 from tallyloom.operators.intervals import overlapping_pairs
+from tallyloom.operators.lookup import BROADCAST_BYTES, join_lookup
 from tallyloom.operators.ordered import fold_ordered, highest, lowest, total
 from tallyloom.operators.quantiles import exact_quantiles
 from tallyloom.operators.skew import salted_join
+from tallyloom.session import using_settings
 from tallyloom.sources.schemas import INTEGER, declare
 from tests.support import assert_rows, day, frame
 
@@ -135,3 +137,15 @@ def test_frequent_sets_of_every_size_are_found(spark, shopping):
     assert max(len(items) for items, _ in expected) == 4
     found = baskets.frequent_sets(lines_of(spark, shopping), min_baskets=2, min_support=0.1)
     assert_rows(found.drop("support"), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_a_lookup_join_keeps_repeats_whatever_the_size(spark, finely_sliced, how, limit):
+    log = spark.range(70_010).selectExpr("least(id, 9) AS id", "nullif(least(id, 9) % 4, 3) AS key")
+    lookup = frame(spark, "key long, name string", [(0, "a"), (1, "b"), (1, None), (None, "c")])
+    with using_settings(spark, {BROADCAST_BYTES: limit}):
+        found = join_lookup(log, lookup, "key", "id", how)
+    plain = log.join(lookup, "key", how)
+    expected = plain.groupBy(plain.columns).count().collect()
+    assert_rows(found.groupBy(found.columns).count(), expected)
