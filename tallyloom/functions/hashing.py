@@ -1,6 +1,6 @@
 """Repeatable stand-ins for random draws. A retried task or a rerun draws the same values."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -17,6 +17,13 @@ def salted_hash(salt: Column, key: ColumnOrName) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a name for the rows' content, whatever their order."""
+    # A null leaves a hash as it is, so it has to be marked.
+    row = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
+    return F.md5(F.concat_ws(":", F.count("*"), F.sum(row)))
+
+
 def weighted_choice(hash_value: ColumnOrName, weights: Mapping[str, float]) -> Column:
     """The name whose share of the hash range holds ``hash_value``, in the order given."""
     if not weights or min(weights.values()) <= 0:

@@ -96,8 +96,12 @@ def load_log(lines: DataFrame, path: str) -> DataFrame:
     ledger = VersionedTable(spark, f"{path}/ledger", LEDGER)
     fresh = unrecorded(lines, ledger)
     with using_settings(spark, _LAST_KEY_WINS), cached(check_lines(fresh)) as checked:
-        if checked.count():
-            ledger.append(decide_status(checked, ledger.read().where("status = 'loaded'")))
+        count, low, high = checked.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
+        if count:
+            # Event ids rise with time, so their range lets the scan skip the ledger's older files.
+            nearby = ledger.read().where(F.col("event_id").between(low, high))
+            rivals = nearby.where("status = 'loaded'")
+            ledger.append(decide_status(checked, rivals))
 
     for name, (condition, field_names) in TARGETS.items():
         schema = T.StructType([*SCHEMAS[name], *declare(os=TEXT, event_date=DAY)])

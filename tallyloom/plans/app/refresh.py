@@ -1,9 +1,16 @@
 """A stored table of activity per user and day, kept up to date load by load."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.hashing import fingerprint
+from tallyloom.functions.periods import day_of
 from tallyloom.operators.distinct import TIME_SPAN, count_events
 from tallyloom.plans.app.activity import user_events
+from tallyloom.sources.scratch import Stored
 from tallyloom.sources.versioned import Batch, VersionedTable
 
 EVENTS = "kind string, event_id bigint, user_id bigint, ts timestamp_ntz, activity_date date"
@@ -38,11 +45,30 @@ class DailyActivity:
         The recounted days and the record of the load appear in one step. If a run stops before
         that, the table is unchanged and the next run completes the load.
         """
-        batch = Batch(load_name)
+        self._take_in(user_events(feed, messages), Batch(load_name))
+
+    def apply_by_arrival(
+        self, feed: DataFrame, messages: DataFrame, starts: Sequence[date]
+    ) -> None:
+        """Cut the logs into loads that begin on ``starts``, each named after its content.
+
+        The logs are read once to name the loads, and once more to set the unfinished ones aside.
+        """
+        begun = F.lit(list(starts)).cast("array<date>")
+        load = F.size(F.filter(begun, lambda start: start <= day_of("received_at")))
+        events = user_events(feed, messages).select(*self._events.schema.names, load.alias("load"))
+        contents = events.groupBy("load").agg(fingerprint(self._events.schema.names)).collect()
+        due = {n: Batch(name) for n, name in sorted(contents) if name not in self.finished_loads()}
+        if due:
+            with Stored(events.where(F.col("load").isin(*due)), partition_by=["load"]) as loads:
+                for number, batch in due.items():
+                    self._take_in(loads.where(F.col("load") == number), batch)
+
+    def _take_in(self, events: DataFrame, batch: Batch) -> None:
         if self._user_days.has(batch):
             return
         # Events that a stopped run had already stored are merely further repeats.
-        self._events.append(user_events(feed, messages))
+        self._events.append(events)
         touched = self._events.read(self._events.partitions(written_in=self._events.version))
         counts = count_events(touched, "event_id", ["user_id", "activity_date"], COUNTS, TIME_SPAN)
         self._user_days.replace_partitions(counts, batch)

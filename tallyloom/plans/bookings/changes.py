@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyloom.functions.hashing import fingerprint
 from tallyloom.operators.dedupe import dedupe
 from tallyloom.operators.ordered import fold_slices, highest, lowest, total
 from tallyloom.operators.skew import slice_groups
-from tallyloom.sources.schemas import BOOKING_TERMS, FLAG, ID, INTEGER, MOMENT, declare
-from tallyloom.sources.versioned import Batch, VersionedTable
+from tallyloom.sources.keyed_log import KeyedLog, bucket_of
+from tallyloom.sources.schemas import BOOKING_TERMS, FLAG, ID, INTEGER, MOMENT, SCHEMAS, declare
+from tallyloom.sources.versioned import COMPACT_EVERY, Batch, VersionedTable
 
 # The state of a booking. Both parts of its time are null in the snapshot, and null sorts first.
 STATE = declare(booking_id=ID, **BOOKING_TERMS, is_deleted=FLAG, changed_at=MOMENT, change_id=ID)
 STATE_ORDER = ["changed_at", "change_id"]
 VERSIONED_TERMS = ["arrival_date", "nights", "nightly_rate", "is_canceled"]
-
-_SETTLED, _RECENT = 0, 1
+_STORED = T.StructType([*SCHEMAS["bookings"], *declare(last_change_id=ID, bucket=INTEGER)])
 
 
 def snapshot_states(bookings: DataFrame) -> DataFrame:
@@ -40,50 +41,49 @@ def latest_states(states: DataFrame) -> DataFrame:
     return dedupe(states, ["booking_id"], STATE_ORDER, last=True)
 
 
+def state_log(spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY) -> KeyedLog:
+    """Stored states, in which the latest of any booking can be looked up."""
+    return KeyedLog(spark, path, STATE, "booking_id", latest_states, compact_every)
+
+
 class BookingTable:
-    """The stored bookings, which batches of changes update in any order.
+    """The table ``bookings`` under ``path``, which batches of changes update in any order.
 
-    A batch touches few bookings, so it rewrites only a small partition of recently changed ones,
-    which take precedence over the settled ones. The two are folded together every ``settle_every``
-    changes to the table. Deleted bookings stay as markers, so that an older change that arrives
-    later can't revive them.
+    It holds exactly the bookings that exist, so any job can read it; columns that changes don't
+    carry are null. The changes, deletions included, are kept apart in ``booking_states``, so that
+    an older one that arrives later is known to be stale. A batch rewrites only its bookings'
+    buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settle_every: int = 50):
-        schema = T.StructType([*STATE, *declare(layer=INTEGER)])
-        self._table = VersionedTable(spark, path, schema, partition_by="layer")
-        self._settle_every = settle_every
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
+        self._bookings = VersionedTable(spark, f"{path}/bookings", _STORED, "bucket", gather=True)
+        self._states = state_log(spark, f"{path}/booking_states", compact_every)
 
     def start(self, bookings: DataFrame) -> None:
-        """Store the snapshot, unless the table has one."""
-        settled = snapshot_states(bookings).withColumn("layer", F.lit(_SETTLED))
-        self._table.append(settled, Batch("snapshot"))
-
-    def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        """Merge changes in one atomic step. Applying them again has no effect."""
-        incoming = latest_states(change_states(changes))
-        changed_earlier = self._layer(_SETTLED).where("change_id IS NOT NULL")
-        rivals = changed_earlier.join(incoming, "booking_id", "left_semi")
-        recent = latest_states(self._layer(_RECENT).unionByName(incoming).unionByName(rivals))
-        if (self._table.version + 1) % self._settle_every:
-            self._table.replace_partitions(recent.withColumn("layer", F.lit(_RECENT)), batch)
-        else:
-            self._table.replace(self._under(recent).withColumn("layer", F.lit(_SETTLED)), batch)
-
-    def states(self) -> DataFrame:
-        """The current state of every booking ever seen, deleted ones included."""
-        return self._under(self._layer(_RECENT))
+        """Store the snapshot, once. Raises ``FileExistsError`` if the table has another."""
+        self._bookings.start_with(_as_bookings(snapshot_states(bookings)))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Merge changes into the bookings in one atomic step, unless that was done before."""
+        batch = Batch(changes.agg(fingerprint(changes.columns)).first()[0])
+        if self._bookings.has(batch):
+            return
+        self._states.add(change_states(changes), batch)
+        deciding = latest_states(self._states.matching(changes))
+        located = changes.withColumn("bucket", bucket_of("booking_id"))
+        buckets = self._bookings.partitions_of(located)
+        unchanged = self._bookings.read(buckets).join(deciding, "booking_id", "anti")
+        changed = _as_bookings(deciding.where("NOT is_deleted"))
+        self._bookings.replace_partitions(unchanged.unionByName(changed), batch, clear=buckets)
 
     def read(self) -> DataFrame:
         """The bookings that exist, each with the change that decided it, if any."""
-        existing = self.states().where("NOT is_deleted")
-        return existing.selectExpr("booking_id", *BOOKING_TERMS, "change_id AS last_change_id")
+        return self._bookings.read().select("booking_id", *BOOKING_TERMS, "last_change_id")
 
-    def _under(self, recent: DataFrame) -> DataFrame:
-        return self._layer(_SETTLED).join(recent, "booking_id", "left_anti").unionByName(recent)
 
-    def _layer(self, layer: int) -> DataFrame:
-        return self._table.read([layer]).drop("layer")
+def _as_bookings(states: DataFrame) -> DataFrame:
+    added = {"last_change_id": F.col("change_id"), "bucket": bucket_of("booking_id")}
+    return states.withColumns(added).to(_STORED.toNullable())
 
 
 def version_history(bookings: DataFrame, changes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyloom.functions.parsing import csv_fields, csv_text
 from tallyloom.operators.conform import conform
 from tallyloom.operators.dedupe import dedupe
 from tallyloom.sources.ledger import backlog, unrecorded
-from tallyloom.sources.schemas import BOOKING_TERMS, ID, INTEGER, TEXT, declare
+from tallyloom.sources.schemas import BOOKING_TERMS, ID, INTEGER, SCHEMAS, TEXT, declare
 from tallyloom.sources.versioned import Batch, VersionedTable
 
 HEADER_START = "Booking ID,"
@@ -20,7 +20,7 @@ RECORD = declare(
 )
 QUARANTINE = declare(line_id=ID, file_name=TEXT, status=TEXT, raw_line=TEXT)
 LEDGER = T.StructType([*declare(line_id=ID, file_name=TEXT, fault=TEXT, raw_line=TEXT), *RECORD])
-BOOKINGS = T.StructType([*RECORD, *declare(line_id=ID, arrival_year=INTEGER)])
+BOOKINGS = T.StructType([*SCHEMAS["bookings"], *declare(line_id=ID, arrival_year=INTEGER)])
 
 
 def check_records(lines: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def load_exports(lines: DataFrame, path: str) -> DataFrame:
 
 def _keep_latest(bookings: VersionedTable, records: DataFrame, batch: Batch) -> None:
     """Rewrite the years that the records arrive in, and those that their bookings move out of."""
-    records = records.withColumn("arrival_year", F.year("arrival_date")).select(*BOOKINGS.names)
+    records = records.withColumn("arrival_year", F.year("arrival_date")).to(BOOKINGS.toNullable())
     resent = bookings.read().join(records.select("booking_id").distinct(), "booking_id", "semi")
     years = bookings.partitions_of(records.unionByName(resent))
     candidates = bookings.read(years).unionByName(records)

@@ -69,18 +69,26 @@ class Folder:
         return self._hadoop_path(self / name)
 
 
-class TemporaryFolder(Folder):
-    """A new folder under ``parent`` that lasts until it is removed or the application ends.
+class NewFolder(Folder):
+    """A folder under ``parent`` whose name this run has made up, so that all in it is its own.
 
-    It is the only kind of folder that this library ever deletes.
+    It is the only kind of folder that this library ever deletes from.
     """
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self, name: str = "") -> None:
+        """Delete one entry, or else the whole folder."""
+        self._files.cancelDeleteOnExit(self._entry(name))
+        self._files.delete(self._entry(name), True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that lasts until it is removed or the application ends."""
+
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
-        self._made = self._hadoop_path(self.path)
-        self._files.mkdirs(self._made)
-        self._files.deleteOnExit(self._made)
-
-    def remove(self) -> None:
-        self._files.cancelDeleteOnExit(self._made)
-        self._files.delete(self._made, True)
+        super().__init__(spark, parent, "temporary")
+        self.make("")
+        self._files.deleteOnExit(self._entry(""))

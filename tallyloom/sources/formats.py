@@ -72,7 +72,8 @@ def write_table(
 ) -> DataFrame:
     """Write a new folder as ``write_files`` does, and return the table as read from it."""
     write_files(rows, path, fmt, partition_by, gather)
-    return read_table(rows.sparkSession, path, fmt, rows.schema).select(*rows.columns)
+    stored = read_table(rows.sparkSession, path, fmt, rows.schema)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def _options(fmt: Format) -> dict[str, str]:

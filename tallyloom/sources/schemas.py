@@ -137,4 +137,40 @@ SCHEMAS = {
         variant=TEXT,
         assigned_at=MOMENT,
     ),
+    "retest_events": declare(
+        required="event_id ts received_at",
+        event_id=ID,
+        user_id=ID,
+        step=TEXT,
+        variant=TEXT,
+        revenue=MONEY,
+        ts=MOMENT,
+        received_at=MOMENT,
+    ),
+    "hotels": declare(
+        required="block_id hotel open_from open_until",
+        block_id=ID,
+        hotel=TEXT,
+        room_type=TEXT,
+        rooms=INTEGER,
+        open_from=DAY,
+        open_until=DAY,
+    ),
+    "ad_spend": declare(
+        required="spend_id spend_date",
+        spend_id=ID,
+        channel=TEXT,
+        campaign_id=ID,
+        spend_date=DAY,
+        cost=MONEY,
+    ),
+    "ad_clicks": declare(
+        required="click_id ts received_at",
+        click_id=ID,
+        user_id=ID,
+        channel=TEXT,
+        campaign_id=ID,
+        ts=MOMENT,
+        received_at=MOMENT,
+    ),
 }

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.session import using_settings
 from tallyloom.sources.folders import Folder, TemporaryFolder
-from tallyloom.sources.formats import read_table, write_files
+from tallyloom.sources.formats import write_table
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,15 +39,12 @@ class Stored:
     """An intermediate result, computed once and written as a table.
 
     This cuts the lineage like ``checkpoint()``. Unlike a checkpoint, the table lets later steps
-    prune columns and tells the optimizer its true size. ``rows`` belongs to the session ``reader``,
-    by default the one that wrote it.
+    prune columns and partitions, and tells the optimizer its true size.
     """
 
-    def __init__(self, rows: DataFrame, reader: SparkSession | None = None):
+    def __init__(self, rows: DataFrame, partition_by: Sequence[str] = ()):
         self._folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
-        path = self._folder / "rows"
-        write_files(rows, path)
-        self.rows = read_table(reader or rows.sparkSession, path, schema=rows.schema)
+        self.rows = write_table(rows, self._folder / "rows", partition_by=partition_by)
 
     def release(self) -> None:
         """Free the storage early. ``rows`` must not be used afterwards."""

@@ -4,17 +4,24 @@ Each is a Parquet file or folder named ``<table>.parquet``, or else a versioned
 ``<table>``. The second form lets any job run on the folder that a loading job keeps.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyloom.functions.periods import day_of
 from tallyloom.session import using_settings
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.formats import read_table
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.versioned import VersionedTable
 
+EVENT_DATE = "event_date"
+
 # Spark's second Parquet reader can count a column's values from the file footers alone.
 _PUSH_COUNTS_DOWN = "spark.sql.parquet.aggregatePushdown"
 _COUNTS_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", _PUSH_COUNTS_DOWN: "true"}
@@ -24,12 +31,22 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column, has another type for it, or has a null where none may be."""
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, with nulls for columns that it lacks. Nothing is read."""
+def load(
+    spark: SparkSession, data_dir: str, name: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """A table under its declared schema, with nulls for columns that it lacks. Nothing is read.
+
+    ``days`` picks a log's rows by the day of their ``ts``. If the log is partitioned by that day,
+    as ``event_date``, no other day's files are opened.
+    """
     schema = SCHEMAS[name]
-    if _is_versioned(spark, data_dir, name):
-        return VersionedTable(spark, f"{data_dir}/{name}").read().to(schema.toNullable())
-    return read_table(spark, f"{data_dir}/{name}.parquet", schema=schema)
+    if days is None and not _is_versioned(spark, data_dir, name):
+        return read_table(spark, f"{data_dir}/{name}.parquet", schema=schema)
+    rows = _as_stored(spark, data_dir, name, days)
+    if days is not None:
+        day = F.col(EVENT_DATE) if EVENT_DATE in rows.columns else day_of("ts")
+        rows = rows.where(day.isin(list(days)))
+    return rows.to(schema.toNullable())
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,16 +60,22 @@ def load_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     with using_settings(spark, _COUNTS_FROM_FOOTERS):
-        if _is_versioned(spark, data_dir, name):
-            stored = load(spark, data_dir, name)
-        else:
-            stored = read_table(spark, f"{data_dir}/{name}.parquet")
+        stored = _as_stored(spark, data_dir, name)
         problems = _wrong_types(stored, schema) or _forbidden_nulls(stored, schema)
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
     return load(spark, data_dir, name)
 
 
+def _as_stored(
+    spark: SparkSession, data_dir: str, name: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    if not _is_versioned(spark, data_dir, name):
+        return read_table(spark, f"{data_dir}/{name}.parquet")
+    table = VersionedTable(spark, f"{data_dir}/{name}")
+    return table.read(days if table.partition_by == EVENT_DATE else None)
+
+
 def _is_versioned(spark: SparkSession, data_dir: str, name: str) -> bool:
     folder = Folder(spark, data_dir)
     return not folder.has(f"{name}.parquet") and folder.has(name)

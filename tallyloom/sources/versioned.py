@@ -4,14 +4,15 @@ Overwriting a folder in place loses rows if the job stops halfway, and appending
 runs twice. So a change goes to a new folder and takes effect only when a small file, written last,
 lists that folder as part of the table::
 
-    data/write=<id>/[<partition>=<value>/]part-*.parquet
+    data/write=<level>-<id>/[<partition>=<value>/]part-*.parquet
     versions/<number>.json
 
-Nothing is overwritten or deleted. A table has one writer at a time and any number of readers.
+The level counts how often a folder's rows were compacted. Nothing is overwritten, and a table has
+one writer at a time and any number of readers.
 """
 
 import json
-import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.sources.folders import Folder
+from tallyloom.functions.hashing import fingerprint
+from tallyloom.sources.folders import Folder, NewFolder
 from tallyloom.sources.formats import write_files
 
 PartitionValue = date | int | None
+COMPACT_EVERY = 16
 
 
 class Batch(NamedTuple):
@@ -51,6 +54,7 @@ class VersionedTable:
         self._spark, self._gather = spark, gather
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
+        self._own_writes: list[NewFolder] = []
         self.version = self._latest_version()
         if self.version:
             self._state = self._state_at(self.version)
@@ -96,6 +100,13 @@ class VersionedTable:
         """The partitions that the rows belong to."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Store the first rows, once. Raises ``FileExistsError`` if the table began with others."""
+        batch = Batch(f"start {rows.agg(fingerprint(rows.columns)).first()[0]}")
+        if self.version and not self.has(batch):
+            raise FileExistsError(f"{self._data.path} was started from other rows")
+        self.append(rows, batch)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._change(rows, batch, lambda written: self._state["folders"])
 
@@ -124,6 +135,18 @@ class VersionedTable:
         unchanged = stored.join(rows, list(keys), "left_anti")
         self.replace_partitions(unchanged.unionByName(rows), batch)
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame], every: int = COMPACT_EVERY) -> None:
+        """Wherever a partition has ``every`` folders of one level, ``merge`` them into one.
+
+        So a row is rewritten only each time that its partition has grown ``every``-fold.
+        """
+        for level in sorted(set(map(_level_of, self._state["folders"]))):
+            peers = [folder for folder in self._state["folders"] if _level_of(folder) == level]
+            counts = Counter(map(_partition_in, peers))
+            if due := [folder for folder in peers if counts[_partition_in(folder)] >= every]:
+                others = sorted(set(self._state["folders"]) - set(due))
+                self._publish(others + self._write(merge(self._scan(due)), level + 1), None)
+
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or stopped writes, for the owner's retention policy.
 
@@ -133,22 +156,31 @@ class VersionedTable:
         live = set(self._state["folders"])
         return [self._data / folder for folder in written if folder not in live]
 
+    def remove_own_unused(self) -> None:
+        """Delete those of the unused folders that this very object wrote."""
+        live = set(self._state["folders"])
+        for write in self._own_writes:
+            for folder in set(self._folders_in(write.name)) - live:
+                write.remove(folder.partition("/")[2])
+
     def _change(
         self, rows: DataFrame, batch: Batch | None, kept: Callable[[list[str]], list[str]]
     ) -> None:
         """Write the rows, then publish them along with the earlier folders that ``kept`` picks."""
-        if batch and self.has(batch):
-            return
-        write = f"write={uuid.uuid4().hex}"
+        if not (batch and self.has(batch)):
+            written = self._write(rows, level=0)
+            self._publish(kept(written) + written, batch)
+
+    def _write(self, rows: DataFrame, level: int) -> list[str]:
+        self._own_writes.append(write := NewFolder(self._spark, self._data.path, f"write={level}"))
         partition_by = [self.partition_by] if self.partition_by else []
         rows = rows.select(*self.schema.names).to(self.schema.toNullable())
-        write_files(rows, self._data / write, partition_by=partition_by, gather=self._gather)
-        written = self._folders_in(write)
-        state = {
-            **self._state,
-            "folders": kept(written) + written,
-            "batches": self._state["batches"] | dict([batch] if batch else []),
-        }
+        write_files(rows, write.path, partition_by=partition_by, gather=self._gather)
+        return self._folders_in(write.name)
+
+    def _publish(self, folders: list[str], batch: Batch | None) -> None:
+        batches = self._state["batches"] | dict([batch] if batch else [])
+        state = {**self._state, "folders": folders, "batches": batches}
         self._versions.publish_text(f"{self.version + 1}.json", json.dumps(state, indent=1))
         self.version, self._state = self.version + 1, state
 
@@ -190,3 +222,8 @@ def _partition_name(value: PartitionValue) -> str:
 def _partition_in(folder: str) -> str:
     """The partition value in a folder's path; empty for a table without partitions."""
     return folder.partition("/")[2].partition("=")[2]
+
+
+def _level_of(folder: str) -> int:
+    level, is_marked, _ = folder.partition("/")[0].removeprefix("write=").partition("-")
+    return int(level) if is_marked else 0

@@ -68,6 +68,13 @@ def test_check_finds_missing_and_mistyped_columns(spark, tmp_path):
         load_checked(spark, str(tmp_path), "purchases")
 
 
+def test_check_finds_a_column_that_a_versioned_table_lacks(spark, tmp_path):
+    orders = frame(spark, "order_id long, order_date date, amount decimal(18,2)", [])
+    VersionedTable(spark, f"{tmp_path}/purchases", orders.schema).append(orders)
+    with pytest.raises(SchemaMismatch, match="customer_id is missing"):
+        load_checked(spark, str(tmp_path), "purchases")
+
+
 def test_check_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     load_checked(spark, write_data(tmp_path), "purchases")
