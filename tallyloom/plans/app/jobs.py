@@ -2,14 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.functions.periods import within_days
-from tallyloom.plans.app import audience, ingest, mart, refresh, report, sketches
-from tallyloom.plans.app.activity import app_events
+from tallyloom.plans.app import acquisition, audience, ingest, mart, refresh, report, sketches
 from tallyloom.sources.formats import write_table
 from tallyloom.sources.scratch import job_folder
 from tallyloom.sources.tables import load, load_all, load_checked
@@ -47,18 +43,10 @@ def app_daily_refresh(
     """Bring the stored activity per user and day up to date, one load after another.
 
     The logs are cut into loads by arrival, with a new load beginning on each of ``load_starts``.
-    Loads that an earlier run finished are skipped.
+    A load is skipped only if an earlier run finished one with the very same rows.
     """
     table = refresh.DailyActivity(spark, job_folder(spark, out_dir, "app_daily_refresh").path)
-    feed, messages = load_all(spark, data_dir, *LOGS)
-    loads = {
-        f"{start or ''}..{end or ''}": within_days("received_at", start, end)
-        for start, end in pairwise([None, *sorted(load_starts), None])
-    }
-    sizes = app_events(feed, messages).agg(*map(F.count_if, loads.values())).first()
-    for (name, arrived), size in zip(loads.items(), sizes):
-        # The size is part of the name, so a load that has grown since is taken in again.
-        table.apply(f"{name} ({size} rows)", feed.where(arrived), messages.where(arrived))
+    table.apply_by_arrival(*load_all(spark, data_dir, *LOGS), load_starts)
     return table.read()
 
 
@@ -73,8 +61,8 @@ def app_audience_mart(
     Keeps ``mart``, partitioned by day. With ``days``, only those are rebuilt.
     """
     folder = job_folder(spark, out_dir, "app_audience_mart")
-    tables = load_all(spark, data_dir, *LOGS, "user_profiles")
-    return mart.rebuild_mart(*tables, folder / "mart", days)
+    logs = (load(spark, data_dir, name, days) for name in LOGS)
+    return mart.rebuild_mart(*logs, load(spark, data_dir, "user_profiles"), folder / "mart", days)
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +95,12 @@ def retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.retention_after_signup(*load_all(spark, data_dir, *LOGS, "user_profiles"))
 
 
+def channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of a new and of a retained user, per acquisition channel and campaign."""
+    tables = load_all(spark, data_dir, "ad_spend", "ad_clicks", "user_profiles", *LOGS)
+    return acquisition.channel_payback(*tables)
+
+
 def approx_rolling_audience(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

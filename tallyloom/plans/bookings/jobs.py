@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.describe import crosstab, distribution
-from tallyloom.plans.bookings import changes, guests, ingest, report, stays
+from tallyloom.plans.bookings import changes, guests, ingest, occupancy, report, stays
 from tallyloom.sources.formats import write_files, write_table
-from tallyloom.sources.scratch import job_folder
+from tallyloom.sources.scratch import job_folder, store
 from tallyloom.sources.tables import load, load_all, load_checked
-from tallyloom.sources.versioned import Batch, VersionedTable
+from tallyloom.sources.versioned import VersionedTable
 
 ROOM_TYPES = ("A", "B", "C", "D", "E", "S")
 
@@ -29,19 +29,19 @@ def booking_changes_merge(
 ) -> DataFrame:
     """Merge out-of-order inserts, updates and deletes into the stored bookings.
 
-    Keeps ``bookings``. The change log is applied in ``batches`` ranges of change ids, and a range
-    that an earlier run finished is skipped.
+    Keeps ``bookings``, which makes ``out_dir`` a data folder. The change log is applied in
+    ``batches`` ranges of change ids, skipping any whose very rows an earlier run has merged.
     """
     folder = job_folder(spark, out_dir, "booking_changes_merge")
     bookings, log = load_all(spark, data_dir, "bookings", "booking_changes")
-    table = changes.BookingTable(spark, folder / "bookings")
+    table = changes.BookingTable(spark, folder.path)
     table.start(bookings)
     lowest, highest = log.agg(F.min("change_id"), F.max("change_id")).first()
     if lowest is not None:
         width = (highest - lowest) // batches + 1
         for first in range(lowest, highest + 1, width):
             last = min(first + width - 1, highest)
-            table.apply(log.where(F.col("change_id").between(first, last)), Batch("changes", last))
+            table.apply(log.where(F.col("change_id").between(first, last)))
     return table.read()
 
 
@@ -140,3 +140,17 @@ def room_type_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
         other="assigned_other",
         missing="unassigned",
     )
+
+
+def hotel_occupancy_rate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each hotel's monthly occupancy and revenue per available room, with its overbooked nights.
+
+    Writes those nights to ``overbooked``, and fails if that exists.
+    """
+    folder = job_folder(spark, out_dir, "hotel_occupancy_rate")
+    folder.require_absent("overbooked")
+    nights = store(occupancy.hotel_nights(*load_all(spark, data_dir, "hotels", "bookings")))
+    write_files(occupancy.overbooked(nights), folder / "overbooked")
+    return occupancy.monthly_occupancy(nights)

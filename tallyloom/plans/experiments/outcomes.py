@@ -15,6 +15,7 @@ from tallyloom.functions.numbers import money_total, ratio
 from tallyloom.operators.intervals import join_within
 from tallyloom.plans.experiments.arms import ARMS
 from tallyloom.plans.experiments.assignment import enrolled_units
+from tallyloom.sources.scratch import store
 
 UNIT = ["user_id", "variant", "assigned_at"]
 # The website's steps, from the shallowest to the deepest.
@@ -65,11 +66,11 @@ def funnel(
     assignments: DataFrame, site_events: DataFrame, steps: Sequence[str] = FUNNEL, hours: int = 24
 ) -> DataFrame:
     """The units of each arm that reach each step strictly after reaching the one before."""
-    reached = _windows(enrolled_units(assignments), timedelta(0), timedelta(hours=hours))
+    reached = store(_windows(enrolled_units(assignments), timedelta(0), timedelta(hours=hours)))
     arrivals = [reached.select("variant", F.lit(0).alias("step_number"), "user_id")]
     for number, step in enumerate(steps, start=1):
         events = site_events.where(F.col("step") == step).select("user_id", "ts")
-        reached = (
+        reached = store(
             join_within(events, reached, "user_id")
             .groupBy("user_id", "variant", "closes")
             .agg((F.min("ts") + F.lit(timedelta(microseconds=1))).alias("opens"))

@@ -57,7 +57,8 @@ def top_posts(feed: DataFrame, posts: DataFrame, k: int = 100) -> DataFrame:
         **views_and_likes(),
         viewers=F.expr("if(action = 'view', user_id, NULL)"),
     )
-    return counts.join(posts, "post_id", "left").select(
+    topics = posts.join(F.broadcast(winners), "post_id", "left_semi")
+    return counts.join(topics, "post_id", "left").select(
         "post_id",
         F.row_number().over(Window.orderBy(*by_views)).alias("view_rank"),
         "topic",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.messenger import conversations, network
+from tallyloom.plans.messenger import conversations, network, suggestions
 from tallyloom.sources.tables import load
 
 
@@ -34,3 +34,8 @@ def contact_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's influence, by who writes to them and how much, to within 1%."""
     return network.influence(load(spark, data_dir, "messages"))
+
+
+def contact_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each user, the people they may know, by the contacts that they share."""
+    return suggestions.suggest_contacts(load(spark, data_dir, "messages"), k)

@@ -9,8 +9,8 @@ from tallyloom.functions.periods import period_start
 from tallyloom.operators.baskets import frequent_pairs, frequent_sets
 from tallyloom.operators.dedupe import drop_repeats
 from tallyloom.operators.describe import histogram
-from tallyloom.plans.purchases import customers, orders, rfm, sales
-from tallyloom.sources.formats import write_table
+from tallyloom.plans.purchases import customers, orders, products, rfm, sales
+from tallyloom.sources.formats import write_files, write_table
 from tallyloom.sources.schemas import MONEY
 from tallyloom.sources.scratch import cached, job_folder, store
 from tallyloom.sources.tables import load, load_all, load_checked
@@ -52,15 +52,28 @@ def purchase_rfm_segments(
     return write_table(rfm.score(measures, cuts), folder / "customers")
 
 
+def product_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One brand and category per product, in one spelling, and the order lines corrected to match.
+
+    Writes ``catalogue`` and ``purchase_items.parquet``, and fails if either exists.
+    """
+    folder = job_folder(spark, out_dir, "product_catalog")
+    folder.require_absent("catalogue", "purchase_items.parquet")
+    items = load(spark, data_dir, "purchase_items")
+    catalogue = write_table(products.catalogue(items), folder / "catalogue")
+    write_files(products.corrected_lines(items, catalogue), folder / "purchase_items.parquet")
+    return catalogue
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, orders, buyers and average order, with growth on the month before."""
     monthly = sales.revenue_trend(load(spark, data_dir, "purchases"), "month")
     return monthly.withColumnRenamed("period", "month_start")
 
 
-def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each month's revenue change from new, returning, growing, shrinking and lost customers."""
-    monthly = sales.revenue_bridge(load(spark, data_dir, "purchases"), "month")
+    monthly = sales.revenue_bridge(load(spark, data_dir, "purchases"), as_of, "month")
     return monthly.withColumnRenamed("period", "month_start")
 
 

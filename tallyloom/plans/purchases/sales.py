@@ -1,6 +1,7 @@
 """Revenue over time and by product. Revenue is gross of returns and includes negative amounts."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from tallyloom.functions.periods import (
     periods_between,
 )
 from tallyloom.operators.ordered import fold_ordered, total
-from tallyloom.operators.series import latest, value_earlier
+from tallyloom.operators.series import value_earlier
+from tallyloom.operators.skew import salted_join
 from tallyloom.plans.purchases.orders import customer_orders, distinct_orders
 from tallyloom.sources.scratch import store
 
@@ -45,16 +47,17 @@ def revenue_trend(purchases: DataFrame, grain: Grain = "month") -> DataFrame:
     )
 
 
-def revenue_bridge(purchases: DataFrame, grain: Grain = "month") -> DataFrame:
+def revenue_bridge(purchases: DataFrame, as_of: date, grain: Grain = "month") -> DataFrame:
     """Each period's change in known customers' revenue, split by what those customers did.
 
     Revenue is ``new`` from first-time buyers and ``won_back`` from those who return after a gap.
     Customers of both periods are in ``expanded`` or ``shrunk`` with their change, and those who
-    stayed away in ``lost``. The five parts sum to ``revenue_change``.
+    stayed away in ``lost``. The five parts sum to ``revenue_change``. Only periods that have ended
+    by ``as_of`` are reported, as nobody can be called lost before then.
     """
     history = Window.partitionBy("customer_id").orderBy("period")
     spending = (
-        customer_orders(purchases)
+        customer_orders(purchases, as_of)
         .groupBy("customer_id", period_start("order_date", grain).alias("period"))
         .agg(money_total("amount").alias("spend"))
         .withColumns(
@@ -81,8 +84,7 @@ def revenue_bridge(purchases: DataFrame, grain: Grain = "month") -> DataFrame:
         money_total("change").alias("revenue_change"),
         *(money_total(F.expr(f"if(part = '{p}', change, 0)")).alias(f"{p}_revenue") for p in parts),
     )
-    is_observed = F.col("period") < latest("period")
-    return periods.withColumn("is_observed", is_observed).where("is_observed").drop("is_observed")
+    return periods.where(F.date_sub(add_periods("period", F.lit(1), grain), 1) <= as_of)
 
 
 def breakdown(items: DataFrame, dims: Sequence[str] = ("category", "brand")) -> DataFrame:
@@ -97,14 +99,18 @@ def breakdown(items: DataFrame, dims: Sequence[str] = ("category", "brand")) ->
         F.count_if("is_returned").alias("returned"),
         F.count("is_returned").alias("flagged"),
     )
-    totals = cells.rollup(*dims).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.sum("lines").alias("line_count"),
+    measures = [
+        sum_or_zero("lines").alias("line_count"),
         sum_or_zero("units").alias("units"),
         money_total("revenue").alias("revenue"),
         ratio(F.sum("returned"), F.sum("flagged")).alias("return_share"),
-    )
-    return totals.select("grouping_level", *dims, "line_count", "units", "revenue", "return_share")
+    ]
+    level, top = "grouping_level", 2 ** len(dims) - 1
+    subtotals = cells.rollup(*dims).agg(F.grouping_id().cast("int").alias(level), *measures)
+    # Unlike a rollup, an aggregate without groups has its row even for an empty table.
+    overall = cells.agg(F.lit(top).alias(level), *measures)
+    totals = subtotals.where(F.col(level) < top).unionByName(overall, allowMissingColumns=True)
+    return totals.select(level, *dims, *overall.columns[1:])
 
 
 def abc_classes(items: DataFrame) -> DataFrame:
@@ -130,7 +136,8 @@ def abc_classes(items: DataFrame) -> DataFrame:
         ratio("above", "everything").alias("share_above"),
         F.coalesce(*classes, F.lit(LAST_CLASS)).alias("abc_class"),
     )
-    return products.join(graded, "revenue", "left").select("product_id", *graded.columns)
+    classed = salted_join(products, graded, ["revenue"], "product_id", "left")
+    return classed.select("product_id", *graded.columns)
 
 
 def line_quantiles(
@@ -146,14 +153,18 @@ def line_quantiles(
     """
     estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
     columns = {f"p{percent}": F.col("estimates")[at] for at, percent in enumerate(percents)}
+    # One line without an amount gives the total its row even if there is no other.
+    blank = items.sparkSession.range(1, numPartitions=1)
     return (
         items.where("amount IS NOT NULL")
+        .unionByName(blank, allowMissingColumns=True)
         .rollup(by)
         .agg(
             (F.grouping(by) == 1).alias("is_total"),
-            F.count("*").alias("line_count"),
+            F.count("amount").alias("line_count"),
             estimates.alias("estimates"),
         )
+        .where("is_total OR line_count > 0")
         .withColumns(columns)
         .select("is_total", by, "line_count", *columns)
     )

@@ -17,5 +17,5 @@ SELECT month_start, coalesce(sum(spend), 0) AS revenue,
        coalesce(sum(spend - spent) FILTER (spend < spent), 0) AS shrunk_revenue,
        coalesce(sum(-spent) FILTER (spend IS NULL), 0) AS lost_revenue
 FROM spending FULL JOIN earlier USING (customer_id, month_start)
-WHERE month_start <= (SELECT max(month_start) FROM spending)
+WHERE last_day(month_start) <= DATE '2024-03-31'
 GROUP BY 1

@@ -4,4 +4,3 @@ SELECT grouping(category, brand)::INT AS grouping_level, category, brand, count(
        avg(is_returned::INT) AS return_share
 FROM purchase_items
 GROUP BY ROLLUP (category, brand)
-HAVING count(*) > 0

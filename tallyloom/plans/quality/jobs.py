@@ -1,10 +1,12 @@
 """Data quality jobs over a folder of raw tables."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.describe import profile, stack_labelled
-from tallyloom.plans.quality import audits
+from tallyloom.plans.quality import audits, purge
 from tallyloom.sources.formats import FORMATS, write_table
 from tallyloom.sources.scratch import job_folder
 from tallyloom.sources.tables import load
@@ -64,3 +66,21 @@ def table_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     bookings = load(spark, data_dir, "bookings").withColumn("arrival_year", F.year("arrival_date"))
     copies = {fmt: write_table(bookings, folder / fmt, fmt, ["arrival_year"]) for fmt in FORMATS}
     return stack_labelled(copies, "file_format").drop("arrival_year")
+
+
+def erased_user_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove erased accounts from stored copies of the feed, messages and posts, day by day.
+
+    Keeps those three tables and the ``report``. Run again after more accounts were erased, it
+    purges the same tables. It warns of replaced files of earlier runs, which their owner has to
+    delete.
+    """
+    folder = job_folder(spark, out_dir, "erased_user_purge")
+    tables = {
+        name: purge.store_by_day(name, load(spark, data_dir, name), folder / name)
+        for name in purge.PERSONAL
+    }
+    report = purge.purge(tables, load(spark, data_dir, "user_profiles"), folder / "report")
+    if left := [path for table in tables.values() for path in table.unused_folders()]:
+        warnings.warn(f"erased ids may remain in the unused folders {left}", stacklevel=2)
+    return report

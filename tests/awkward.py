@@ -30,7 +30,7 @@ REMARKS += ["\\N", "null", '""', "#\u0000"]
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     random = Random(seed)
-    return _app(random) | _hotels(random) | _shop(random) | _site(random)
+    return _app(random) | _hotels(random) | _shop(random) | _site(random) | _supply(random)
 
 
 def _rows(random: Random, count: int, id_column: str | None = None, **choices) -> list[dict]:
@@ -203,3 +203,25 @@ def _site(random: Random) -> dict[str, list[dict]]:
         "assignments": assignments + assignments[:5],
         "site_events": _log(random, events, [DAYS[3], *DAYS[8:12]]),
     }
+
+
+def _supply(random: Random) -> dict[str, list[dict]]:
+    blocks = _rows(
+        random,
+        40,
+        "block_id",
+        hotel=["city_1", "city_1", "City_1", "", "never booked"],
+        room_type=[None, "", "A", "B"],
+        rooms=[None, -1, 0, 1, 3, 2**31 - 1],
+        open_from=ARRIVALS,
+        open_until=ARRIVALS,
+    )
+    campaigns = {"channel": [None, "ads", "Ads"], "campaign_id": [None, 1, 1, 2]}
+    days = [date(2024, 1, 28), DAYS[0].date(), DAYS[-1].date(), date(2025, 1, 1)]
+    spend = _rows(random, 40, "spend_id", **campaigns, spend_date=days, cost=AMOUNTS)
+    clicks = _rows(random, 300, "click_id", user_id=[None, *USERS], **campaigns)
+    return {
+        "hotels": blocks,
+        "ad_spend": _repeated(random, spend),
+        "ad_clicks": _log(random, clicks),
+    }

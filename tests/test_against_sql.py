@@ -17,6 +17,10 @@ NOTABLE_WHEN_EMPTY = [
     "orphan_key_audit",
     "table_round_trip",
     "order_amount_histogram",
+    "sales_breakdown",
+    "product_catalog",
+    "channel_payback",
+    "erased_user_purge",
     "contact_components",
     "basket_pairs",
     "app_log_ingest",

@@ -1,5 +1,7 @@
 """What the writing jobs leave behind, and how they take reruns, later loads and stops."""
 
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ from tests.support import (
 JOBS, SQL = catalog.jobs(), catalog.plain_sql()
 
 
+@pytest.mark.filterwarnings("ignore:erased ids may remain")
 @pytest.mark.parametrize(
-    "name", ["booking_export_ingest", "app_daily_refresh", "booking_changes_merge"]
+    "name",
+    ["booking_export_ingest", "app_daily_refresh", "booking_changes_merge", "erased_user_purge"],
 )
 def test_a_load_survives_a_stop_at_every_step(spark, awkward_data, tmp_path, monkeypatch, name):
     result = run_with_stops(monkeypatch, lambda: JOBS[name](spark, awkward_data, str(tmp_path)))
@@ -98,6 +102,68 @@ def test_reports_run_on_the_folder_that_a_load_keeps(spark, tmp_path):
     assert_rows(report.selectExpr("sum(bookings + rejected)"), [(loaded.count(),)])
 
 
+def test_any_job_reads_the_merged_bookings_as_they_now_are(spark, tmp_path):
+    merged = JOBS["booking_changes_merge"](spark, sample_data("sf0.01"), str(tmp_path))
+    terms = merged.drop("last_change_id")
+    assert_rows(load(spark, str(tmp_path), "bookings").select(terms.columns), terms.collect())
+    counted = JOBS["cancellation_rate"](spark, str(tmp_path)).selectExpr("sum(bookings)")
+    assert_rows(counted, [(merged.count(),)])
+
+
+def test_a_late_change_with_a_lower_id_is_merged(spark, tmp_path):
+    def merge(*ids, bookings=()):
+        change = {"change_kind": "insert", "changed_at": "2024-04-01"}
+        changes = [change | {"change_id": n, "booking_id": n} for n in ids]
+        data_dir = write_data(tmp_path / str(uuid4()), booking_changes=changes, bookings=bookings)
+        return JOBS["booking_changes_merge"](spark, data_dir, f"{tmp_path}/out")
+
+    merge(1, 9)
+    assert_rows(merge(1, 5, 9).select("booking_id"), [(1,), (5,), (9,)])
+    with pytest.raises(FileExistsError, match="other rows"):
+        merge(1, 5, 9, bookings=[{"booking_id": 2}])
+
+
+def test_a_new_load_of_the_same_size_is_taken_in(spark, tmp_path):
+    view = {"user_id": 1, "action": "view", "ts": "2024-01-05", "received_at": "2024-01-05"}
+    for first in (1, 3):
+        feed = [view | {"event_id": n} for n in (first, first + 1)]
+        data_dir = write_data(tmp_path / str(first), feed_actions=feed)
+        result = JOBS["app_daily_refresh"](spark, data_dir, f"{tmp_path}/out")
+    assert_rows(result.select("views"), [(4,)])
+
+
+def test_a_purge_leaves_no_erased_id_on_disk_and_other_days_alone(spark, tmp_path):
+    def message(number, sender, receiver, moment):
+        people = {"message_id": number, "sender_id": sender, "receiver_id": receiver}
+        return people | {"ts": moment, "received_at": moment}
+
+    def purge(*users):
+        profiles = [{"user_id": user} for user in users]
+        data_dir = write_data(tmp_path / str(uuid4()), messages=sent, user_profiles=profiles)
+        return JOBS["erased_user_purge"](spark, data_dir, f"{tmp_path}/out").drop("table_name")
+
+    sent = [message(1, 1, 9, "2024-01-01")] * 2 + [message(2, 9, 9, "2024-01-02")]
+    sent += [message(3, 1, None, "2024-01-03"), message(4, 2, 1, "2024-01-04")]
+    counts = [(2, 0, 2, 2, 1), (1, 1, 0, 0, 1), (1, 0, 0, 1, 0), (1, 0, 0, 1, 0)]
+    assert_rows(purge(1, 2), [(day(f"2024-01-0{n + 1}"), *row) for n, row in enumerate(counts)])
+    on_disk = spark.read.parquet(f"{tmp_path}/out/messages/data").select("sender_id", "receiver_id")
+    assert_rows(on_disk, [(1, None)] * 3 + [(2, 1)])
+
+    files = set(on_disk.inputFiles())
+    with pytest.warns(UserWarning, match="event_date=2024-01-04"):
+        purge(1)
+    left = set(load(spark, f"{tmp_path}/out", "messages").inputFiles())
+    assert left == {file for file in files if "2024-01-04" not in file}
+
+
+def test_corrected_lines_need_no_more_correction(spark, awkward_data, tmp_path):
+    first = JOBS["product_catalog"](spark, awkward_data, str(tmp_path))
+    second = JOBS["product_catalog"](spark, str(tmp_path))
+    assert_rows(second, first.withColumn("corrected_lines", F.lit(0)).collect())
+    before, after = (load(spark, folder, "purchase_items") for folder in (awkward_data, tmp_path))
+    assert_rows(after.where("product_id IS NULL"), before.where("product_id IS NULL").collect())
+
+
 def test_overlapping_loads_count_once_and_leave_other_days_alone(spark, awkward_data, tmp_path):
     feed, messages = load_all(spark, awkward_data, "feed_actions", "messages")
     table = DailyActivity(spark, str(tmp_path))
@@ -126,9 +192,9 @@ def test_a_mart_rerun_replaces_only_its_days(spark, awkward_data, tmp_path):
     assert_rows(after.where(rerun).groupBy("activity_date").sum("views"), [(corrected, 0)])
 
 
-def test_changes_merge_alike_in_any_order_and_through_settling(spark, awkward_data, tmp_path):
+def test_changes_merge_alike_in_any_order_and_through_compaction(spark, awkward_data, tmp_path):
     bookings, changes = load_all(spark, awkward_data, "bookings", "booking_changes")
-    table = BookingTable(spark, str(tmp_path), settle_every=2)
+    table = BookingTable(spark, str(tmp_path), compact_every=2)
     table.start(bookings)
     for batch in ("changed_at >= '2024-02-01'", "change_id % 2 = 0", "change_id % 2 != 0"):
         table.apply(changes.where(batch))

@@ -7,9 +7,10 @@ from tallyloom.plans.app import audience
 from tallyloom.plans.bookings import stays
 from tallyloom.plans.experiments import outcomes
 from tallyloom.plans.feed import habits
+from tallyloom.plans.messenger.suggestions import suggest_contacts as suggest
 from tallyloom.plans.purchases import sales
 from tallyloom.sources.tables import load_all
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, sample_data, sql_rows
 
 SQL = catalog.plain_sql()
 FEED, APP, SITE = ["feed_actions"], ["feed_actions", "messages"], ["assignments", "site_events"]
@@ -26,6 +27,7 @@ DAYS_FOR_WEEKS = {"'week'": "'day'", "7": "1"}
         ("feed_sessions", {"30": "3000"}, habits.sessions, FEED, {"gap_minutes": 3000}),
         ("room_nights", {"'month'": "'week'"}, stays.room_nights, ["bookings"], {"grain": "week"}),
         ("ab_unit_metrics", {"24": "73"}, outcomes.unit_metrics, SITE, {"hours": 73}),
+        ("contact_suggestions", {"10": "2"}, suggest, ["messages"], {"k": 2, "hub_contacts": 3}),
         ("ab_funnel", {"24": "2"}, outcomes.funnel, SITE, {"hours": 2}),
         (
             "audience_overlap",
@@ -50,3 +52,9 @@ def test_other_parameters(spark, awkward_data, job, replacements, analysis, tabl
         sql = sql.replace(old, new)
     result = analysis(*load_all(spark, awkward_data, *tables), **parameters)
     assert_rows(result, sql_rows(awkward_data, sql))
+
+
+def test_suggestions_stay_exact_when_many_users_count_as_hubs(spark):
+    data_dir = sample_data("sf0.01")
+    found = suggest(*load_all(spark, data_dir, "messages"), hub_contacts=4)
+    assert_rows(found, sql_rows(data_dir, SQL["contact_suggestions"]))
