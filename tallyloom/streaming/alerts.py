@@ -1,5 +1,7 @@
 """Live alerts on the feed's hourly views and likes."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,51 +11,62 @@ from tallyloom.operators.series import fill_calendar, with_fences
 from tallyloom.plans.app.activity import FEED_KIND
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
-from tallyloom.streaming.tallies import SeenEvents
+from tallyloom.streaming.tallies import SeenIds, added_up
 
 METRICS = {"views": "view", "likes": "like"}
-HOURS = "window_start timestamp_ntz, views bigint, likes bigint"
+HOURS = "day date, window_start timestamp_ntz, views bigint, likes bigint"
 ALERTS = """metric string, window_start timestamp_ntz, observed bigint, lower_bound double,
-    upper_bound double, direction string"""
+    upper_bound double, direction string, day date"""
 
 
 class MetricAlerts:
     """The hours whose views or likes stray from the same hour of the previous ``days``.
 
-    ``alerts`` under ``path`` is replaced after each batch, so late rows correct or withdraw an
-    alert and none is ever listed twice. The hourly counts behind it are in ``hours``.
+    Each batch replaces the days of ``alerts`` under ``path`` that its rows can affect, so late rows
+    correct or withdraw an alert and none is listed twice. The counts behind it are in ``hours``.
     """
 
     def __init__(self, spark: SparkSession, path: str, days: int = 7, k: float = 3.0):
         self._path, self._days, self._k = path, days, k
-        self._seen = SeenEvents(spark, f"{path}/seen")
-        self._hours = VersionedTable(spark, f"{path}/hours", HOURS)
-        self._alerts = VersionedTable(spark, f"{path}/alerts", ALERTS)
+        self._seen = SeenIds(spark, f"{path}/seen")
+        self._hours = VersionedTable(spark, f"{path}/hours", HOURS, "day", gather=True)
+        self._alerts = VersionedTable(spark, f"{path}/alerts", ALERTS, "day", gather=True)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("day")
 
     def start(self, feed: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         # Other actions aren't counted, but they show which hours the log covers.
         events = feed.select(
             period_start("ts", "hour").alias("window_start"),
             F.expr(FEED_KIND).alias("kind"),
-            "event_id",
+            F.col("event_id").alias("id"),
         )
         return [start_batches(events, f"{self._path}/checkpoint", self._update, trigger)]
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        weeks = self._seen.weeks_of(events)
-        self._seen.add(events, weeks, batch)
-        counts = [F.expr(f"sum(if(kind = '{a}', events, 0)) AS {m}") for m, a in METRICS.items()]
-        recounted = self._seen.counts(weeks).groupBy("window_start").agg(*counts)
-        self._hours.upsert(recounted, ["window_start"], batch)
-        self._alerts.replace(hourly_alerts(self._hours.read(), self._days, self._k), batch)
+        new = self._seen.add(events, batch)
+        hours = added_up(self._hours.read(new.days), new.counts(**METRICS), ["day", "window_start"])
+        self._hours.replace_partitions(hours, batch)
+        if new.days:
+            self._judge_from(min(new.days), batch)
+
+    def _judge_from(self, changed: date, batch: Batch) -> None:
+        # The silent hours since the last earlier row may only now have come into the series.
+        stored = self._hours.partitions()
+        start = max((day for day in stored if day < changed), default=changed)
+        since = start - timedelta(self._days)
+        first = F.lit(since).cast("timestamp_ntz") if min(stored) < since else None
+        hours = self._hours.read(day for day in stored if day >= since).drop("day")
+        series = fill_calendar(hours, "window_start", "hour", first=first)
+        alerts = hourly_alerts(series, self._days, self._k)
+        alerts = alerts.withColumn("day", day_of("window_start"))
+        stale = [day for day in self._alerts.partitions() if day >= start]
+        self._alerts.replace_partitions(alerts.where(F.col("day") >= start), batch, clear=stale)
 
 
-def hourly_alerts(hours: DataFrame, days: int, k: float) -> DataFrame:
+def hourly_alerts(series: DataFrame, days: int, k: float) -> DataFrame:
     """The counts that lie over ``k`` interquartile ranges outside their hour's recent quartiles."""
-    series = fill_calendar(hours, "window_start", "hour")
     observed = series.unpivot("window_start", list(METRICS), "metric", "observed")
     same_hour = ["metric", F.hour("window_start")]
     return (

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import period_start
-from tallyloom.plans.bookings.changes import BookingTable, change_states, latest_states
+from tallyloom.plans.bookings.changes import (
+    change_states,
+    latest_states,
+    snapshot_states,
+    state_log,
+)
 from tallyloom.sources.scratch import Stored
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
@@ -19,34 +24,34 @@ TOTALS = """hotel string, month_start date, bookings bigint, cancellations bigin
 class BookingTotals:
     """Bookings, cancellations, nights and expected revenue, kept in ``totals`` under ``path``.
 
-    Each batch looks up its own bookings in ``bookings``, takes them out of the totals as they were
-    and puts them in as they now are. Nothing else is summed again.
+    Each batch looks up its own bookings in ``states``, takes them out of the totals as they were
+    and puts them in as they now are. Only the months that this changes are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._bookings = BookingTable(spark, f"{path}/bookings")
-        self._totals = VersionedTable(spark, f"{path}/totals", TOTALS)
+        self._states = state_log(spark, f"{path}/states")
+        self._totals = VersionedTable(spark, f"{path}/totals", TOTALS, "month_start")
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
     def begin_with(self, snapshot: DataFrame) -> None:
-        """Store the bookings from which the changes start, unless that was done before."""
-        self._bookings.start(snapshot)
-        states = self._bookings.states().withColumn("sign", F.lit(1))
-        adjust_totals(self._totals, GROUP, _contributions(states), Batch("snapshot"))
+        """Store the bookings from which the changes start, once. Others are refused after that."""
+        self._states.start_with(states := snapshot_states(snapshot))
+        entries = _contributions(states.withColumn("sign", F.lit(1)))
+        adjust_totals(self._totals, GROUP, entries, Batch("snapshot"))
 
     def start(self, changes: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         return [start_batches(changes, f"{self._path}/checkpoint", self._update, trigger)]
 
     def _update(self, changes: DataFrame, batch: Batch) -> None:
         # The totals go first, because the old states are gone once the changes are applied.
-        incoming = latest_states(change_states(changes))
-        with Stored(self._bookings.states().join(incoming, "booking_id", "left_semi")) as old:
+        incoming = change_states(changes)
+        with Stored(latest_states(self._states.matching(changes))) as old:
             states = before_and_after(old, latest_states(old.unionByName(incoming)))
             adjust_totals(self._totals, GROUP, _contributions(states), batch)
-        self._bookings.apply(changes, batch)
+        self._states.add(incoming, batch)
 
 
 def _contributions(states: DataFrame) -> DataFrame:

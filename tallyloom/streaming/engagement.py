@@ -7,25 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.numbers import ratio
-from tallyloom.functions.periods import at_most_apart, floor_minutes, period_start
+from tallyloom.functions.periods import at_most_apart, floor_minutes
 from tallyloom.plans.app.activity import FEED_KIND
 from tallyloom.sources.versioned import Batch, VersionedTable
-from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches, with_watermark
+from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
+from tallyloom.streaming.tallies import SeenIds, added_up
 
-COUNTED = {"views": "view", "likes": "like", "users": "user"}
-WINDOWS = """window_start timestamp_ntz, views bigint, likes bigint, users bigint,
+WINDOWS = """day date, window_start timestamp_ntz, views bigint, likes bigint, users bigint,
     likes_per_view double"""
-BLOCKS = "week date, window_start timestamp_ntz, kind string, block bigint, ids bigint"
-# A window's ids are remembered in blocks of this many bits, which bounds the size of a state row.
-BLOCK_BITS = 16
 
 
 class FeedEngagement:
     """Views, likes and exact users per window, kept in ``windows`` under ``path``.
 
-    A row counts if its device time is within ``tolerance`` of its arrival; the others go to
-    ``off_time``. That rule also bounds the state: once arrivals have moved on, no row of an old
-    window can count any more. Files may come out of arrival order by up to ``disorder``.
+    A row counts if its device time is within ``tolerance`` of its arrival, however late the file
+    that brings it. The others go to ``off_time``.
     """
 
     def __init__(
@@ -34,54 +30,30 @@ class FeedEngagement:
         path: str,
         window_minutes: int = 15,
         tolerance: timedelta = timedelta(hours=1),
-        disorder: timedelta = timedelta(hours=1),
     ):
         self._path, self._window_minutes, self._tolerance = path, window_minutes, tolerance
-        # One clock may run ahead by the tolerance while another row is late by as much.
-        self._delay = 2 * tolerance + timedelta(minutes=window_minutes) + disorder
-        self._blocks = VersionedTable(spark, f"{path}/blocks", BLOCKS, partition_by="week")
-        self._windows = VersionedTable(spark, f"{path}/windows", WINDOWS)
+        self._seen = SeenIds(spark, f"{path}/seen")
+        self._windows = VersionedTable(spark, f"{path}/windows", WINDOWS, "day", gather=True)
 
     def read(self) -> DataFrame:
-        return self._windows.read()
+        return self._windows.read().drop("day")
 
     def start(self, feed: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         on_time = at_most_apart("ts", "received_at", self._tolerance)
-        blocks = self._count_blocks(feed.where(on_time))
-        set_aside = feed.where(~on_time).writeStream.trigger(**trigger)
-        return [
-            start_batches(blocks, f"{self._path}/checkpoints/windows", self._upsert, trigger),
-            set_aside.format("parquet").start(
-                f"{self._path}/off_time", checkpointLocation=f"{self._path}/checkpoints/off_time"
-            ),
-        ]
-
-    def _count_blocks(self, feed: DataFrame) -> DataFrame:
-        """The distinct event or user ids per window, kind and block of ids.
-
-        Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle and keeps one
-        state row for a whole block.
-        """
-        sightings = feed.select(
+        sightings = feed.where(on_time).select(
             floor_minutes("ts", self._window_minutes).alias("window_start"),
             F.expr(f"stack(2, {FEED_KIND}, event_id, 'user', user_id) AS (kind, id)"),
-        ).where("id IS NOT NULL")
-        block = F.shiftright("id", BLOCK_BITS).alias("block")
-        return (
-            with_watermark(sightings, "window_start", self._delay)
-            .groupBy("event_time", "window_start", "kind", block)
-            .agg(F.size(F.collect_set("id")).alias("ids"))
-            .withColumn("week", period_start("window_start", "week"))
-            .drop("event_time")
         )
+        set_aside = feed.where(~on_time).writeStream.trigger(**trigger).format("parquet")
+        checkpoints = f"{self._path}/checkpoints"
+        return [
+            start_batches(sightings.dropna(), f"{checkpoints}/windows", self._update, trigger),
+            set_aside.start(f"{self._path}/off_time", checkpointLocation=f"{checkpoints}/off_time"),
+        ]
 
-    def _upsert(self, changed: DataFrame, batch: Batch) -> None:
-        self._blocks.upsert(changed, ["window_start", "kind", "block"], batch)
-        counts = [F.expr(f"sum(if(kind = '{k}', ids, 0)) AS {name}") for name, k in COUNTED.items()]
-        windows = (
-            self._blocks.written_in(self._blocks.version)
-            .groupBy("window_start")
-            .agg(*counts)
-            .withColumn("likes_per_view", ratio("likes", "views"))
-        )
-        self._windows.upsert(windows, ["window_start"], batch)
+    def _update(self, sightings: DataFrame, batch: Batch) -> None:
+        new = self._seen.add(sightings, batch)
+        gains = new.counts(views="view", likes="like", users="user")
+        windows = added_up(self._windows.read(new.days), gains, ["day", "window_start"])
+        rated = windows.withColumn("likes_per_view", ratio("likes", "views"))
+        self._windows.replace_partitions(rated, batch)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import day_of
 from tallyloom.plans.experiments.outcomes import unit_purchases
+from tallyloom.sources.keyed_log import KeyedLog
 from tallyloom.sources.scratch import Stored
-from tallyloom.sources.versioned import Batch, VersionedTable
+from tallyloom.sources.versioned import COMPACT_EVERY, Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
 from tallyloom.streaming.tallies import adjust_totals, before_and_after
 
@@ -26,10 +28,14 @@ class ExperimentMonitor:
     out the outcomes of just its own users, before and after, and books the difference.
     """
 
-    def __init__(self, spark: SparkSession, path: str, hours: int = 24, compact_every: int = 50):
-        self._path, self._hours, self._compact_every = path, hours, compact_every
-        self._facts = VersionedTable(spark, f"{path}/facts", FACTS)
-        self._totals = VersionedTable(spark, f"{path}/totals", TOTALS)
+    def __init__(
+        self, spark: SparkSession, path: str, hours: int = 24, compact_every: int = COMPACT_EVERY
+    ):
+        self._path, self._hours, self._schema = path, hours, T.StructType.fromDDL(FACTS)
+        self._facts = KeyedLog(
+            spark, f"{path}/facts", self._schema, "user_id", DataFrame.distinct, compact_every
+        )
+        self._totals = VersionedTable(spark, f"{path}/totals", TOTALS, "assignment_date")
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -39,19 +45,15 @@ class ExperimentMonitor:
     ) -> list[StreamingQuery]:
         purchases = site_events.where("step = 'purchase' AND user_id IS NOT NULL")
         facts = assignments.unionByName(purchases, allowMissingColumns=True)
-        facts = facts.select(*self._facts.schema.names)
+        facts = facts.select(*self._schema.names)
         return [start_batches(facts, f"{self._path}/checkpoint", self._update, trigger)]
 
     def _update(self, fresh: DataFrame, batch: Batch) -> None:
         # The totals go first, because the difference can be found only while the facts lack it.
-        users = fresh.select("user_id").distinct()
-        with Stored(self._facts.read().join(users, "user_id", "left_semi")) as known:
+        with Stored(self._facts.matching(fresh)) as known:
             entries = self._outcomes(before_and_after(known, known.unionByName(fresh)))
             adjust_totals(self._totals, ["variant", "assignment_date"], entries, batch)
-        if (self._facts.version + 1) % self._compact_every:
-            self._facts.append(fresh.distinct(), batch)
-        else:
-            self._facts.replace(self._facts.read().unionByName(fresh).distinct(), batch)
+        self._facts.add(fresh, batch)
 
     def _outcomes(self, signed: DataFrame) -> DataFrame:
         """A user before the batch and the same user after it are measured as two units."""

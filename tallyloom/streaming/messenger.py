@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.periods import period_start
+from tallyloom.functions.periods import day_of, period_start
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
-from tallyloom.streaming.tallies import SeenEvents
+from tallyloom.streaming.tallies import SeenIds
 
-HOURS = "week date, window_start timestamp_ntz, messages bigint, senders binary, receivers binary"
+HOURS = "day date, window_start timestamp_ntz, messages bigint, senders binary, receivers binary"
 PEOPLE = {"senders": "sender_id", "receivers": "receiver_id"}
 # 2**14 registers take at most 16 KB per sketch and give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -23,8 +23,8 @@ class MessengerActivity:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._seen = SeenEvents(spark, f"{path}/seen")
-        self._hours = VersionedTable(spark, f"{path}/hours", HOURS, partition_by="week")
+        self._seen = SeenIds(spark, f"{path}/seen")
+        self._hours = VersionedTable(spark, f"{path}/hours", HOURS, "day", gather=True)
 
     def read(self) -> DataFrame:
         estimates = (F.hll_sketch_estimate(name).alias(name) for name in PEOPLE)
@@ -32,25 +32,27 @@ class MessengerActivity:
 
     def start(self, messages: DataFrame, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
         events = messages.select(
-            period_start("ts", "week").alias("week"),
             period_start("ts", "hour").alias("window_start"),
             F.lit("message").alias("kind"),
-            F.col("message_id").alias("event_id"),
+            F.col("message_id").alias("id"),
             *PEOPLE.values(),
         )
         return [start_batches(events, f"{self._path}/checkpoint", self._upsert, trigger)]
 
     def _upsert(self, events: DataFrame, batch: Batch) -> None:
-        weeks = self._seen.weeks_of(events)
-        self._seen.add(events, weeks, batch)
-        counts = self._seen.counts(weeks).selectExpr("window_start", "events AS messages")
-        fresh = events.groupBy("week", "window_start").agg(
+        new = self._seen.add(events, batch)
+        hours = events.withColumn("day", day_of("window_start")).where(F.col("day").isin(new.days))
+        people = hours.groupBy("day", "window_start").agg(
             *(F.hll_sketch_agg(ids, REGISTER_BITS).alias(name) for name, ids in PEOPLE.items())
         )
-        stored = self._hours.read(weeks).drop("messages")
+        gains = new.counts(messages="message").join(people, ["day", "window_start"])
         merged = (
-            stored.unionByName(fresh)
-            .groupBy("week", "window_start")
-            .agg(*(F.hll_union_agg(name).alias(name) for name in PEOPLE))
+            self._hours.read(new.days)
+            .unionByName(gains)
+            .groupBy("day", "window_start")
+            .agg(
+                F.sum("messages").alias("messages"),
+                *(F.hll_union_agg(name).alias(name) for name in PEOPLE),
+            )
         )
-        self._hours.replace_partitions(merged.join(counts, "window_start"), batch)
+        self._hours.replace_partitions(merged, batch)

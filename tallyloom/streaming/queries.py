@@ -1,25 +1,17 @@
 """Reading the raw tables as streams, and running a query batch by batch."""
 
 from collections.abc import Callable, Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.periods import epoch, seconds_between
-from tallyloom.session import using_settings
 from tallyloom.sources.schemas import SCHEMAS
-from tallyloom.sources.scratch import Stored
 from tallyloom.sources.versioned import Batch
 
 # The arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "5 minutes"}``.
 Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
 
-# No result waits for a watermark, so a batch without rows has nothing to emit.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -31,31 +23,20 @@ def read_stream(
     return reader.parquet(path)
 
 
-def with_watermark(stream: DataFrame, moment: str, delay: timedelta) -> DataFrame:
-    """Add ``event_time``, which reads a zone-less moment as UTC, since watermarks need a zone."""
-    instant = F.timestamp_seconds(seconds_between(epoch(), moment))
-    threshold = f"{int(delay.total_seconds()) + 1} seconds"
-    return stream.withColumn("event_time", instant).withWatermark("event_time", threshold)
-
-
 def start_batches(
     stream: DataFrame,
     checkpoint: str,
     handle: Callable[[DataFrame, Batch], None],
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
-    """Call ``handle`` with the new or changed rows of each batch that has any.
+    """Call ``handle`` with the rows of each batch that has any.
 
-    The rows are stored first. That way the query's state advances exactly once, whether ``handle``
-    reads them many times or, for a batch that it has seen before a restart, not at all.
+    The stream must hold no state, as ``handle`` may read the rows many times or not at all.
     """
-    spark = stream.sparkSession
 
     def run(rows: DataFrame, number: int) -> None:
-        with Stored(rows, reader=spark) as stored:
-            if not stored.isEmpty():
-                handle(stored, Batch("stream", number))
+        if not rows.isEmpty():
+            handle(rows, Batch("stream", number))
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    with using_settings(spark, _NO_EMPTY_BATCHES):
-        return writer.trigger(**trigger).foreachBatch(run).start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).foreachBatch(run).start()

@@ -7,14 +7,16 @@ import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.functions.hashing import fingerprint
 from tallyloom.functions.periods import epoch, seconds_between
-from tallyloom.session import tasks_for, using_settings
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.schemas import MOMENT
+from tallyloom.sources.scratch import store
 from tallyloom.streaming.queries import read_stream
 
 # The column of each table that rises with arrival.
@@ -27,7 +29,6 @@ ARRIVAL = {
 }
 # A large table is cut into more deliveries than asked for, so that each stays a batch of sane size.
 MAX_ROWS_PER_TASK = 5_000_000
-MIN_ROWS_PER_TASK = 10_000
 
 
 def replay(
@@ -38,33 +39,24 @@ def replay(
 ) -> None:
     """Deliver the tables to ``inbox/<table>`` piece by piece, letting the job catch up each time.
 
-    ``start`` gets one stream per table. The tables are read once per folder: a replay that was
-    stopped continues where it left off, and newer rows belong in the inbox.
+    ``start`` gets one stream per table. A replay that was stopped continues where it left off, and
+    a later one in the same folder delivers the rows that the tables have gained since.
     """
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
-    spark = next(iter(tables.values())).sparkSession
-    size = sum(rows.count() for rows in tables.values())
-    # Adaptive execution doesn't merge a stream's state partitions, and each costs a file per batch.
-    tasks = tasks_for(spark, size // deliveries, MIN_ROWS_PER_TASK)
-    deliveries = max(deliveries, math.ceil(size / (tasks * MAX_ROWS_PER_TASK)))
-
     streams = []
     for name, rows in tables.items():
-        if not folder.has(f"pending/{name}"):
-            _cut(rows, name, folder, deliveries)
         folder.make(f"inbox/{name}")
-        streams.append(read_stream(spark, folder / f"inbox/{name}", name))
+        _cut_new_rows(rows, name, folder, deliveries)
+        streams.append(read_stream(rows.sparkSession, folder / f"inbox/{name}", name))
 
     pending = {name: _deliveries_left(folder, name) for name in tables}
     for _ in range(max(1, *map(len, pending.values()))):
         for name, left in pending.items():
             if left:
-                piece = f"{name}/{left.pop(0)}"
-                folder.move(f"pending/{piece}", f"inbox/{piece}")
-        with using_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
-            queries = start(*streams)
-        await_all(queries)
+                cut, piece = left.pop(0)
+                folder.move(f"pending/{name}/{cut}/{piece}", f"inbox/{name}/{cut}-{piece}")
+        await_all(start(*streams))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -77,18 +69,39 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _cut(rows: DataFrame, name: str, folder: Folder, deliveries: int) -> None:
-    """Write the table as deliveries of about equal size."""
+def with_deliveries(rows: DataFrame, arrival: Column, deliveries: int) -> DataFrame:
+    """Add each row's ``delivery``, by a binary search among the ends of about equal shares."""
+    shares = F.expr(f"array({', '.join(f'{n / deliveries}D' for n in range(1, deliveries + 1))})")
+    ends = rows.agg(F.percentile_approx(arrival, shares, 30 * deliveries)).scalar()
+    located = rows.withColumns({"_ends": ends, "_arrival": arrival, "delivery": F.lit(0)})
+    for step in (2**bit for bit in reversed(range(deliveries.bit_length()))):
+        passed = f"get(_ends, delivery + {step - 1}) < _arrival"
+        located = located.withColumn("delivery", F.expr(f"delivery + if({passed}, {step}, 0)"))
+    return located.select(*rows.columns, "delivery")
+
+
+def _cut_new_rows(rows: DataFrame, name: str, folder: Folder, deliveries: int) -> None:
+    """Write the rows that no earlier cut holds to a new one, named after the table's content."""
+    spark, cuts = rows.sparkSession, folder.names_in(f"pending/{name}")
+    content, size = rows.agg(fingerprint(rows.columns), F.count("*")).first()
+    if any(cut.partition("-")[2] == content for cut in cuts):
+        return
+    if cuts:
+        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", "true")
+        earlier = reader.parquet(folder / f"pending/{name}", folder / f"inbox/{name}")
+        size = (rows := store(rows.exceptAll(earlier))).count()
+
     arrival = F.col(ARRIVAL[name])
     if rows.schema[ARRIVAL[name]].dataType == MOMENT:
         arrival = seconds_between(epoch(), arrival)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 30 * deliveries)).first()[0] or []
-    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    deliveries = max(deliveries, math.ceil(size / (shuffle_partitions(spark) * MAX_ROWS_PER_TASK)))
     draft = f"pending/_{name}-{uuid.uuid4().hex}"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / draft)
-    folder.move(draft, f"pending/{name}")
+    with_deliveries(rows, arrival, deliveries).write.partitionBy("delivery").parquet(folder / draft)
+    folder.make(f"pending/{name}")
+    folder.move(draft, f"pending/{name}/{len(cuts):06}-{content}")
 
 
-def _deliveries_left(folder: Folder, name: str) -> list[str]:
-    return sorted(folder.names_in(f"pending/{name}"), key=lambda piece: int(piece.split("=")[1]))
+def _deliveries_left(folder: Folder, name: str) -> list[tuple[str, str]]:
+    cuts = folder.names_in(f"pending/{name}")
+    pieces = [(cut, piece) for cut in cuts for piece in folder.names_in(f"pending/{name}/{cut}")]
+    return sorted(pieces, key=lambda found: (found[0], int(found[1].partition("=")[2])))

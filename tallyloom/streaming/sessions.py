@@ -11,19 +11,20 @@ from tallyloom.operators.intervals import merge_spans
 from tallyloom.plans.app.activity import user_events
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
-from tallyloom.streaming.tallies import SeenEvents
+from tallyloom.streaming.tallies import SeenIds, before_and_after
 
 SESSIONS = """user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, feed_events bigint,
-    messages_sent bigint, end_date date"""
+    messages_sent bigint, end_date date, sign bigint"""
 
 
 class AppSessions:
     """All sessions so far, kept in ``sessions`` under ``path``.
 
     A row counts if its device time is within ``tolerance`` of its arrival. A late row can extend a
-    session or join two, so each batch merges its events with the sessions that ended recently
-    enough to be affected, and rewrites only their days. ``session_window`` would hold every
-    session back until the tolerance has passed; here the open ones can be read as they grow.
+    session or join two, so each batch merges its events with its own users' recent sessions. It
+    appends only what changes: a session with the ``sign`` 1, or with -1 to withdraw it, and
+    ``read`` gives those that stand. ``session_window`` would hold every session back until the
+    tolerance has passed; here the open ones can be read as they grow.
     """
 
     def __init__(
@@ -34,13 +35,13 @@ class AppSessions:
         tolerance: timedelta = timedelta(hours=24),
     ):
         self._path, self._gap_minutes, self._tolerance = path, gap_minutes, tolerance
-        self._seen = SeenEvents(spark, f"{path}/seen")
+        self._seen = SeenIds(spark, f"{path}/seen")
         self._sessions = VersionedTable(
             spark, f"{path}/sessions", SESSIONS, partition_by="end_date", gather=True
         )
 
     def read(self) -> DataFrame:
-        return self._sessions.read().drop("end_date")
+        return _netted(self._sessions.read()).drop("end_date", "sign")
 
     def start(
         self, feed: DataFrame, messages: DataFrame, trigger: Trigger = CATCH_UP
@@ -50,21 +51,21 @@ class AppSessions:
         events = user_events(feed, messages).where(on_time).selectExpr(
             "cast(date(received_at) AS timestamp_ntz) AS window_start",
             "if(kind = 'message', kind, 'feed') AS kind",
-            "event_id",
+            "event_id AS id",
             "user_id",
             "ts",
         )
         return [start_batches(events, f"{self._path}/checkpoint", self._merge, trigger)]
 
     def _merge(self, events: DataFrame, batch: Batch) -> None:
-        weeks = self._seen.weeks_of(events)
+        new = self._seen.add(events, batch)
         reach = day_of(F.min("ts") - F.lit(timedelta(minutes=self._gap_minutes)))
         earliest_day = events.agg(reach).first()[0]
         days = [day for day in self._sessions.partitions() if day >= earliest_day]
         # Events in one slot as long as the gap share a session, so a hot user has few spans.
         slot = floor_minutes("ts", self._gap_minutes).alias("slot")
         fresh = (
-            self._seen.unseen(events, weeks)
+            new.among(events)
             .groupBy("user_id", slot)
             .agg(
                 F.min("ts").alias("first_ts"),
@@ -74,9 +75,15 @@ class AppSessions:
             )
             .drop("slot")
         )
-        spans = self._sessions.read(days).drop("end_date").unionByName(fresh)
-        merged = merge_spans(spans, "user_id", self._gap_minutes)
-        # The sessions go first: after a stop in between, these events must still count as unseen.
-        dated = merged.withColumn("end_date", day_of("last_ts"))
-        self._sessions.replace_partitions(dated, batch, clear=days)
-        self._seen.add(events, weeks, batch)
+        own = self._sessions.read(days).join(events.select("user_id").distinct(), "user_id", "semi")
+        old = _netted(own).drop("end_date", "sign")
+        merged = merge_spans(old.unionByName(fresh), "user_id", self._gap_minutes)
+        changes = _netted(before_and_after(old, merged.drop("session_number")))
+        self._sessions.append(changes.withColumn("end_date", day_of("last_ts")), batch)
+        self._sessions.compact(_netted)
+
+
+def _netted(signed: DataFrame) -> DataFrame:
+    """The rows that haven't been both added and withdrawn."""
+    sums = signed.groupBy(*signed.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return sums.where("sign != 0")

@@ -1,56 +1,82 @@
 """Stored counts that stay exact however late or repeated their rows are.
 
 A watermark bounds a query's state by dropping what comes later. Where nothing may be dropped, the
-memory of the past lives in tables instead, and a batch reads only the part that it touches.
+memory of the past lives in tables instead. A batch reads only the part of them that it touches, and
+adds only what it brings.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.periods import period_start
+from tallyloom.functions.periods import day_of, epoch, seconds_between
 from tallyloom.operators.distinct import count_bits, id_bit, id_word
+from tallyloom.sources.scratch import Stored
 from tallyloom.sources.versioned import Batch, VersionedTable
 
-_SEEN = "week date, window_start timestamp_ntz, kind string, word bigint, bits bigint"
-_WORD = ["week", "window_start", "kind", "word"]
+# Filters on zone-less timestamps don't reach Parquet, so a window's ``second`` is stored as well.
+_SEEN = "day date, window_start timestamp_ntz, second bigint, kind string, word bigint, bits bigint"
+_WORD = ["day", "window_start", "second", "kind", "word"]
 
 
-class SeenEvents:
-    """The ids of all events so far, packed 64 to a word.
+class SeenIds:
+    """All ids so far in each window, packed 64 to a word.
 
-    Events have a ``window_start``, a ``kind`` and an ``event_id``, on all of which copies agree.
+    Sightings have a ``window_start``, a ``kind`` and an ``id``, on all of which copies agree.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _SEEN, partition_by="week")
+        self._table = VersionedTable(spark, path, _SEEN, partition_by="day", gather=True)
 
-    def weeks_of(self, events: DataFrame) -> list[date]:
-        """The ``weeks`` that the events touch. The other methods read no others."""
-        return self._table.partitions_of(_locate(events))
+    def add(self, sightings: DataFrame, batch: Batch) -> "NewIds":
+        """Record the ids not seen before. A batch that is run again gets the same answer."""
+        if not self._table.has(batch):
+            # This comes first, so that a batch's own change is the table's last.
+            self._table.compact(_merge_words)
+            self._table.append(self._unseen_words(_locate(sightings)), batch)
+        return NewIds(self._table)
 
-    def unseen(self, events: DataFrame, weeks: Sequence[date]) -> DataFrame:
-        """The events that haven't been added yet, each once."""
-        seen = self._table.read(weeks).withColumnRenamed("bits", "seen_bits")
-        marked = _locate(events.distinct()).join(seen, _WORD, "left")
-        return marked.where("bits & coalesce(seen_bits, 0) = 0").select(*events.columns)
+    def _unseen_words(self, located: DataFrame) -> DataFrame:
+        limits = (edge(column) for column in ("second", "word") for edge in (F.min, F.max))
+        days, first, last, low, high = located.agg(F.collect_set("day"), *limits).first()
+        nearby = F.col("second").between(first, last) & F.col("word").between(low, high)
+        seen = self._table.read(days).where(nearby).withColumnRenamed("bits", "seen")
+        return (
+            seen.unionByName(located.select(*_WORD, "bits"), allowMissingColumns=True)
+            .groupBy(*_WORD)
+            .agg(F.expr("bit_or(bits) & ~coalesce(bit_or(seen), 0) AS bits"))
+            .where("bits != 0")
+        )
 
-    def add(self, events: DataFrame, weeks: Sequence[date], batch: Batch) -> None:
-        fresh = _locate(events).select(*_WORD, "bits")
-        words = self._table.read(weeks).unionByName(fresh).groupBy(*_WORD)
-        self._table.replace_partitions(words.agg(F.bit_or("bits").alias("bits")), batch)
 
-    def counts(self, weeks: Sequence[date]) -> DataFrame:
-        """The number of distinct ``events`` per window and kind."""
-        windows = self._table.read(weeks).groupBy("window_start", "kind")
-        return windows.agg(count_bits("bits").alias("events"))
+class NewIds:
+    """The ids that one batch was the first to bring, and the ``days`` of their windows."""
 
+    def __init__(self, table: VersionedTable):
+        self._words = table.written_in(table.version)
+        self.days = table.partitions(written_in=table.version)
 
-def _locate(events: DataFrame) -> DataFrame:
-    dated = events.withColumn("week", period_start("window_start", "week"))
-    return dated.withColumns({"word": id_word("event_id"), "bits": id_bit("event_id")})
+    def counts(self, **kinds: str) -> DataFrame:
+        """Per ``day`` and ``window_start`` with any new id, their number for each named kind."""
+        of_kind = {name: F.when(F.col("kind") == k, F.col("bits")) for name, k in kinds.items()}
+        windows = self._words.groupBy("day", "window_start")
+        return windows.agg(*(count_bits(bits).alias(name) for name, bits in of_kind.items()))
+
+    def among(self, sightings: DataFrame) -> DataFrame:
+        """The sightings that were new, each once."""
+        new = self._words.withColumnRenamed("bits", "new")
+        marked = new.join(_locate(sightings.distinct()), _WORD)
+        return marked.where("bits & new != 0").select(*sightings.columns)
+
+
+def _merge_words(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
+
+
+def _locate(sightings: DataFrame) -> DataFrame:
+    window = {"day": day_of("window_start"), "second": seconds_between(epoch(), "window_start")}
+    return sightings.withColumns({**window, "word": id_word("id"), "bits": id_bit("id")})
 
 
 def before_and_after(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -63,10 +89,21 @@ def adjust_totals(
 ) -> None:
     """Add each entry to the totals or take it out, by its ``sign``.
 
-    The first column after the keys counts members. A group that is left without any disappears.
+    Only partitions whose totals change are rewritten. The first column after the keys counts
+    members, and a group that is left without any disappears.
     """
+    if totals.has(batch):
+        return
     measures = [name for name in totals.schema.names if name not in keys]
-    signed = [f"if(sign < 0, -{name}, {name}) AS {name}" for name in measures]
-    groups = totals.read().unionByName(entries.selectExpr(*keys, *signed)).groupBy(*keys)
-    summed = groups.agg(*(F.sum(name).alias(name) for name in measures))
-    totals.replace(summed.where(F.col(measures[0]) > 0), batch)
+    signed = (F.expr(f"sum(if(sign < 0, -{name}, {name})) AS {name}") for name in measures)
+    differs = " OR ".join(f"{name} != 0" for name in measures)
+    with Stored(entries.groupBy(*keys).agg(*signed).where(differs)) as changes:
+        touched = totals.partitions_of(changes)
+        summed = added_up(totals.read(touched), changes, keys)
+        totals.replace_partitions(summed.where(F.col(measures[0]) > 0), batch, clear=touched)
+
+
+def added_up(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sum over both tables of each other column of ``changes``."""
+    sums = (F.sum(name).alias(name) for name in changes.columns if name not in keys)
+    return stored.select(*changes.columns).union(changes).groupBy(*keys).agg(*sums)

@@ -7,17 +7,27 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom import catalog
+from tallyloom.sources.versioned import COMPACT_EVERY, VersionedTable
 from tallyloom.streaming.alerts import MetricAlerts
 from tallyloom.streaming.engagement import FeedEngagement
 from tallyloom.streaming.experiment import ExperimentMonitor
 from tallyloom.streaming.messenger import MessengerActivity
 from tallyloom.streaming.queries import read_stream
-from tallyloom.streaming.replay import await_all
+from tallyloom.streaming.replay import ARRIVAL, await_all, with_deliveries
 from tallyloom.streaming.sessions import AppSessions
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, day, run_with_stops
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    day,
+    run_with_stops,
+    write_data,
+)
 
 JOBS, SQL = catalog.jobs("streaming"), catalog.plain_sql()
 
@@ -34,8 +44,7 @@ def deliver(spark, tmp_path):
             pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
             streams.append(read_stream(spark, str(inbox), name))
         job = job_class(spark, f"{tmp_path}/out")
-        run.queries = job.start(*streams)
-        await_all(run.queries)
+        await_all(job.start(*streams))
         return job.read()
 
     return run
@@ -71,7 +80,7 @@ def test_the_messenger_stream_survives_them_too(spark, awkward_data, tmp_path, m
     assert_rows(run_with_stops(monkeypatch, job), expected)
 
 
-def test_engagement_drops_repeats_sets_rows_aside_and_forgets(spark, deliver, tmp_path):
+def test_engagement_drops_repeats_and_sets_rows_aside(spark, deliver, tmp_path):
     first = event(1, "2024-01-01 10:14:59")
     off_time = event(2, "2024-01-01 10:00", received_at="2024-01-01 11:00:01")
     deliver(FeedEngagement, feed_actions=[first, off_time])
@@ -82,8 +91,63 @@ def test_engagement_drops_repeats_sets_rows_aside_and_forgets(spark, deliver, tm
         windows, [(at("2024-01-01 10:00"), 1, 0, 1, 0.0), (at("2024-01-02 10:00"), 0, 1, 1, None)]
     )
     assert_rows(spark.read.parquet(f"{tmp_path}/out/off_time").select("event_id"), [(2,)])
-    # Only the last window's like and user are still held.
-    assert deliver.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_an_on_time_row_counts_however_late_its_file(deliver):
+    for number, time in enumerate(["15:00", "15:05", "10:00"]):
+        windows = deliver(FeedEngagement, feed_actions=[event(number, f"2024-01-01 {time}")])
+    expected = [(at("2024-01-01 10:00"), 1), (at("2024-01-01 15:00"), 2)]
+    assert_rows(windows.select("window_start", "views"), expected)
+
+
+def test_a_rerun_delivers_just_what_the_table_has_gained(spark, tmp_path):
+    rows = [event(n, f"2024-01-01 10:0{5 - n}") for n in range(4)]
+    rows[0]["received_at"] = "2024-01-03"
+    for size in (2, 4, 4):
+        data_dir = write_data(tmp_path / str(uuid4()), feed_actions=rows[:size])
+        windows = JOBS["stream_feed_engagement"](spark, data_dir, f"{tmp_path}/out", deliveries=1)
+        assert_rows(windows.select("views"), [(size - 1,)])
+    assert spark.read.parquet(f"{tmp_path}/out/off_time").count() == 1
+
+
+def test_a_table_can_be_cut_into_thousands_of_deliveries(spark):
+    cut = with_deliveries(spark.range(50_000), F.col("id"), 5000).orderBy("id").toPandas()
+    assert cut.delivery.is_monotonic_increasing and cut.delivery.nunique() == 5000
+
+
+def busy_week() -> dict[str, list[dict]]:
+    """Every table of the streams, with users and bookings that come and go."""
+    moments = [at("2024-01-01") + timedelta(minutes=5 * n) for n in range(2016)]
+    events = [
+        event(100 * n, moment, user_id=n // 2, sender_id=n // 2)
+        | {"assigned_at": moment, "variant": "control"}
+        | {"change_id": n, "booking_id": n // 2, "change_kind": "update", "changed_at": moment}
+        | {"hotel": str(n % 50), "arrival_date": day("2024-01-01") + timedelta(n // 4)}
+        for n, moment in enumerate(moments)
+    ]
+    return dict.fromkeys(ARRIVAL, events)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_week_in_twelve_batches_writes_little_more_than_it_keeps(spark, tmp_path, name):
+    JOBS[name](spark, write_data(tmp_path, **busy_week()), f"{tmp_path}/out", deliveries=12)
+
+    def rows_in(files) -> int:
+        return sum(pq.read_metadata(str(file).removeprefix("file://")).num_rows for file in files)
+
+    tables = [versions.parent for versions in tmp_path.glob("out/**/versions")]
+    written = sum(rows_in(table.glob("data/**/*.parquet")) for table in tables)
+    kept = sum(rows_in(VersionedTable(spark, str(table)).read().inputFiles()) for table in tables)
+    assert 1000 < kept <= written < 1.5 * kept
+
+
+def test_many_batches_of_one_day_are_compacted_and_stay_exact(spark, tmp_path):
+    rows = [event(n, at("2024-01-01") + timedelta(minutes=n)) for n in range(COMPACT_EVERY + 2)]
+    data_dir = write_data(tmp_path, feed_actions=rows)
+    sessions = JOBS["stream_app_sessions"](spark, data_dir, f"{tmp_path}/out", deliveries=40)
+    assert_rows(sessions, [(1, rows[0]["ts"], rows[-1]["ts"], len(rows), 0)])
+    for table in ("seen", "sessions"):
+        assert len(VersionedTable(spark, f"{tmp_path}/out/{table}").read().inputFiles()) == 3
 
 
 def test_a_live_query_follows_files_as_they_appear_and_compacts(spark, tmp_path):
