@@ -1,23 +1,25 @@
 """What an advertising campaign added to the app's use.
 
-A campaign brings users through one channel and leaves the others alone, while weekends and outages
-move everyone. So the days before it teach how large that channel is for each user or action of the
-others, and how this ratio drifts. Applied to the others' actual figures afterwards, that forecasts
-the app without the campaign. Users whom it brought through other channels are missed, which makes
-the estimate a cautious one.
+A campaign works by bringing sign-ups through one channel on its own days. Without it, those days
+would have brought the channel's usual number, and these users would have been as active at each age
+as the channel's earlier sign-ups were. The campaign added whatever its days' cohorts did beyond
+that. The forecast follows no trend, so its error fades with the cohorts rather than growing with
+time.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.periods import within_days
-from tallyloom.functions.tails import student_critical_value
+from tallyloom.functions.numbers import or_zero, ratio
+from tallyloom.functions.periods import day_of
+from tallyloom.functions.tails import normal_critical_value
 from tallyloom.models.linear import DECIMALS
 from tallyloom.operators.distinct import count_events
 from tallyloom.operators.series import fill_calendar
 from tallyloom.plans.app.activity import user_events
+from tallyloom.sources.scratch import store
 
 MIN_FITTED_DAYS = 7
 
@@ -28,77 +30,93 @@ def campaign_impact(
     profiles: DataFrame,
     start: date,
     channel: str = "ads",
-    days_before: int = 56,
-    days_after: int = 28,
+    campaign_days: int = 1,
+    half_life_days: float = 7,
     alpha: float = 0.05,
 ) -> DataFrame:
-    """Per ``metric`` (users, actions) and day from ``start``: observed, expected and added.
+    """Per ``metric`` (users, actions) and logged day from ``start``: observed, expected and added.
 
-    ``added_low`` and ``added_high`` bound the day's addition, allowing for both the daily noise and
-    the uncertainty of the fit. Estimates are null with less than a week to learn from.
+    The usual sign-ups are a mean of all earlier logged days, whose weight halves with each
+    ``half_life_days`` before the start. ``added_low`` and ``added_high`` allow for chance in how
+    many sign up and what they do. Estimates are null with less than a week to learn from.
     """
-    period = within_days("ts", start - timedelta(days_before), start + timedelta(days_after))
-    daily = _daily_use(user_events(feed, messages).where(period), profiles, channel)
-    days = daily.withColumn("day", F.datediff("activity_date", F.lit(start)))
-    forecast = _forecast(days).where("day >= 0").withColumn("added", F.expr("observed - expected"))
-    margin = student_critical_value(alpha, "degrees") * F.col("std_error")
+    cohort = F.datediff(day_of("registered_at"), F.lit(start)).alias("cohort")
+    recruits = profiles.where(F.col("channel") == channel).select("user_id", cohort)
+    recruits = recruits.where(F.col("cohort") < campaign_days)
+    use = store(_use_by_cohort(user_events(feed, messages), recruits))
+    days = store(_daily_totals(use, start))
+    ordinary = _ordinary_use(days, use, recruits, campaign_days, half_life_days)
+
+    added = F.col("recruited") - F.col("ordinary")
+    margin = normal_critical_value(alpha) * F.sqrt("variance")
     estimates = {
-        "expected": F.col("expected"),
-        "added": F.col("added"),
-        "added_low": F.col("added") - margin,
-        "added_high": F.col("added") + margin,
-        "cumulative_added": F.sum("added").over(Window.partitionBy("metric").orderBy("day")),
+        "expected": F.col("observed") - added,
+        "added": added,
+        "added_low": added - margin,
+        "added_high": added + margin,
+        "cumulative_added": F.sum(added).over(Window.partitionBy("metric").orderBy("day")),
     }
-    return forecast.select(
+    has_history = F.col("first_day") <= -MIN_FITTED_DAYS
+    return days.join(ordinary, ["metric", "day"]).select(
         "metric",
         "activity_date",
         "observed",
-        *(F.round(estimate, DECIMALS).alias(name) for name, estimate in estimates.items()),
+        *(F.when(has_history, F.round(e, DECIMALS)).alias(name) for name, e in estimates.items()),
     )
 
 
-def _forecast(days: DataFrame) -> DataFrame:
-    """Add the ``expected`` value, from a least-squares line through the ratios before day 0."""
-    earlier_ratio = "if(day < 0, try_divide(observed - others, others), NULL)"
-    line = {
-        "fitted_days": "regr_count",
-        "mean_day": "regr_avgx",
-        "mean_ratio": "regr_avgy",
-        "day_squares": "regr_sxx",
-        "ratio_squares": "regr_syy",
-        "products": "regr_sxy",
-    }
-    metric = Window.partitionBy("metric")
-    sums = {name: F.expr(f"{of}({earlier_ratio}, day)").over(metric) for name, of in line.items()}
-    return days.withColumns(sums).selectExpr(
-        *days.columns,
-        f"if(fitted_days >= {MIN_FITTED_DAYS}, fitted_days - 2, NULL) AS degrees",
-        "if(degrees > 0, products / day_squares, NULL) AS drift",
-        "mean_ratio + drift * (day - mean_day) AS ratio",
-        "others * (1 + if(ratio < 0, 0, ratio)) AS expected",
-        "abs(ratio_squares - drift * products) / degrees AS noise",
-        "try_divide(1, fitted_days) + try_divide(pow(day - mean_day, 2), day_squares) AS leverage",
-        "others * sqrt(noise * (1 + leverage)) AS std_error",
+def _use_by_cohort(events: DataFrame, recruits: DataFrame) -> DataFrame:
+    """Each metric's daily ``value`` and its users' ``squares``. Other users have a null cohort."""
+    actions = {"in_feed": "kind != 'message'", "sent": "kind = 'message'"}
+    return (
+        count_events(events, "event_id", ["user_id", "activity_date"], actions)
+        .join(recruits, "user_id", "left")
+        .selectExpr("*", "stack(2, 'users', 1L, 'actions', in_feed + sent) AS (metric, value)")
+        .groupBy("metric", "activity_date", "cohort")
+        .agg(F.sum("value").alias("value"), F.sum(F.pow("value", 2)).alias("squares"))
     )
 
 
-def _daily_use(events: DataFrame, profiles: DataFrame, channel: str) -> DataFrame:
-    """Each metric's ``observed`` daily value, with the part outside the channel as ``others``."""
-    actions = {"in_feed": "kind != 'message'", "sent": "kind = 'message'"}
-    user_days = count_events(events, "event_id", ["user_id", "activity_date"], actions)
-    daily = (
-        user_days.join(profiles, "user_id", "left")
-        .withColumn("is_other", ~F.col("channel").eqNullSafe(channel))
-        .groupBy("activity_date")
-        .agg(
-            F.expr("count(*) AS users"),
-            F.expr("count_if(is_other) AS other_users"),
-            F.expr("sum(in_feed + sent) AS actions"),
-            F.expr("sum(if(is_other, in_feed + sent, 0)) AS other_actions"),
-        )
+def _daily_totals(use: DataFrame, start: date) -> DataFrame:
+    """What was ``observed`` and what the campaign's cohorts made of it, with the day's ``level``.
+
+    The level compares everyone else's use with the week around it, and shows weekends and outages.
+    """
+    totals = use.groupBy("metric", "activity_date").agg(
+        F.sum("value").alias("observed"), F.expr("sum(if(cohort >= 0, value, 0)) AS recruited")
     )
-    return fill_calendar(daily, "activity_date", "day").selectExpr(
-        "activity_date",
-        """stack(2, 'users', users, other_users, 'actions', actions, other_actions)
-           AS (metric, observed, others)""",
+    series, others = Window.partitionBy("metric").orderBy("day"), F.expr("observed - recruited")
+    return (
+        fill_calendar(totals, "activity_date", "day", by=["metric"])
+        .withColumn("day", F.datediff("activity_date", F.lit(start)))
+        .withColumn("level", or_zero(ratio(others, F.avg(others).over(series.rowsBetween(-3, 3)))))
+        .withColumn("first_day", F.min("day").over(series))
+    )
+
+
+def _ordinary_use(
+    days: DataFrame, use: DataFrame, recruits: DataFrame, campaign_days: int, half_life_days: float
+) -> DataFrame:
+    """Per metric and day, the ``ordinary`` use by the campaign's cohorts, and its ``variance``."""
+    # Every cohort at every logged age, also where nobody signed up or came.
+    cells = (
+        days.withColumn("cohort", F.explode(F.sequence("first_day", "day")))
+        .where(F.col("cohort") < campaign_days)
+        .join(recruits.groupBy("cohort").agg(F.count("*").alias("signups")), "cohort", "left")
+        .join(use, ["metric", "activity_date", "cohort"], "left")
+        .fillna(0)
+    )
+    is_earlier, same_age = F.col("cohort") < 0, Window.partitionBy("metric", F.expr("day - cohort"))
+    exposure, value, squares = (
+        F.sum(F.when(is_earlier, F.expr(amount))).over(same_age)
+        for amount in ("signups * level", "value", "squares")
+    )
+    weight = F.when(is_earlier & F.expr("day = cohort"), F.pow(2, F.col("cohort") / half_life_days))
+    sums = (F.sum(weight * n).over(Window.partitionBy("metric")) for n in (F.col("signups"), 1))
+    share = or_zero(ratio(ratio(*sums) * F.col("level"), exposure))
+    return (
+        cells.withColumns({"ordinary": share * value, "variance": share * (1 + share) * squares})
+        .where(~is_earlier)
+        .groupBy("metric", "day")
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("variance").alias("variance"))
     )

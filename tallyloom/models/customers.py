@@ -14,7 +14,6 @@ from tallyloom.models.linear import DECIMALS, LinearModel, save_and_load
 from tallyloom.plans.purchases.orders import customer_orders
 from tallyloom.sources.scratch import store
 
-EARLIER_SNAPSHOTS = 4
 # A customer's usual order is estimated as if they had also placed this many average ones.
 PRIOR_ORDERS = 3
 
@@ -34,15 +33,16 @@ NEXT_ORDERS = LinearModel("poisson", _HABITS, ridge=4.0)
 def snapshots(purchases: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Each customer's history and next horizon, as of ``horizons_back`` horizons before the cutoff.
 
-    Only ``next_orders`` and ``next_spend`` of the snapshot 0 come from after the cutoff.
+    Snapshots go back to the first order. Only ``next_orders`` and ``next_spend`` of the snapshot 0
+    come from after the cutoff.
     """
-    back = F.explode(F.sequence(F.lit(0), F.lit(EARLIER_SNAPSHOTS)))
-    age = F.datediff(F.lit(cutoff), "order_date") - F.col("horizons_back") * horizon_days
+    days_ago = F.datediff(F.lit(cutoff), "order_date")
+    back = F.explode(F.sequence(F.lit(0), (F.floor(days_ago / horizon_days) + 1).cast("int")))
+    age = days_ago - F.col("horizons_back") * horizon_days
     return (
         customer_orders(purchases, cutoff + timedelta(days=horizon_days))
         .withColumn("horizons_back", back)
         .withColumn("age", age)
-        .where(F.col("age") >= -horizon_days)
         .groupBy("customer_id", "horizons_back")
         .agg(
             F.expr("count_if(age >= 0) AS orders"),

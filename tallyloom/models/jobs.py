@@ -78,34 +78,52 @@ def product_recommendations(
 
 
 def like_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2024, 3, 25)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = date(2024, 3, 25),
+    training_days: int = 14,
 ) -> DataFrame:
-    """The chance of a like for each post a user first saw since the cutoff. Saves ``model``."""
+    """The chance of a like for each post a user first saw since the cutoff. Saves ``model``.
+
+    Like rates come from all earlier days, and their weights from the last ``training_days``.
+    """
     path = _new_model_path(spark, out_dir, "like_model")
     tables = load_all(spark, data_dir, "feed_actions", "posts", "user_profiles")
-    return likes.score_new_views(*tables, cutoff, path)
+    return likes.score_new_views(*tables, cutoff, path, training_days)
 
 
 def ab_uplift_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much the new website changes each user's chance to convert. Saves ``model``."""
     path = _new_model_path(spark, out_dir, "ab_uplift_model")
     tables = load_all(spark, data_dir, "assignments", "site_events", "user_profiles")
-    return uplift.score_users(*tables, path)
+    return uplift.score_rollout(uplift.describe_users(*tables), path)
 
 
-def ab_uplift_validation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Whether users with a higher predicted uplift really gained more. Saves ``model``."""
-    return uplift.validate(ab_uplift_model(spark, data_dir, out_dir))
+def ab_uplift_validation(spark: SparkSession, data_dir: str, bands: int = 4) -> DataFrame:
+    """Whether held-out users with a higher predicted uplift really gained more."""
+    tables = load_all(spark, data_dir, "assignments", "site_events", "user_profiles")
+    return uplift.validate(uplift.describe_users(*tables), bands)
+
+
+def retest_uplift_validation(spark: SparkSession, data_dir: str, bands: int = 4) -> DataFrame:
+    """The same for the second experiment, whose assignments are steps in its event log."""
+    events, profiles = load_all(spark, data_dir, "retest_events", "user_profiles")
+    assignments = events.where("step = 'assign'").select("user_id", "variant", "ts").dropna()
+    assignments = assignments.withColumnRenamed("ts", "assigned_at")
+    return uplift.validate(uplift.describe_users(assignments, events, profiles), bands)
 
 
 def campaign_impact(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 2, 9), channel: str = "ads"
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2024, 2, 9),
+    channel: str = "ads",
+    campaign_days: int = 1,
 ) -> DataFrame:
     """The daily users and actions that a campaign added, against a forecast without it."""
     tables = load_all(spark, data_dir, "feed_actions", "messages", "user_profiles")
-    return campaign.campaign_impact(*tables, start, channel)
+    return campaign.campaign_impact(*tables, start, channel, campaign_days)
 
 
 def _new_model_path(spark: SparkSession, out_dir: str | None, job: str) -> str:

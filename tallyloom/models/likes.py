@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import day_of
 from tallyloom.models.linear import LinearModel, save_and_load
+from tallyloom.operators.lookup import join_lookup
 from tallyloom.sources.formats import write_table
 from tallyloom.sources.scratch import store
 
@@ -48,7 +49,7 @@ def viewed_pairs(feed: DataFrame, posts: DataFrame) -> DataFrame:
         )
     )
     about = posts.selectExpr("post_id", "author_id", "lower(trim(topic)) AS topic")
-    return pairs.where("viewed_on IS NOT NULL").join(about, "post_id", "left")
+    return join_lookup(pairs.where("viewed_on IS NOT NULL"), about, "post_id", "user_id", "left")
 
 
 def like_rates(pairs: DataFrame, **known_before: date) -> DataFrame:
@@ -89,18 +90,44 @@ def score_new_views(
     training_start = cutoff - timedelta(days=training_days)
     rates = like_rates(pairs, training_lift=training_start, lift=cutoff)
     rates = write_table(rates, f"{model_path}/rates", partition_by=["rate"])
+    by_user, by_post = lift_tables(pairs, rates, profiles)
 
     liked, passed = _outcomes(cutoff)
     examples = pairs.where((liked | passed) & (F.col("viewed_on") >= training_start))
-    examples = _with_features(examples.withColumn("liked", liked), rates, "training_lift", profiles)
-    fitted = save_and_load(LIKE.fit(examples, "liked"), f"{model_path}/weights")
+    examples = with_features(examples, rates, by_user, by_post, "training_lift")
+    fitted = LIKE.fit(examples.withColumn("liked", liked), "liked")
+    fitted = save_and_load(fitted, f"{model_path}/weights")
 
-    unseen = _with_features(pairs.where(F.col("viewed_on") >= cutoff), rates, "lift", profiles)
+    newer = pairs.where(F.col("viewed_on") >= cutoff)
+    unseen = with_features(newer, rates, by_user, by_post, "lift")
     return LIKE.predict(fitted, unseen, "like_probability").selectExpr(
         "user_id", "post_id", "liked_on IS NOT NULL AS liked", "like_probability"
     )
 
 
+def lift_tables(
+    pairs: DataFrame, rates: DataFrame, profiles: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """All that is known of each user, and of each post with its author and topic."""
+    users = pairs.select("user_id").distinct()
+    users = users.join(profiles.select("user_id", "age"), "user_id", "left")
+    posts = pairs.select("post_id", "author_id", "topic").distinct()
+    for rate in ("post", "author", "topic"):
+        posts = _with_lifts(posts, rates, rate, "post_id")
+    users = _with_lifts(users, rates, "user", "user_id")
+    return store(users), store(posts.drop("author_id", "topic"))
+
+
+def with_features(
+    pairs: DataFrame, rates: DataFrame, by_user: DataFrame, by_post: DataFrame, lift: str
+) -> DataFrame:
+    """The pairs with each rate's column ``lift``. No join leaves a hot user or post in one task."""
+    described = _with_lifts(pairs, rates, "taste", "post_id")
+    described = join_lookup(described, by_user, "user_id", "post_id")
+    described = join_lookup(described, by_post, "post_id", "user_id")
+    return described.withColumns({f"{rate}_lift": F.col(f"{rate}_lifts")[lift] for rate in RATES})
+
+
 def _outcomes(before: date) -> tuple[Column, Column]:
     """Whether a pair had been viewed and liked before the day, and whether viewed only."""
     viewed = F.col("viewed_on") < before
@@ -112,10 +139,8 @@ def _group_of(rate: str) -> str:
     return f"xxhash64({', '.join(RATES[rate])})"
 
 
-def _with_features(pairs: DataFrame, rates: DataFrame, lift: str, profiles: DataFrame) -> DataFrame:
-    described = pairs.join(profiles.select("user_id", "age"), "user_id", "left")
-    for name in RATES:
-        lifts = rates.where(F.col("rate") == name).selectExpr("group", f"{lift} AS {name}_lift")
-        keyed = described.withColumn("group", F.expr(_group_of(name)))
-        described = keyed.join(lifts, "group", "left").drop("group")
-    return described
+def _with_lifts(rows: DataFrame, rates: DataFrame, rate: str, spread_by: str) -> DataFrame:
+    lifts = F.struct(*rates.drop("rate", "group").columns).alias(f"{rate}_lifts")
+    lookup = rates.where(F.col("rate") == rate).select("group", lifts)
+    keyed = rows.withColumn("group", F.expr(_group_of(rate)))
+    return join_lookup(keyed, lookup, "group", spread_by, "left").drop("group")

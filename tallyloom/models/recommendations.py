@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators.baskets import frequent_pairs
+from tallyloom.operators.lookup import join_lookup
 from tallyloom.operators.ordered import fold_ordered, total
-from tallyloom.operators.ranking import top_per_group
+from tallyloom.operators.ranking import top_per_group, with_places
 from tallyloom.plans.purchases.orders import customer_orders
 from tallyloom.sources.scratch import store
 
@@ -40,14 +41,14 @@ def recommend(
     owned = store(bought.select("customer_id", "product_id").distinct())
     popularity = store(_popularity(owned))
     targets = popularity.selectExpr("product_id AS suggested", "share")
-    rules = store(_rules(bought, min_orders, min_strength).join(targets, "suggested"))
+    rules = _rules(bought, min_orders, min_strength)
+    rules = store(join_lookup(rules, targets, "suggested", "product_id"))
 
-    by_rule = owned.join(rules, "product_id").selectExpr(
+    by_rule = join_lookup(owned, rules, "product_id", "customer_id").selectExpr(
         "customer_id", "suggested AS product_id", "strength", "share"
     )
-    places = owned.groupBy("customer_id").count()
-    places = places.selectExpr("customer_id", f"explode(sequence(0L, count + {k - 1})) AS place")
-    by_popularity = places.join(popularity, "place").drop("place")
+    places = with_places(owned.groupBy("customer_id").count(), F.col("count") + k).drop("count")
+    by_popularity = join_lookup(places, popularity, "place", "customer_id").drop("place")
     candidates = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)

@@ -5,9 +5,12 @@ uplift is its prediction with the new site less that with the old. Shrinkage pul
 the average effect until the experiment shows that they differ.
 """
 
+import math
+from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,57 +45,58 @@ CONVERSION = LinearModel(
         **{trait: trait for trait in _TRAITS},
         **{f"treated_{trait}": f"if(treated, {trait}, NULL)" for trait in _TRAITS},
     },
-    ridge=2500.0,
 )
+# Tried on held-out users, from the strongest on, for as long as the predictions improve.
+RIDGES = (4000.0, 400.0, 40.0, 4.0)
+FOLDS = (0, 1)
 
 
-def score_users(
-    assignments: DataFrame,
-    site_events: DataFrame,
-    profiles: DataFrame,
-    model_path: str,
-    folds: int = 2,
-) -> DataFrame:
+def score_rollout(users: DataFrame, model_path: str) -> DataFrame:
     """Both chances of converting, their difference and the better variant, for every user.
 
-    Users are everyone with a profile or in the experiment; the latter also show their ``variant``
-    and whether they ``converted``. Each of ``folds`` parts is scored by a model fitted on the
-    others, so no score has seen its user's outcome and the scores can be validated as they are.
+    One model, fitted on the whole experiment, scores everyone, so equal users get equal scores.
     """
-    if folds < 2:
-        raise ValueError("scoring on held-out users takes at least two folds")
-    described = _describe_users(assignments, site_events, profiles)
-    users = store(described.withColumn("fold", F.pmod(F.xxhash64("user_id"), folds).cast("int")))
-    parts = []
-    for fold in range(folds):
-        examples = users.where(f"fold != {fold} AND variant IS NOT NULL")
-        examples = examples.withColumn("treated", F.col("variant") == TREATMENT)
-        fitted = save_and_load(CONVERSION.fit(examples, "converted"), f"{model_path}/fold-{fold}")
-        part = users.where(f"fold = {fold}")
-        for arm in ARMS:
-            supposed = part.withColumn("treated", F.lit(arm == TREATMENT))
-            part = CONVERSION.predict(fitted, supposed, f"{arm}_probability")
-        parts.append(part)
-    return reduce(DataFrame.union, parts).selectExpr(
+    fitted = save_and_load(_fit(users, choose_ridge(users)), model_path)
+    return _scored(fitted, users).selectExpr(
         "user_id",
         "variant",
         "converted",
-        "fold",
         "control_probability",
         "treatment_probability",
-        f"round(treatment_probability - control_probability, {DECIMALS}) AS uplift",
+        "uplift",
         f"if(uplift > 0, '{TREATMENT}', '{CONTROL}') AS recommended_variant",
     )
 
 
-def validate(scores: DataFrame, bands: int = 4) -> DataFrame:
+def choose_ridge(users: DataFrame) -> float:
+    """The shrinkage under which two thirds of the experiment predict the last third best."""
+    is_held_out = F.pmod(F.xxhash64(F.lit("ridge"), "user_id"), 3) == 0
+    best, least_error = None, math.inf
+    for ridge in RIDGES:
+        fitted = _fit(users.where(~is_held_out), ridge)
+        predicted = CONVERSION.predict(fitted, _examples(users.where(is_held_out)), "chance")
+        error = predicted.selectExpr("sum(pow(chance - int(converted), 2))").first()[0] or 0
+        if error >= least_error:
+            break
+        best, least_error = ridge, error
+    return best
+
+
+def validate(users: DataFrame, bands: int = 4) -> DataFrame:
     """The effect that the experiment really had in each band of predicted uplift, lowest first.
 
-    Targeting is worth it only if the observed effect rises from band to band. Users are banded
-    within their fold, as each fold's model has its own idea of the average effect.
+    Targeting is worth it only if the observed effect rises from band to band. Each half of the
+    users is scored by a model fitted on the other, and is banded on its own, as each model has its
+    own idea of the average effect. Only the shrinkage is shared.
     """
+    ridge = choose_ridge(users)
+    halves = _examples(users).withColumn("fold", F.pmod(F.xxhash64("user_id"), len(FOLDS)))
+    parts = (
+        _scored(_fit(halves.where(f"fold != {fold}"), ridge), halves.where(f"fold = {fold}"))
+        for fold in FOLDS
+    )
     placed = fold_ordered(
-        store(scores.where("variant IS NOT NULL")),
+        store(reduce(DataFrame.union, parts)),
         keys=["fold"],
         order=["uplift", "user_id"],
         before={"below": total(F.lit(1))},
@@ -112,10 +116,10 @@ def validate(scores: DataFrame, bands: int = 4) -> DataFrame:
     )
 
 
-def _describe_users(
+def describe_users(
     assignments: DataFrame, site_events: DataFrame, profiles: DataFrame, history_days: int = 28
 ) -> DataFrame:
-    """Traits, outcomes and site use before the experiment, which it can't have moved."""
+    """Everyone with a profile or in the experiment: traits, outcome and earlier use of the site."""
     began = assignments.agg(F.min("assigned_at")).scalar()
     since = began - F.lit(timedelta(days=history_days))
     is_earlier = (F.col("ts") >= since) & (F.col("ts") < began)
@@ -125,4 +129,19 @@ def _describe_users(
     )
     outcomes = unit_purchases(assignments, site_events).select("user_id", "variant", "converted")
     traits = profiles.withColumn("age_band", age_band()).select("user_id", *_TRAITS)
-    return traits.join(outcomes, "user_id", "full").join(history, "user_id", "left")
+    return store(traits.join(outcomes, "user_id", "full").join(history, "user_id", "left"))
+
+
+def _examples(users: DataFrame) -> DataFrame:
+    return users.where("variant IS NOT NULL").withColumn("treated", F.col("variant") == TREATMENT)
+
+
+def _fit(users: DataFrame, ridge: float) -> PipelineModel:
+    return replace(CONVERSION, ridge=ridge).fit(_examples(users), "converted")
+
+
+def _scored(fitted: PipelineModel, users: DataFrame) -> DataFrame:
+    for arm in ARMS:
+        supposed = users.withColumn("treated", F.lit(arm == TREATMENT))
+        users = CONVERSION.predict(fitted, supposed, f"{arm}_probability")
+    return users.withColumn("uplift", F.round(effect("probability"), DECIMALS))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio
+from tallyloom.operators.lookup import join_lookup
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.sources.scratch import store
 
@@ -25,7 +26,7 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     basket_count, widest = sizes.agg(F.count("*"), F.max("size")).first()
     popular = store(_basket_counts(members).where(F.col("baskets") >= min_baskets))
-    pairable = members.join(popular, "item", "left_semi")
+    pairable = join_lookup(members, popular.select("item"), "item", "basket")
 
     if widest is None or widest <= wide:
         together = _count_pairs(_pairs_of_narrow(pairable))
@@ -34,19 +35,17 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
         narrow_pairs = _pairs_of_narrow(pairable.join(wide_sizes, "basket", "left_anti"))
         in_wide = members.join(wide_sizes, "basket")
         together = _count_with_wide(narrow_pairs, in_wide, min_baskets, wide)
-    return (
-        together.where(F.col("together") >= min_baskets)
-        .join(popular.toDF("a", "with_a"), "a")
-        .join(popular.toDF("b", "with_b"), "b")
-        .select(
-            "a",
-            "b",
-            "together",
-            ratio("together", F.lit(basket_count)).alias("support"),
-            ratio("together", "with_a").alias("confidence_a_to_b"),
-            ratio("together", "with_b").alias("confidence_b_to_a"),
-            (ratio("together", "with_a") * ratio(F.lit(basket_count), "with_b")).alias("lift"),
-        )
+    pairs = together.where(F.col("together") >= min_baskets)
+    for item, other in ("ab", "ba"):
+        pairs = join_lookup(pairs, popular.toDF(item, f"with_{item}"), item, other)
+    return pairs.select(
+        "a",
+        "b",
+        "together",
+        ratio("together", F.lit(basket_count)).alias("support"),
+        ratio("together", "with_a").alias("confidence_a_to_b"),
+        ratio("together", "with_b").alias("confidence_b_to_a"),
+        (ratio("together", "with_a") * ratio(F.lit(basket_count), "with_b")).alias("lift"),
     )
 
 
@@ -60,7 +59,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_support: float = 0.0)
     basket_count = members.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
     singles = store(_basket_counts(members).where(F.col("baskets") >= needed))
-    baskets = _sorted_items(members.join(singles, "item", "left_semi"), "basket")
+    baskets = _sorted_items(join_lookup(members, singles, "item", "basket"), "basket")
     patterns = store(baskets.where("size(items) > 1").groupBy("items").count())
 
     found = [singles.select(F.array("item").alias("items"), "baskets")]
@@ -73,7 +72,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_support: float = 0.0)
         # A frequent set of n + 1 items needs n + 1 frequent subsets of n items.
         if level.count() <= len(found):
             break
-        growing = growing.join(level, "items", "left_semi")
+        growing = store(join_lookup(growing, level.select("items"), "items", "rest"))
     support = ratio("baskets", F.lit(basket_count))
     return reduce(DataFrame.unionByName, found).withColumn("support", support)
 

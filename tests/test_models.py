@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tallyloom.models import jobs, uplift
+from tallyloom.models import customers, jobs
 from tallyloom.models.cancellation import CANCELLATION
 from tallyloom.sources.tables import load
 from tests.awkward import awkward_tables
@@ -38,10 +38,17 @@ def test_probabilities_rank_well_and_add_up(spark, job, least_area, most_bias):
     assert abs(probability.mean() - truth.mean()) < most_bias
 
 
-def test_expected_spend_ranks_well_and_adds_up(spark):
-    scored = jobs.customer_value_forecast(spark, sample_data("sf0.1")).toPandas().astype(float)
+@pytest.mark.parametrize("scale, lowest, highest", [("sf0.1", 0.75, 1.25), ("sf0.01", 0.5, 2)])
+def test_expected_spend_ranks_well_and_adds_up(spark, scale, lowest, highest):
+    scored = jobs.customer_value_forecast(spark, sample_data(scale)).toPandas().astype(float)
     assert scored.expected_spend.rank().corr(scored.actual_spend.rank()) > 0.5
-    assert scored.expected_spend.sum() == pytest.approx(scored.actual_spend.sum(), rel=0.25)
+    assert lowest < scored.expected_spend.sum() / scored.actual_spend.sum() < highest
+
+
+def test_snapshots_go_back_to_the_first_order(spark):
+    order = {"order_id": 1, "customer_id": 1, "order_date": LAST_KNOWN_ORDER - timedelta(900)}
+    found = customers.snapshots(raw_table(spark, "purchases", [order]), LAST_KNOWN_ORDER, 90)
+    assert_rows(found.select("horizons_back", "silent_days"), enumerate(range(900, -1, -90)))
 
 
 def other_cancellations(tables):
@@ -213,7 +220,9 @@ def test_uplift_tells_the_helped_from_the_harmed(spark, tmp_path):
     assert len(recommended) == len(users)
     pairs = {(user["os"], recommended[user["user_id"]]) for user in users[10:]}
     assert pairs == {("ios", "treatment"), ("web", "control")}
-    low, high = uplift.validate(scores, bands=2).orderBy("band").collect()
+    # There are users of two systems, and ten without a profile.
+    assert scores.select("uplift").distinct().count() == 3
+    low, high = jobs.ab_uplift_validation(spark, data_dir, bands=2).orderBy("band").collect()
     assert (low.observed_uplift, high.observed_uplift) == pytest.approx((-0.2, 0.2), abs=0.03)
 
 
@@ -228,24 +237,50 @@ def test_uplift_validation_covers_every_unit_of_awkward_logs(spark, awkward_data
     assert sorted(band.band for band in bands) == [1, 2, 3, 4]
 
 
-def test_campaign_impact_finds_planted_users_through_weekends_and_an_outage(spark, tmp_path):
-    start, planted = datetime(2024, 2, 9), {0: 40, 1: 10}
-    visits = []
-    for offset in range(-14, 5):
-        level = 0 if offset == 3 else 15 if offset % 7 in (1, 2) else 10
-        visitors = [None, *range(2 * level), *range(1000, 1000 + level + planted.get(offset, 0))]
-        visits += [{"user_id": user, "ts": start + timedelta(offset)} for user in visitors * 3]
-    feed = [visit | {"event_id": n, "received_at": visit["ts"]} for n, visit in enumerate(visits)]
-    profiles = [{"user_id": n, "channel": "ads", "registered_at": start} for n in range(1000, 1100)]
-    data_dir = write_data(tmp_path, feed_actions=feed + feed[::5], user_profiles=profiles)
+def test_the_second_experiment_helps_some_held_out_users_far_more(spark):
+    found = jobs.retest_uplift_validation(spark, sample_data("sf0.1"), bands=2)
+    low, high = sorted(found.collect())
+    assert high.observed_uplift - low.observed_uplift > 2 * (low.std_error + high.std_error)
 
-    found = jobs.campaign_impact(spark, data_dir).select("metric", "activity_date", "added")
-    expected = [
-        (metric, start.date() + timedelta(offset), each * planted.get(offset, 0))
-        for metric, each in [("users", 1.0), ("actions", 3.0)]
-        for offset in range(5)
+
+def test_campaign_impact_finds_planted_users_while_growth_levels_off(spark, tmp_path):
+    """Users sign up steadily and stay a month, so the channel's use flattens after the start."""
+    start, planted, outage = datetime(2024, 2, 9), {0: 40, 1: 10, 2: 5}, 3
+    cohorts = [(joined, 30) for joined in range(-22, 50) for _ in range(6)]
+    cohorts += [(0, sum(n < users for users in planted.values())) for n in range(planted[0])]
+    profiles = [
+        {"user_id": user, "channel": "ads", "registered_at": start + timedelta(joined)}
+        for user, (joined, _) in enumerate(cohorts)
+    ]
+    visits = [(u, d) for u, (first, stay) in enumerate(cohorts) for d in range(first, first + stay)]
+    visits += [(user, offset) for user in [None, *range(-300, 0)] for offset in range(-22, 50)]
+    visits = [(user, start + timedelta(offset)) for user, offset in visits if outage != offset < 50]
+    feed = [
+        {"event_id": n, "user_id": user, "ts": moment, "received_at": moment}
+        for n, (user, moment) in enumerate(visits * 3)
     ]
-    assert_rows(found, expected)
+    data_dir = write_data(tmp_path, feed_actions=feed + feed[::5], user_profiles=profiles)
+
+    found = jobs.campaign_impact(spark, data_dir).orderBy("activity_date").toPandas()
+    for metric, each in [("users", 1), ("actions", 3)]:
+        added = found.added[found.metric == metric] / each
+        assert added.tolist() == pytest.approx([planted.get(n, 0) for n in range(50)], abs=1.1)
+        assert added.sum() == pytest.approx(sum(planted.values()), rel=0.05)
+
+
+def test_campaign_impact_is_close_to_what_its_cohort_did(spark):
+    data_dir = sample_data("sf0.1")
+    ((cohort_days, last_day),) = sql_rows(
+        data_dir,
+        """SELECT count(*) FILTER (channel = 'ads' AND registered_at::DATE = '2024-02-09'), max(day)
+           FROM (SELECT user_id, ts::DATE AS day FROM feed_actions
+                 UNION SELECT sender_id, ts::DATE FROM messages)
+                 JOIN user_profiles USING (user_id)""",
+    )
+    days = sorted(jobs.campaign_impact(spark, data_dir).where("metric = 'users'").collect())
+    assert days[-1].activity_date == last_day
+    assert days[-1].cumulative_added == pytest.approx(cohort_days, rel=0.25)
+    assert max(abs(day.added) for day in days[28:]) < 0.03 * days[0].added
 
 
 def test_campaign_impact_finds_nothing_before_the_campaign(spark):
