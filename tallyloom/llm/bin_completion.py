@@ -137,7 +137,7 @@ class _Search:
         yield from later
 
     def _dominated(self, filling: Bin, waste: int) -> bool:
-        """Whether an item left out could join the bin, or take the place of some no longer in all."""
+        """Whether an item left out would fit too, or in place of items that total no more."""
         single = several = 0
         for length in filling:
             several |= (several | single) << length

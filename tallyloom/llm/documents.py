@@ -21,9 +21,9 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def free_name(rows: DataFrame) -> str:
-    """A name for a working column that none of the rows' own columns has."""
-    return "_" * (1 + max(map(len, rows.columns)))
+def free_name(*tables: DataFrame) -> str:
+    """A name for a working column that none of the tables' own columns has."""
+    return "_" * (1 + max(len(name) for table in tables for name in table.columns))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -46,7 +46,7 @@ def join_results(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     If the table is measured to be small, no text is shuffled. Otherwise both sides come straight
     from a shuffle, which lets adaptive execution split a heavily repeated row.
     """
-    name = free_name(docs)
+    name = free_name(docs, results)
     packed = broadcast_if_small(results).select(F.struct("*").alias(name))
     joined = docs.join(packed, document_key() == F.col(name)["key"], how)
     added = [column for column in results.columns if column != "key" and how == "left"]

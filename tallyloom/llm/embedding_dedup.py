@@ -67,8 +67,9 @@ def near_duplicates(
             graph = search.refine(points, graph, seed)
             found = store(_all_links(points, graph.rows, search))
             counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-            shares = audited.join(counts, "id", "left").selectExpr("nvl(links, 0) / wanted AS share")
-            if (recall := shares.selectExpr("nvl(avg(share), 1d)").first()[0]) >= target_recall:
+            compared = audited.join(counts, "id", "left")
+            recall = compared.selectExpr("nvl(avg(nvl(links, 0) / wanted), 1d)").first()[0]
+            if recall >= target_recall:
                 break
         else:
             warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=2)
@@ -110,7 +111,8 @@ def _all_links(points: DataFrame, graph: DataFrame, search: Descent) -> DataFram
     )
     if marked.where("is_saturated").isEmpty():
         return found
-    crowds = connected_components(listed.toDF("a", "b")).selectExpr("vertex AS id", "group AS crowd")
+    crowds = connected_components(listed.toDF("a", "b"))
+    crowds = crowds.selectExpr("vertex AS id", "group AS crowd")
     members = store(marked.where("is_saturated").join(crowds, "id"))
     return found.union(_links_of_crowds(members, marked, search.threshold))
 

@@ -53,7 +53,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     return pii.with_spans(load(spark, data_dir, "documents")).select(
         "doc_id",
@@ -121,4 +122,5 @@ def document_languages(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
     docs = load(spark, data_dir, "documents").withColumn("held_out", fold == 0)
     identified = language.identify(docs, language.fit(docs.where("NOT held_out")))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", F.to_json("spans").alias("spans"))
+    spans = F.to_json("spans").alias("spans")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", spans)

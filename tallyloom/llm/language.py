@@ -73,7 +73,8 @@ def fit(docs: DataFrame, min_script_share: float = 0.01) -> LanguageModel:
     A language is written in the scripts that have ``min_script_share`` of its words.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").head(MAX_LANGUAGES + 1)
+    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = by_size.head(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     languages, script_of = [row["lang"] for row in sizes], _script_table()
@@ -83,7 +84,8 @@ def fit(docs: DataFrame, min_script_share: float = 0.01) -> LanguageModel:
         counts = defaultdict(lambda: np.zeros(features, np.int64))
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
-                texts, own = batch["text"].filter(pc.equal(batch["lang"], lang)), counts[lang.as_py()]
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                own = counts[lang.as_py()]
                 for rows in arrays.text_slices(texts):
                     words = _Words(texts[rows], script_of)
                     own[:_SCRIPT_COUNT] += np.bincount(words.scripts, minlength=_SCRIPT_COUNT)

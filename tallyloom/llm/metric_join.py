@@ -2,9 +2,9 @@
 
 A region is a share of the pairs to examine: all those among some sets, or all those between a left
 and a right side. A large region draws pivots and gives each set a home in a pivot's Voronoi cell.
-Each cell is a new region. So is each pair of cells, with copies of just those sets that the triangle
-inequality can't keep away from the other cell. Every similar pair thus lies in exactly one new
-region (Jacox and Samet, 2008; Silva and Reed, 2012).
+Each cell is a new region. So is each pair of cells, with copies of just those sets that the
+triangle inequality can't keep away from the other cell. Every similar pair thus lies in exactly one
+new region (Jacox and Samet, 2008; Silva and Reed, 2012).
 
 Spark repeats this until a region fits in a task, and the task until it is small enough to compare.
 Two things keep a dense crowd of near copies from stalling it:
@@ -42,7 +42,7 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class MetricJoin:
-    """Links sets with a Jaccard similarity of at least ``threshold``. No other field affects that."""
+    """Links sets whose similarity is ``threshold`` or more. The other fields only size the work."""
 
     threshold: Fraction
     pivots: int = 8

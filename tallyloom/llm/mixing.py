@@ -46,9 +46,9 @@ def mix(
     raises ``ValueError``. Each source's quota is met to within half a document.
 
     A row appears once for each ``epoch`` in which it is drawn, with its ``n_tokens``, its source's
-    ``weight`` and a ``position`` from 0 to 1, in whose order any stretch holds the sources by weight.
-    Null is a source like any other, and repeated rows and null ids are separate documents. A row
-    whose ``tokens`` aren't positive is never drawn.
+    ``weight`` and a ``position`` from 0 to 1, in whose order any stretch holds the sources by
+    weight. Null is a source like any other, and repeated rows and null ids are separate documents.
+    A row whose ``tokens`` aren't positive is never drawn.
     """
     if not 0 <= target_entropy <= 1:
         raise ValueError("the target entropy must be from 0 to 1")
@@ -63,7 +63,7 @@ def mix(
     ).where("n_tokens > 0")
     sources = store(counted.groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
 
-    # Sizes that differ and add up to at most n tokens number at most sqrt(2n), whatever the sources.
+    # However many sources share n tokens, they have at most sqrt(2n) different sizes.
     sizes, counts = (c.to_numpy() for c in sources.groupBy("tokens").count().toArrow().columns)
     budget = int(sizes @ counts) if budget is None else budget
     exponent = choose_exponent(sizes, counts, budget, target_entropy, max_epochs)

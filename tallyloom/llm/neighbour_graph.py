@@ -131,7 +131,8 @@ class Descent:
                 wanted &= cosines >= np.maximum(close, ranked[:, -self.max_neighbours])[:, None]
             i, j = np.nonzero(wanted & (is_new[run] | is_new[run, None]))
             found.append((ids[run][i], ids[run][j], cosines[i, j]))
-        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["id", "neighbour", "cosine"])
+        columns = [np.concatenate(parts) for parts in zip(*found)]
+        return pa.record_batch(columns, ["id", "neighbour", "cosine"])
 
     def _merged(self, graph: Stored | None, offers: DataFrame) -> Stored:
         pool = offers.withColumn("is_new", F.lit(True))
@@ -153,7 +154,7 @@ class Descent:
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Non-zero vectors at length 1 in double precision, scaled first so that no square overflows."""
+    """Non-zero vectors at length 1 in double precision, scaled first so no square overflows."""
     matrix = arrays.as_matrix(vectors).astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

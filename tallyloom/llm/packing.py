@@ -50,7 +50,8 @@ def pack(
 
     Full pieces are sequences already. The others are dealt at random into pools of about
     ``pool_size``, whatever their source or length, and each pool is packed by bin completion.
-    Repeated rows are separate pieces. Raises ``ValueError`` for a length not from 1 to ``capacity``.
+    Repeated rows are separate pieces. Raises ``ValueError`` for a length not from 1 to
+    ``capacity``.
     """
     number, length = free_name(pieces), F.col("length")
     numbered = store(pieces.withColumn(number, F.monotonically_increasing_id()))

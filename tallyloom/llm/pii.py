@@ -9,7 +9,7 @@ instances, which count as evidence in the next iteration. What is found so has t
 Positions count code points from 0, and a span's end is exclusive.
 """
 
-from collections.abc import Callable
+import codecs
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +39,8 @@ def with_spans(docs: DataFrame, column: str = "spans", **bootstrap) -> DataFrame
     """Add each row's spans ``(kind, start, end)``, ordered by kind as in ``KINDS``, then by start.
 
     Spans of one kind never overlap, but those of different kinds may. A null or empty text has an
-    empty list. Null ids and repeated rows get their spans like any row, and repeats add no evidence.
-    The options are those of ``discover``.
+    empty list. Null ids and repeated rows get their spans like any row, and repeats add no
+    evidence. The options are those of ``discover``.
     """
     found = store(mentions(docs))
     instances = found.where(F.col("kind") == DISCOVERED)
@@ -57,7 +57,7 @@ def with_spans(docs: DataFrame, column: str = "spans", **bootstrap) -> DataFrame
 
 
 def redact(docs: DataFrame, **bootstrap) -> DataFrame:
-    """The rows with a tag such as ``[EMAIL]`` for each span. Other texts stay exactly as they are."""
+    """The rows with a tag such as ``[EMAIL]`` for each span. Other texts stay as they are."""
     spans = free_name(docs)
     masked = F.when(F.size(spans) > 0, _masked(whole_text(), F.col(spans))).otherwise(F.col("text"))
     return with_spans(docs, spans, **bootstrap).withColumn("text", masked).drop(spans)
@@ -200,7 +200,7 @@ def _masked(text: Column, spans: Column) -> Column:
             since = part["ends"][index]
             gap = F.substring(part["wide"], 4 * since + 1, 4 * (start["at"] - since))
             # The decoder takes one byte order mark off the front, which mustn't be the text's own.
-            plain = F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), gap), "UTF-32")
+            plain = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), gap), "UTF-32")
             return F.concat_ws("", plain, F.concat(F.lit("["), F.upper(start["kind"]), F.lit("]")))
 
         return F.array_join(F.transform(part["starts"], gap_and_tag), "")

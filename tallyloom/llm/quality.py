@@ -34,9 +34,14 @@ _SHAPES[128:] = ord("a")
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of n-grams, the log of its probability in target over that in raw text."""
+    """For each bucket of n-grams, the log of its probability in target over that in raw text.
+
+    Only texts of one length have comparable weights: a slight error per word would otherwise sink
+    any long document. So a text of over ``passage_words`` weighs as its average passage of so many.
+    """
 
     log_ratios: np.ndarray
+    passage_words: int = 32
 
     def log_weight(self) -> Column:
         """The log importance weight of the column ``text``; null if it has no word."""
@@ -48,7 +53,7 @@ class ImportanceModel:
                 ngrams, bounds = _ngrams(texts[rows], len(self.log_ratios))
                 weights[rows] = arrays.row_sums(self.log_ratios.take(ngrams).sum(axis=0), bounds)
                 words[rows] = np.diff(bounds)
-            return pa.array(weights, mask=words == 0)
+            return pa.array(weights / np.maximum(words / self.passage_words, 1), mask=words == 0)
 
         return weigh(whole_text())
 
@@ -95,14 +100,15 @@ def keep_selected(
 
 
 def _draw(docs: DataFrame, model: ImportanceModel, k: int | None, seed: int) -> DataFrame:
-    weighed = store(docs.select(document_key().alias("key"), model.log_weight().alias("log_weight")))
+    log_weight = model.log_weight().alias("log_weight")
+    weighed = store(docs.select(document_key().alias("key"), log_weight))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / 2**52
     drawn = weighed.withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform)))
     if k is None:
         k = weighed.where(F.col("log_weight") >= LEAST_LOG_WEIGHT).count()
 
     # k grows with the corpus, so the k-th key comes from a running count, not from a limit.
-    keys = drawn.dropna(subset="gumbel_key").groupBy(F.negative("gumbel_key").alias("place")).count()
+    keys = drawn.groupBy(F.negative("gumbel_key").alias("place")).count().dropna()
     ranked = fold_ordered(keys, [], ["place"], before={"ahead": total("count")})
     cutoff = ranked.where(F.col("ahead") < k).agg(-F.max("place")).first()[0]
     return drawn.withColumn("selected", (F.col("gumbel_key") >= cutoff).eqNullSafe(True))

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, pruned by segment statistics (Hwang, Han and Ahn, 2012).
 
 Cut two vectors into segments of ``n`` components. Their squared distance is at least the sum over
-the segments of ``n * ((mean - mean')**2 + (deviation - deviation')**2)``, and shorter segments bound
-it more tightly. As ``2 * q.x = |q|**2 + |x|**2 - distance**2``, this caps the inner product. A row
-goes on from coarse to fine segments only while its cap could still beat the query's k-th score.
+the segments of ``n * ((mean - mean')**2 + (deviation - deviation')**2)``, and shorter segments
+bound it more tightly. As ``2 * q.x = |q|**2 + |x|**2 - distance**2``, this caps the inner product.
+A row goes on from coarse to fine segments only while its cap could still beat the query's k-th
+score.
 """
 
 from collections.abc import Sequence
@@ -26,8 +27,8 @@ def quantise(vectors: DataFrame, scale: float = 256) -> DataFrame:
     """Each ``vec_id`` with ``floor(scale * x)`` for each component of its ``embedding``.
 
     A row takes no part if its id is null, if its vector is null or not finite, or if its norm would
-    reach 2**31, beyond which a score needn't fit in 64 bits. Of rows that share an id, that with the
-    greatest vector stands for it.
+    reach 2**31, beyond which a score needn't fit in 64 bits. Of rows that share an id, that with
+    the greatest vector stands for it.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     fits = F.aggregate(scaled, F.lit(0.0), lambda sum_, x: sum_ + x * x) < 2.0**62
@@ -57,7 +58,8 @@ def top_k(
         levels = [segment_statistics(exact, length) for length in segment_lengths]
         candidates = np.arange(len(asked), len(both))
         batches = np.array_split(np.arange(len(asked)), -(-len(asked) // _QUERIES_AT_ONCE))
-        query, row, score = np.hstack([_best(b, candidates, ids, exact, levels, k) for b in batches])
+        found = [_best(batch, candidates, ids, exact, levels, k) for batch in batches]
+        query, row, score = np.hstack(found)
         return pa.table({"query_id": ids[query], "vec_id": ids[row], "score": score})
 
     sides = (

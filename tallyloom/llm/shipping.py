@@ -21,6 +21,6 @@ def ship_library(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     folder = TemporaryFolder(spark, shared_root(spark))
-    name = f"{Path(folder.path).name}.zip"
+    name = f"{folder.name}.zip"
     folder.publish_bytes(name, archive.getvalue())
     spark.sparkContext.addPyFile(folder.uri_of(name))

@@ -4,7 +4,8 @@ The corpus is one stream of ids, in ascending ``doc_id`` order, cut between docu
 Its folder holds two Parquet tables, which Spark commits, so a retried task leaves nothing behind:
 
 - ``shards`` has a row per shard: its grammar (``rules``, their expansion ``lengths`` and the
-  ``symbols`` left, all as little-endian numbers), its documents, and its ``offset`` in its ``part``.
+  ``symbols`` left, all as little-endian numbers), its documents, and its ``offset`` in its
+  ``part``.
 - ``parts`` has the ``part_start`` of each writing task's share of the stream. It is written last.
 """
 
@@ -45,8 +46,9 @@ def write_tokens(
     """Write all documents' ids to a new folder.
 
     A shard is closed once it has ``shard_tokens``, so a very long text stays whole. Symbols take
-    two bytes if the vocabulary and ``max_rules`` allow it. A null or empty text is the end id alone.
-    Null ids come first, and rows that share an id are all written, in the order of their hashes.
+    two bytes if the vocabulary and ``max_rules`` allow it. A null or empty text is the end id
+    alone. Null ids come first, and rows that share an id are all written, in the order of their
+    hashes.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     folder.require_absent("shards", "parts")

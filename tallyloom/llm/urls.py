@@ -19,6 +19,7 @@ from tallyloom.session import tasks_for
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
 _LABELS_PER_TASK = 50_000
+_RULES = "array<struct<rule:string, verdict:string, host:string, path:string>>"
 
 
 def fit(
@@ -48,8 +49,8 @@ def judge(
 
     ``rules`` map ``host/path`` to a verdict. One fits that host and its subdomains where the path
     starts with its own. The longest wins, and of equally long ones that with the longer host.
-    A URL that is null or lacks ``://`` has an empty host and path. Without a model, whatever no rule
-    blocks is allowed. Rows are judged one by one, so repeats stay.
+    A URL that is null or lacks ``://`` has an empty host and path. Without a model, whatever no
+    rule blocks is allowed. Rows are judged one by one, so repeats stay.
     """
     rows = pages.select(F.struct("*").alias("row"), "url")
     if model is None:
@@ -65,7 +66,8 @@ def judge(
 
 
 def _parts() -> dict[str, Column]:
-    host, path = (F.nvl(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", n), F.lit("")) for n in (1, 2))
+    url = F.nvl("url", F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
 
 
@@ -88,6 +90,6 @@ def _fitting_rule(rules: Mapping[str, str]) -> Column:
             raise ValueError(f"{rule!r} must be like host/path, and either {ALLOW} or {BLOCK}")
         values = (rule, rules[rule], f".{host.lower()}", slash + path)
         entries.append(F.struct(*map(F.lit, values)))
-    table = F.array(*entries).cast("array<struct<rule:string,verdict:string,host:string,path:string>>")
+    table = F.array(*entries).cast(_RULES)
     dotted, path = F.concat(F.lit("."), F.col("host")), F.col("path")
     return F.get(F.filter(table, lambda r: dotted.endswith(r.host) & path.startswith(r.path)), 0)
