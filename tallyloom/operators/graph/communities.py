@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.merges import name_groups, relabel, resolve
+from tallyloom.operators.lookup import join_lookup
 from tallyloom.sources.scratch import Stored, store
 
 
@@ -36,7 +37,7 @@ def communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
         if (gain := division.modularity - earlier.modularity) > 0:
             merges.append(merge)
     graph.release()
-    return name_groups(store(resolve(merges)))
+    return name_groups(resolve(merges))
 
 
 class _Division(NamedTuple):
@@ -68,16 +69,12 @@ def _measure(graph: DataFrame) -> _Division:
 def _choices(graph: DataFrame, division: _Division) -> DataFrame:
     """Each community with a neighbour, and the one that it has ``chosen``; null if none gains."""
     others = division.degrees.selectExpr("vertex AS neighbour", "degree AS other_degree")
-    offers = (
-        _both_ways(graph.where("a != b"))
-        .join(division.degrees, "vertex")
-        .join(others, "neighbour")
-        .selectExpr(
-            "vertex",
-            "neighbour",
-            f"links * {division.ends}BD - degree * other_degree AS gain",
-            "xxhash64(least(vertex, neighbour), greatest(vertex, neighbour)) AS tie_break",
-        )
+    edges = join_lookup(_both_ways(graph.where("a != b")), division.degrees, "vertex", "neighbour")
+    offers = join_lookup(edges, others, "neighbour", "vertex").selectExpr(
+        "vertex",
+        "neighbour",
+        f"links * {division.ends}BD - degree * other_degree AS gain",
+        "xxhash64(least(vertex, neighbour), greatest(vertex, neighbour)) AS tie_break",
     )
     best = "max_by(neighbour, struct(gain, tie_break, neighbour)) FILTER (WHERE gain > 0) AS chosen"
     return store(offers.groupBy("vertex").agg(F.expr(best)))

@@ -3,7 +3,8 @@
 In each pass, every task merges the vertices that its own edges connect, and the edges are then
 rewritten between the merged vertices. Merged vertices take the name with the lowest hash. With a
 new hash in each pass, the graph shrinks by a constant factor in expectation, however long its
-chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every
+other pass takes the lowest name itself, which closes a star around its lowest vertex at once.
 """
 
 import math
@@ -38,7 +39,7 @@ def connected_components(
         contracted = Stored(relabel(remaining.rows, merges[-1]).where("a != b").distinct())
         remaining.release()
         remaining = contracted
-    return name_groups(store(resolve(merges)))
+    return name_groups(resolve(merges))
 
 
 def _merge_in_tasks(edges: DataFrame, tasks: int, salt: int) -> DataFrame:
@@ -62,8 +63,7 @@ def _merge_in_tasks(edges: DataFrame, tasks: int, salt: int) -> DataFrame:
         yield pa.record_batch({"vertex": vertices, "group": vertices[root], "hash": hashes[root]})
 
     # Edges are dealt out by both ends, so a hub's edges are spread like any others.
-    dealt = edges.repartition(tasks, "a", "b").selectExpr(
-        "a", "b", f"xxhash64({salt}, a) AS hash_a", f"xxhash64({salt}, b) AS hash_b"
-    )
+    hashes = {f"hash_{v}": F.xxhash64(F.lit(salt), v) if salt % 2 else F.col(v) for v in "ab"}
+    dealt = edges.repartition(tasks, "a", "b").withColumns(hashes)
     found = dealt.mapInArrow(merge, "vertex long, group long, hash long")
     return found.groupBy("vertex").agg(F.min_by("group", "hash").alias("group"))

@@ -10,18 +10,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.lookup import join_lookup
 from tallyloom.operators.skew import salted_join
+from tallyloom.sources.scratch import store
 
 
 def relabel(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges between the groups of their ends, with ``a <= b``."""
-    moved = _follow(_follow(edges, "a", merge), "b", merge)
+    moved = _follow(_follow(edges, "a", merge, spread_by="b"), "b", merge, spread_by="a")
     return moved.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
 def resolve(merges: Sequence[DataFrame]) -> DataFrame:
     """The final group of each vertex of the first table. The small late passes are joined first."""
-    return reduce(lambda later, merge: _follow(merge, "group", later), reversed(merges))
+
+    def follow(later: DataFrame, merge: DataFrame) -> DataFrame:
+        return store(_follow(merge, "group", later, spread_by="vertex"))
+
+    return reduce(follow, reversed(merges))
 
 
 def name_groups(members: DataFrame) -> DataFrame:
@@ -33,7 +39,7 @@ def name_groups(members: DataFrame) -> DataFrame:
     return named.select("vertex", F.col("lowest").alias("group"), "group_size")
 
 
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merge: DataFrame, spread_by: str) -> DataFrame:
     targets = merge.select(F.col("vertex").alias(column), F.col("group").alias("_target"))
-    moved = rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column))
-    return moved.select(*rows.columns)
+    moved = join_lookup(rows, targets, column, spread_by, "left")
+    return moved.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)

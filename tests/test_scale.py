@@ -1,10 +1,15 @@
 """Properties of the plans on which running at scale depends."""
 
+import shutil
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom import catalog
+from tallyloom.models import likes, recommendations
+from tallyloom.operators.baskets import frequent_pairs
+from tallyloom.operators.graph.merges import relabel
 from tallyloom.operators.lookup import BROADCAST_BYTES
 from tallyloom.operators.skew import salted_join
 from tallyloom.plans.bookings.changes import version_history
@@ -12,8 +17,9 @@ from tallyloom.plans.experiments import journeys, outcomes
 from tallyloom.plans.feed import content, habits
 from tallyloom.plans.messenger import conversations
 from tallyloom.session import using_settings
+from tallyloom.sources.keyed_log import KeyedLog
 from tallyloom.sources.scratch import store
-from tests.support import raw_table
+from tests.support import assert_rows, day, raw_table, sample_data
 
 ROWS = 240_000
 
@@ -85,14 +91,52 @@ def funnel(log: DataFrame) -> DataFrame:
 
 def engagement_with_many_posts(log: DataFrame) -> DataFrame:
     posts = log.groupBy("post_id").agg(F.min("ts").alias("published_at"), F.lit("a").alias("topic"))
-    with using_settings(log.sparkSession, {BROADCAST_BYTES: "1000"}):
-        return content.engagement_by_age(log, posts)
+    return content.engagement_by_age(log, posts)
 
 
 def join_back_counts(log: DataFrame) -> DataFrame:
     return salted_join(log.distinct(), log.groupBy("user_id").count(), ["user_id"], "event_id")
 
 
+def like_features(log: DataFrame) -> DataFrame:
+    pairs = log.selectExpr(
+        "user_id",
+        "if(user_id = 1, event_id, event_id % 2) AS post_id",
+        "if(post_id % 2 = 0, NULL, post_id) AS author_id",
+        "string(post_id % 3) AS topic",
+        "date(ts) AS viewed_on",
+        "date(ts) AS liked_on",
+    ).distinct()
+    rates = store(likes.like_rates(pairs, lift=day("2024-02-01")))
+    tables = likes.lift_tables(pairs, rates, raw_table(log.sparkSession, "user_profiles", []))
+    return likes.with_features(pairs, rates, *tables, "lift")
+
+
+def order_lines(log: DataFrame) -> DataFrame:
+    """Every order holds the one staple and one other product."""
+    return log.distinct().selectExpr(
+        "event_id AS order_id",
+        "event_id DIV 4 AS customer_id",
+        "date(ts) AS order_date",
+        "revenue AS amount",
+        "explode(array(0, 1 + event_id DIV 8)) AS product_id",
+    )
+
+
+def recommended(log: DataFrame) -> DataFrame:
+    return recommendations.recommend(order_lines(log), order_lines(log), day("2025-01-01"), k=1)
+
+
+def basket_pairs(log: DataFrame) -> DataFrame:
+    lines = order_lines(log).selectExpr("order_id AS basket", "product_id AS item")
+    return frequent_pairs(lines, 2)
+
+
+def contracted_star(log: DataFrame) -> DataFrame:
+    edges = log.selectExpr("user_id AS a", "event_id AS b").distinct()
+    return relabel(edges, log.selectExpr("user_id AS vertex", "user_id DIV 2 AS group").distinct())
+
+
 def test_a_plain_window_would_overload_one_task(log):
     numbered = F.row_number().over(Window.partitionBy("user_id").orderBy("ts"))
     assert heaviest_task_share(log.withColumn("number", numbered)) > 0.3
@@ -113,10 +157,42 @@ def test_a_plain_window_would_overload_one_task(log):
         funnel,
         engagement_with_many_posts,
         join_back_counts,
+        like_features,
+        recommended,
+        basket_pairs,
+        contracted_star,
     ],
 )
-def test_hot_keys_overload_no_task(log, analysis):
-    assert heaviest_task_share(analysis(log)) < 0.15
+def test_hot_keys_overload_no_task(spark, log, monkeypatch, analysis):
+    # The funnel's steps are left unstored, so that their shuffles show in its final plan.
+    monkeypatch.setattr(outcomes, "store", lambda rows: rows)
+    with using_settings(spark, {BROADCAST_BYTES: "0"}):
+        assert heaviest_task_share(analysis(log)) < 0.15
+
+
+def test_rebuilding_one_day_opens_no_other_days_files(spark, tmp_path):
+    jobs, loaded, one_day = catalog.jobs(), tmp_path / "loaded", day("2024-04-03")
+    jobs["app_log_ingest"](spark, sample_data("sf0.001"), str(loaded))
+    shutil.copy(f"{sample_data('sf0.001')}/user_profiles.parquet", loaded)
+    whole = jobs["app_audience_mart"](spark, str(loaded)).where(F.col("activity_date") == one_day)
+    # The other days' files are deliberately corrupted.
+    for file in loaded.glob("*/data/*/event_date=*/*.parquet"):
+        if str(one_day) not in str(file):
+            file.write_text("not Parquet")
+    rebuilt = jobs["app_audience_mart"](spark, str(loaded), days=[one_day])
+    assert_rows(rebuilt, whole.collect())
+    assert not rebuilt.isEmpty()
+
+
+def test_looking_a_few_keys_up_reads_few_files(spark, tmp_path):
+    rows = spark.range(0, 40 * 2**16, 2**10)
+    stored = KeyedLog(spark, str(tmp_path), rows.schema, "id", DataFrame.distinct, compact_every=2)
+    stored.add(rows)
+    stored.add(rows)
+    found = stored.matching(spark.range(1000, 3000))
+    assert_rows(found, [(1024,), (2048,)])
+    assert len(list(tmp_path.glob("data/write=1-*/*/*.parquet"))) > 30
+    assert len(found.inputFiles()) == 1
 
 
 def test_packed_ids_shuffle_a_fraction_of_a_plain_distinct_count(log):
