@@ -101,7 +101,7 @@ class MetricJoin:
 
     def _join_small(self, members: DataFrame, depth: int) -> DataFrame:
         def join(region: pa.Table) -> pa.Table:
-            return self._join_in_task(region, depth)
+            return self._join_in_task(region.sort_by("vertex"), depth)
 
         return members.groupBy("region").applyInArrow(join, _FOUND)
 
