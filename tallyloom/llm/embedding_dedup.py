@@ -19,6 +19,7 @@ from tallyloom.llm import arrays
 from tallyloom.llm.neighbour_graph import Descent, unit_vectors
 from tallyloom.llm.vectors import in_tiles, is_finite
 from tallyloom.operators.graph.components import connected_components
+from tallyloom.operators.graph.merges import relabel, resolve
 from tallyloom.operators.skew import salted_join
 from tallyloom.sources.scratch import freeing_shuffles, store
 
@@ -65,15 +66,18 @@ def near_duplicates(
         audited = store(_true_links(points, threshold, audit_size))
         for seed in range(max_searches):
             graph = search.refine(points, graph, seed)
-            found = store(_all_links(points, graph.rows, search))
-            counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+            listed = search.links(graph.rows).selectExpr("id AS a", "neighbour AS b")
+            crowds = store(connected_components(listed))
+            saturated = graph.rows.where(search.is_saturated()).select("id")
+            found = store(_all_links(points, listed, saturated, crowds, threshold))
+            counts = store(found.groupBy("id").agg(F.sum("links").alias("links")))
             compared = audited.join(counts, "id", "left")
             recall = compared.selectExpr("nvl(avg(nvl(links, 0) / wanted), 1d)").first()[0]
             if recall >= target_recall:
                 break
         else:
             warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=2)
-        classes = store(_classes(points, found, counts))
+        classes = store(_classes(points, found, counts, crowds))
 
     component = F.coalesce("component_id", "vec_id")
     result = salted_join(rows, classes, ["group", "vector"], "vec_id", "left").select(
@@ -97,24 +101,24 @@ def _true_links(points: DataFrame, threshold: float, audit_size: int) -> DataFra
     return counted.groupBy("id").agg(F.sum("links").alias("wanted"))
 
 
-def _all_links(points: DataFrame, graph: DataFrame, search: Descent) -> DataFrame:
+def _all_links(
+    points: DataFrame, listed: DataFrame, saturated: DataFrame, crowds: DataFrame, threshold: float
+) -> DataFrame:
     """Rows whose ``links`` add up to each ``id``'s, and whose ``partner``s connect as they do."""
-    saturated = graph.select("id", search.is_saturated().alias("is_saturated"))
-    marked = store(points.join(saturated, "id", "left").fillna({"is_saturated": False}))
-    listed = search.links(graph).selectExpr("id", "neighbour AS partner")
-    both_ways = listed.union(listed.select("partner", "id")).distinct()
-    others = marked.where("NOT is_saturated")
+    crowded = saturated.join(crowds.selectExpr("vertex AS id", "group AS crowd"), "id")
+    marked = store(points.join(crowded, "id", "left"))
+    marked = marked.withColumn("is_saturated", F.col("crowd").isNotNull())
+    members, others = marked.where("is_saturated"), marked.where("NOT is_saturated")
     found = (
-        both_ways.join(others, "id", "semi")
+        listed.selectExpr("stack(2, a, b, b, a) AS (id, partner)")
+        .join(others, "id", "semi")
         .join(others.selectExpr("id AS partner", "copies AS links"), "partner")
         .select("id", "links", "partner")
+        .distinct()
     )
-    if marked.where("is_saturated").isEmpty():
+    if members.isEmpty():
         return found
-    crowds = connected_components(listed.toDF("a", "b"))
-    crowds = crowds.selectExpr("vertex AS id", "group AS crowd")
-    members = store(marked.where("is_saturated").join(crowds, "id"))
-    return found.union(_links_of_crowds(members, marked, search.threshold))
+    return found.union(_links_of_crowds(members, marked.drop("crowd"), threshold))
 
 
 def _links_of_crowds(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -159,15 +163,18 @@ def _links_of_crowds(members: DataFrame, points: DataFrame, threshold: float) ->
     return in_tiles(*sides, compare, "id long, links long, partner long", _BLOCK_ROWS)
 
 
-def _classes(points: DataFrame, found: DataFrame, counts: DataFrame) -> DataFrame:
+def _classes(
+    points: DataFrame, found: DataFrame, counts: DataFrame, crowds: DataFrame
+) -> DataFrame:
     """The ``n_links`` and ``component_id`` of each ``group`` and ``vector`` that has a link."""
-    edges = found.where("id != partner").selectExpr("id AS a", "partner AS b")
-    components = connected_components(edges).selectExpr("vertex AS id", "group AS component")
+    # Only links that no list had room for can still join two crowds.
+    bridges = relabel(found.selectExpr("id AS a", "partner AS b"), crowds).where("a != b")
+    components = resolve([crowds, connected_components(bridges)])
     members = store(
         points.join(counts, "id", "left")
         .withColumn("n_links", F.expr("nvl(links, 0) + copies - 1"))
         .where("n_links > 0")
-        .join(components, "id", "left")
+        .join(components.selectExpr("vertex AS id", "group AS component"), "id", "left")
         .withColumn("component", F.nvl("component", "id"))
     )
     names = members.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -99,6 +99,14 @@ def test_duplicates_equal_brute_force_for_pairs_chains_crowds_and_odd_rows(spark
     assert_rows(found.rows, brute_force_duplicates(rows))
 
 
+def test_crowds_that_no_list_joins_are_still_joined(spark):
+    angles = [step * 1e-4 for step in range(-20, 1)] + [0.2 + step * 1e-4 for step in range(21)]
+    rows = [(n, [np.cos(angle), np.sin(angle)], 0) for n, angle in enumerate(angles)]
+    found = near_duplicates(embeddings(spark, rows), neighbours=2, max_neighbours=8)
+    assert {component for _, _, component, _ in brute_force_duplicates(rows)} == {0}
+    assert_rows(found.rows, brute_force_duplicates(rows))
+
+
 def test_neighbours_of_neighbours_find_what_poor_trees_miss(spark):
     random = np.random.default_rng(4)
     vectors = [vector for _ in range(25) for vector in crowd(random, 12, 0.02, dimensions=8)]
