@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,12 @@ from tallyloom.session import using_settings
 from tallyloom.sources.folders import Folder, TemporaryFolder
 from tallyloom.sources.formats import write_table
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_STEP = {
+    # A step's shuffle files go when it ends, rather than at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch for Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,7 +49,8 @@ class Stored:
 
     def __init__(self, rows: DataFrame, partition_by: Sequence[str] = ()):
         self._folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
-        self.rows = write_table(rows, self._folder / "rows", partition_by=partition_by)
+        with using_settings(rows.sparkSession, _LEAN_STEP):
+            self.rows = write_table(rows, self._folder / "rows", partition_by=partition_by)
 
     def release(self) -> None:
         """Free the storage early. ``rows`` must not be used afterwards."""
@@ -62,11 +68,6 @@ def store(rows: DataFrame) -> DataFrame:
     return Stored(rows).rows
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """In this block, each step's shuffle files go when it ends, not at some garbage collection."""
-    return using_settings(spark, {_FREE_SHUFFLES: "true"})
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them. Lost parts are recomputed."""
