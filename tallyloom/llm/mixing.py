@@ -36,7 +36,7 @@ def mix(
     budget: int | None = None,
     target_entropy: float = 0.95,
     max_epochs: float = 4.0,
-    block_tokens: int = 2**18,
+    block_tokens: int = 2**16,
     seed: int = 0,
 ) -> Mixture:
     """Draw ``budget`` tokens, by default as many as there are, from the rows of each ``source``.
