@@ -8,6 +8,7 @@ found too few of their links.
 
 import math
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,13 +91,20 @@ def near_duplicates(
 
 def _true_links(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """By brute force, the links ``wanted`` for each point of a sample that has any."""
-
-    def count(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        links = _linked(asked, rows, threshold) @ rows["copies"].to_numpy()
-        return pa.table({"id": asked["id"], "links": links}).filter(links > 0)
-
-    sample = store(points.orderBy(F.xxhash64("group", "vector")).limit(audit_size))
-    counted = in_tiles(sample, points, count, "id long, links long", _BLOCK_ROWS)
+    sample = points.orderBy(F.xxhash64("group", "vector")).limit(audit_size).toArrow()
+    shared = points.sparkSession.sparkContext.broadcast(sample)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = shared.value
+        links = np.zeros(len(asked), np.int64)
+        for batch in batches:
+            for first in range(0, len(batch), _BLOCK_ROWS):
+                rows = pa.table(batch.slice(first, _BLOCK_ROWS))
+                same_group = asked["group"].to_numpy()[:, None] == rows["group"].to_numpy()
+                links += (_linked(asked, rows, threshold) & same_group) @ rows["copies"].to_numpy()
+        yield pa.record_batch({"id": asked["id"].to_numpy(), "links": links}).filter(links > 0)
+
+    counted = points.mapInArrow(count, "id long, links long")
     return counted.groupBy("id").agg(F.sum("links").alias("wanted"))
 
 

@@ -35,8 +35,8 @@ class Encoder:
     """Gives exactly the tokenizer's ids, and ``end_id`` after each text.
 
     A byte-level tokenizer never merges across the end of a word. So texts are cut there, and only
-    words that this worker doesn't remember go to the tokenizer. The memory takes at most 100 MB.
-    Tokenizers of other kinds get whole texts.
+    words that this worker doesn't remember, by a 64-bit hash, go to the tokenizer. The memory takes
+    about 100 MB. Tokenizers of other kinds get whole texts.
     """
 
     def __init__(self, tokenizer_file: str | None = None, end_id: int = END_ID):
