@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import money_total, ratio
 from tallyloom.operators.intervals import join_within
+from tallyloom.operators.series import span_of
 from tallyloom.plans.experiments.arms import ARMS
 from tallyloom.plans.experiments.assignment import enrolled_units
 from tallyloom.sources.scratch import store
@@ -112,7 +113,9 @@ def _per_unit(
     Each unit adds a row without an event, so that it is there even if it did nothing.
     """
     units = enrolled_units(assignments)
-    events = events.select("event_id", "user_id", "step", "revenue", "ts")
+    first, last = span_of(assignments, "assigned_at")
+    in_some_window = F.col("ts").between(first + F.lit(start), last + F.lit(end))
+    events = events.where(in_some_window).select("event_id", "user_id", "step", "revenue", "ts")
     bin_days = max((end - start).days, 1)
     seen = join_within(events, _windows(units, start, end), "user_id", bin_days)
     return seen.unionByName(units, allowMissingColumns=True).groupBy(*UNIT).agg(*aggregates)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.hashing import fingerprint
@@ -23,8 +23,8 @@ class Personal:
     owner: str
     mentioned: str | None = None
 
-    def people(self) -> dict[str, Column]:
-        return {"owner": F.col(self.owner), "mentioned": F.expr(self.mentioned or "bigint(NULL)")}
+    def people(self) -> dict[str, str]:
+        return {"owner": self.owner} | ({"mentioned": self.mentioned} if self.mentioned else {})
 
 
 PERSONAL = {
@@ -73,9 +73,11 @@ def purge(tables: Mapping[str, VersionedTable], profiles: DataFrame, report_path
 
 def _marked(name: str, rows: DataFrame, erased: DataFrame) -> DataFrame:
     """Add ``erased_owner`` and ``erased_mentioned``: those ids where erased, and else null."""
+    if not PERSONAL[name].mentioned:
+        rows = rows.withColumn("erased_mentioned", F.lit(None).cast("long"))
     for role, person in PERSONAL[name].people().items():
         lookup = erased.selectExpr(f"user_id AS {role}", f"user_id AS erased_{role}")
-        keyed = rows.withColumn(role, person)
+        keyed = rows.withColumn(role, F.col(person))
         rows = join_lookup(keyed, lookup, role, PERSONAL[name].moment, "left")
     return rows
 

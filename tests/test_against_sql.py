@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyloom import catalog
 from tallyloom.operators.lookup import BROADCAST_BYTES
@@ -38,8 +39,27 @@ CASES = [(tables, name) for tables in ("awkward", "sample") for name in SQL]
 CASES += [("empty", name) for name in NOTABLE_WHEN_EMPTY]
 
 
+def assert_lacks(rows: DataFrame, *nodes: str) -> None:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in nodes if node in plan]
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan of every step that a job writes, as its result's plan may be a mere scan."""
+    save = DataFrameWriter.save
+
+    def check_and_save(writer: DataFrameWriter, path: str) -> None:
+        assert_lacks(writer._df, "Cartesian", "NestedLoop", "BatchEvalPython")
+        save(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", check_and_save)
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_data, empty_data):
+def comparisons(request, spark, awkward_data, empty_data, checked_writes):
     """The selected cases, run a few at a time since one small job leaves most cores idle."""
     folders = {"awkward": awkward_data, "sample": sample_data("sf0.01"), "empty": empty_data}
 
@@ -50,8 +70,7 @@ def comparisons(request, spark, awkward_data, empty_data):
             session.conf.set(ROWS_PER_SAMPLE, "2")
             session.conf.set(BROADCAST_BYTES, "0")
         result = JOBS[name](session, folders[tables])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
+        assert_lacks(result, "Cartesian", "NestedLoop", "EvalPython")
         assert_matches_sql(result, folders[tables], SQL[name])
 
     selected = [
