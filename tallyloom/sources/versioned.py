@@ -187,7 +187,7 @@ class VersionedTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self._spark.range(0).select(*nulls).limit(0)
+            return self._spark.range(1).select(*nulls).limit(0)
         schema = T.StructType([*self.schema, T.StructField("write", T.StringType())])
         reader = self._spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*(self._data / f for f in folders)).select(*self.schema.names)
