@@ -4,38 +4,35 @@ Best fit decreasing gives the first incumbent. A depth-first search then fills o
 around the longest item left. It tries only undominated fillings, fullest first, and leaves a branch
 once it has wasted more room than a packing with fewer bins than the incumbent can.
 
+In a large pool, the steps run out long before the search could undo an early choice. So it is then
+applied to a few bins at a time, which gathers their free room until one of them is empty.
+
 Sets of lengths or of sums are held as the bits of an integer.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import zip_longest
 
 import numpy as np
 
 Bin = tuple[int, ...]
 
+# How many bins are drawn for their free room, and as many for their short items, to be refilled.
+_BINS_DRAWN = 12
+_STEPS_PER_REFILLED_ITEM = 3
+
 
 def fill_bins(lengths: Sequence[int], capacity: int, steps_per_item: int) -> list[Bin]:
     """All lengths, from 1 to ``capacity``, in the fewest bins found within the allowed steps.
 
-    The packing is optimal if the search ends sooner, and is never worse than best fit.
+    The packing is optimal if the search ends sooner. If not, refilling gets as many steps again.
+    The result is never worse than best fit.
     """
-    best, fewest = best_fit(lengths, capacity), lower_bound(lengths, capacity)
-    search = _Search(lengths, capacity, steps_per_item * len(lengths), len(best))
-    path: list[Bin] = []
-    levels = [search.next_bins()]
-    while levels and len(best) > fewest and search.steps_left > 0:
-        del path[len(levels) - 1 :]
-        if (filled := next(levels[-1], None)) is None:
-            levels.pop()
-            continue
-        path.append(filled)
-        if search.present:
-            levels.append(search.next_bins())
-        else:
-            best = path.copy()
-            search.must_beat(len(best))
-    return best
+    incumbent, steps = best_fit(lengths, capacity), steps_per_item * len(lengths)
+    search = _Search(lengths, capacity, steps)
+    bins = search.fewer_than(len(incumbent)) or incumbent
+    return bins if search.steps_left > 0 else _refill(bins, capacity, search.fewest, steps)
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
@@ -65,21 +62,58 @@ def lower_bound(lengths: Sequence[int], capacity: int) -> int:
     return -(-int(volume.sum() + unfillable) // capacity)
 
 
+def _refill(bins: list[Bin], capacity: int, fewest: int, steps: int) -> list[Bin]:
+    """Search a few bins' items anew, and keep what saves a bin or spreads free room no further."""
+    bins, random = list(bins), np.random.default_rng(0)
+    loads, sizes = (np.array([measure(items) for items in bins]) for measure in (sum, len))
+
+    def draw(weights: np.ndarray) -> np.ndarray:
+        reach = np.cumsum(weights)
+        return np.searchsorted(reach, random.integers(reach[-1], size=_BINS_DRAWN), "right")
+
+    while steps > 0 and np.count_nonzero(loads) > fewest:
+        chosen = np.union1d(draw(-loads % capacity), draw(sizes**2))
+        lengths = [length for place in chosen for length in bins[place]]
+        allowed = _STEPS_PER_REFILLED_ITEM * len(lengths)
+        steps -= allowed
+        found = _Search(lengths, capacity, allowed).fewer_than(len(chosen) + 1)
+        is_as_tight = sum(sum(items) ** 2 for items in found) >= (loads[chosen] ** 2).sum()
+        if is_as_tight or 0 < len(found) < len(chosen):
+            for place, items in zip_longest(chosen, found, fillvalue=()):
+                bins[place], loads[place], sizes[place] = items, sum(items), len(items)
+    return [items for items in bins if items]
+
+
 class _Search:
     """The items not yet packed, and the room that the bins so far have wasted."""
 
-    def __init__(self, lengths: Sequence[int], capacity: int, steps: int, bins_to_beat: int):
+    def __init__(self, lengths: Sequence[int], capacity: int, steps: int):
         self.capacity, self.steps_left = capacity, steps
         self.counts, self.present = [0] * (capacity + 1), 0
-        self.volume, self.waste = sum(lengths), 0
-        self.must_beat(bins_to_beat)
+        self.volume, self.fewest = sum(lengths), lower_bound(lengths, capacity)
+        self.waste = self.allowed_waste = 0
         for length in lengths:
             self._put_back(length)
 
-    def must_beat(self, bins: int) -> None:
-        self.allowed_waste = (bins - 1) * self.capacity - self.volume
-
-    def next_bins(self) -> Iterator[Bin]:
+    def fewer_than(self, bins: int) -> list[Bin]:
+        """The best packing found with fewer bins than that, or no bins if none is found."""
+        best: list[Bin] = []
+        path: list[Bin] = []
+        levels = [self._next_bins()]
+        while levels and bins > self.fewest and self.steps_left > 0:
+            self.allowed_waste = (bins - 1) * self.capacity - self.volume
+            del path[len(levels) - 1 :]
+            if (filled := next(levels[-1], None)) is None:
+                levels.pop()
+                continue
+            path.append(filled)
+            if self.present:
+                levels.append(self._next_bins())
+            else:
+                best, bins = path.copy(), len(path)
+        return best
+
+    def _next_bins(self) -> Iterator[Bin]:
         """Each way to fill the next bin. Its items count as packed until the next is asked for."""
         longest = self.present.bit_length() - 1
         self._take(longest)

@@ -65,6 +65,24 @@ def test_the_search_wins_where_best_fit_loses():
     assert wins > 5
 
 
+@given(st.lists(st.integers(1, 50), max_size=120), st.integers(0, 12))
+@settings(max_examples=200, deadline=None)
+def test_an_unfinished_search_loses_no_item_and_no_bin(lengths, steps_per_item):
+    bins = fill_bins(lengths, 50, steps_per_item)
+    assert sorted(length for filled in bins for length in filled) == sorted(lengths)
+    assert all(0 < sum(filled) <= 50 for filled in bins)
+    assert len(bins) <= len(best_fit(lengths, 50))
+
+
+def test_a_pool_too_large_to_search_whole_closes_half_the_gap_of_best_fit():
+    random = Random(5)
+    lengths = [random.randint(200, 520) for _ in range(3000)]
+    bins = fill_bins(lengths, 1024, steps_per_item=8)
+    assert sorted(length for filled in bins for length in filled) == sorted(lengths)
+    assert max(map(sum, bins)) <= 1024
+    assert 2 * len(bins) <= len(best_fit(lengths, 1024)) + lower_bound(lengths, 1024)
+
+
 def test_odd_documents_are_cut_and_packed_whole(spark, as_if_large):
     exact = [(20 + n, " a" * n) for n in (62, 63, 64, 127)]
     rows = odd_documents() + exact + [(9, "Equal rows.")] * 90
