@@ -59,8 +59,9 @@ class ImportanceModel:
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that have a label with ``quality`` 1, for use as the target."""
-    good = labels.where("quality = 1").select("doc_id")
+    """The target: documents that some label gives ``quality`` 1, and no label gives ``toxic`` 1."""
+    is_good = F.expr("count_if(quality = 1) > 0 AND count_if(toxic = 1) = 0").alias("is_good")
+    good = labels.groupBy("doc_id").agg(is_good).where("is_good").select("doc_id")
     return docs.join(broadcast_if_small(good), "doc_id", "semi")
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm import quality
-from tallyloom.llm.tables import load
+from tallyloom.llm.tables import SCHEMAS, load
 from tests.llm.corpus import CLASHING, documents, odd_documents, prose
 from tests.support import assert_rows, frame, sample_data
 
@@ -19,6 +19,13 @@ def test_held_out_good_documents_stay_and_junk_goes(spark):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_a_document_that_any_label_calls_toxic_is_no_target(spark):
+    docs = documents(spark, [(n, "Some text.") for n in range(6)])
+    labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 1, 0), (3, None, 1), (4, 0, 0)]
+    target = quality.labelled_good(docs, frame(spark, SCHEMAS["labels"], labels))
+    assert_rows(target.select("doc_id"), [(0,), (1,)])
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     random = Random(17)
     docs = documents(spark, [(n, prose(random, random.choice([3, 300, 9000]))) for n in range(90)])
@@ -42,7 +49,7 @@ def test_the_sample_is_the_top_k_of_weights_with_gumbel_noise(spark, finely_slic
 
 def test_without_a_target_every_row_with_a_word_stays(spark, as_if_large):
     docs = documents(spark, odd_documents())
-    labels = frame(spark, "doc_id long, quality int", [(4, None), (None, 1), (6, 0)])
+    labels = frame(spark, SCHEMAS["labels"], [(4, None, None), (None, 1, 0), (6, 0, 0)])
     kept = quality.keep_selected(docs, quality.fit(quality.labelled_good(docs, labels), docs))
     assert_rows(kept, [(*row, *CLASHING) for row in odd_documents() if (row[1] or "").strip()])
 
