@@ -1,15 +1,17 @@
 """Finding and masking personal data, with Spark's own functions only.
 
-Strict patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These are the
-seeds of a bootstrap (Riloff and Jones, 1999; Agichtein and Gravano, 2000). Every string that looks
-like an identifier is an instance, and the words around it are its patterns. A pattern is as
-trustworthy as its distinct instances are on average, and a trusted pattern vouches for its other
-instances, which count as evidence in the next iteration. What is found so has the kind ``id``.
+Strict patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These, and the
+values of fields such as ``passport no:``, are the seeds of a bootstrap (Riloff and Jones, 1999;
+Agichtein and Gravano, 2000). Every string that looks like an identifier is an instance, and the
+words around it are its patterns. A pattern is as trustworthy as its distinct instances are on
+average, and a trusted pattern vouches for its other instances, which count as evidence in the next
+iteration. Whatever no strict pattern found has the kind ``id``.
 
 Positions count code points from 0, and a span's end is exclusive.
 """
 
 import codecs
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ BASE_PATTERNS = {
 }
 DISCOVERED = "id"
 KINDS = [*BASE_PATTERNS, DISCOVERED]
+# Names of fields, in forms and settings, whose values identify a person or let one act as them.
+SEED_FIELDS = (
+    "password|passwd|secret|token|(?:api|access|secret)[ _-]?key",
+    "ssn|iban|passport",
+    "(?:account|customer|patient|passport|social security|tax)[ _-]?(?:no|number|id)",
+)
 
 # Six or more characters with a digit among them. An IP address is one of these too.
 _CODE = r"(?<![\w./-])(?=[A-Za-z_./-]*+[0-9])[\w./-]{5,}[A-Za-z0-9]"
@@ -99,13 +107,16 @@ def mentions(docs: DataFrame) -> DataFrame:
 def discover(
     instances: DataFrame,
     seeds: DataFrame | None = None,
+    seed_fields: Sequence[str] = SEED_FIELDS,
     iterations: int = 3,
     min_confidence: float = 0.7,
     min_support: int = 3,
 ) -> DataFrame:
     """Each ``value`` that is personal data though no base pattern says so, with its ``confidence``.
 
-    ``seeds`` may list further values known to be personal. A pattern is trusted once it has
+    ``seeds`` may list further values known to be personal. A value is also a seed if at least
+    ``min_confidence`` of its distinct contexts name it with one of ``seed_fields``, so a common
+    number isn't masked everywhere for having once been a password. A pattern is trusted once it has
     ``min_confidence`` and ``min_support`` known instances. A value that has a base pattern's form
     but fails its check counts against its patterns and is never accepted.
     """
@@ -113,9 +124,10 @@ def discover(
     form = F.coalesce(*(F.when(value.rlike(f"^{p}$"), kind) for kind, p in BASE_PATTERNS.items()))
     graph = instances.select(value, F.explode(_patterns()).alias("pattern")).distinct()
     graph = store(graph.withColumn("is_valid", _is_valid(form, value)))
-    certain = instances.where(_is_valid(form, value)).select(value)
-    certain = certain.union(seeds.select(value)) if seeds is not None else certain
-    known = store(certain.distinct().withColumn("confidence", F.lit(1.0)))
+    is_seed = F.coalesce(_is_valid(form, value), F.col("named_share") >= min_confidence)
+    certain = _named_shares(instances, seed_fields).where(is_seed).select(value)
+    certain = certain.union(seeds.select(value)).distinct() if seeds is not None else certain
+    known = store(certain.withColumn("confidence", F.lit(1.0)))
 
     for _ in range(iterations):
         # One unknown instance more keeps a rare pattern from looking certain.
@@ -135,6 +147,14 @@ def discover(
     return known.where(~_is_valid(form, value).eqNullSafe(True))
 
 
+def _named_shares(instances: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each ``value``'s share of distinct contexts that end like ``field:`` or ``"field" = "``."""
+    names = "|".join(fields) or "(?!)"
+    is_named = F.col("before").rlike(rf"""(?i)(?<![a-z])(?:{names})[."']? *[:=#] *["']?\z""")
+    contexts = instances.select("value", F.xxhash64("before"), is_named.cast("int").alias("named"))
+    return contexts.distinct().groupBy("value").agg(F.avg("named").alias("named_share"))
+
+
 def _patterns() -> Column:
     """One and two words on each side of a mention, and one on both."""
     before, after = (F.regexp_replace(F.lower(side), r"\s+", " ") for side in ("before", "after"))

@@ -69,6 +69,21 @@ def test_further_seeds_teach_new_contexts_but_repeats_do_not(spark):
     assert discovered(spark, texts, seeds=seeds) == {f"ZX-{n:04}" for n in range(8)}
 
 
+def test_named_fields_are_seeds_whose_contexts_find_unnamed_values(spark):
+    named = [f"PX{n:06}" for n in range(9)]
+    texts = [f"Passport no.: {value} (expired)" for value in named]
+    texts += ["He showed QY777123 (expired)", '{"api_key": "k3y-for-tests"}', "Model: TZ-4000"]
+    assert discovered(spark, texts, iterations=0) == {*named, "k3y-for-tests"}
+    assert discovered(spark, texts) == {*named, "k3y-for-tests", "QY777123"}
+    assert discovered(spark, texts, seed_fields=[]) == set()
+
+
+def test_a_common_number_or_a_word_like_a_field_makes_no_seed(spark):
+    texts = ["password: 100000"] * 20 + ["A town of 100000 people.", "It cost 100000 in all."]
+    texts += ["It may betoken: AB-12345", "The token 2024-01-01 is a date.", "ssn:\n2024-02-02"]
+    assert discovered(spark, texts) == set()
+
+
 def test_masking_changes_only_spans_and_keeps_odd_rows(spark, as_if_large):
     marked = {
         "\ufeff\U0001f642 a@b.cd,\ufeff 10.0.0.1 é": "\ufeff\U0001f642 [EMAIL],\ufeff [IP] é",
