@@ -1,9 +1,9 @@
 """Classes of near-duplicate embeddings, from the links of a neighbour graph.
 
 Equal vectors become one point, and NN-descent finds the points' links. A point whose list stays
-saturated has more links than any list holds. These are counted exactly, in tiles, without being
-listed. Last, a sample of points is compared with all others, and the search goes on if it has
-found too few of their links.
+saturated has more links than any list holds. These are counted exactly, without being listed: by a
+sum within the core of a crowd, and in tiles elsewhere. Last, a sample of points is compared with
+all others, and the search goes on if it has found too few of their links.
 """
 
 import math
@@ -21,11 +21,14 @@ from tallyloom.llm.neighbour_graph import Descent, unit_vectors
 from tallyloom.llm.vectors import in_tiles, is_finite
 from tallyloom.operators.graph.components import connected_components
 from tallyloom.operators.graph.merges import relabel, resolve
+from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.skew import salted_join
 from tallyloom.sources.scratch import store
 
 # A tile's cosines are held at once.
 _BLOCK_ROWS = 1024
+# A crowd's centre is the mean of so many members. It decides how much is compared, not what links.
+_CENTRE_SAMPLE = 64
 _ROUNDING = 1e-6
 
 
@@ -131,15 +134,11 @@ def _all_links(
 def _links_of_crowds(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
     """All links of the saturated points, which come in connected crowds.
 
-    Angles obey the triangle inequality. So a crowd that lies within some angle of one member has
+    Angles obey the triangle inequality. So a crowd that lies within some angle of its centre has
     links only within that angle plus the threshold's, and only those points are compared with it.
+    Its core, within half the threshold's angle of the centre, is all linked without comparing.
     """
 
-    @F.arrow_udf("double")
-    def angle(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        units = unit_vectors(pa.concat_arrays([vectors, centres.cast(vectors.type)]))
-        return pa.array(np.arccos(np.multiply(*np.split(units, 2)).sum(axis=1).clip(-1, 1)))
-
     def nearby(centres: pa.Table, rows: pa.Table) -> pa.Table:
         reach = (centres["radius"].to_numpy() + math.acos(threshold) + _ROUNDING).clip(0, math.pi)
         i, j = np.nonzero(_cosines(centres, rows) >= np.cos(reach)[:, None] - _ROUNDING)
@@ -155,19 +154,49 @@ def _links_of_crowds(members: DataFrame, points: DataFrame, threshold: float) ->
         found = pa.table({"id": ids, "links": links, "partner": ids[roots]})
         return found.filter((links > 0) | (ids != ids[roots]))
 
-    centres = members.groupBy("crowd").agg(F.min_by("vector", "id").alias("centre"))
-    balls = store(
-        salted_join(members, centres, ["crowd"], "id")
-        .withColumn("angle", angle("vector", "centre"))
-        .groupBy(F.col("crowd").alias("id"), "group", F.col("centre").alias("vector"))
-        .agg(F.max("angle").alias("radius"))
-    )
-    near = in_tiles(balls, points, nearby, "crowd long, id long", _BLOCK_ROWS).join(points, "id")
-    sides = (
-        side.selectExpr("crowd AS group", "id", "vector", "copies", "is_saturated")
-        for side in (members, store(near))
-    )
-    return in_tiles(*sides, compare, "id long, links long, partner long", _BLOCK_ROWS)
+    centres = store(_centres(members))
+    placed = store(_with_angles(members, centres))
+    placed = placed.withColumn("in_core", F.col("angle") <= math.acos(threshold) / 2 - _ROUNDING)
+    core = placed.where("in_core").select("crowd", "id", "copies")
+    radii = placed.groupBy("crowd", "group").agg(F.max("angle").alias("radius"))
+    balls = radii.join(centres, "crowd").withColumnsRenamed({"crowd": "id", "centre": "vector"})
+    near = in_tiles(store(balls), points, nearby, "crowd long, id long", _BLOCK_ROWS)
+    near = store(near.join(points, "id"))
+
+    # The members outside a core meet all nearby points, and those inside only the points outside.
+    beyond_core = near.join(core, ["crowd", "id"], "anti").withColumn("in_core", F.lit(True))
+    met = near.withColumn("in_core", F.lit(False)).unionByName(beyond_core)
+    meeting = F.struct("crowd", "in_core").alias("group")
+    sides = (s.select(meeting, "id", "vector", "copies", "is_saturated") for s in (placed, met))
+    compared = in_tiles(*sides, compare, "id long, links long, partner long", _BLOCK_ROWS)
+    return compared.union(_link_all(core))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    def mean_direction(sample: pa.Table) -> pa.Table:
+        units = unit_vectors(sample["vector"]).astype(np.float32)
+        centre = total if (total := units.sum(axis=0)).any() else units[0]
+        return pa.table({"crowd": sample["crowd"][:1], "centre": [centre]})
+
+    sample = top_per_group(members, ["crowd"], [F.xxhash64("id")], _CENTRE_SAMPLE)
+    return sample.groupBy("crowd").applyInArrow(mean_direction, "crowd long, centre array<float>")
+
+
+def _with_angles(members: DataFrame, centres: DataFrame) -> DataFrame:
+    @F.arrow_udf("double")
+    def angle(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        both = pa.concat_arrays([side.cast(pa.list_(pa.float64())) for side in (vectors, centres)])
+        cosines = np.multiply(*np.split(unit_vectors(both), 2)).sum(axis=1)
+        return pa.array(np.arccos(cosines.clip(-1, 1)))
+
+    centred = salted_join(members, centres, ["crowd"], "id")
+    return centred.withColumn("angle", angle("vector", "centre")).drop("centre")
+
+
+def _link_all(core: DataFrame) -> DataFrame:
+    totals = core.groupBy("crowd").agg(F.sum("copies").alias("total"), F.min("id").alias("partner"))
+    linked = salted_join(core, totals, ["crowd"], "id")
+    return linked.selectExpr("id", "total - copies AS links", "partner")
 
 
 def _classes(

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import search
+from tallyloom.llm import embedding_dedup, search
 from tallyloom.llm.embedding_dedup import near_duplicates
 from tallyloom.llm.neighbour_graph import Descent
+from tallyloom.llm.vectors import in_tiles
 from tests.llm.corpus import brute_force_classes
 from tests.support import assert_rows, frame
 
@@ -107,6 +108,24 @@ def test_crowds_that_no_list_joins_are_still_joined(spark):
     assert_rows(found.rows, brute_force_duplicates(rows))
 
 
+def test_the_core_of_a_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    pairs = []
+
+    def counting_pairs(queries, rows, *options):
+        sizes = [dict(side.groupBy("group").count().collect()) for side in (queries, rows)]
+        pairs.extend(size * sizes[1].get(group, 0) for group, size in sizes[0].items())
+        return in_tiles(queries, rows, *options)
+
+    monkeypatch.setattr(embedding_dedup, "in_tiles", counting_pairs)
+    random = np.random.default_rng(6)
+    noise = np.append(np.full(600, 0.05), np.linspace(0.08, 0.3, 20))
+    vectors = (1 + noise[:, None] * random.standard_normal((len(noise), 24))).tolist()
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors + vectors[590:610])]
+    found = near_duplicates(embeddings(spark, rows))
+    assert_rows(found.rows, brute_force_duplicates(rows))
+    assert 0 < sum(pairs) < 0.1 * len(vectors) ** 2
+
+
 def test_neighbours_of_neighbours_find_what_poor_trees_miss(spark):
     random = np.random.default_rng(4)
     vectors = [vector for _ in range(25) for vector in crowd(random, 12, 0.02, dimensions=8)]
