@@ -23,10 +23,9 @@ from tallyloom.sources.scratch import job_folder
 
 
 def quality_sample(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    """Each document's resemblance to those labelled as good, and whether it is drawn."""
+    """Each document's resemblance to those labelled good and not toxic, and if it is drawn."""
     docs = load(spark, data_dir, "documents")
-    target = quality.labelled_good(docs, load(spark, data_dir, "labels"))
-    return quality.resample(docs, quality.fit(target, docs), k)
+    return quality.resample(docs, quality.fit_to_labels(docs, load(spark, data_dir, "labels")), k)
 
 
 def url_verdicts(

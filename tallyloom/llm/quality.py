@@ -6,9 +6,11 @@ taking the top k draws k documents in proportion to them, without replacement.
 
 The n-grams are single words and pairs of words, and the same of the words' shapes. A shape tells a
 word's case, its final mark and whether it repeats the word before, which hashed words alone blur.
+
+Examples of unwanted text, such as abuse, sharpen the raw model: it becomes an even mixture of itself
+and of itself with their telltale words mixed in.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm import arrays
+from tallyloom.llm import arrays, stems
+from tallyloom.llm.counting import bucket_totals
 from tallyloom.llm.documents import document_key, join_results, whole_text
 from tallyloom.operators.lookup import broadcast_if_small
 from tallyloom.operators.ordered import fold_ordered, total
@@ -38,10 +41,12 @@ class ImportanceModel:
 
     Only texts of one length have comparable weights: a slight error per word would otherwise sink
     any long document. So a text of over ``passage_words`` weighs as its average passage of so many.
+    The words that ``unwanted`` knows are not averaged, and count in full.
     """
 
     log_ratios: np.ndarray
     passage_words: int = 32
+    unwanted: stems.StemModel | None = None
 
     def log_weight(self) -> Column:
         """The log importance weight of the column ``text``; null if it has no word."""
@@ -50,13 +55,20 @@ class ImportanceModel:
         def weigh(texts: pa.Array) -> pa.Array:
             weights, words = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
             for rows in arrays.text_slices(texts):
-                ngrams, bounds = _ngrams(texts[rows], len(self.log_ratios))
-                weights[rows] = arrays.row_sums(self.log_ratios.take(ngrams).sum(axis=0), bounds)
-                words[rows] = np.diff(bounds)
-            return pa.array(weights / np.maximum(words / self.passage_words, 1), mask=words == 0)
+                weights[rows], words[rows] = self._weights_and_words(texts[rows])
+            return pa.array(weights, mask=words == 0)
 
         return weigh(whole_text())
 
+    def _weights_and_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ngrams, bounds = _ngrams(texts, len(self.log_ratios))
+        words = np.diff(bounds)
+        weights = arrays.row_sums(self.log_ratios.take(ngrams).sum(axis=0), bounds)
+        weights /= np.maximum(words / self.passage_words, 1)
+        if self.unwanted:
+            weights -= np.logaddexp(0, self.unwanted.log_ratio(texts)) - np.log(2)
+        return weights, words
+
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The target: documents that some label gives ``quality`` 1, and no label gives ``toxic`` 1."""
@@ -65,17 +77,35 @@ def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(good), "doc_id", "semi")
 
 
+def labelled_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that some label gives ``toxic`` 1."""
+    toxic = labels.where("toxic = 1").select("doc_id").distinct()
+    return docs.join(broadcast_if_small(toxic), "doc_id", "semi")
+
+
+def fit_to_labels(docs: DataFrame, labels: DataFrame) -> ImportanceModel:
+    """The model that favours documents like the good ones and shuns those like the toxic ones."""
+    return fit(labelled_good(docs, labels), docs, unwanted=labelled_toxic(docs, labels))
+
+
 def fit(
-    target: DataFrame, raw: DataFrame, buckets: int = 10_000, smoothing: float = 20.0
+    target: DataFrame,
+    raw: DataFrame,
+    buckets: int = 10_000,
+    smoothing: float = 20.0,
+    unwanted: DataFrame | None = None,
 ) -> ImportanceModel:
-    """Both models, from every ``text`` of both tables.
+    """Both models, from every ``text`` of the tables.
 
     Each target bucket gets ``smoothing`` extra counts, and each raw one the same share. Without any
-    target text, all weights are equal.
+    target text, all weights are equal. Examples in ``unwanted`` that share no telltale word, or
+    have no word at all, change nothing.
     """
     in_target, in_raw = _count(target, buckets), _count(raw, buckets)
     expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
-    return ImportanceModel(np.log((in_target + smoothing) / (expected + smoothing)))
+    log_ratios = np.log((in_target + smoothing) / (expected + smoothing))
+    shunned = None if unwanted is None else stems.fit(unwanted, target)
+    return ImportanceModel(log_ratios, unwanted=shunned)
 
 
 def resample(
@@ -116,17 +146,7 @@ def _draw(docs: DataFrame, model: ImportanceModel, k: int | None, seed: int) ->
 
 
 def _count(docs: DataFrame, buckets: int) -> np.ndarray:
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for rows in arrays.text_slices(batch["text"]):
-                ngrams, _ = _ngrams(batch["text"][rows], buckets)
-                counts += np.bincount(ngrams.ravel(), minlength=buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    found = docs.select(whole_text().alias("text")).mapInArrow(count_in_task, "bucket long, n long")
-    totals = found.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), minlength=buckets)
+    return bucket_totals(docs, buckets, lambda texts: _ngrams(texts, buckets)[0])
 
 
 def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,38 @@ def test_held_out_good_documents_stay_and_junk_goes(spark):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark):
+    docs, labels = (load(spark, sample_data("sf0.1"), name) for name in ("documents", "labels"))
+    drawn = quality.resample(docs, quality.fit_to_labels(docs, labels.where("doc_id % 4 != 1")))
+    held_out = drawn.join(labels.where("doc_id % 4 = 1"), "doc_id").groupBy("quality", "toxic")
+    kept = {row[:2]: row[2] for row in held_out.agg(F.avg(F.col("selected").cast("int"))).collect()}
+    assert kept[1, 0] > 0.995 and kept[1, 1] < 0.3 and kept[0, 0] < 0.05
+
+
+def test_unwanted_stems_are_known_with_new_endings_among_odd_rows(spark, as_if_large):
+    random = Random(18)
+
+    # The insults are made up for the test.
+    def abusive(words: int, insult: str) -> str:
+        return " ".join(f"{prose(random, 40)} {insult}" for _ in range(words // 40))
+
+    clean = [(n, prose(random, 200)) for n in range(100, 300)]
+    examples = [(n, abusive(120, f"grobz{random.choice('aeiou')}")) for n in range(300, 340)]
+    unseen = [(400, abusive(120, "Grobzling!")), (401, abusive(40_000, "grobzy"))]
+    docs = documents(spark, clean + examples + unseen + odd_documents())
+    labels = [(n, 1, 0) for n in range(100, 250)] + [(n, 1, 1) for n in (1, 2, 3, *range(300, 340))]
+    model = quality.fit_to_labels(docs, frame(spark, SCHEMAS["labels"], labels + [(None, 1, 1)]))
+    kept = {row.doc_id for row in quality.keep_selected(docs, model).select("doc_id").collect()}
+    assert kept >= {4, 6, 7, *range(100, 300)} and not kept & {1, 2, 3, *range(300, 402)}
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "12 34"], ["again " * 5000]])
+def test_wordless_or_lone_unwanted_examples_change_nothing(spark, texts):
+    docs = documents(spark, [(n, prose(Random(n), 2000)) for n in range(20)])
+    unwanted = documents(spark, list(enumerate(texts)))
+    assert quality.fit(docs, docs, unwanted=unwanted).unwanted is None
+
+
 def test_a_document_that_any_label_calls_toxic_is_no_target(spark):
     docs = documents(spark, [(n, "Some text.") for n in range(6)])
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 1, 0), (3, None, 1), (4, 0, 0)]
