@@ -16,9 +16,8 @@ from tallyloom.sources.scratch import job_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents unlike those labelled as good, and those that are null or have no word."""
-    target = quality.labelled_good(docs, load(spark, sf_dir, "labels"))
-    return quality.keep_selected(docs, quality.fit(target, docs))
+    """Drop documents that are unlike the good ones, like the toxic ones, null or without a word."""
+    return quality.keep_selected(docs, quality.fit_to_labels(docs, load(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
