@@ -7,8 +7,8 @@ taking the top k draws k documents in proportion to them, without replacement.
 The n-grams are single words and pairs of words, and the same of the words' shapes. A shape tells a
 word's case, its final mark and whether it repeats the word before, which hashed words alone blur.
 
-Examples of unwanted text, such as abuse, sharpen the raw model: it becomes an even mixture of itself
-and of itself with their telltale words mixed in.
+Examples of unwanted text, such as abuse, sharpen the raw model: it becomes an even mixture of text
+with and without their telltale words.
 """
 
 from dataclasses import dataclass
