@@ -1,5 +1,6 @@
 """First looks at a table: column profiles, distributions, histograms and cross-tabulations."""
 
+import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio, sum_or_zero
 from tallyloom.operators.quantiles import quantile, rank_values
+from tallyloom.session import shuffle_partitions, using_settings
+from tallyloom.sources.scratch import store
+
+# A task of a profile keeps about 100 bytes for each different value, and every cell may be one.
+_CELLS_PER_TASK = 2**21
+# A partition with more than this many tasks' cells is worth a shuffle to spread it out.
+_MAX_OVERLOAD = 4
 
 
 def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -18,12 +26,39 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column, the exact numbers of rows, nulls and distinct values, in one scan.
+    """Per column, the exact numbers of rows, nulls and distinct values, computed now and stored.
+
+    The rows are counted first, so that a larger table gets more tasks rather than larger ones,
+    both before and after the shuffle. The values are then read in one scan.
+    """
+    spark = rows.sparkSession
+    types = {name: dict(rows.dtypes)[name] for name in columns or rows.columns}
+    tasks = max(math.ceil(rows.count() * len(types) / _CELLS_PER_TASK), shuffle_partitions(spark))
+    # Unlike a repartition by value, settings let each task merge its repeats before the shuffle.
+    sized = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        # Partitions are joined by their compressed size, about a tenth of what they take in memory.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    with using_settings(spark, sized):
+        # Some inputs can't be read in smaller parts, such as a file of one huge row group.
+        if _largest_partition(rows) * len(types) > _MAX_OVERLOAD * _CELLS_PER_TASK:
+            rows = rows.repartition(tasks)
+        return store(_count_values(rows, types))
+
+
+def _largest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+
+
+def _count_values(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The profile of the columns that ``types`` names.
 
     The columns are stacked with one slot for each type, so values are compared as they are and
     the shuffled rows stay narrow however wide the table is.
     """
-    types = {name: dict(rows.dtypes)[name] for name in columns or rows.columns}
     slots = list(dict.fromkeys(types.values()))
     cells = [
         cell

@@ -89,6 +89,18 @@ def test_conform_fills_only_missing_text(spark):
     assert_rows(conformed, [("7", 7, True), ("x", None, False), (None, 0, True)])
 
 
+def test_a_profile_stays_exact_when_its_rows_are_spread_out(spark, monkeypatch, keyed_rows):
+    monkeypatch.setattr(describe, "_CELLS_PER_TASK", 100)
+    records = keyed_rows * 2 + [("", None, 0), ("HOT", None, 0), (None, None, None)]
+    rows = frame(spark, "key string, place int, value int", records).coalesce(1)
+    expected = [
+        (name, len(cells), cells.count(None), len(set(cells) - {None}))
+        for name, cells in zip(rows.columns, zip(*records))
+    ]
+    assert_rows(describe.profile(rows), expected)
+    assert_rows(describe.profile(rows, ["key"]), expected[:1])
+
+
 def test_histogram_bins_include_their_lower_edge(spark):
     values = [-1e300, -0.3, 0.0, 0.1, 0.29, 0.3, 1e300, None]
     rows = frame(spark, "x double", [(x,) for x in values])

@@ -1,14 +1,19 @@
 """Properties of the plans on which running at scale depends."""
 
+import json
 import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom import catalog
 from tallyloom.models import likes, recommendations
 from tallyloom.operators.baskets import frequent_pairs
+from tallyloom.operators.describe import profile
 from tallyloom.operators.graph.merges import relabel
 from tallyloom.operators.lookup import BROADCAST_BYTES
 from tallyloom.operators.skew import salted_join
@@ -65,6 +70,28 @@ def heaviest_task_share(result: DataFrame) -> float:
     return max(map(max, sizes)) / max(map(sum, sizes))
 
 
+@contextmanager
+def task_memory(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """A list that, after the block, has the peak bytes of each of its tasks, from an event log."""
+    context, jvm, peaks = spark._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    writer.start()
+    context.addSparkListener(writer)
+    try:
+        yield peaks
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(writer)
+        writer.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    peaks += (task["Peak Execution Memory"] for task in tasks)
+
+
 def booking_history(log: DataFrame) -> DataFrame:
     changes = log.selectExpr(
         "event_id AS change_id",
@@ -195,6 +222,25 @@ def test_looking_a_few_keys_up_reads_few_files(spark, tmp_path):
     assert len(found.inputFiles()) == 1
 
 
+@pytest.mark.parametrize("row_group_bytes", [2**20, 2**30])
+def test_profiling_more_rows_takes_no_larger_tasks(spark, tmp_path_factory, row_group_bytes):
+    columns = {f"c{number}": F.xxhash64("id", F.lit(number)) for number in range(8)}
+
+    def peak(size: int) -> int:
+        folder = tmp_path_factory.mktemp("profile")
+        rows = spark.range(size, numPartitions=1).withColumns(columns).drop("id")
+        rows.write.option("parquet.block.size", row_group_bytes).parquet(f"{folder}/rows")
+        with task_memory(spark, folder) as peaks:
+            counts = profile(spark.read.parquet(f"{folder}/rows"))
+            assert_rows(counts, [(name, size, 0, size) for name in columns])
+        return max(peaks)
+
+    one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.minPartitionNum": "1"}
+    with using_settings(spark, one_task):
+        assert peak(1_200_000) < 1.5 * peak(240_000)
+        assert {name: spark.conf.get(name) for name in one_task} == one_task
+
+
 def test_packed_ids_shuffle_a_fraction_of_a_plain_distinct_count(log):
     plain = log.groupBy(F.to_date("ts")).agg(*map(F.count_distinct, ["message_id", "sender_id"]))
     assert 4 * max(map(sum, shuffles(conversations.activity(log)))) < max(map(sum, shuffles(plain)))
