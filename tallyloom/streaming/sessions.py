@@ -1,6 +1,7 @@
 """Live user sessions across the feed and the messenger."""
 
-from datetime import timedelta
+from contextlib import nullcontext
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.functions.periods import at_most_apart, day_of, floor_minutes
 from tallyloom.operators.intervals import merge_spans
 from tallyloom.plans.app.activity import user_events
+from tallyloom.sources.scratch import cached_on_disk
 from tallyloom.sources.versioned import Batch, VersionedTable
 from tallyloom.streaming.queries import CATCH_UP, Trigger, start_batches
 from tallyloom.streaming.tallies import SeenIds, before_and_after
@@ -59,14 +61,24 @@ class AppSessions:
 
     def _merge(self, events: DataFrame, batch: Batch) -> None:
         new = self._seen.add(events, batch)
-        reach = day_of(F.min("ts") - F.lit(timedelta(minutes=self._gap_minutes)))
-        earliest_day = events.agg(reach).first()[0]
-        days = [day for day in self._sessions.partitions() if day >= earliest_day]
+        # Spans and old sessions are both used more than once. Kept by user, they merge in place.
+        fresh = self._spans_of(new.among(events)).repartition("user_id")
+        with cached_on_disk(fresh):
+            days = self._days_reached(fresh)
+            own = self._sessions.read(days).join(fresh, "user_id", "semi").repartition("user_id")
+            old = _netted(own).drop("end_date", "sign")
+            # A cache would hide from the optimizer that there are no old sessions.
+            with cached_on_disk(old) if days else nullcontext():
+                merged = merge_spans(old.unionByName(fresh), "user_id", self._gap_minutes)
+                changes = _netted(before_and_after(old, merged.drop("session_number")))
+                self._sessions.append(changes.withColumn("end_date", day_of("last_ts")), batch)
+        self._sessions.compact(_netted)
+
+    def _spans_of(self, events: DataFrame) -> DataFrame:
         # Events in one slot as long as the gap share a session, so a hot user has few spans.
         slot = floor_minutes("ts", self._gap_minutes).alias("slot")
-        fresh = (
-            new.among(events)
-            .groupBy("user_id", slot)
+        return (
+            events.groupBy("user_id", slot)
             .agg(
                 F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts"),
@@ -75,12 +87,14 @@ class AppSessions:
             )
             .drop("slot")
         )
-        own = self._sessions.read(days).join(events.select("user_id").distinct(), "user_id", "semi")
-        old = _netted(own).drop("end_date", "sign")
-        merged = merge_spans(old.unionByName(fresh), "user_id", self._gap_minutes)
-        changes = _netted(before_and_after(old, merged.drop("session_number")))
-        self._sessions.append(changes.withColumn("end_date", day_of("last_ts")), batch)
-        self._sessions.compact(_netted)
+
+    def _days_reached(self, spans: DataFrame) -> list[date]:
+        """The stored days whose sessions end late enough to meet any of the spans."""
+        stored = self._sessions.partitions()
+        reach = day_of(F.col("first_ts") - F.lit(timedelta(minutes=self._gap_minutes)))
+        if stored and (earliest := spans.select(reach.alias("day")).orderBy("day").first()):
+            return [day for day in stored if day >= earliest.day]
+        return []
 
 
 def _netted(signed: DataFrame) -> DataFrame:

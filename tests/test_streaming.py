@@ -50,6 +50,26 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def passes_over_a_batch(spark, tmp_path):
+    """How often a stream's main query reads a batch that follows and overlaps an earlier one."""
+
+    def count(job_class, *tables):
+        size, start = 30_000, at("2024-01-01")
+        for first in (0, size // 2):
+            numbers = range(first, first + size)
+            rows = [event(n, start + timedelta(seconds=n), user_id=n % 50) for n in numbers]
+            for name in tables:
+                (tmp_path / name).mkdir(exist_ok=True)
+                pq.write_table(arrow_table(name, rows), tmp_path / name / f"{first}.parquet")
+            streams = (read_stream(spark, f"{tmp_path}/{name}", name) for name in tables)
+            await_all(queries := job_class(spark, f"{tmp_path}/out").start(*streams))
+        rows_read = sum(progress.numInputRows for progress in queries[0].recentProgress)
+        return rows_read // (size * len(tables))
+
+    return count
+
+
 def event(number, ts, **fields):
     ids = {"event_id": number, "message_id": number, "user_id": 1, "sender_id": 1}
     return ids | {"action": "view", "step": "purchase", "ts": ts, "received_at": ts} | fields
@@ -181,6 +201,28 @@ def test_a_late_message_joins_two_sessions_across_midnight(deliver):
     assert_rows(sessions, [(1, at("2024-01-01 23:20"), at("2024-01-02 00:20"), 2, 1)])
 
 
+def test_sessions_take_a_batchs_users_and_days_from_its_spans(spark, passes_over_a_batch):
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert passes_over_a_batch(AppSessions, "feed_actions", "messages") == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+def test_repeats_and_rows_without_user_or_time_change_no_session(spark, deliver, tmp_path):
+    early, late = at("2024-01-01 10:00"), at("2024-01-05 10:00")
+    # Rows that share an id but differ are no copies, so both count.
+    first = [event(1, early), event(1, early, user_id=3), event(2, late, user_id=2, action=None)]
+    unusable = [event(3, early, user_id=None), event(4, None)]
+    others = [(1, early, early, 1, 0), (3, early, early, 1, 0)]
+    for feed in (first + first + unusable, first, unusable):
+        sessions = deliver(AppSessions, feed_actions=feed, messages=[])
+        assert_rows(sessions, [*others, (2, late, late, 1, 0)])
+
+    reply = event(2, late + timedelta(minutes=30), sender_id=2)
+    sessions = deliver(AppSessions, feed_actions=first, messages=[reply, reply])
+    assert_rows(sessions, [*others, (2, late, reply["ts"], 1, 1)])
+    assert VersionedTable(spark, f"{tmp_path}/out/sessions").read().count() == 5
+
+
 def test_a_late_row_withdraws_an_alert(deliver):
     *week, late = (event(n, at("2024-01-01 12:00") + timedelta(days=n)) for n in range(8))
     alerts = deliver(MetricAlerts, feed_actions=[*week, event(9, "2024-01-08 13:00", action=None)])
