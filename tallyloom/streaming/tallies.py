@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import day_of, epoch, seconds_between
 from tallyloom.operators.distinct import count_bits, id_bit, id_word
-from tallyloom.sources.scratch import Stored
+from tallyloom.session import using_settings
+from tallyloom.sources.scratch import Stored, cached_on_disk
 from tallyloom.sources.versioned import Batch, VersionedTable
 
 # Filters on zone-less timestamps don't reach Parquet, so a window's ``second`` is stored as well.
 _SEEN = "day date, window_start timestamp_ntz, second bigint, kind string, word bigint, bits bigint"
 _WORD = ["day", "window_start", "second", "kind", "word"]
+_PLACE = ["window_start", "kind", "word"]
+# Lets adaptive execution give the cached words of a small batch few partitions.
+_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class SeenIds:
@@ -34,19 +38,29 @@ class SeenIds:
         if not self._table.has(batch):
             # This comes first, so that a batch's own change is the table's last.
             self._table.compact(_merge_words)
-            self._table.append(self._unseen_words(_locate(sightings)), batch)
+            with (
+                using_settings(sightings.sparkSession, _SIZED_CACHE),
+                cached_on_disk(_pack(sightings)) as words,
+            ):
+                self._table.append(self._unseen_words(words), batch)
         return NewIds(self._table)
 
-    def _unseen_words(self, located: DataFrame) -> DataFrame:
+    def _unseen_words(self, words: DataFrame) -> DataFrame:
+        """The words less the ids in the table. Only days that it holds need to be compared."""
         limits = (edge(column) for column in ("second", "word") for edge in (F.min, F.max))
-        days, first, last, low, high = located.agg(F.collect_set("day"), *limits).first()
+        days, first, last, low, high = words.agg(F.collect_set("day"), *limits).first()
+        stored_days = self._table.partitions().intersection(days)
+        if not stored_days:
+            return words
         nearby = F.col("second").between(first, last) & F.col("word").between(low, high)
-        seen = self._table.read(days).where(nearby).withColumnRenamed("bits", "seen")
+        seen = self._table.read(stored_days).where(nearby).withColumnRenamed("bits", "seen")
+        on_stored_day = F.col("day").isNotNull() & F.col("day").isin(stored_days)
         return (
-            seen.unionByName(located.select(*_WORD, "bits"), allowMissingColumns=True)
+            seen.unionByName(words.where(on_stored_day), allowMissingColumns=True)
             .groupBy(*_WORD)
             .agg(F.expr("bit_or(bits) & ~coalesce(bit_or(seen), 0) AS bits"))
             .where("bits != 0")
+            .unionByName(words.where(~on_stored_day))
         )
 
 
@@ -66,7 +80,7 @@ class NewIds:
     def among(self, sightings: DataFrame) -> DataFrame:
         """The sightings that were new, each once."""
         new = self._words.withColumnRenamed("bits", "new")
-        marked = new.join(_locate(sightings.distinct()), _WORD)
+        marked = new.join(_locate(sightings.distinct()), _PLACE)
         return marked.where("bits & new != 0").select(*sightings.columns)
 
 
@@ -74,9 +88,16 @@ def _merge_words(words: DataFrame) -> DataFrame:
     return words.groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
 
 
-def _locate(sightings: DataFrame) -> DataFrame:
+def _pack(sightings: DataFrame) -> DataFrame:
+    """One row per word. A window's day and second are worked out per word, not per sighting."""
+    located = _locate(sightings.where("id IS NOT NULL"))
+    words = located.groupBy(*_PLACE).agg(F.bit_or("bits").alias("bits"))
     window = {"day": day_of("window_start"), "second": seconds_between(epoch(), "window_start")}
-    return sightings.withColumns({**window, "word": id_word("id"), "bits": id_bit("id")})
+    return words.withColumns(window)
+
+
+def _locate(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumns({"word": id_word("id"), "bits": id_bit("id")})
 
 
 def before_and_after(old: DataFrame, new: DataFrame) -> DataFrame:

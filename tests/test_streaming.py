@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom import catalog
-from tallyloom.sources.versioned import COMPACT_EVERY, VersionedTable
+from tallyloom.sources.versioned import COMPACT_EVERY, Batch, VersionedTable
 from tallyloom.streaming.alerts import MetricAlerts
 from tallyloom.streaming.engagement import FeedEngagement
 from tallyloom.streaming.experiment import ExperimentMonitor
@@ -18,6 +18,7 @@ from tallyloom.streaming.messenger import MessengerActivity
 from tallyloom.streaming.queries import read_stream
 from tallyloom.streaming.replay import ARRIVAL, await_all, with_deliveries
 from tallyloom.streaming.sessions import AppSessions
+from tallyloom.streaming.tallies import SeenIds
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
@@ -25,6 +26,7 @@ from tests.support import (
     assert_rows,
     at,
     day,
+    frame,
     run_with_stops,
     write_data,
 )
@@ -113,6 +115,28 @@ def test_engagement_drops_repeats_and_sets_rows_aside(spark, deliver, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out/off_time").select("event_id"), [(2,)])
 
 
+def test_engagement_counts_a_batch_in_one_pass(passes_over_a_batch):
+    assert passes_over_a_batch(FeedEngagement, "feed_actions") == 1
+
+
+def test_ids_are_new_once_on_stored_and_on_other_days(spark, tmp_path):
+    seen = SeenIds(spark, str(tmp_path))
+    monday, tuesday = at("2024-01-01 10:00"), at("2024-01-02 10:00")
+
+    def new_ids(number, *sightings):
+        rows = frame(spark, "window_start timestamp_ntz, id bigint", sightings)
+        new = seen.add(rows.withColumn("kind", F.lit("view")), Batch("stream", number))
+        return new.counts(views="view").drop("day")
+
+    first = [(monday, 1), (monday, 1), (monday, -1), (tuesday, None), (None, 1)]
+    assert_rows(new_ids(0, *first), [(monday, 2), (None, 1)])
+    second = [(monday, 1), (monday, 2), (monday, 64), (tuesday, 1), (tuesday, 1), (None, 2)]
+    for _ in range(2):
+        assert_rows(new_ids(1, *second), [(monday, 2), (tuesday, 1), (None, 1)])
+    assert_rows(new_ids(2, (monday, -1), (tuesday, 1), (tuesday, None)), [])
+    assert_rows(new_ids(3), [])
+
+
 def test_an_on_time_row_counts_however_late_its_file(deliver):
     for number, time in enumerate(["15:00", "15:05", "10:00"]):
         windows = deliver(FeedEngagement, feed_actions=[event(number, f"2024-01-01 {time}")])
@@ -203,7 +227,7 @@ def test_a_late_message_joins_two_sessions_across_midnight(deliver):
 
 def test_sessions_take_a_batchs_users_and_days_from_its_spans(spark, passes_over_a_batch):
     kept = set(spark.sparkContext._jsc.getPersistentRDDs())
-    assert passes_over_a_batch(AppSessions, "feed_actions", "messages") == 3
+    assert passes_over_a_batch(AppSessions, "feed_actions", "messages") == 2
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
 
 
