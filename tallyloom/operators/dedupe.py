Shuffle the log once in feed_first_actions

Symptom: feed_first_actions wrote and read 169 MB of shuffle for a log of 0.05 GB.
Evidence: Dropping repeats shuffled 2,923,954 rows (80 MB) and picking first actions 2,769,394 more (90 MB), as most groups are tiny.
Fix: Deal the rows out by user, post and action once and do both steps on one sort; hot keys, found by counting the key columns, keep both shuffles so that no task gets all their rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 361 -> 238 s, shuffle 1.75 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.11 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 1391 -> 1013 s, shuffle 10.90 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 6.68 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 341 -> 337 s, shuffle 1.61 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.09 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -1,16 +1,26 @@
-"""Removing repeated rows. Both ways aggregate, so copies collapse before they are shuffled."""
+"""Removing repeated rows. Either way, copies collapse before they are shuffled."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
 
 
-def drop_repeats(log: DataFrame, id_column: str, *columns: ColumnOrName) -> DataFrame:
-    """One row per id of a log whose rows with equal ids are copies, with just the given columns."""
-    return log.select(id_column, *columns).distinct()
+def drop_repeats(
+    log: DataFrame, id_column: str, *columns: ColumnOrName, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per id of a log whose rows with equal ids are copies, with just the given columns.
+
+    With ``sort_by``, some of those columns, copies are found by sorting instead of in hash tables.
+    That saves memory where the next step of the same task needs this order anyway.
+    """
+    rows = log.select(id_column, *columns)
+    if not sort_by:
+        return rows.distinct()
+    copies = Window.partitionBy(*sort_by, *rows.drop(*sort_by).columns).orderBy(id_column)
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def dedupe(

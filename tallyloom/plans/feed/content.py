@@ -13,6 +13,7 @@ from tallyloom.functions.numbers import ratio
 from tallyloom.functions.periods import Grain, micros_between, period_start
 from tallyloom.operators.dedupe import dedupe, drop_repeats
 from tallyloom.operators.distinct import count_ids
+from tallyloom.operators.grouping import on_one_shuffle
 from tallyloom.operators.lookup import join_lookup
 from tallyloom.operators.ordered import fold_ordered, highest
 
@@ -99,8 +100,12 @@ def engagement_by_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
 def first_actions(feed: DataFrame) -> DataFrame:
     """Each user's first action of each kind on each post, and how often they did it in all."""
     keys = ["user_id", "post_id", "action"]
-    events = drop_repeats(feed, "event_id", *keys, "ts", "received_at")
-    firsts = dedupe(events, keys, ["ts", "event_id"], count_as="occurrences")
+
+    def first_and_count(rows: DataFrame) -> DataFrame:
+        events = drop_repeats(rows, "event_id", *keys, "ts", "received_at", sort_by=keys)
+        return dedupe(events, keys, ["ts", "event_id"], count_as="occurrences")
+
+    firsts = on_one_shuffle(feed, keys, first_and_count)
     return firsts.select(*keys, "event_id", "ts", "received_at", "occurrences")
 
 

@@ -197,6 +197,15 @@ def test_hot_keys_overload_no_task(spark, log, monkeypatch, analysis):
         assert heaviest_task_share(analysis(log)) < 0.15
 
 
+def test_first_actions_shuffle_a_log_of_small_groups_once(log):
+    small_groups = log.where("event_id % 3 = 2")
+    assert len(shuffles(content.first_actions(small_groups))) == 1
+
+
+def test_first_actions_spread_a_log_of_nothing_but_hot_keys(log):
+    assert heaviest_task_share(content.first_actions(log.where("event_id % 3 != 2"))) < 0.15
+
+
 def test_rebuilding_one_day_opens_no_other_days_files(spark, tmp_path):
     jobs, loaded, one_day = catalog.jobs(), tmp_path / "loaded", day("2024-04-03")
     jobs["app_log_ingest"](spark, sample_data("sf0.001"), str(loaded))

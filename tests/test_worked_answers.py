@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tallyloom import catalog
-from tests.support import assert_rows, day, write_data
+from tests.support import assert_rows, at, day, write_data
 
 JOBS = catalog.jobs()
 NOON = "2024-03-04 12:00"
@@ -197,3 +197,33 @@ def test_payback_credits_the_last_click_of_the_week_before_registering(run):
     paid, free = (Decimal(9), 2, 2, 1, 4.5, 0.5, 9.0), (0, 1, 1, 0, 0.0, 0.0, None)
     expected = [("ads", 7, False, *paid), ("ads", None, True, *paid)]
     assert_rows(found, expected + [("organic", None, total, *free) for total in (False, True)])
+
+
+@pytest.mark.parametrize("later_views", [0, 2000])
+def test_first_actions_keep_null_keys_and_count_copies_once(run, later_views):
+    noon, later = at(NOON), at("2024-03-05")
+    feed = table(
+        "user_id post_id action event_id ts",
+        *[(1, 1, "view", 2, noon), (1, 1, "view", 3, noon), (1, 1, "view", 1, later)],
+        *[(1, 1, "VIEW", 4, noon), (1, None, "view", 5, noon), (None, None, None, 6, noon)],
+        # Rows that share an id but differ are no copies, so both count.
+        *[(2, 2, "like", 7, noon), (2, 2, "like", 7, None)],
+        (None, 1, "view", 8, noon),
+        *((None, 1, "view", 10 + n, later) for n in range(later_views)),
+        received_at=later,
+    )
+    assert_rows(
+        run("feed_first_actions", feed_actions=feed + feed),
+        [
+            (1, 1, "view", 2, noon, later, 3),
+            (1, 1, "VIEW", 4, noon, later, 1),
+            (1, None, "view", 5, noon, later, 1),
+            (None, None, None, 6, noon, later, 1),
+            (2, 2, "like", 7, None, later, 2),
+            (None, 1, "view", 8, noon, later, 1 + later_views),
+        ],
+    )
+
+
+def test_an_empty_feed_has_no_first_actions(run):
+    assert_rows(run("feed_first_actions"), [])
